@@ -1,0 +1,40 @@
+"""What a table has yet to take in from the table that it is derived from."""
+
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from starload.sources.table import Draft, Table
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Upstream rows to process: only new ones, or, if ``is_everything``, the whole table.
+
+    Committing ``notes`` together with the result is what makes a restart safe: either both the
+    rows and the record of them are there, or neither is.
+    """
+
+    rows: DataFrame
+    is_everything: bool
+    notes: dict[str, int]
+
+    def is_stored_in(self, table: Table) -> bool:
+        """Whether a run that stopped midway has committed this backlog to the table already."""
+        return self.notes.items() <= table.notes.items()
+
+    def store(self, table: Table, result: DataFrame | Draft, **notes: Any) -> DataFrame:
+        """Commit a result that was derived row by row, and return it as written."""
+        write = table.replace if self.is_everything else table.append
+        return write(result, **self.notes, **notes)
+
+
+def find_backlog(upstream: Table, table: Table, note: str, afresh: bool = False) -> Backlog | None:
+    """The backlog since the upstream version in the table's ``note``; None if it is up to date."""
+    seen = None if afresh else table.notes.get(note)
+    if seen == upstream.version.number:
+        return None
+    added = None if seen is None else upstream.appended_since(seen)
+    rows = upstream.read() if added is None else added
+    return Backlog(rows, added is None, {note: upstream.version.number})

@@ -1,0 +1,58 @@
+"""Names in the Spark catalog for parquet folders, so that SQL users can reach the lake."""
+
+from collections.abc import Sequence
+from threading import Lock
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_REGISTERING = Lock()
+
+
+def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog schema unless it exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+
+
+def register_table(spark: SparkSession, name: str, columns: StructType, folder: str) -> None:
+    """Make ``name`` an external table at ``folder``. An existing one moves there in one step."""
+    with _REGISTERING:
+        if _keep_only(spark, name, "EXTERNAL"):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        else:
+            spark.sql(
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet LOCATION {_quoted(folder)}"
+            )
+
+
+def register_view(spark: SparkSession, name: str, columns: StructType, paths: Sequence[str]) -> None:
+    """Make ``name`` a view of the rows under all ``paths``, replaced in one step."""
+    names = ", ".join(columns.fieldNames())
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
+    selects = [f"SELECT {names} FROM {by_path(path)}" for path in paths]
+    query = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+    with _REGISTERING:
+        _keep_only(spark, name, "VIEW")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def by_path(path: str) -> str:
+    """How SQL names the parquet files under a path."""
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def _keep_only(spark: SparkSession, name: str, kind: str) -> bool:
+    """Whether ``name`` exists as ``kind``. As another kind it is dropped, if that drops no data."""
+    if not spark.catalog.tableExists(name):
+        return False
+    found = spark.catalog.getTable(name).tableType
+    if found == kind:
+        return True
+    if found not in ("VIEW", "EXTERNAL"):
+        raise ValueError(f"{name} is a {found.lower()} table; replacing it would delete its data")
+    spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+    return False
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

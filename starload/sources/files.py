@@ -1,0 +1,67 @@
+"""The few file operations that tables need, on whichever file system Spark is set up for."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same from any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names anything."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, in order; none if the folder is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all, unless the path is taken."""
+    system, location = _locate(spark, path)
+    unfinished = location.suffix(f".{uuid4().hex}.tmp")
+    stream = system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(path)
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name, which goes again when the application ends."""
+    system, location = _locate(spark, f"{parent}/starload-{uuid4().hex}")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

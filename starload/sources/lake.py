@@ -1,0 +1,66 @@
+"""The layout of a lake: which table lies where under one folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starload import schemas
+from starload.schemas import DATE, DIMENSIONS, Dimension
+from starload.sources import catalog, files
+from starload.sources.table import Table
+
+
+class Lake:
+    """The tables under ``root``. All state is stored there, so a restart needs only the path.
+
+    Silver and gold tables are registered in the catalog schemas ``silver`` and ``gold``;
+    ``schema_prefix`` lets several lakes share one catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
+        self.spark = spark
+        self.root = files.qualified(spark, root)
+        self.schema_prefix = schema_prefix
+        self._tables: dict[str, Table] = {}
+
+        self.source = self.table("source/sales", schemas.SOURCE)
+        self.rejected_lines = self.table("quarantine/lines", schemas.REJECTED_LINES)
+        self.invalid_dates = self.table("quarantine/invalid_dates", schemas.SOURCE)
+        self.mark = self.table("state/mark", schemas.MARK)
+        self.bronze = self.table("bronze/sales", schemas.BRONZE)
+        self.silver = self.table("silver/sales", schemas.SILVER, registered=True)
+        self.dimensions = {
+            dimension: self.table(f"gold/dim_{dimension.name}", dimension.schema, registered=True)
+            for dimension in DIMENSIONS
+        }
+        self.fact = self.table("gold/factsales", schemas.FACT, registered=True, cluster_by=DATE.key)
+
+    def table(
+        self,
+        folder: str,
+        columns: StructType,
+        registered: bool = False,
+        cluster_by: str | None = None,
+    ) -> Table:
+        """The table in ``layer/name``. If registered, SQL users know it as ``layer.name``."""
+        name = self.schema_prefix + folder.replace("/", ".") if registered else None
+        table = Table(self.spark, f"{self.root}/{folder}", columns, name, cluster_by)
+        return self._tables.setdefault(folder, table)
+
+    def dimension_rows(self) -> dict[Dimension, DataFrame]:
+        """The current rows of the four dimensions."""
+        return {dimension: table.read() for dimension, table in self.dimensions.items()}
+
+    def create_schemas(self) -> None:
+        """Create the silver and gold catalog schemas unless they exist."""
+        for layer in ("silver", "gold"):
+            catalog.create_schema(self.spark, self.schema_prefix + layer, f"{self.root}/{layer}")
+
+    def register(self) -> None:
+        """Bring the catalog up to date with the lake, as a new session or a restart needs."""
+        self.create_schemas()
+        for table in self._tables.values():
+            table.register()
+
+    def reopened(self) -> "Lake":
+        """The same lake as a new process would find it."""
+        return Lake(self.spark, self.root, self.schema_prefix)

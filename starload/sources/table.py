@@ -1,0 +1,208 @@
+"""Parquet tables that a failed job cannot damage.
+
+Spark's overwrite empties a folder before it writes, and its append shows half a batch. Here each
+write goes to a folder of its own, and then one small numbered file names the folders that now
+make up the table. No data file is ever changed or removed.
+"""
+
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starload.checks import require_columns
+from starload.operators.frames import empty_frame, union_all
+from starload.schemas import schema
+from starload.sources import catalog, files
+
+_OWN_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
+_NO_COLUMNS = StructType()
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of a table. ``notes`` tell how far its jobs have come, and change with the rows."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written and can be checked, but that readers of the table do not see yet."""
+
+    folders: list[str]
+    rows: DataFrame
+
+
+class Table:
+    """A table as it stood when this object first looked at it, plus this object's own commits.
+
+    ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` keeps equal values
+    of a column in the same folder, so that a merge rewrites only the folders that it touches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        name: str | None = None,
+        cluster_by: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+        self.name = name
+        self.cluster_by = cluster_by
+
+    @cached_property
+    def version(self) -> Version:
+        names = files.list_names(self.spark, f"{self.path}/_versions")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return self.version_at(max(numbers, default=0))
+
+    @property
+    def exists(self) -> bool:
+        return self.version.number > 0
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self.version.notes
+
+    @property
+    def location(self) -> str:
+        """The path of a table that is one folder, as it is after ``replace``."""
+        (folder,) = self.version.folders
+        return self._absolute(folder)
+
+    def version_at(self, number: int) -> Version:
+        """An earlier state; number 0 is the empty table before the first commit."""
+        if number == 0:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def read(
+        self, folders: Sequence[str] | None = None, extra: StructType = _NO_COLUMNS
+    ) -> DataFrame:
+        """The current rows, or those of some folders. An absent table has no rows.
+
+        ``extra`` asks for columns stored beyond the declared ones; they are null where absent.
+        """
+        columns = schema(self.columns, extra)
+        groups = self._scan_groups(self.version.folders if folders is None else folders)
+        scans = [self.spark.read.schema(columns).parquet(*paths) for paths in groups]
+        return union_all(scans) if scans else empty_frame(self.spark, columns)
+
+    def appended_since(self, number: int, extra: StructType = _NO_COLUMNS) -> DataFrame | None:
+        """The rows added after a version; None if rows of that version were replaced since."""
+        before = set(self.version_at(number).folders)
+        if not before.issubset(self.version.folders):
+            return None
+        return self.read([name for name in self.version.folders if name not in before], extra)
+
+    def folders_where(self, condition: Column) -> list[str]:
+        """The folders that hold a row meeting the condition."""
+        own, adopted = _own_and_adopted(self.version.folders)
+        found = [name for name in adopted if not self.read([name]).where(condition).isEmpty()]
+        if own:
+            paths = self.read(own).where(condition).select("_metadata.file_path").distinct()
+            names = paths.select(F.regexp_extract("file_path", f"({_OWN_FOLDER})/[^/]+$", 1))
+            found += [name for (name,) in names.distinct().collect()]
+        return found
+
+    def check_schema(self, folders: Sequence[str] | None = None) -> None:
+        """Fail unless the stored files have the declared columns; reading would show nulls."""
+        for paths in self._scan_groups(self.version.folders if folders is None else folders):
+            require_columns(paths[0], self.spark.read.parquet(*paths).schema, self.columns)
+
+    def stage(self, rows: DataFrame, in_one_folder: bool = False) -> Draft:
+        """Write rows to new folders without changing the table."""
+        require_columns(f"a write to {self.path}", rows.schema, self.columns)
+        folder = f"data-{uuid4().hex}"
+        path = self._absolute(folder)
+        if self.cluster_by and not in_one_folder:
+            self._in_buckets(rows).write.partitionBy("bucket").parquet(path)
+            names = files.list_names(self.spark, path)
+            folders = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
+        else:
+            rows.write.parquet(path)
+            folders = [folder]
+        extra = StructType([f for f in rows.schema if f.name not in self.columns.names])
+        return Draft(folders, self.read(folders, extra))
+
+    def commit(self, folders: Sequence[str], **notes: Any) -> None:
+        """Make these folders the table. Fails if another writer has committed in the meantime."""
+        version = Version(self.version.number + 1, list(folders), self.notes | notes)
+        text = json.dumps(asdict(version), indent=1)
+        files.create_text(self.spark, self._version_file(version.number), text)
+        self.version = version
+        self.register()
+
+    def replace(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
+        """Make these rows the whole table, and return them as written."""
+        draft = rows if isinstance(rows, Draft) else self.stage(rows)
+        self.commit(draft.folders, **notes)
+        return draft.rows
+
+    def append(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
+        """Add these rows to the table, and return them as written."""
+        draft = rows if isinstance(rows, Draft) else self.stage(rows)
+        self.commit(self.version.folders + draft.folders, **notes)
+        return draft.rows
+
+    def adopt(self, path: str) -> None:
+        """Start the table from existing parquet data, which stays where and as it is."""
+        if self.exists:
+            raise FileExistsError(self.path)
+        folders = [files.qualified(self.spark, path)]
+        self.check_schema(folders)
+        self.commit(folders)
+
+    def register(self) -> None:
+        """Point the catalog name at the current rows: a table for one folder, else a view."""
+        if not (self.name and self.exists):
+            return
+        if len(self.version.folders) == 1:
+            catalog.register_table(self.spark, self.name, self.columns, self.location)
+        else:
+            own, adopted = _own_and_adopted(self.version.folders)
+            wildcard = [f"{self.path}/{{{','.join(own)}}}"] if own else []
+            catalog.register_view(self.spark, self.name, self.columns, adopted + wildcard)
+
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced rows and failed writes, for a retention policy to remove."""
+        used = {folder.partition("/")[0] for folder in self.version.folders}
+        written, _ = _own_and_adopted(files.list_names(self.spark, self.path))
+        return [self._absolute(name) for name in written if name not in used]
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """One bucket per core. Rebalancing splits a bucket that is too large for one task."""
+        bucket = F.pmod(F.xxhash64(self.cluster_by), self.spark.sparkContext.defaultParallelism)
+        balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        return balanced.sortWithinPartitions("bucket", self.cluster_by)
+
+    def _scan_groups(self, folders: Sequence[str]) -> list[list[str]]:
+        """Own folders share a scan. An adopted one may be partitioned, and needs its own."""
+        own, adopted = _own_and_adopted(folders)
+        groups = [[path] for path in adopted] + [[self._absolute(name) for name in own]]
+        return [paths for paths in groups if paths]
+
+    def _absolute(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if re.fullmatch(_OWN_FOLDER, folder) else folder
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+
+def _own_and_adopted(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    own = [name for name in folders if re.fullmatch(_OWN_FOLDER, name)]
+    return own, [name for name in folders if not re.fullmatch(_OWN_FOLDER, name)]
