@@ -9,24 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_PLAIN = r'[^",]*+'
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_RECORD = rf'\A(?:,(?:"{_WITHIN_QUOTES}"|{_PLAIN}))++\z'
+_CONTENT = rf',"?+((?<="){_WITHIN_QUOTES}|{_PLAIN})'
 _NUMBER = r"\A *+([+-]?[0-9]++)(?:\.[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's unquoted fields; null unless each is free of quotes or wholly quoted."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    """The line's fields without their outer quotes; null unless each is quote-free or wholly quoted.
+
+    Quotes inside a field are still doubled, so that ``field_text`` is only paid for where needed.
+    """
+    led = F.concat(F.lit(","), line)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(fields, _unquoted)
+        led.rlike(_RECORD), F.regexp_extract_all(led, F.lit(_CONTENT), 1)
     )
 
 
-def whole_number(text: Column, kind: DataType) -> Column:
-    """A plain decimal number without its fraction; null if it is none or does not fit ``kind``."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(kind)
+def field_text(field: Column) -> Column:
+    """The text that a field stands for; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def whole_number(field: Column, kind: DataType) -> Column:
+    """A plain decimal number without its fraction; null if it is none or does not fit ``kind``."""
+    return F.regexp_extract(field, _NUMBER, 1).try_cast(kind)

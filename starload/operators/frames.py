@@ -1,14 +1,17 @@
 """Small helpers for putting DataFrames together."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from starload.operators.sizes import cores, input_bytes, shuffle_partitions
+
 COPIES_PER_RUN = 10_000
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,18 +30,31 @@ def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
     return literal_frame(spark, [], columns).limit(0)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are used several times.
+
+    The optimizer copies a plain column's expression into every filter that mentions it. It cannot
+    do that with the output of a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small to be split that far, ahead of costly work on each row."""
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if input_bytes(rows) < tasks * SMALLEST_SPLIT_BYTES else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive ``copies`` column says, without that column.
 
-    A large count is cut into runs that different tasks expand.
+    A large count is cut into runs that different tasks expand; all other rows stay where they are.
     """
+    is_large = F.col(copies) > COPIES_PER_RUN
     left = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_RUN)))
-    runs = rows.withColumn("_left", left).drop(copies)
-    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
-    run = F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_RUN)))
-    return spread.withColumn("_copy", F.explode(run)).drop("_left", "_copy")
+    runs = rows.where(is_large).withColumn(copies, left)
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    run = F.sequence(F.lit(1), F.least(copies, F.lit(COPIES_PER_RUN)))
+    repeated = rows.where(~is_large).unionByName(spread).withColumn("_copy", F.explode(run))
+    return repeated.drop(copies, "_copy")

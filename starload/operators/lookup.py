@@ -5,22 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import shuffle_partitions
+from starload.operators.sizes import fits_broadcast, shuffle_partitions
 
 HOT_KEYS = 100
 HOT_KEY_SAMPLE = 0.01
 LISTED_VALUES = 250
 
 
-def join_on(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool = False
-) -> DataFrame:
-    """An inner or left join on equally named columns, optionally with null matching null."""
-    if not null_safe:
-        return left.join(right, list(on), how)
-    twins = {name: f"_right_{name}" for name in on}
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on equally named columns, in which null matches null.
+
+    A hash of the columns goes first, so that the join's sort compares one number and not the rows.
+    """
+    fingerprint = F.xxhash64(*on)
+    twins = {name: f"_right_{name}" for name in ("_hash", *on)}
     same = [F.equal_null(name, twin) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    renamed = right.withColumn("_hash", fingerprint).withColumnsRenamed(twins)
+    return left.withColumn("_hash", fingerprint).join(renamed, same, how).drop("_hash", *twins.values())
 
 
 def look_up(
@@ -40,8 +41,12 @@ def look_up(
     Finding these keys reads the key columns once. If ``rows`` is costly to compute, ``keys_from``
     can name a cheaper frame with the same keys.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return null_safe_join(left, right, keys, how) if null_safe else left.join(right, keys, how)
+
     if fits_broadcast(table):
-        return join_on(rows, table, on, how, null_safe)
+        return join(rows, table, list(on))
     salts = 2 * shuffle_partitions(rows.sparkSession)
     is_hot = _is_frequent(rows if keys_from is None else keys_from, on)
     # A retried task must send each row where it went before, so the salt cannot be random.
@@ -50,13 +55,7 @@ def look_up(
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(spread, copied, [*on, "_salt"], how, null_safe).drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it broadcast the table of its own accord."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return join(spread, copied, [*on, "_salt"]).drop("_salt")
 
 
 def pruning_filter(rows: DataFrame, name: str) -> Column:

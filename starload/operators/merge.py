@@ -7,61 +7,50 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.lookup import join_on, look_up, pruning_filter
+from starload.operators.lookup import look_up, pruning_filter
 from starload.sources.table import Draft, Table
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A table after a merge, which is ``written`` plus ``kept``.
+    """A table after a merge: the rows that the merge has ``written``, and those that it ``kept``."""
 
-    ``examined`` are the earlier rows among which all replaced ones were. Nothing is computed until
-    someone asks, so a load does not pay for an account of itself that nobody reads.
-    """
-
-    keys: Sequence[str]
     written: DataFrame
     kept: DataFrame
-    examined: DataFrame
-
-    def flagged(self, name: str) -> DataFrame:
-        """The table's rows, with a column that is true for those that the merge brought."""
-        written = self.written.withColumn(name, F.lit(True))
-        return written.unionByName(self.kept.withColumn(name, F.lit(False)))
 
-    def outcomes(self) -> DataFrame:
-        """The table's rows with their ``outcome``: inserted, updated or kept."""
-        known = self.examined.select(*self.keys).distinct().withColumn("outcome", F.lit("updated"))
-        written = join_on(self.written, known, self.keys, "left", null_safe=True)
-        kept = self.kept.withColumn("outcome", F.lit("kept"))
-        return written.fillna({"outcome": "inserted"}).unionByName(kept)
+    def labelled(self, name: str, written: Any = True, kept: Any = False) -> DataFrame:
+        """All rows of the table, with a column that tells the two kinds apart."""
+        new = self.written.select(*self.kept.columns, F.lit(written).alias(name))
+        return new.unionByName(self.kept.withColumn(name, F.lit(kept)))
 
 
-def folders_sharing(table: Table, rows: DataFrame, name: str) -> tuple[list[str], list[str]]:
-    """The table's folders that may share a value of the column with ``rows``, and the others."""
-    folders = table.version.folders
-    sharing = table.folders_where(pruning_filter(rows, name)) if folders else []
-    return sharing, sorted(set(folders) - set(sharing))
+def folders_sharing(table: Table, rows: DataFrame, name: str) -> list[str]:
+    """The table's folders that may share a value of the named column with ``rows``."""
+    return table.folders_where(pruning_filter(rows, name)) if table.version.folders else []
 
 
 def replace_matching(
-    table: Table, keys: DataFrame, draft: Draft | None, located_by: str, **notes: Any
+    table: Table, folders: Sequence[str], keys: DataFrame, draft: Draft | None, **notes: Any
 ) -> Merge:
     """In one commit, take out the rows that match a row of ``keys`` and add those of ``draft``.
 
-    ``keys`` holds distinct values of some of the table's columns; null matches null. Only folders
-    that hold a value of its ``located_by`` column are rewritten.
+    ``keys`` holds distinct values of some of the table's columns; null matches null. All matching
+    rows must lie in ``folders``, which are rewritten; the other folders are not even read.
     """
-    touched, kept = folders_sharing(table, keys, located_by)
-    examined = table.read(touched)
-    if touched:
-        spared = look_up(examined, keys, keys.columns, "left_anti", null_safe=True)
+    kept = table.folders_besides(folders)
+    if folders:
+        spared = look_up(table.read(folders), keys, keys.columns, "left_anti", null_safe=True)
         kept += table.stage(spared).folders
-    written = draft.folders if draft else []
-    table.commit(kept + written, **notes)
-    return Merge(keys.columns, table.read(written), table.read(kept), examined)
+    draft = draft or Draft([], table.read([]))
+    table.commit(kept + draft.folders, **notes)
+    return Merge(draft.rows, table.read(kept))
 
 
-def upsert(table: Table, draft: Draft, on: Sequence[str], located_by: str, **notes: Any) -> Merge:
-    """Let each drafted row, unique in ``on``, replace the stored rows like it or be added."""
-    return replace_matching(table, draft.rows.select(*on), draft, located_by, **notes)
+def upsert(table: Table, rows: DataFrame, on: Sequence[str], **notes: Any) -> Merge:
+    """Let each of the rows, which are unique in ``on``, replace the stored rows like it or be added.
+
+    The first column of ``on`` decides which folders have to be rewritten.
+    """
+    draft = table.stage(rows)
+    folders = folders_sharing(table, draft.rows, on[0])
+    return replace_matching(table, folders, draft.rows.select(*on), draft, **notes)

@@ -1,62 +1,68 @@
-"""Running totals, row numbers and ranks over a whole table, without sorting it in one task."""
+"""Row numbers, ranks and running totals over a whole table, without sorting it in one task.
+
+The rows are cut into ranges of the order. Each range is counted or summed on its own, and then
+raised by the total of the ranges before it. Only those totals, one per task, are collected.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.sales import row_count
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, and the ``grand_total``.
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+PLACE_BITS = 33
+
+
+def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number the rows from 1 in an order that tells all apart, however they are partitioned."""
+    place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1) + 1
+    ranged = _fixed(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, place))
+    before, _ = _range_offsets(ranged, F.lit(1))
+    return ranged.withColumn(name, F.col(name) + F.coalesce(before, F.lit(0))).drop("_range")
 
-    ``order`` must tell all rows apart. Sums skip nulls and are null if there are only nulls.
 
-    The rows are cut into ranges, each summed on its own and then raised by the total of the ranges
-    before it. The ranges come from a sample, so they are written down before they are used twice.
+def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``value``; null where the value is null.
+
+    The unique ``key`` spreads tied rows over the ranges, so any number of rows may tie.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-    # This window sees one row per range, however many rows there are.
-    ranges = Window.orderBy("_range")
-    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    overall = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.sum(value).alias("_total"))
-        .select(
-            "_range",
-            F.sum("_total").over(before).alias("_offset"),
-            F.sum("_total").over(overall).alias("grand_total"),
-        )
-    )
+    numbered = with_row_number(rows, [F.desc_nulls_last(value), key], "_number")
+    ranks = numbered.groupBy(value).agg(F.min("_number").alias(name))
+    return look_up(numbered.drop("_number"), ranks, [value]).select(*rows.columns, name)
 
+
+def with_running_total(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, and the ``grand_total``.
+
+    The order must tell all rows apart. Sums skip nulls, and are null if there are only nulls.
+    """
+    ranged = _fixed(rows.repartitionByRange(*order))
+    before, grand_total = _range_offsets(ranged, value)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn("_local", F.sum(value).over(so_far))
-        .join(offsets, "_range", "left")
-        .withColumn(name, F.coalesce(F.col("_offset") + F.col("_local"), "_offset", "_local"))
-        .drop("_range", "_offset", "_local")
+        ranged.withColumn(name, F.sum(value).over(so_far))
+        .withColumns({name: F.coalesce(before + F.col(name), before, name), "grand_total": grand_total})
+        .drop("_range")
     )
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1, the same way however the input is partitioned."""
-    return with_running_total(rows, order, F.lit(1), name).drop("grand_total")
+def _fixed(ranged: DataFrame) -> DataFrame:
+    """The ranges come from a sample, so they are written down before they are used twice."""
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
-def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``value``; null where the value is null.
-
-    Only distinct values are put in order, so any number of rows may tie.
-    """
-    rows = materialize(rows)
-    levels = rows.where(F.isnotnull(value)).groupBy(value).agg(row_count("_ties"))
-    counted = with_running_total(levels, [F.desc(value)], F.col("_ties"), "_through")
-    ranks = counted.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name))
-    return look_up(rows, materialize(ranks), [value]).select(*rows.columns, name)
+def _range_offsets(ranged: DataFrame, value: Column) -> tuple[Column, Column]:
+    """The sum of ``value`` over the ranges before a row's own, and over all ranges."""
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("total"))
+    of_range = dict(totals.dropna().collect())
+    offsets = [None]
+    for number in range(max(of_range, default=-1) + 1):
+        offsets.append((offsets[-1] or 0) + of_range[number] if number in of_range else offsets[-1])
+    kind = totals.schema["total"].dataType
+    own = F.least("_range", F.lit(len(offsets) - 1))
+    return F.get(F.lit(offsets), own).cast(kind), F.lit(offsets[-1]).cast(kind)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.checks import require_equal
-from starload.functions.sales import row_count
 from starload.operators.backlog import find_backlog
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_row_number
-from starload.operators.parallel import run_for_each
+from starload.operators.parallel import run_for_each, run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions
-from starload.schemas import BRANCH, DEALER, DIMENSIONS, LONG, TEXT, Dimension
+from starload.schemas import BRANCH, DEALER, DIMENSIONS, TEXT, Dimension
 from starload.sources.lake import Lake
 from starload.sources.table import Table
 
@@ -57,20 +56,22 @@ def find_members(
     return winners.select(dimension.id, f"{newest}.{name}", newest)
 
 
+def greatest_key(dimension: Dimension, *holders: DataFrame) -> int:
+    """The greatest of the dimension's keys in any of the tables; 0 if they hold none."""
+    keys = union_all(rows.select(dimension.key) for rows in holders)
+    return keys.agg(F.coalesce(F.max(dimension.key), F.lit(0))).first()[0]
+
+
 def key_new_members(
-    members: DataFrame, stored: DataFrame, dimension: Dimension, reserved: int | None = None
+    members: DataFrame, stored: DataFrame, dimension: Dimension, last_key: int
 ) -> DataFrame:
-    """The members that are not stored, keyed without gaps in the order of their ids.
+    """The members that are not stored, with the keys after ``last_key`` in the order of their ids.
 
-    Keys start above the greatest stored one and above ``reserved``, or else at 1. They depend on
-    nothing but the ids, so every run and every cluster gives the same keys.
+    There are no gaps, and every run and every cluster gives the same keys.
     """
-    (greatest,) = stored.agg(F.max(dimension.key)).first()
-    taken = max((key for key in (greatest, reserved) if key is not None), default=0)
     new = members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
     numbered = with_row_number(new, [dimension.id], dimension.key)
-    key = F.col(dimension.key) + F.lit(taken).cast(LONG)
-    return numbered.select(key.alias(dimension.key), *members.columns)
+    return numbered.select((F.col(dimension.key) + last_key).alias(dimension.key), *members.columns)
 
 
 def merge_members(
@@ -78,21 +79,28 @@ def merge_members(
 ) -> None:
     """Overwrite the stored rows of these members, add the new ones, and leave all others alone.
 
-    With ``keep_unnamed``, a member without an attribute does not erase the stored one.
+    Whether this is a first load is told by whether the table exists. With ``keep_unnamed``, a
+    member without an attribute does not erase the stored one.
     """
     table = lake.dimensions[dimension]
-    members = materialize(members)
     extra = StructType([f for f in members.schema if f.name not in dimension.schema.names])
     stored = table.read(extra=extra)
-    reserved = _reserved_key(lake, dimension)
-    updates = members.dropna(subset=dimension.attributes) if keep_unnamed else members
-    added = key_new_members(members, stored, dimension, reserved)
-    draft = table.stage(_overwritten(stored, updates, dimension).unionByName(added))
+    found, last_key = run_together(
+        lake.spark,
+        lambda: materialize(members) if table.exists and dimension.attribute else members,
+        lambda: _last_key(lake, dimension),
+    )
+    merged = key_new_members(found, stored, dimension, last_key)
+    if table.exists:
+        updates = found.dropna(subset=dimension.attributes) if keep_unnamed else found
+        merged = _overwritten(stored, updates, dimension).unionByName(merged)
+    draft = table.stage(merged)
 
-    distinct_keys = F.count_distinct(dimension.key).alias("keys")
-    figures = draft.rows.agg(row_count("rows"), distinct_keys).first().asDict()
-    require_equal(f"distinct non-null {dimension.name} keys", figures["keys"], figures["rows"])
-    table.replace(draft, reserved_key=reserved, figures=figures, **notes)
+    key = dimension.key
+    rows, keys, greatest = draft.rows.agg(F.count("*"), F.count_distinct(key), F.max(key)).first()
+    require_equal(f"distinct non-null {dimension.name} keys", keys, rows)
+    last_key = max(last_key, greatest) if rows else last_key
+    table.replace(draft, last_key=last_key, figures={"rows": rows}, **notes)
 
 
 def describe_merge(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
@@ -156,12 +164,13 @@ def _overwritten(stored: DataFrame, members: DataFrame, dimension: Dimension) ->
     return matched.select(dimension.key, dimension.id, *(values[name].alias(name) for name in names))
 
 
-def _reserved_key(lake: Lake, dimension: Dimension) -> int | None:
-    """The greatest key in an inherited fact, looked up once.
+def _last_key(lake: Lake, dimension: Dimension) -> int:
+    """The greatest key ever used. It is remembered, so only adopted tables are scanned for it.
 
-    Such a fact may hold keys that the dimension has lost. A new member must not inherit its rows.
+    An adopted fact may hold keys that the dimension has lost. A new member must not get their rows.
     """
-    notes = lake.dimensions[dimension].notes
-    if "reserved_key" in notes or not lake.fact.exists:
-        return notes.get("reserved_key")
-    return lake.fact.read().agg(F.max(dimension.key)).first()[0]
+    table = lake.dimensions[dimension]
+    last_key = table.notes.get("last_key")
+    if last_key is None and (table.exists or lake.fact.exists):
+        last_key = greatest_key(dimension, table.read(), lake.fact.read())
+    return last_key or 0

@@ -1,6 +1,8 @@
 """The sales fact: measures per model, branch, dealer and date, held by surrogate keys."""
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
@@ -8,7 +10,7 @@ from starload.functions.sales import rev_per_unit, row_count, sum_or_zero, sums
 from starload.operators.backlog import find_backlog
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, pruning_filter
-from starload.operators.merge import Merge, folders_sharing, replace_matching, upsert
+from starload.operators.merge import Merge, folders_sharing, replace_matching
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, ids_to_keys
@@ -25,10 +27,17 @@ def fact_rows(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return keyed.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names)
 
 
-def grain_totals(rows: DataFrame) -> DataFrame:
-    """One fact row per four keys, with the number of rows that were summed into it."""
-    totals = rows.groupBy(*GRAIN_KEYS).agg(*sums(*AMOUNTS), row_count("summed_rows"))
-    return totals.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names, "summed_rows")
+def grain_totals(rows: DataFrame, **further: Column) -> DataFrame:
+    """One fact row per four keys, with any ``further`` aggregates."""
+    aggregates = [aggregate.alias(name) for name, aggregate in further.items()]
+    totals = rows.groupBy(*GRAIN_KEYS).agg(*sums(*AMOUNTS), *aggregates)
+    return totals.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names, *further)
+
+
+def folders_with_dates(lake: Lake, sales: DataFrame) -> list[str]:
+    """The folders of the fact that may hold a date of these sales."""
+    dates = ids_to_keys(sales.select(DATE.id), {DATE: lake.dimensions[DATE].read()})
+    return folders_sharing(lake.fact, dates, DATE.key)
 
 
 def create_fact(lake: Lake, silver: DataFrame) -> DataFrame:
@@ -42,38 +51,55 @@ def create_fact(lake: Lake, silver: DataFrame) -> DataFrame:
     return lake.fact.replace(draft, figures={"sales": expected})
 
 
-def merge_fact(lake: Lake, silver: DataFrame) -> Merge:
+def merge_fact(lake: Lake, silver: DataFrame, **notes: Any) -> Merge:
     """Sum the sales per grain and let each total replace what is stored for its grain.
 
     Totals replace and are not added, so repeating a merge is harmless. For the same reason
     ``silver`` must hold all sales of every grain that it touches. The table is created if absent.
     """
-    draft = lake.fact.stage(grain_totals(fact_rows(silver, lake.dimension_rows())))
-    return upsert(lake.fact, draft, GRAIN_KEYS, DATE.key)
+    table = lake.fact
+    folders = folders_with_dates(lake, silver)
+    # The stored keys go through the same shuffle, which tells updates from inserts without a join.
+    stored = table.read(folders).select(*GRAIN_KEYS, F.lit(True).alias("stored"))
+    totals = grain_totals(
+        union_all([fact_rows(silver, lake.dimension_rows()), stored]),
+        sales=F.count_if(F.isnull("stored")),
+        was_stored=F.count("stored") > 0,
+    )
+    draft, expected = run_together(lake.spark, lambda: table.stage(totals.where("sales > 0")), silver.count)
+
+    figures = draft.rows.agg(
+        sum_or_zero("sales").alias("sales"),
+        sum_or_zero("sales", any_null(*GRAIN_KEYS)).alias("sales_lacking_a_key"),
+        sum_or_zero(F.col("sales") - 1).alias("sales_repeating_a_grain"),
+        F.count_if("was_stored").alias("updated"),
+        F.count_if(~F.col("was_stored")).alias("inserted"),
+    ).first()
+    require_equal("sales summed into the fact", figures.sales, expected)
+    replaced = draft.rows.where("was_stored").select(*GRAIN_KEYS)
+    changed = folders if figures.updated else []
+    return replace_matching(table, changed, replaced, draft, figures=figures.asDict(), **notes)
+
+
+def outcomes(merge: Merge) -> DataFrame:
+    """The fact after ``merge_fact``, each row with its ``outcome``: inserted, updated or kept."""
+    return merge.labelled("outcome", F.when(F.col("was_stored"), "updated").otherwise("inserted"), "kept")
 
 
 def refresh_fact(lake: Lake) -> Merge | None:
     """Merge the dates that have new silver rows, from all silver rows of those dates.
 
-    Nothing is committed unless every sale is accounted for and has a key for each of its ids.
     Returns None if the fact has seen all of silver.
     """
     backlog = find_backlog(lake.silver, lake.fact, "silver_version")
     if backlog is None:
         return None
+    behind = [each.name for each, table in lake.dimensions.items() if not backlog.is_stored_in(table)]
+    require_equal("dimensions that have yet to take in silver", behind, [])
     sales = lake.silver.read()
     if not backlog.is_everything:
         sales = sales.where(pruning_filter(backlog.rows, "date_id"))
-    draft, expected = run_together(
-        lake.spark,
-        lambda: lake.fact.stage(grain_totals(fact_rows(sales, lake.dimension_rows()))),
-        sales.agg(F.count("*"), *map(F.count, GRAIN_IDS)).first,
-    )
-    keyed = [sum_or_zero("summed_rows", F.isnotnull(key)) for key in GRAIN_KEYS]
-    grains, *found = draft.rows.agg(F.count("*"), sum_or_zero("summed_rows"), *keyed).first()
-    require_equal("sales in the fact, in all and with each key", found, list(expected))
-    figures = {"sales": found[0], "grains": grains, "sales_repeating_a_grain": found[0] - grains}
-    return upsert(lake.fact, draft, GRAIN_KEYS, DATE.key, figures=figures, **backlog.notes)
+    return merge_fact(lake, sales, **backlog.notes)
 
 
 def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Merge:
@@ -84,7 +110,8 @@ def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Mer
     candidates = source.where(pruning_filter(dates, DATE.id)).select(*AMOUNTS, *GRAIN_IDS)
     sales = look_up(candidates, dates.select(DATE.id), [DATE.id], "left_semi")
     draft = lake.fact.stage(grain_totals(fact_rows(sales, dimensions)))
-    return replace_matching(lake.fact, dates.select(DATE.key), draft, DATE.key)
+    folders = folders_sharing(lake.fact, dates, DATE.key)
+    return replace_matching(lake.fact, folders, dates.select(DATE.key), draft)
 
 
 def merge_conflicts(lake: Lake) -> Table:
@@ -101,8 +128,8 @@ def merge_fact_strictly(lake: Lake, silver: DataFrame) -> DataFrame:
     """
     table = lake.fact
     incoming = materialize(fact_rows(silver, lake.dimension_rows()))
-    touched, untouched = folders_sharing(table, incoming, DATE.key)
-    stored = table.read(touched)
+    touched = folders_sharing(table, incoming, DATE.key)
+    stored, untouched = table.read(touched), table.folders_besides(touched)
     matches = materialize(_matches(incoming, stored))
 
     count = F.col("matches")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
-from starload.functions.delimited import split_fields, whole_number
+from starload.functions.delimited import field_text, split_fields, whole_number
 from starload.operators.backlog import find_backlog
+from starload.operators.frames import computed_once, on_all_cores
 from starload.operators.lookup import look_up
 from starload.operators.parallel import run_for_each, run_together
 from starload.schemas import (
@@ -93,26 +94,29 @@ def parse_lines(
     """
     layouts = file_layouts(files, names).where("loadable")
     layouts = layouts.select("file_id", "source_system", "fetched_at", "field_count", "positions")
-    # As a plain column, the split would be repeated in every filter that mentions a field.
-    split_once = F.explode(F.array(split_fields(F.col("line_text"))))
-    split = look_up(lines, layouts, ["file_id"]).withColumn("fields", split_once)
+    placed = look_up(on_all_cores(lines), layouts, ["file_id"], keys_from=lines)
+    split = computed_once(placed, {"fields": split_fields(F.col("line_text"))})
 
-    raw = {
-        name: F.nullif(F.get("fields", F.get("positions", place)), F.lit(""))
-        for place, name in enumerate(SALE_COLUMNS)
-    }
-    texts = {name: F.substring(raw[name], 1, MAX_TEXT_LENGTH) for name in SALE_TEXTS}
-    numbers = {name: whole_number(raw[name], SALE[name].dataType) for name in SALE_NUMBERS}
     misshapen = (
         F.when(F.isnull("positions"), "header")
         .when(F.isnull("fields"), "quoting")
         .when(F.size("fields") != F.col("field_count"), "field_count")
     )
-    unconverted = [F.when(raw[name].isNotNull() & F.isnull(name), name) for name in SALE_NUMBERS]
+    fields = {
+        f"raw_{name}": F.get("fields", F.get("positions", place))
+        for place, name in enumerate(SALE_COLUMNS)
+    }
+    picked = computed_once(split, fields | {"misshapen": misshapen})
+
+    raw = {name: F.col(f"raw_{name}") for name in SALE_COLUMNS}
+    numbers = {name: whole_number(raw[name], SALE[name].dataType) for name in SALE_NUMBERS}
+    texts = {name: F.substring(field_text(raw[name]), 1, MAX_TEXT_LENGTH) for name in SALE_TEXTS}
+    unconverted = [F.when((raw[name] != "") & F.isnull(name), name) for name in SALE_NUMBERS]
+    bad_column = F.when(F.isnull("misshapen"), F.coalesce(*unconverted))
+    reason = F.coalesce("misshapen", F.when(bad_column.isNotNull(), "number"))
     return (
-        split.withColumns(texts | numbers | {"reason": misshapen})
-        .withColumn("bad_column", F.when(F.isnull("reason"), F.coalesce(*unconverted)))
-        .withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("bad_column"), "number")))
+        computed_once(picked, numbers)
+        .withColumns(texts | {"reason": reason, "bad_column": bad_column})
         .withColumnRenamed("fetched_at", "inserted_at")
         .select(*REJECTED_LINES.names, *SOURCE.names)
     )

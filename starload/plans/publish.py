@@ -24,7 +24,8 @@ def publish_star(lake: Lake, fact: DataFrame, dimensions: Dimensions) -> list[Ta
     contents[lake.fact] = fact
 
     def publish(table: Table) -> None:
-        table.replace(table.stage(contents[table], in_one_folder=True))
+        draft = table.stage(contents[table], in_one_folder=True)
+        table.replace(draft, **dict.fromkeys(table.notes))
 
     run_for_each(lake.spark, contents, publish)
     return list(contents)

@@ -98,7 +98,7 @@ def extract_with_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract new dates and reload recent ones; show all of bronze and what was reloaded."""
     lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars")
     source = read_table(spark, tables_dir, "source_cars")
-    return extract.extract_with_lookback(lake, source).flagged("reloaded").drop("batch_id")
+    return extract.extract_with_lookback(lake, source).labelled("reloaded").drop("batch_id")
 
 
 def bronze_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +189,8 @@ def surrogate_keys_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def new_keys(dimension: Dimension) -> DataFrame:
         members = source.select(dimension.id).dropna().distinct()
-        keyed = dimensions.key_new_members(members, stored[dimension], dimension)
+        last_key = dimensions.greatest_key(dimension, stored[dimension])
+        keyed = dimensions.key_new_members(members, stored[dimension], dimension, last_key)
         return dimensions.in_common_columns(keyed, dimension).drop("attribute")
 
     return union_all(run_for_each(spark, DIMENSIONS, new_keys))
@@ -220,7 +221,7 @@ def fact_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge silver's totals into the fact; show it with each row's outcome."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
-    return fact.merge_fact(lake, _silver(spark, tables_dir)).outcomes()
+    return fact.outcomes(fact.merge_fact(lake, _silver(spark, tables_dir)))
 
 
 def fact_merge_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +234,7 @@ def fact_restate_late_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the fact's dates that late rows touch; show it and what was restated."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
     source = read_table(spark, tables_dir, "source_cars")
-    return fact.restate_late_dates(lake, source, LATE_SINCE).flagged("restated")
+    return fact.restate_late_dates(lake, source, LATE_SINCE).labelled("restated")
 
 
 def gold_catalog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +263,7 @@ def lake_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the source into the stored lake; show the fact by ids, with each row's outcome."""
     lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars", *STAR_TABLES)
     merge = run_load(lake, read_table(spark, tables_dir, "source_cars"))
-    star = keys_to_ids(merge.outcomes(), lake.dimension_rows(), keys_from=lake.fact.read())
+    star = keys_to_ids(fact.outcomes(merge), lake.dimension_rows())
     return star.select(*GRAIN_IDS, *MEASURES.names, "outcome")
 
 

@@ -7,8 +7,8 @@ from starload.checks import require_columns
 from starload.functions.dates import START_MARK, is_above_mark
 from starload.functions.sales import row_count, sum_or_zero
 from starload.operators.frames import union_all
-from starload.operators.lookup import join_on, look_up
-from starload.plans.bronze import next_batch_id, stage_batch
+from starload.operators.lookup import look_up, null_safe_join
+from starload.plans.bronze import as_batch, next_batch_id
 from starload.schemas import INT, LONG, SALE, TEXT, schema
 from starload.sources.lake import Lake
 from starload.sources.table import Table
@@ -42,14 +42,15 @@ def copy_per_system(lake: Lake, source: DataFrame) -> None:
     """The first half of a run: bronze gets its batch, and a note of the run that is to be logged."""
     marks = _current_marks(lake)
     own_mark = F.coalesce("old_mark", F.lit(START_MARK))
-    senders = join_on(source.select(*SYSTEM.names).distinct(), marks, SYSTEM.names, "left", True)
+    senders = null_safe_join(source.select(*SYSTEM.names).distinct(), marks, SYSTEM.names, "left")
     # No row at or below the lowest mark is needed, and that is a filter the scan can skip files by.
     (lowest,) = senders.agg(F.min(own_mark)).first()
     candidates = source.where(is_above_mark(F.lit(lowest)))
-    pending = look_up(candidates, marks, SYSTEM.names, null_safe=True)
+    marked = look_up(candidates, marks, SYSTEM.names, null_safe=True)
+    pending = marked.where(F.col("date_id") > own_mark)
 
     batch_id = next_batch_id(lake)
-    draft = stage_batch(lake, pending.where(F.col("date_id") > own_mark), batch_id, *SYSTEM.names)
+    draft = lake.bronze.stage(as_batch(pending, batch_id, *SYSTEM.names))
     run = {"run_no": run_log(lake).notes.get("run_no", 0) + 1, "folders": draft.folders}
     lake.bronze.append(draft, last_batch=batch_id, system_run=run)
 

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import row_count
 from starload.operators.frames import union_all
+from starload.operators.lookup import look_up
+from starload.operators.scratch import materialize
 from starload.schemas import BRANCH, DEALER, GRAIN_IDS, MODEL, SALE_COLUMNS, Dimension
 
 NAME_COLUMNS = {BRANCH: "branch_name", DEALER: "dealer_name", MODEL: "product_name"}
 
 
 def duplicate_grains(bronze: DataFrame) -> DataFrame:
-    """The grains with several rows. One distinct sale means repeats; several batches, a rerun."""
+    """The grains with several rows. One distinct sale means repeats; several batches, a rerun.
+
+    Most grains have one row. Counting 8-byte hashes sorts them out before the costly distinct counts.
+    """
+    hashed = bronze.withColumn("grain_hash", F.xxhash64(*GRAIN_IDS))
+    shared = hashed.groupBy("grain_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = look_up(hashed, materialize(shared), ["grain_hash"], "left_semi")
     details = F.struct(*(name for name in SALE_COLUMNS if name not in GRAIN_IDS))
     return (
-        bronze.groupBy(*GRAIN_IDS)
+        suspects.groupBy(*GRAIN_IDS)
         .agg(
             row_count(),
             F.count_distinct(details).alias("distinct_sales"),

@@ -20,7 +20,7 @@ TOP_MODELS = 3
 def branch_performance(fact: DataFrame, branches: DataFrame) -> DataFrame:
     """Each branch's totals and its rank by revenue."""
     totals = _member_totals(fact, branches, BRANCH).withColumn("rev_per_unit", rev_per_unit())
-    return with_descending_rank(totals, "revenue", "revenue_rank")
+    return with_descending_rank(totals, "revenue", BRANCH.id, "revenue_rank")
 
 
 def dealer_performance(fact: DataFrame, dealers: DataFrame) -> DataFrame:

@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 
 from starload.checks import require_columns
 from starload.operators.frames import empty_frame, union_all
+from starload.operators.sizes import input_bytes
 from starload.schemas import schema
 from starload.sources import catalog, files
 
+BUCKET_BYTES = 2**30
+MAX_BUCKETS = 2048
+
 _OWN_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
 _NO_COLUMNS = StructType()
 
@@ -46,8 +50,8 @@ class Draft:
 class Table:
     """A table as it stood when this object first looked at it, plus this object's own commits.
 
-    ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` keeps equal values
-    of a column in the same folder, so that a merge rewrites only the folders that it touches.
+    ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` divides a large
+    write into folders by that column, so that a later merge rewrites only those that it touches.
     """
 
     def __init__(
@@ -102,12 +106,11 @@ class Table:
         scans = [self.spark.read.schema(columns).parquet(*paths) for paths in groups]
         return union_all(scans) if scans else empty_frame(self.spark, columns)
 
-    def appended_since(self, number: int, extra: StructType = _NO_COLUMNS) -> DataFrame | None:
+    def appended_since(self, number: int) -> DataFrame | None:
         """The rows added after a version; None if rows of that version were replaced since."""
-        before = set(self.version_at(number).folders)
-        if not before.issubset(self.version.folders):
-            return None
-        return self.read([name for name in self.version.folders if name not in before], extra)
+        before = self.version_at(number).folders
+        is_intact = set(before) <= set(self.version.folders)
+        return self.read(self.folders_besides(before)) if is_intact else None
 
     def folders_where(self, condition: Column) -> list[str]:
         """The folders that hold a row meeting the condition."""
@@ -119,22 +122,28 @@ class Table:
             found += [name for (name,) in names.distinct().collect()]
         return found
 
+    def folders_besides(self, folders: Sequence[str]) -> list[str]:
+        """The current folders other than these."""
+        excluded = set(folders)
+        return [name for name in self.version.folders if name not in excluded]
+
     def check_schema(self, folders: Sequence[str] | None = None) -> None:
         """Fail unless the stored files have the declared columns; reading would show nulls."""
         for paths in self._scan_groups(self.version.folders if folders is None else folders):
             require_columns(paths[0], self.spark.read.parquet(*paths).schema, self.columns)
 
-    def stage(self, rows: DataFrame, in_one_folder: bool = False) -> Draft:
-        """Write rows to new folders without changing the table."""
+    def stage(self, rows: DataFrame, in_one_folder: bool = False, rows_per_file: int = 0) -> Draft:
+        """Write rows to new folders without changing the table. Extra columns are stored too."""
         require_columns(f"a write to {self.path}", rows.schema, self.columns)
         folder = f"data-{uuid4().hex}"
         path = self._absolute(folder)
-        if self.cluster_by and not in_one_folder:
-            self._in_buckets(rows).write.partitionBy("bucket").parquet(path)
+        buckets = self._buckets_for(rows) if self.cluster_by and not in_one_folder else 1
+        if buckets > 1:
+            self._clustered(rows, buckets).write.partitionBy("bucket").parquet(path)
             names = files.list_names(self.spark, path)
             folders = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
         else:
-            rows.write.parquet(path)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             folders = [folder]
         extra = StructType([f for f in rows.schema if f.name not in self.columns.names])
         return Draft(folders, self.read(folders, extra))
@@ -184,11 +193,13 @@ class Table:
         written, _ = _own_and_adopted(files.list_names(self.spark, self.path))
         return [self._absolute(name) for name in written if name not in used]
 
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        """One bucket per core. Rebalancing splits a bucket that is too large for one task."""
-        bucket = F.pmod(F.xxhash64(self.cluster_by), self.spark.sparkContext.defaultParallelism)
-        balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        return balanced.sortWithinPartitions("bucket", self.cluster_by)
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return min(input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
+
+    def _clustered(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Rebalancing splits a bucket that is too large for one task, as a hot value makes it."""
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.cluster_by)
 
     def _scan_groups(self, folders: Sequence[str]) -> list[list[str]]:
         """Own folders share a scan. An adopted one may be partitioned, and needs its own."""

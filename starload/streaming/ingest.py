@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starload.operators.lookup import join_on, pruning_filter
+from starload.operators.lookup import null_safe_join, pruning_filter
 from starload.operators.parallel import run_together
-from starload.plans.bronze import next_batch_id
+from starload.plans.bronze import as_batch, next_batch_id
 from starload.plans.landing import accepted_sales, parse_lines, rejected_lines
 from starload.plans.silver import as_silver
-from starload.schemas import ARRIVAL, LANDING_LINES, LONG, PLAIN_NAMES, SALE, SALE_COLUMNS, SOURCE
+from starload.schemas import ARRIVAL, LANDING_LINES, PLAIN_NAMES, SALE, SALE_COLUMNS, SOURCE
 from starload.sources.lake import Lake
 from starload.streaming.inbox import Inbox, Portion, drain
 
@@ -36,7 +35,7 @@ def ingest_sales(lake: Lake, inbox: Inbox) -> None:
 
     def take(portion: Portion) -> None:
         batch_id = next_batch_id(lake)
-        batch = portion.rows.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        batch = as_batch(portion.rows, batch_id, *ARRIVAL.names)
         run_together(
             lake.spark,
             lambda: portion.append_once(lake.bronze, batch, last_batch=batch_id),
@@ -62,7 +61,7 @@ def ingest_distinct_sales(lake: Lake, inbox: Inbox) -> None:
         sales = portion.rows.distinct()
         if lake.silver.exists:
             seen = lake.silver.read().where(pruning_filter(portion.rows, "date_id"))
-            sales = join_on(sales, seen.select(*SALE_COLUMNS), SALE_COLUMNS, "left_anti", True)
+            sales = null_safe_join(sales, seen.select(*SALE_COLUMNS), SALE_COLUMNS, "left_anti")
         lake.silver.append(as_silver(sales), recipe="streamed", **portion.notes)
 
     drain(lake, "distinct_sales", inbox.read(lake, SALE), take)

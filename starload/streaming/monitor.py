@@ -46,6 +46,6 @@ def monitor_arrivals(lake: Lake, inbox: Inbox) -> None:
 
     def take(portion: Portion) -> None:
         # The stream gives new totals and not increments, so taking a portion twice does no harm.
-        upsert(table, table.stage(portion.rows), DAY_AND_SYSTEM.names, "arrival_date")
+        upsert(table, portion.rows, DAY_AND_SYSTEM.names)
 
     drain(lake, "arrivals", count_arrivals(inbox.read(lake, SOURCE)), take, mode="update")

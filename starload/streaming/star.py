@@ -1,12 +1,10 @@
 """Streams that keep the star current as sales arrive, in any order."""
 
-from starload.operators.merge import folders_sharing
 from starload.operators.parallel import run_for_each
-from starload.operators.star import ids_to_keys
 from starload.plans.dimensions import find_members, merge_members
-from starload.plans.fact import fact_rows, grain_totals
+from starload.plans.fact import fact_rows, folders_with_dates, grain_totals
 from starload.plans.silver import as_silver
-from starload.schemas import DATE, DEALER, DIMENSIONS, FACT, SALE, SOURCE, Dimension
+from starload.schemas import DEALER, DIMENSIONS, SALE, SOURCE, Dimension
 from starload.sources.lake import Lake
 from starload.streaming.inbox import Inbox, Portion, drain
 
@@ -46,8 +44,7 @@ def _merge_dimension(lake: Lake, dimension: Dimension, portion: Portion) -> None
 
 def _add_to_fact(lake: Lake, portion: Portion) -> None:
     """Sum the portion with the stored totals, rewriting only the folders that hold its dates."""
-    table, dimensions = lake.fact, lake.dimension_rows()
-    dates = ids_to_keys(portion.rows.select(DATE.id), {DATE: dimensions[DATE]})
-    touched, untouched = folders_sharing(table, dates, DATE.key)
-    totals = grain_totals(fact_rows(portion.rows, dimensions).unionByName(table.read(touched)))
-    table.commit(untouched + table.stage(totals.select(*FACT.names)).folders, **portion.notes)
+    table, folders = lake.fact, folders_with_dates(lake, portion.rows)
+    arrived = fact_rows(portion.rows, lake.dimension_rows())
+    draft = table.stage(grain_totals(arrived.unionByName(table.read(folders))))
+    table.commit(table.folders_besides(folders) + draft.folders, **portion.notes)
