@@ -1,11 +1,10 @@
 """Which dealer ids belong to one business, after any number of new ids and new names."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import row_count
+from starload.functions.text import lower_ascii
 from starload.operators.components import connected_components
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
@@ -17,12 +16,11 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     Names are compared without outer spaces and with the letters A to Z lowered. Each id is linked
     only to the least id of a name, so a name that many ids share gives that many links, not pairs.
     """
-    name = F.translate(F.trim("dealer_name"), ascii_uppercase, ascii_lowercase)
     aliases = materialize(
         sales.where(F.trim("dealer_id") != "")
         .select("dealer_id", "dealer_name")
         .distinct()
-        .select("dealer_id", name.alias("name"))
+        .select("dealer_id", lower_ascii(F.trim("dealer_name")).alias("name"))
     )
     named = aliases.where(F.col("name") != "")
     anchors = named.groupBy("name").agg(F.min("dealer_id").alias("anchor"))

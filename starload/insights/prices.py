@@ -1,15 +1,17 @@
 """Prices as a product of what was sold, by whom and when; in logarithms, a sum of effects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.dates import has_plausible_month
 from starload.functions.sales import is_purchase, model_category, rev_per_unit, row_count, sums
 from starload.operators.lookup import look_up
 from starload.operators.median import lower_median
 from starload.operators.scratch import materialize
+from starload.schemas import GRAIN_IDS, LONG
 
 SWEEPS = 10
 # A price beyond this factor from its model's median is taken for a keying error.
@@ -52,12 +54,12 @@ def price_indexes(sales: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         cells.unpersist()
 
 
-def predict_prices(history: DataFrame, wanted: DataFrame, year: int) -> DataFrame:
+def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataFrame:
     """Add the ``predicted_price`` per unit in ``year`` to rows that have a model_id and a dealer_id.
 
     It is the model's median price in ``history``, moved on by the yearly trend and by the dealer's
     usual markup. An unseen model starts from its category, or else from all models; an unseen
-    dealer has no markup. Without any history the prediction is null.
+    dealer has no markup, and a null year no trend. Without any history the prediction is null.
     """
     purchases = _purchases(history).withColumn("price", rev_per_unit())
     medians = lower_median(purchases, "model_id", "price", "median")
@@ -84,7 +86,7 @@ def predict_prices(history: DataFrame, wanted: DataFrame, year: int) -> DataFram
     for table, key in ((models, "model_id"), (categories, "category"), (dealers, "dealer_id")):
         known = look_up(known, table, [key], keys_from=keys)
     level = F.coalesce("model_level", "category_level", models.agg(F.avg("model_level")).scalar())
-    log_price = level + trend(F.lit(year)) + F.coalesce("dealer_markup", F.lit(0.0))
+    log_price = level + trend(year) + F.coalesce("dealer_markup", F.lit(0.0))
     return known.select(*wanted.columns, F.exp(log_price).alias("predicted_price"))
 
 
@@ -97,14 +99,27 @@ def backtest_prices(sales: DataFrame, training_years: Sequence[int], year: int)
         .select("model_id", "dealer_id", rev_per_unit().alias("actual_price"))
     )
     history = sales.where(F.col("sale_year").isin(*training_years))
-    return predict_prices(history, materialize(actual), year)
+    return predict_prices(history, materialize(actual), F.lit(year))
+
+
+def estimate_missing_revenue(sales: DataFrame) -> DataFrame:
+    """The sales that have units but no revenue, with the ``estimated_revenue`` that the others give.
+
+    Sums skip these rows, so the estimates tell how much the reports fall short.
+    """
+    lacking = sales.where(F.isnull("revenue") & F.isnotnull("units_sold"))
+    year = F.when(has_plausible_month(), F.col("sale_year")).alias("year")
+    wanted = lacking.select(*GRAIN_IDS, "units_sold", year)
+    priced = predict_prices(sales.where(has_plausible_month()), wanted, F.col("year"))
+    estimate = F.rint(F.col("predicted_price") * F.col("units_sold")).try_cast(LONG)
+    return priced.select(*GRAIN_IDS, "units_sold", estimate.alias("estimated_revenue"))
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
     return sales.where(is_purchase() & F.isnotnull("model_id") & F.isnotnull("dealer_id"))
 
 
-def _fit_trend(markups: DataFrame):
+def _fit_trend(markups: DataFrame) -> Callable[[Column], Column]:
     """The least-squares line of the markup over the years, as a function of a year column."""
     years = markups.groupBy("sale_year").agg(*sums("rows", "markups")).dropna().collect()
     rows = sum(year.rows for year in years)
@@ -113,4 +128,4 @@ def _fit_trend(markups: DataFrame):
     spread = sum(year.rows * (year.sale_year - middle) ** 2 for year in years)
     covariation = sum(year.markups * (year.sale_year - middle) for year in years)
     slope = covariation / spread * rows / (rows + TREND_PRIOR_SALES) if spread else 0.0
-    return lambda year: mean + slope * (year - middle)
+    return lambda year: mean + F.zeroifnull(slope * (year - middle))

@@ -29,6 +29,11 @@ def unit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.backtest_prices(source, TRAINING_YEARS, HELD_OUT_YEAR)
 
 
+def missing_revenue_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate the revenue of the sales that arrived without an amount."""
+    return prices.estimate_missing_revenue(read_table(spark, tables_dir, "source_cars"))
+
+
 def category_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast a year of monthly units per category, beside the actual ones."""
     return forecast.forecast_units(read_table(spark, tables_dir, "source_cars"), HELD_OUT_YEAR)

@@ -40,12 +40,29 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def aggregate_by_sorting(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A grouped aggregate for minima and maxima of text or structs, which Spark finds by sorting.
+
+    A hash of the columns goes first, so that the sort compares one number and not the rows.
+    """
+    return rows.groupBy(F.xxhash64(*names).alias("_hash"), *names).agg(*aggregates).drop("_hash")
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to be split that far, ahead of costly work on each row."""
     tasks = cores(rows.sparkSession)
     return rows.repartition(tasks) if input_bytes(rows) < tasks * SMALLEST_SPLIT_BYTES else rows
 
 
+def surplus_copies(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """Each row that the two hold unequally often, and how many more copies ``rows`` has, or fewer.
+
+    Copies are counted up for one side and down for the other, in a single shuffle.
+    """
+    signed = rows.withColumn(name, F.lit(1)).unionByName(others.withColumn(name, F.lit(-1)))
+    return signed.groupBy(*rows.columns).agg(F.sum(name).alias(name)).where(F.col(name) != 0)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive ``copies`` column says, without that column.
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.sizes import fits_broadcast, shuffle_partitions
+from starload.operators.frames import literal_frame
+from starload.operators.sizes import fits_broadcast, fits_hash_join, shuffle_partitions
+from starload.schemas import INT, LONG, schema
 
-HOT_KEYS = 100
 HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into pieces so small that this many of them make up one task's fair share.
+PIECES_PER_TASK = 8
 LISTED_VALUES = 250
 
 
@@ -21,7 +24,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     twins = {name: f"_right_{name}" for name in ("_hash", *on)}
     same = [F.equal_null(name, twin) for name, twin in twins.items()]
     renamed = right.withColumn("_hash", fingerprint).withColumnsRenamed(twins)
-    return left.withColumn("_hash", fingerprint).join(renamed, same, how).drop("_hash", *twins.values())
+    joined = left.withColumn("_hash", fingerprint).join(renamed, same, how)
+    return joined.drop("_hash", *twins.values())
 
 
 def look_up(
@@ -35,27 +39,35 @@ def look_up(
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
     A table within the session's broadcast threshold is broadcast, and the rows do not move.
-    Beyond it both sides are shuffled, with the most frequent keys (null among them) salted: their
-    rows are spread over all tasks, and only their table rows are copied to each.
+    Beyond it both sides are shuffled, and hot keys (null among them) are salted: their rows are
+    spread over as many tasks as their share calls for, and only their table rows are copied.
 
     Finding these keys reads the key columns once. If ``rows`` is costly to compute, ``keys_from``
     can name a cheaper frame with the same keys.
     """
+    if fits_broadcast(table):
+        return _join(rows, table, on, how, null_safe)
+    is_hashable = fits_hash_join(table)
+    if hot := hot_keys(rows if keys_from is None else keys_from, on):
+        rows, table = _salted(rows, table, on, hot)
+        on = [*on, "_salt"]
+    # Where each task can hash its part of the table, the many rows need not be sorted.
+    table = table.hint("shuffle_hash") if is_hashable else table
+    return _join(rows, table, on, how, null_safe).drop("_salt")
 
-    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        return null_safe_join(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
-    if fits_broadcast(table):
-        return join(rows, table, list(on))
-    salts = 2 * shuffle_partitions(rows.sparkSession)
-    is_hot = _is_frequent(rows if keys_from is None else keys_from, on)
-    # A retried task must send each row where it went before, so the salt cannot be random.
-    # The partition number in it spreads even identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join(spread, copied, [*on, "_salt"]).drop("_salt")
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each key that would overload a task, and the pieces to cut its rows into.
+
+    Shares add up to one, so there are fewer such keys than ``PIECES_PER_TASK`` per shuffle
+    partition. They are estimated from a sample, which decides where rows go and never which stay.
+    """
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*on).alias("hash")).count()
+    pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
+    hot = counts.select("hash", pieces.alias("pieces")).where(F.col("pieces") > 1)
+    return [tuple(row) for row in hot.collect()]
 
 
 def pruning_filter(rows: DataFrame, name: str) -> Column:
@@ -73,10 +85,23 @@ def pruning_filter(rows: DataFrame, name: str) -> Column:
     return condition
 
 
-def _is_frequent(rows: DataFrame, on: Sequence[str]) -> Column:
-    """True for the keys most frequent in a sample. Any other key has about 1% of rows at most."""
-    fingerprint = F.xxhash64(*on)
-    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(fingerprint.alias("fingerprint")).count()
-    frequent = counts.orderBy(F.desc("count")).take(HOT_KEYS)
-    return fingerprint.isin([row.fingerprint for row in frequent])
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[tuple[int, int]]
+) -> tuple[DataFrame, DataFrame]:
+    pieces = F.broadcast(literal_frame(rows.sparkSession, hot, schema(_hot=LONG, _pieces=INT)))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(pieces, F.xxhash64(*on) == F.col("_hot"), "left").fillna({"_pieces": 1})
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # A retried task must send each row where it went before, so the salt cannot be random. The
+    # number of the row's partition spreads even identical rows.
+    one_piece = F.spark_partition_id() % F.col("_pieces")
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return with_salt(rows, one_piece), with_salt(table, every_piece)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    return null_safe_join(left, right, on, how) if null_safe else left.join(right, list(on), how)

@@ -1,7 +1,11 @@
 """What Spark knows about the size of a DataFrame without running it."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# As compressed parquet; a hash table of these rows takes about ten times as much.
+HASHED_BYTES_PER_TASK = 16 * 2**20
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -16,7 +20,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within the threshold up to which Spark broadcasts by itself."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether the rows, spread evenly over a shuffle's tasks, fit into the memory of each."""
+    return _estimated_bytes(rows) <= HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,5 +34,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_bytes(leaves.apply(place)) for place in range(leaves.size()))
 
 
-def _bytes(plan) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
+def _bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starload.checks import require_equal
 from starload.operators.backlog import find_backlog
-from starload.operators.frames import union_all
+from starload.operators.frames import aggregate_by_sorting, union_all
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_row_number
 from starload.operators.parallel import run_for_each, run_together
@@ -52,7 +52,7 @@ def find_members(
     if earlier is not None:
         standing = earlier.read(extra=claims.select(newest).schema).where(F.isnotnull(newest))
         claims = claims.unionByName(standing.select(dimension.id, newest))
-    winners = claims.groupBy(dimension.id).agg(F.max(newest).alias(newest))
+    winners = aggregate_by_sorting(claims, [dimension.id], F.max(newest).alias(newest))
     return winners.select(dimension.id, f"{newest}.{name}", newest)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
-from starload.functions.sales import rev_per_unit, row_count, sum_or_zero, sums
+from starload.functions.sales import any_null, rev_per_unit, row_count, sum_or_zero, sums
 from starload.operators.backlog import find_backlog
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, pruning_filter
@@ -14,12 +14,10 @@ from starload.operators.merge import Merge, folders_sharing, replace_matching
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, ids_to_keys
-from starload.schemas import DATE, FACT, GRAIN_IDS, GRAIN_KEYS, MEASURES, TIMESTAMP
+from starload.schemas import AMOUNTS, DATE, FACT, GRAIN_IDS, GRAIN_KEYS, MEASURES, TIMESTAMP
 from starload.sources.lake import Lake
 from starload.sources.table import Table
 
-AMOUNTS = ("revenue", "units_sold")
-
 
 def fact_rows(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One fact row per sale."""

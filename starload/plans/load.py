@@ -55,11 +55,12 @@ def load_deliveries(
     pattern: str = "*",
     receipts: DataFrame | None = None,
     names: Mapping[str, str] = PLAIN_NAMES,
+    line_end: str = "\r\n",
     cleanse: bool = False,
 ) -> Merge | None:
     """Take delivered files into the source table, and from there through every layer to the star.
 
     Each step checks its record count against the step before, from the files' lines to the fact.
     """
-    prepare_source(lake, folder, pattern, receipts, names)
+    prepare_source(lake, folder, pattern, receipts, names, line_end)
     return run_load(lake, lake.source.read(), cleanse)

@@ -1,20 +1,19 @@
-"""Handing the star to its readers: as catalog tables, or as one wide table."""
+"""Handing the star to its readers: as catalog tables, as one wide table, or as its changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.sales import row_count, sum_or_zero
-from starload.operators.frames import union_all
+from starload.operators.frames import surplus_copies, union_all
 from starload.operators.parallel import run_for_each, run_together
 from starload.operators.star import Dimensions, keys_to_ids
-from starload.schemas import DIMENSIONS, GRAIN_IDS, MEASURES, TEXT, schema
+from starload.schemas import ATTRIBUTES, GRAIN_IDS, MEASURES, TEXT, schema
 from starload.sources.catalog import by_path
 from starload.sources.lake import Lake
 from starload.sources.table import Table
 
-_ATTRIBUTES = [name for dimension in DIMENSIONS for name in dimension.attributes]
-FLAT_SALES = schema(schema(**dict.fromkeys(GRAIN_IDS + _ATTRIBUTES, TEXT)), MEASURES)
+FLAT_SALES = schema(schema(**dict.fromkeys(GRAIN_IDS + ATTRIBUTES, TEXT)), MEASURES)
 
 
 def publish_star(lake: Lake, fact: DataFrame, dimensions: Dimensions) -> list[Table]:
@@ -53,10 +52,23 @@ def describe_published(spark: SparkSession, tables: list[Table]) -> DataFrame:
     return union_all(run_for_each(spark, tables, describe))
 
 
-def export_flat(fact: DataFrame, dimensions: Dimensions, folder: str) -> DataFrame:
-    """Replace the export in ``folder`` by the fact with its members, and return it as written."""
+def export_flat(fact: DataFrame, dimensions: Dimensions, folder: str) -> Table:
+    """Replace the export in ``folder`` by the fact with its members; tools read its ``location``."""
     export = Table(fact.sparkSession, folder, FLAT_SALES)
     flat = keys_to_ids(fact, dimensions, attributes=True).select(*FLAT_SALES.names)
     draft, expected = run_together(fact.sparkSession, lambda: export.stage(flat), fact.count)
     require_equal("exported rows", draft.rows.count(), expected)
-    return export.replace(draft, figures={"rows": expected})
+    export.replace(draft, figures={"rows": expected})
+    return export
+
+
+def changes_since(table: Table, version: int) -> DataFrame:
+    """The rows ``added`` and ``removed`` since a version, so that a copy need not be reloaded whole.
+
+    Only the folders that differ are read, and a row that was written again unchanged is left out.
+    """
+    before = table.version_at(version).folders
+    gone = sorted(set(before) - set(table.version.folders))
+    net = surplus_copies(table.read(table.folders_besides(before)), table.read(gone), "copies")
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
+    return net.select(*table.columns.names, change, F.abs("copies").alias("copies"))

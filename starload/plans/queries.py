@@ -27,6 +27,7 @@ from starload.plans import (
 from starload.plans.load import run_load
 from starload.plans.mark import mark_of, mark_status
 from starload.schemas import (
+    AMOUNTS,
     BRANCH,
     DATE,
     DEALER,
@@ -224,6 +225,14 @@ def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.outcomes(fact.merge_fact(lake, _silver(spark, tables_dir)))
 
 
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge silver's totals into the fact; show just the rows that this added and removed."""
+    lake = trial_lake(spark, tables_dir, *STAR_TABLES)
+    before = lake.fact.version.number
+    fact.merge_fact(lake, _silver(spark, tables_dir))
+    return publish.changes_since(lake.fact, before)
+
+
 def fact_merge_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge unsummed sales by the rules of SQL's MERGE; show the fact with each row's outcome."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
@@ -248,7 +257,7 @@ def gold_catalog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the star as one wide table; show it as written."""
     stored, folder = read_table(spark, tables_dir, "gold_fact"), scratch_path(spark, "export")
-    return publish.export_flat(stored, read_dimensions(spark, tables_dir), folder)
+    return publish.export_flat(stored, read_dimensions(spark, tables_dir), folder).read()
 
 
 def lake_first_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,11 +289,11 @@ def lake_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     runs = literal_frame(spark, run_of_batch.items(), schema(batch_id=LONG, run_no=INT))
     copied = lake.bronze.read().groupBy("date_id", "batch_id").agg(row_count("bronze_rows"))
-    totals = lake.fact.read().groupBy(DATE.key).agg(row_count("fact_rows"), *sums(*fact.AMOUNTS))
+    totals = lake.fact.read().groupBy(DATE.key).agg(row_count("fact_rows"), *sums(*AMOUNTS))
     return (
         totals.join(lake.dimensions[DATE].read(), DATE.key, "left")
         .join(copied.join(runs, "batch_id", "left"), "date_id", "left")
-        .select("date_id", "run_no", "bronze_rows", "fact_rows", *fact.AMOUNTS)
+        .select("date_id", "run_no", "bronze_rows", "fact_rows", *AMOUNTS)
     )
 
 

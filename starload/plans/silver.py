@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.sales import any_null, model_category, rev_per_unit, row_count
+from starload.functions.text import unpadded
 from starload.operators.backlog import Backlog, find_backlog
+from starload.operators.frames import aggregate_by_sorting
 from starload.operators.parallel import run_together
 from starload.schemas import ARRIVAL, SALE_COLUMNS, SALE_IDS, SALE_TEXTS, SILVER, TEXT, schema
 from starload.sources.lake import Lake
 from starload.sources.table import Table
 
-# Space, tab, carriage return, line feed and no-break space.
-PADDING = " \t\r\n "
-
 
 def as_silver(sales: DataFrame, *kept: str) -> DataFrame:
     """The sale columns unchanged, the two derived ones, and any further ``kept`` columns."""
@@ -23,7 +22,7 @@ def as_silver(sales: DataFrame, *kept: str) -> DataFrame:
 
 def standardized(sales: DataFrame) -> DataFrame:
     """Silver rows with text trimmed and blanks made null; ``missing_id`` names the first null id."""
-    trimmed = {name: F.nullif(F.btrim(name, F.lit(PADDING)), F.lit("")) for name in SALE_TEXTS}
+    trimmed = {name: unpadded(name) for name in SALE_TEXTS}
     missing_id = F.coalesce(*(F.when(F.isnull(name), name) for name in SALE_IDS))
     return as_silver(sales.withColumns(trimmed)).withColumn("missing_id", missing_id)
 
@@ -31,7 +30,8 @@ def standardized(sales: DataFrame) -> DataFrame:
 def first_arrivals(source: DataFrame) -> DataFrame:
     """Each distinct sale once, as a silver row with its earliest arrival and its ``copies``."""
     arrival = F.struct("inserted_at", F.isnull("source_system").alias("anonymous"), "source_system")
-    sales = source.groupBy(*SALE_COLUMNS).agg(F.min(arrival).alias("first"), row_count("copies"))
+    first = F.min(arrival).alias("first")
+    sales = aggregate_by_sorting(source, SALE_COLUMNS, first, row_count("copies"))
     return as_silver(sales, *(f"first.{name}" for name in ARRIVAL.names), "copies")
 
 

@@ -1,13 +1,14 @@
-"""Checks for what is there more than once: rows of one grain, and names of one id."""
+"""Checks for what is there more than once: rows of one grain, names and spellings of one id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import row_count
-from starload.operators.frames import union_all
+from starload.functions.text import lower_ascii, unpadded
+from starload.operators.frames import aggregate_by_sorting, union_all
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
-from starload.schemas import BRANCH, DEALER, GRAIN_IDS, MODEL, SALE_COLUMNS, Dimension
+from starload.schemas import BRANCH, DEALER, DIMENSIONS, GRAIN_IDS, MODEL, SALE_COLUMNS, Dimension
 
 NAME_COLUMNS = {BRANCH: "branch_name", DEALER: "dealer_name", MODEL: "product_name"}
 
@@ -52,3 +53,30 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
         )
 
     return union_all(conflicts(dimension, name) for dimension, name in NAME_COLUMNS.items())
+
+
+def id_variants(sales: DataFrame) -> DataFrame:
+    """The ids that differ from a more used one only in padding or case; of equals the least leads.
+
+    Each of them becomes a dimension member of its own, and takes sales away from the ``usual_id``.
+    """
+    counted = union_all(
+        sales.groupBy(F.lit(each.name).alias("dimension"), F.col(each.id).alias("member_id"))
+        .agg(row_count())
+        for each in DIMENSIONS
+    )
+    tidied = lower_ascii(unpadded("member_id"))
+    spellings = materialize(counted.withColumn("tidied", tidied)).where(F.isnotnull("tidied"))
+    same_id = ["dimension", "tidied"]
+    usual = aggregate_by_sorting(
+        spellings,
+        same_id,
+        F.min_by("member_id", F.struct(-F.col("row_count"), "member_id")).alias("usual_id"),
+        F.max("row_count").alias("usual_rows"),
+        row_count("spellings"),
+    )
+    return (
+        look_up(spellings, usual.where(F.col("spellings") > 1), same_id, "inner")
+        .where(F.col("member_id") != F.col("usual_id"))
+        .select(*counted.columns, "usual_id", "usual_rows")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans.mark import mark_of
-from starload.quality import columns, completeness, deliveries, duplicates, star, values
+from starload.quality import arrivals, columns, completeness, deliveries, duplicates, star, values
 from starload.schemas import INT, SALE, SILVER, schema
 from starload.sources.stored import read_dimensions, read_table
 
@@ -34,6 +34,12 @@ def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completeness.late_arrivals(read_table(spark, tables_dir, "source_cars"))
 
 
+def dq_arrival_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the days on which a system sent unusually many or few rows, or many without an id."""
+    daily = arrivals.count_arrivals(read_table(spark, tables_dir, "source_cars"))
+    return arrivals.arrival_anomalies(daily)
+
+
 def bronze_date_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the runs of dates that bronze lacks."""
     bronze = read_table(spark, tables_dir, "bronze_cars")
@@ -79,6 +85,11 @@ def dq_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.name_conflicts(read_table(spark, tables_dir, "bronze_cars"))
 
 
+def dq_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the source's ids that are a padded or recased spelling of a more used one."""
+    return duplicates.id_variants(read_table(spark, tables_dir, "source_cars"))
+
+
 def dq_value_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count each sending system's rows that break a value rule."""
     return values.rule_violations(read_table(spark, tables_dir, "source_cars"))
@@ -89,6 +100,11 @@ def dq_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.price_outliers(read_table(spark, tables_dir, "source_cars"))
 
 
+def dq_unmatched_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the dealers and models with more units returned than had been sold by then."""
+    return values.unmatched_returns(read_table(spark, tables_dir, "source_cars"))
+
+
 def dq_star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the keys between the fact and each dimension."""
     fact = read_table(spark, tables_dir, "gold_fact")

@@ -8,7 +8,7 @@ from starload.operators.frames import union_all
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, keys_to_ids
-from starload.schemas import BRANCH, DATE, DEALER, GRAIN_IDS, GRAIN_KEYS, MODEL, Dimension
+from starload.schemas import AMOUNTS, BRANCH, DATE, DEALER, GRAIN_IDS, GRAIN_KEYS, MODEL, Dimension
 
 
 def key_integrity(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -52,9 +52,8 @@ def reconcile(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Dat
         .join(fact.select(DATE.key).distinct(), DATE.key, "left_semi")
         .join(bronze.select(DATE.id).distinct(), DATE.id, "left_semi")
     )
-    amounts = ["revenue", "units_sold"]
-    copied = look_up(bronze.select(*GRAIN_IDS, *amounts), dates, [DATE.id], "left_semi")
-    dated = look_up(fact.select(*GRAIN_KEYS, *amounts), dates, [DATE.key], "inner")
+    copied = look_up(bronze.select(*GRAIN_IDS, *AMOUNTS), dates, [DATE.id], "left_semi")
+    dated = look_up(fact.select(*GRAIN_KEYS, *AMOUNTS), dates, [DATE.key], "inner")
     others = {dimension: dimensions[dimension] for dimension in (MODEL, BRANCH, DEALER)}
     loaded = keys_to_ids(dated, others, keys_from=fact)
 

@@ -1,12 +1,13 @@
-"""Checks on the values of single sales."""
+"""Checks on the values of sales: broken rules, implausible prices, and returns without a sale."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.dates import has_valid_date_id, keyed_in_date
-from starload.functions.sales import any_of, is_purchase, rev_per_unit, row_count
+from starload.functions.dates import as_date_id, day_number, has_valid_date_id, keyed_in_date
+from starload.functions.sales import any_of, is_purchase, rev_per_unit, row_count, sum_or_zero, sums
 from starload.operators.lookup import look_up
 from starload.operators.median import lower_median
+from starload.operators.scratch import materialize
 from starload.schemas import BRANCH, DEALER, GRAIN_IDS, MEASURES, MODEL
 
 OUTLIER_FACTOR = 5
@@ -44,3 +45,31 @@ def price_outliers(sales: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFram
     price, median = F.col("rev_per_unit"), F.col("median_price")
     compared = look_up(priced, medians, ["model_id"], "inner")
     return compared.where((price > median * factor) | (median > price * factor))
+
+
+def unmatched_returns(sales: DataFrame) -> DataFrame:
+    """The dealers and models that, by the end of some day, had more units returned than sold.
+
+    Either a sale was lost or the return was keyed to the wrong id. ``unmatched_units`` is the
+    greatest shortfall. The window sees one row per valid date, so the calendar bounds it.
+    """
+    pair, units = [DEALER.id, MODEL.id], F.col("units_sold")
+    dated = sales.where(has_valid_date_id()).select(*pair, day_number().alias("day"), units)
+    with_returns = materialize(dated.where(units < 0).select(*pair).distinct())
+    so_far = Window.partitionBy(*pair).orderBy("day")
+    return (
+        look_up(dated, with_returns, pair, "left_semi")
+        .groupBy(*pair, "day")
+        .agg(
+            sum_or_zero(units, units > 0).alias("sold_units"),
+            sum_or_zero(-units, units < 0).alias("returned_units"),
+        )
+        .withColumn("shortfall", F.sum(F.col("returned_units") - F.col("sold_units")).over(so_far))
+        .groupBy(*pair)
+        .agg(
+            *sums("sold_units", "returned_units"),
+            F.max("shortfall").alias("unmatched_units"),
+            as_date_id(F.min(F.when(F.col("shortfall") > 0, F.col("day")))).alias("first_date_id"),
+        )
+        .where(F.col("unmatched_units") > 0)
+    )

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module, under its own name."""
+    """The library's jobs, checks, reports and insights by name."""
+    return queries_in(plans, quality, reports, insights)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function that the modules define, under its own name."""
     return {
         name: function
-        for module in (plans, quality, reports, insights)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -1,18 +1,20 @@
 """Performance reports from the star.
 
-The fact is summed per surrogate key before it meets a dimension, so joins have one row per member
-on both sides, however unevenly the sales are spread. Rows without a known member form a null group
-and so still count towards the totals.
+For a report on one dimension, the fact is summed per surrogate key first, so the join has one row
+per member on both sides, however unevenly the sales are spread. Rows without a known member form a
+null group and so still count towards the totals.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.dates import has_valid_date_id
 from starload.functions.sales import rev_per_unit, row_count, sums
+from starload.operators.frames import union_all
 from starload.operators.ordering import with_descending_rank, with_running_total
 from starload.operators.scratch import materialize
 from starload.operators.star import keys_to_ids
-from starload.schemas import BRANCH, DATE, DEALER, MODEL, Dimension
+from starload.schemas import AMOUNTS, BRANCH, DATE, DEALER, MODEL, Dimension
 
 TOP_MODELS = 3
 
@@ -40,7 +42,7 @@ def category_performance(fact: DataFrame, models: DataFrame) -> DataFrame:
         _key_totals(fact, MODEL)
         .join(models, MODEL.key, "left")
         .groupBy("model_category")
-        .agg(F.count_distinct(MODEL.id).alias("models_sold"), *sums("revenue", "units_sold"))
+        .agg(F.count_distinct(MODEL.id).alias("models_sold"), *sums(*AMOUNTS))
     )
     share = _share(F.col("revenue"), totals.agg(F.sum(_wide_revenue())).scalar())
     return totals.withColumns({"rev_per_unit": rev_per_unit(), "revenue_share": share})
@@ -70,8 +72,35 @@ def best_models(
     )
 
 
+def sales_as_named(
+    fact: DataFrame, dealers: DataFrame, dates: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Each dealer's totals under the name that it had on the day of sale, by its name ``history``.
+
+    Sales before the first known name have a null version; those without a dealer or a valid date
+    are left out. Days and name changes share one timeline per dealer, so there is no range join,
+    and the calendar bounds the window.
+    """
+    named = keys_to_ids(fact.select(DEALER.key, DATE.key, *AMOUNTS), {DATE: dates, DEALER: dealers})
+    daily = (
+        named.where(has_valid_date_id() & F.isnotnull(DEALER.id))
+        .groupBy(DEALER.id, DATE.id)
+        .agg(row_count("fact_rows"), *sums(*AMOUNTS))
+    )
+    version = F.struct("version_no", "dealer_name").alias("version")
+    changes = history.select(DEALER.id, F.col("valid_from").alias(DATE.id), version)
+    through_the_day = Window.partitionBy(DEALER.id).orderBy(DATE.id)
+    return (
+        union_all([daily, changes])
+        .withColumn("version", F.max("version").over(through_the_day))
+        .where(F.isnotnull("fact_rows"))
+        .groupBy(DEALER.id, "version.version_no", "version.dealer_name")
+        .agg(*sums("fact_rows", *AMOUNTS))
+    )
+
+
 def _key_totals(fact: DataFrame, dimension: Dimension) -> DataFrame:
-    return fact.groupBy(dimension.key).agg(row_count("fact_rows"), *sums("revenue", "units_sold"))
+    return fact.groupBy(dimension.key).agg(row_count("fact_rows"), *sums(*AMOUNTS))
 
 
 def _member_totals(fact: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -82,7 +111,7 @@ def _member_totals(fact: DataFrame, members: DataFrame, dimension: Dimension) ->
         _key_totals(fact, dimension)
         .join(named, dimension.key, "full" if attributes else "left")
         .groupBy(dimension.id)
-        .agg(*attributes, *sums("fact_rows", "revenue", "units_sold"))
+        .agg(*attributes, *sums("fact_rows", *AMOUNTS))
         .where(F.isnotnull("fact_rows"))
     )
 

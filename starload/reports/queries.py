@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.plans.attributes import dealer_name_versions
 from starload.reports import incremental, marts, sketches, trends
 from starload.sources.stored import read_table, trial_lake
 
@@ -47,6 +48,21 @@ def top_models_per_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dealer_sales_as_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report the star's sales under the name that each dealer had at the time."""
+    return marts.sales_as_named(
+        fact=read_table(spark, tables_dir, "gold_fact"),
+        dealers=read_table(spark, tables_dir, "gold_dealer"),
+        dates=read_table(spark, tables_dir, "gold_date"),
+        history=dealer_name_versions(read_table(spark, tables_dir, "source_cars")),
+    )
+
+
+def dealer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how many of the dealers that began in a quarter still sell in each later one."""
+    return trends.cohort_retention(read_table(spark, tables_dir, "source_cars"))
+
+
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report sales by year, month and category, with subtotals."""
     return trends.rolled_up_sales(read_table(spark, tables_dir, "source_cars"))

@@ -85,6 +85,22 @@ def purchasing_trends(source: DataFrame) -> DataFrame:
     return monthly.withColumns(ratios).drop("multiple")
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Of the dealers whose first purchase fell in a quarter, those that sell in each later one."""
+    quarter = F.trunc(F.make_date("sale_year", "sale_month", F.lit(1)), "quarter")
+    since = (F.months_between("quarter", "first_quarter") / 3).cast("int")
+    at_start = F.max("active_dealers").over(Window.partitionBy("first_quarter"))
+    return (
+        sales.where(is_purchase() & has_plausible_month() & F.isnotnull("dealer_id"))
+        .groupBy("dealer_id", quarter.alias("quarter"))
+        .agg(*sums("revenue"))
+        .withColumn("first_quarter", F.min("quarter").over(Window.partitionBy("dealer_id")))
+        .groupBy("first_quarter", since.alias("quarters_since"))
+        .agg(row_count("active_dealers"), *sums("revenue"))
+        .withColumn("retention", F.col("active_dealers") / at_start)
+    )
+
+
 def trailing_revenue(sales: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Each branch's revenue per valid date, and over the span of ``days`` that ends on it.
 

@@ -62,6 +62,8 @@ DIMENSIONS = (MODEL, BRANCH, DEALER, DATE)
 
 GRAIN_IDS = [dimension.id for dimension in DIMENSIONS]
 GRAIN_KEYS = [dimension.key for dimension in DIMENSIONS]
+ATTRIBUTES = [name for dimension in DIMENSIONS for name in dimension.attributes]
+AMOUNTS = ["revenue", "units_sold"]
 
 SALE = schema(
     branch_id=TEXT,

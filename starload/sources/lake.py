@@ -50,6 +50,10 @@ class Lake:
         """The current rows of the four dimensions."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
+    def existing_tables(self) -> list[Table]:
+        """The tables of the main load that have been created, and any others that were asked for."""
+        return [table for table in self._tables.values() if table.exists]
+
     def create_schemas(self) -> None:
         """Create the silver and gold catalog schemas unless they exist."""
         for layer in ("silver", "gold"):
@@ -58,7 +62,7 @@ class Lake:
     def register(self) -> None:
         """Bring the catalog up to date with the lake, as a new session or a restart needs."""
         self.create_schemas()
-        for table in self._tables.values():
+        for table in self.existing_tables():
             table.register()
 
     def reopened(self) -> "Lake":

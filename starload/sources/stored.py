@@ -1,21 +1,24 @@
 """Tables by name, from a folder of ``<name>.parquet`` or from a lake.
 
-The named queries take such a folder. Those that change tables do so in a trial lake, which starts
-from the folder's tables without copying or touching them.
+The named queries take either. Those that change tables do so in a trial lake, which starts from
+the given tables without copying or touching them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
 from starload.operators.parallel import run_for_each
 from starload.operators.scratch import scratch_path
-from starload.schemas import DIMENSIONS, Dimension
+from starload.schemas import DIMENSIONS, PLAIN_NAMES, Dimension
 from starload.sources import files
 from starload.sources.lake import Lake
 from starload.sources.table import Table
 
 DIMENSION_TABLES = {dimension: f"gold_{dimension.name}" for dimension in DIMENSIONS}
 STAR_TABLES = (*DIMENSION_TABLES.values(), "gold_fact")
+LAKE_TABLES = ("source_cars", "water_mark", "bronze_cars", *STAR_TABLES)
 DECLARED = {
     "landing_files": schemas.LANDING_FILES,
     "landing_lines": schemas.LANDING_LINES,
@@ -26,15 +29,15 @@ DECLARED = {
 } | {name: dimension.schema for dimension, name in DIMENSION_TABLES.items()}
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, as_stored: bool = False
+) -> DataFrame:
     """A table with its declared schema, or ``as_stored`` with whatever schema its files have."""
     path = f"{tables_dir}/{name}.parquet"
     if files.exists(spark, path):
         return (spark.read if as_stored else spark.read.schema(DECLARED[name])).parquet(path)
-    table = _lake_tables(Lake(spark, tables_dir)).get(name)
-    if table is None or not table.exists:
-        raise FileNotFoundError(f"{tables_dir} holds no table {name}")
-    return table.read()
+    table = _table_in_lake(spark, tables_dir, name)
+    return spark.read.parquet(table.paths[-1]) if as_stored and table.paths else table.read()
 
 
 def read_dimensions(spark: SparkSession, tables_dir: str) -> dict[Dimension, DataFrame]:
@@ -45,11 +48,22 @@ def read_dimensions(spark: SparkSession, tables_dir: str) -> dict[Dimension, Dat
     }
 
 
+def read_sales(spark: SparkSession, path: str, names: Mapping[str, str] = PLAIN_NAMES) -> DataFrame:
+    """Parquet sales from anywhere. ``names`` says what they call each sale column."""
+    return spark.read.parquet(path).withColumnsRenamed({own: name for name, own in names.items()})
+
+
 def adopt_tables(lake: Lake, tables_dir: str, *names: str) -> None:
-    """Start the lake's tables from the parquet tables of these names."""
-    tables = _lake_tables(lake)
+    """Start the lake's tables from the tables of these names, whose files stay where they are."""
+    spark, tables = lake.spark, _lake_tables(lake)
+
+    def adopt(name: str) -> None:
+        path = f"{tables_dir}/{name}.parquet"
+        is_plain = files.exists(spark, path)
+        tables[name].adopt([path] if is_plain else _table_in_lake(spark, tables_dir, name).paths)
+
     lake.create_schemas()
-    run_for_each(lake.spark, names, lambda name: tables[name].adopt(f"{tables_dir}/{name}.parquet"))
+    run_for_each(spark, names, adopt)
 
 
 def trial_lake(spark: SparkSession, tables_dir: str, *names: str) -> Lake:
@@ -64,10 +78,13 @@ def trial_lake(spark: SparkSession, tables_dir: str, *names: str) -> Lake:
     return lake
 
 
+def _table_in_lake(spark: SparkSession, root: str, name: str) -> Table:
+    table = _lake_tables(Lake(spark, root)).get(name)
+    if table is None or not table.exists:
+        raise FileNotFoundError(f"{root} holds no table {name}")
+    return table
+
+
 def _lake_tables(lake: Lake) -> dict[str, Table]:
-    return {
-        "source_cars": lake.source,
-        "water_mark": lake.mark,
-        "bronze_cars": lake.bronze,
-        "gold_fact": lake.fact,
-    } | {name: lake.dimensions[dimension] for dimension, name in DIMENSION_TABLES.items()}
+    tables = (lake.source, lake.mark, lake.bronze, *lake.dimensions.values(), lake.fact)
+    return dict(zip(LAKE_TABLES, tables, strict=True))

@@ -82,11 +82,16 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.version.notes
 
+    @property
+    def paths(self) -> list[str]:
+        """Where the current rows are, as plain parquet that any tool can read."""
+        return [self._absolute(folder) for folder in self.version.folders]
+
     @property
     def location(self) -> str:
-        """The path of a table that is one folder, as it is after ``replace``."""
-        (folder,) = self.version.folders
-        return self._absolute(folder)
+        """The path of a table that is one folder."""
+        (path,) = self.paths
+        return path
 
     def version_at(self, number: int) -> Version:
         """An earlier state; number 0 is the empty table before the first commit."""
@@ -149,8 +154,12 @@ class Table:
         return Draft(folders, self.read(folders, extra))
 
     def commit(self, folders: Sequence[str], **notes: Any) -> None:
-        """Make these folders the table. Fails if another writer has committed in the meantime."""
-        version = Version(self.version.number + 1, list(folders), self.notes | notes)
+        """Make these folders the table. Fails if another writer has committed in the meantime.
+
+        Earlier notes stay unless they are given a new value, or None to forget them.
+        """
+        notes = {name: value for name, value in (self.notes | notes).items() if value is not None}
+        version = Version(self.version.number + 1, list(folders), notes)
         text = json.dumps(asdict(version), indent=1)
         files.create_text(self.spark, self._version_file(version.number), text)
         self.version = version
@@ -168,11 +177,11 @@ class Table:
         self.commit(self.version.folders + draft.folders, **notes)
         return draft.rows
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, paths: Sequence[str]) -> None:
         """Start the table from existing parquet data, which stays where and as it is."""
         if self.exists:
             raise FileExistsError(self.path)
-        folders = [files.qualified(self.spark, path)]
+        folders = [files.qualified(self.spark, path) for path in paths]
         self.check_schema(folders)
         self.commit(folders)
 

@@ -57,6 +57,7 @@ def drain(
     """Hand ``take`` everything that has arrived since the named stream last ran, then stop.
 
     Progress is saved inside the lake, so it is moved, copied or restored along with the tables.
+    Spark cannot prune the columns of a portion, so ``stream`` should have only those in use.
     """
     lake.register()
     query = (

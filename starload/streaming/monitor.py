@@ -1,11 +1,7 @@
 """Daily figures on what arrives, kept current while it streams in."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starload.functions.dates import as_date_id, day_number, has_valid_date_id
-from starload.functions.sales import any_null, row_count
 from starload.operators.merge import upsert
+from starload.quality.arrivals import count_arrivals
 from starload.schemas import DAY, LONG, SOURCE, TEXT, schema
 from starload.sources.lake import Lake
 from starload.sources.table import Table
@@ -22,21 +18,6 @@ def daily_arrivals(lake: Lake) -> Table:
     return lake.table("state/daily_arrivals", DAILY_ARRIVALS)
 
 
-def count_arrivals(source: DataFrame) -> DataFrame:
-    """The daily figures of source rows, whether they are a stream or a table."""
-    newest_day = F.max("day")
-    return (
-        source.withColumn("day", F.when(has_valid_date_id(), day_number()))
-        .groupBy(F.to_date("inserted_at").alias("arrival_date"), "source_system")
-        .agg(
-            row_count(),
-            F.count_if(any_null("branch_id", "dealer_id", "model_id")).alias("null_id_rows"),
-            F.count_if(F.isnull("day")).alias("bad_date_rows"),
-            F.when(newest_day.isNotNull(), as_date_id(newest_day)).alias("max_date_id"),
-        )
-    )
-
-
 def monitor_arrivals(lake: Lake, inbox: Inbox) -> None:
     """Keep the daily figures current.
 

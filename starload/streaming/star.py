@@ -4,7 +4,7 @@ from starload.operators.parallel import run_for_each
 from starload.plans.dimensions import find_members, merge_members
 from starload.plans.fact import fact_rows, folders_with_dates, grain_totals
 from starload.plans.silver import as_silver
-from starload.schemas import DEALER, DIMENSIONS, SALE, SOURCE, Dimension
+from starload.schemas import AMOUNTS, ATTRIBUTES, DEALER, DIMENSIONS, GRAIN_IDS, SALE, SOURCE, Dimension
 from starload.sources.lake import Lake
 from starload.streaming.inbox import Inbox, Portion, drain
 
@@ -21,7 +21,8 @@ def upsert_dealers(lake: Lake, inbox: Inbox) -> None:
             members = find_members(portion.rows, DEALER, newest_by="inserted_at", earlier=table)
             merge_members(lake, DEALER, members, keep_unnamed=True, **portion.notes)
 
-    drain(lake, "dealers", inbox.read(lake, SOURCE), take)
+    names = inbox.read(lake, SOURCE).select(DEALER.id, DEALER.attribute, "inserted_at")
+    drain(lake, "dealers", names, take)
 
 
 def upsert_star(lake: Lake, inbox: Inbox) -> None:
@@ -32,13 +33,14 @@ def upsert_star(lake: Lake, inbox: Inbox) -> None:
         if portion.is_new_to(lake.fact):
             _add_to_fact(lake, portion)
 
-    drain(lake, "star", inbox.read(lake, SALE), take)
+    sales = as_silver(inbox.read(lake, SALE)).select(*GRAIN_IDS, *ATTRIBUTES, *AMOUNTS)
+    drain(lake, "star", sales, take)
 
 
 def _merge_dimension(lake: Lake, dimension: Dimension, portion: Portion) -> None:
     table = lake.dimensions[dimension]
     if portion.is_new_to(table):
-        members = find_members(as_silver(portion.rows), dimension, earlier=table)
+        members = find_members(portion.rows, dimension, earlier=table)
         merge_members(lake, dimension, members, **portion.notes)
 
 

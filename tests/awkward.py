@@ -11,7 +11,10 @@ from starload.sources.stored import DECLARED
 from tests.support import arrow_table
 
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXTS = [None, "", " ", " x\t", "é", "é", "ﬁ", "😀"]
+ODD_TEXTS = [
+    *(None, "", " ", "\N{NO-BREAK SPACE}x\t", "é", "e\N{COMBINING ACUTE ACCENT}"),
+    *("\N{LATIN SMALL LIGATURE FI}", "\N{GRINNING FACE}"),
+]
 VALID_DATES = [f"DT{day:05d}" for day in [0, *range(3, 30), *range(33, 50), 77, 90]]
 ODD_DATES = [None, "", "dt00005", "DT0005", "DT000050", "DT00005 ", "DT00005\n", "DT0000٥", "DTx"]
 CHOICES = {
