@@ -10,7 +10,7 @@ class CheckFailed(Exception):
 def require_columns(what: str, actual: StructType, expected: StructType) -> None:
     """Fail unless ``actual`` has every expected column with its type. Extra columns may stay."""
     types = {field.name: field.dataType for field in actual}
-    lacking = [field.simpleString() for field in expected if types.get(field.name) != field.dataType]
+    lacking = [f.simpleString() for f in expected if types.get(f.name) != f.dataType]
     if lacking:
         raise CheckFailed(f"{what} lacks {', '.join(lacking)}; it has {actual.simpleString()}")
 

@@ -4,36 +4,33 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from starload.plans import bronze, extract, fact, gate, landing, load, publish, repair, system_marks
+from starload.plans import bronze, extract, fact, landing, load, publish, repair, system_marks
 from starload.registry import named_queries
 from starload.reports.incremental import refresh_report
 from starload.schemas import CAPITALISED_NAMES, PLAIN_NAMES
 from starload.session import start_session
 from starload.sources.database import DatabaseTable
-from starload.sources.lake import Lake
-from starload.sources.stored import LAKE_TABLES, adopt_tables, read_sales
+from starload.sources.deliveries import Deliveries
+from starload.sources.stored import LAKE_TABLES, adopt_tables, read_sales, tables_by_name
 from starload.streaming import ingest, monitor, star
 from starload.streaming.inbox import Inbox
+from starload.tables.lake import Lake
 
 NAMES = {"plain": PLAIN_NAMES, "capitalised": CAPITALISED_NAMES}
 LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
 EXTRACTS = {
     "new": extract.extract,
-    "open-bound": lambda lake, source: extract.extract(lake, source, open_bound=True),
+    "open-bound": partial(extract.extract, open_bound=True),
     "lookback": extract.extract_with_lookback,
     "per-system": system_marks.extract_per_system,
     "backfill": bronze.backfill,
 }
-UPKEEP = {
-    "compact": bronze.compact,
-    "gate": gate.append_passing_batches,
-    "repair": repair.repair_star,
-    "report": refresh_report,
-}
+UPKEEP = {"compact": bronze.compact, "repair": repair.repair_star, "report": refresh_report}
 STREAMS = {
     "sales": ingest.ingest_sales,
     "distinct-sales": ingest.ingest_distinct_sales,
@@ -61,34 +58,33 @@ def _adopt(lake: Lake, options: Namespace) -> None:
 
 def _prepare(lake: Lake, options: Namespace) -> None:
     """Load delivered comma-separated files into the lake's source table."""
-    landing.prepare_source(lake, options.deliveries, **_delivery_format(options))
+    landing.prepare_source(lake, _deliveries(options))
 
 
 def _load(lake: Lake, options: Namespace) -> None:
     """Run the whole load: extract, silver, the four dimensions and the fact."""
     if options.deliveries:
-        load.load_deliveries(
-            lake, options.deliveries, cleanse=options.cleanse, **_delivery_format(options)
-        )
+        source = _deliveries(options)
     elif options.database:
         connection = json.loads(options.database.read_text(encoding="utf-8"))
-        load.run_load(lake, DatabaseTable(**connection, names=NAMES[options.names]), options.cleanse)
+        source = DatabaseTable(**connection, names=NAMES[options.names])
     else:
-        load.run_load(lake, _source(lake, options), options.cleanse)
+        source = _source_rows(lake, options) if options.source else lake.source
+    load.run_load(lake, source, options.silver, options.late_days)
 
 
 def _extract(lake: Lake, options: Namespace) -> None:
     """Copy source rows into bronze, and nothing more."""
-    EXTRACTS[options.kind](lake, _source(lake, options))
+    EXTRACTS[options.kind](lake, _source_rows(lake, options))
 
 
 def _restate(lake: Lake, options: Namespace) -> None:
     """Rebuild the fact's dates that rows have arrived for since a time."""
-    fact.restate_late_dates(lake, _source(lake, options), options.since)
+    fact.restate_late_dates(lake, _source_rows(lake, options), options.since)
 
 
 def _maintain(lake: Lake, options: Namespace) -> None:
-    """Compact bronze, gate it into silver, repair the star or refresh the stored report."""
+    """Compact bronze, repair the star or refresh the stored report."""
     UPKEEP[options.kind](lake)
 
 
@@ -104,11 +100,14 @@ def _export(lake: Lake, options: Namespace) -> None:
 
 def _query(lake: Lake, options: Namespace) -> None:
     """Run a named query on a lake, or on a folder of parquet tables."""
-    result = named_queries()[options.name](lake.spark, lake.root)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(named_queries()[options.name](lake.spark, lake.root), options)
+
+
+def _sql(lake: Lake, options: Namespace) -> None:
+    """Run SQL on silver.sales, the gold tables, source_cars, water_mark and bronze_cars."""
+    for name, table in tables_by_name(lake).items():
+        table.read().createOrReplaceTempView(name)
+    _deliver(lake.spark.sql(options.statement), options)
 
 
 def _status(lake: Lake, options: Namespace) -> None:
@@ -118,19 +117,26 @@ def _status(lake: Lake, options: Namespace) -> None:
         print(json.dumps(state | {"unused": table.unused_paths()}))
 
 
-def _source(lake: Lake, options: Namespace) -> DataFrame:
+def _source_rows(lake: Lake, options: Namespace) -> DataFrame:
     if options.source is None:
         return lake.source.read()
     return read_sales(lake.spark, options.source, NAMES[options.names])
 
 
-def _delivery_format(options: Namespace) -> dict:
+def _deliveries(options: Namespace) -> Deliveries:
     names, line_end = NAMES[options.names], LINE_ENDS[options.line_end]
-    return {"pattern": options.pattern, "names": names, "line_end": line_end}
+    return Deliveries(options.deliveries, options.pattern, names=names, line_end=line_end)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="starload", description="Load and analyse a lake of vehicle sales.")
+    parser = ArgumentParser("starload", description="Load and analyse a lake of vehicle sales.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Lake, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -141,11 +147,12 @@ def _parser() -> ArgumentParser:
         own.set_defaults(job=job)
         return own
 
-    naming = ArgumentParser(add_help=False)
+    naming, files, result = (ArgumentParser(add_help=False) for _ in range(3))
     naming.add_argument("--names", choices=NAMES, default="plain", help="how columns are spelt")
-    files = ArgumentParser(add_help=False)
     files.add_argument("--pattern", default="*", help="the name or pattern of the files to load")
     files.add_argument("--line-end", choices=LINE_ENDS, default="crlf")
+    result.add_argument("--output", help="a new folder to write the result to as parquet")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     source_help = "parquet sales to read instead of the lake's source table"
 
     own = command(_adopt)
@@ -154,11 +161,13 @@ def _parser() -> ArgumentParser:
 
     command(_prepare, naming, files).add_argument("deliveries", help="the folder of the files")
 
-    origin = (own := command(_load, naming, files)).add_mutually_exclusive_group()
+    own = command(_load, naming, files)
+    origin = own.add_mutually_exclusive_group()
     origin.add_argument("--source", help=source_help)
     origin.add_argument("--deliveries", help="a folder of files to prepare first")
-    origin.add_argument("--database", type=Path, help="a JSON file: url, table, properties, readers")
-    own.add_argument("--cleanse", action="store_true", help="trim text, quarantine missing ids")
+    origin.add_argument("--database", type=Path, help="JSON file: url, table, properties, readers")
+    own.add_argument("--silver", choices=load.SILVER_RECIPES, default="plain", help="its recipe")
+    own.add_argument("--late-days", type=int, default=0, help="how far to look back for late rows")
 
     own = command(_extract, naming)
     own.add_argument("kind", choices=EXTRACTS)
@@ -176,10 +185,9 @@ def _parser() -> ArgumentParser:
 
     command(_export).add_argument("folder", help="the folder to keep the exports in")
 
-    own = command(_query)
+    own = command(_query, result)
     own.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    own.add_argument("--output", help="a new folder to write the result to as parquet")
-    own.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
+    command(_sql, result).add_argument("statement")
     command(_status)
     return parser

@@ -1,5 +1,6 @@
 """The few file operations that tables need, on whichever file system Spark is set up for."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,24 +35,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, unless the path is taken."""
-    system, location = _locate(spark, path)
-    unfinished = location.suffix(f".{uuid4().hex}.tmp")
-    stream = system.create(unfinished, False)
-    try:
+    unfinished = f"{path}.{uuid4().hex}.tmp"
+    system, location = _locate(spark, unfinished)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(unfinished, location):
-        raise FileExistsError(path)
+    move(spark, unfinished, path)
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Let a finished file or folder appear at its destination, unless that is taken."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(destination)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -45,6 +45,11 @@ def days_above(mark: str) -> range:
     return DAY_NUMBERS[bisect_right(DAY_NUMBERS, mark, key=date_id_text) :]
 
 
+def lowered_mark(mark: str, days: int) -> str:
+    """The mark of ``days`` earlier, but not before the one that all extracts start from."""
+    return date_id_text(max(days_above(mark).start - 1 - days, 0))
+
+
 def has_plausible_month() -> Column:
     """Whether sale_year and sale_month name a month that a sale can have."""
     return F.col("sale_year").between(FIRST_YEAR, LAST_YEAR) & F.col("sale_month").between(1, 12)

@@ -17,7 +17,7 @@ _NUMBER = r"\A *+([+-]?[0-9]++)(?:\.[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields without their outer quotes; null unless each is quote-free or wholly quoted.
+    """The line's fields without outer quotes; null unless each is quote-free or wholly quoted.
 
     Quotes inside a field are still doubled, so that ``field_text`` is only paid for where needed.
     """

@@ -9,7 +9,7 @@ from starload.operators.scratch import materialize
 MONTHS = range(1, 13)
 # Units beyond this in one sale are a bulk order, which says little about the same month next year.
 REGULAR_ORDER_UNITS = 10
-# A category's own figure counts half once it rests on this much; the rest comes from all categories.
+# A category's own figure counts half once it rests on this much; the rest comes from the market.
 SEASON_PRIOR_UNITS = 30_000
 GROWTH_PRIOR_UNITS = 10_000
 BULK_PRIOR_ORDERS = 48
@@ -44,10 +44,11 @@ def forecast_units(sales: DataFrame, year: int) -> DataFrame:
 
 
 def _extrapolate(history: DataFrame, last_year: int) -> DataFrame:
+    months = [sum_or_zero("regular", F.col("sale_month") == month) for month in MONTHS]
     profile = [
         sum_or_zero("regular").alias("both_years"),
         sum_or_zero("regular", F.col("sale_year") == last_year).alias("last_year"),
-        F.array(*(sum_or_zero("regular", F.col("sale_month") == m) for m in MONTHS)).alias("months"),
+        F.array(*months).alias("months"),
     ]
     market = history.agg(*profile).first()
     market_months = [units / max(market.both_years, 1) for units in market.months]
@@ -56,13 +57,15 @@ def _extrapolate(history: DataFrame, last_year: int) -> DataFrame:
     )
 
     total, month = F.col("both_years"), F.col("sale_month")
-    recency = (F.col("last_year") + GROWTH_PRIOR_UNITS * market_recency) / (total + GROWTH_PRIOR_UNITS)
+    recent_units = F.col("last_year") + GROWTH_PRIOR_UNITS * market_recency
+    recency = recent_units / (total + GROWTH_PRIOR_UNITS)
     # With a share r of two years' units in the later one, the same step once more gives 3r - 1.
     yearly_units = total * F.greatest(3 * recency - 1, recency / 2)
     prior_units = SEASON_PRIOR_UNITS * F.element_at(F.lit(market_months), month)
     season = (F.element_at("months", month) + prior_units) / (total + SEASON_PRIOR_UNITS)
     reliance = F.col("bulk_orders") / (F.col("bulk_orders") + BULK_PRIOR_ORDERS)
     bulk_units = F.col("bulk_units") / (2 * len(MONTHS)) * reliance
+    forecast = yearly_units * season + bulk_units
     return (
         history.groupBy("model_category")
         .agg(
@@ -71,5 +74,5 @@ def _extrapolate(history: DataFrame, last_year: int) -> DataFrame:
             F.sum("bulk_orders").alias("bulk_orders"),
         )
         .withColumn("sale_month", F.explode(F.lit(list(MONTHS))))
-        .select("model_category", month, (yearly_units * season + bulk_units).alias("forecast_units"))
+        .select("model_category", month, forecast.alias("forecast_units"))
     )

@@ -55,7 +55,7 @@ def price_indexes(sales: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 
 def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataFrame:
-    """Add the ``predicted_price`` per unit in ``year`` to rows that have a model_id and a dealer_id.
+    """Add the ``predicted_price`` per unit in ``year`` to rows with a model_id and a dealer_id.
 
     It is the model's median price in ``history``, moved on by the yearly trend and by the dealer's
     usual markup. An unseen model starts from its category, or else from all models; an unseen
@@ -91,7 +91,7 @@ def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataF
 
 
 def backtest_prices(sales: DataFrame, training_years: Sequence[int], year: int) -> DataFrame:
-    """Per model and dealer with purchases in ``year``, the actual price beside the predicted one."""
+    """Per model and dealer with purchases in ``year``, the actual and the predicted price."""
     actual = (
         _purchases(sales.where(F.col("sale_year") == year))
         .groupBy("model_id", "dealer_id")
@@ -103,7 +103,7 @@ def backtest_prices(sales: DataFrame, training_years: Sequence[int], year: int)
 
 
 def estimate_missing_revenue(sales: DataFrame) -> DataFrame:
-    """The sales that have units but no revenue, with the ``estimated_revenue`` that the others give.
+    """The sales with units but no revenue, and the ``estimated_revenue`` that the others give.
 
     Sums skip these rows, so the estimates tell how much the reports fall short.
     """

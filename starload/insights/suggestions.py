@@ -70,7 +70,7 @@ def _ranked_models(sales: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def _candidates(interests: DataFrame, ranking: DataFrame, scope: str, count: int) -> DataFrame:
-    """The top of a ranking for each dealer, deep enough to hold ``count`` models it has not sold."""
+    """The top of a ranking for each dealer, deep enough to hold ``count`` models new to it."""
     ranks = F.explode(F.sequence(F.lit(1), F.col("models_sold") + count))
     slots = interests.withColumn(f"{scope}_rank", ranks)
     filled = look_up(slots, ranking, [c for c in ranking.columns if c in slots.columns], "inner")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import look_up
-from starload.operators.scratch import materialize
+from starload.operators.scratch import materialize, materialize_with_figures
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the highest priority, and the graph shrinks by a constant factor. A chain of n nodes therefore
     takes about log n passes, each on less data than the one before.
     """
-    edges = _without_loops_and_repeats(edges.toDF("a", "b"))
+    edges, remaining = _without_loops_and_repeats(edges.toDF("a", "b"))
     merges = []
-    while not edges.isEmpty():
+    while remaining:
         merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges = _without_loops_and_repeats(_renamed(edges, merges[-1], "a", "b"))
+        edges, remaining = _without_loops_and_repeats(_renamed(edges, merges[-1], "a", "b"))
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for earlier in reversed(merges):
@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
-def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
+def _without_loops_and_repeats(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    simple, figures = materialize_with_figures(ordered.where(F.col("a") != F.col("b")).distinct())
+    return simple, figures["rows"]
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -12,6 +12,7 @@ from starload.operators.sizes import cores, input_bytes, shuffle_partitions
 
 COPIES_PER_RUN = 10_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+SUMMARIES_PER_CORE = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,6 +55,15 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if input_bytes(rows) < tasks * SMALLEST_SPLIT_BYTES else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many files, ahead of an aggregate that leaves a sketch per task.
+
+    One task merges all sketches of a group. Their number should follow the cluster, not the input.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(SUMMARIES_PER_CORE * max(cores(spark), shuffle_partitions(spark)))
+
+
 def surplus_copies(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """Each row that the two hold unequally often, and how many more copies ``rows`` has, or fewer.
 
@@ -63,6 +73,16 @@ def surplus_copies(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     return signed.groupBy(*rows.columns).agg(F.sum(name).alias(name)).where(F.col(name) != 0)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct row that ``seen`` lacks.
+
+    Spark's ``subtract`` joins first, which takes two shuffles and sends all copies to one task.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return distinct.where(~F.col("_seen")).drop("_seen")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive ``copies`` column says, without that column.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.sales import row_count
 from starload.operators.lookup import look_up
-from starload.operators.scratch import materialize
+from starload.operators.scratch import materialize_with_figures
 
 BINS_PER_E_FOLD = 64
 BINS_PER_BRACKET = 50_000
@@ -22,17 +22,20 @@ def lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFram
     number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
     unplaced = values.withColumn("_place", F.lit(None).cast("long"))
-    brackets = _median_bins(unplaced, group, F.floor(F.log(number) * BINS_PER_E_FOLD))
-    while not brackets.where(low < high).isEmpty():
+    brackets, undecided = _median_bins(unplaced, group, F.floor(F.log(number) * BINS_PER_E_FOLD))
+    while undecided:
         inside = look_up(values, brackets, [group], "inner").where(number.between(low, high))
         even_bin = F.floor(F.try_divide(number - low, high - low) * BINS_PER_BRACKET)
         finer_bin = F.when(F.col("_rows") <= BINS_PER_BRACKET, number).otherwise(even_bin)
-        brackets = _median_bins(inside, group, finer_bin)
+        brackets, undecided = _median_bins(inside, group, finer_bin)
     return brackets.select(group, low.alias(name))
 
 
-def _median_bins(values: DataFrame, group: str, bin_of_value: Column) -> DataFrame:
-    """Each group's bin with the value at ``_place`` (the middle if null), and the place in it."""
+def _median_bins(values: DataFrame, group: str, bin_of_value: Column) -> tuple[DataFrame, int]:
+    """Each group's bin with the value at ``_place`` (the middle if null), and the place in it.
+
+    Also returns how many of these bins still hold several values.
+    """
     bins = values.groupBy(group, "_place", bin_of_value.alias("_bin")).agg(
         row_count("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
@@ -40,4 +43,7 @@ def _median_bins(values: DataFrame, group: str, bin_of_value: Column) -> DataFra
     middle = F.shiftright(F.sum("_rows").over(whole) + 1, 1)
     below = F.sum("_rows").over(whole.orderBy("_bin")) - F.col("_rows")
     placed = bins.withColumn("_place", F.coalesce("_place", middle) - below)
-    return materialize(placed.where(F.col("_place").between(1, F.col("_rows"))).drop("_bin"))
+    chosen = placed.where(F.col("_place").between(1, F.col("_rows"))).drop("_bin")
+    is_wide = F.col("_low") < F.col("_high")
+    brackets, figures = materialize_with_figures(chosen, wide=F.count_if(is_wide))
+    return brackets, figures["wide"]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import look_up
-from starload.operators.scratch import materialize
+from starload.operators.scratch import materialize_with_figures
 
 Order = Sequence[Column | str]
 
@@ -21,9 +21,9 @@ PLACE_BITS = 33
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows from 1 in an order that tells all apart, however they are partitioned."""
     place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1) + 1
-    ranged = _fixed(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, place))
-    before, _ = _range_offsets(ranged, F.lit(1))
-    return ranged.withColumn(name, F.col(name) + F.coalesce(before, F.lit(0))).drop("_range")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = _with_range_offsets(in_order.withColumn("_place", place), F.lit(1))
+    return ranged.select(*rows.columns, (F.zeroifnull("_before") + F.col("_place")).alias(name))
 
 
 def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
@@ -41,28 +41,30 @@ def with_running_total(rows: DataFrame, order: Order, value: Column, name: str)
 
     The order must tell all rows apart. Sums skip nulls, and are null if there are only nulls.
     """
-    ranged = _fixed(rows.repartitionByRange(*order))
-    before, grand_total = _range_offsets(ranged, value)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce(F.col("_before") + F.col("_within"), "_before", "_within")
     return (
-        ranged.withColumn(name, F.sum(value).over(so_far))
-        .withColumns({name: F.coalesce(before + F.col(name), before, name), "grand_total": grand_total})
-        .drop("_range")
+        _with_range_offsets(rows.repartitionByRange(*order), value)
+        .withColumn("_within", F.sum(value).over(so_far))
+        .select(*rows.columns, total.alias(name), "grand_total")
     )
 
 
-def _fixed(ranged: DataFrame) -> DataFrame:
-    """The ranges come from a sample, so they are written down before they are used twice."""
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+def _with_range_offsets(ranged: DataFrame, value: Column) -> DataFrame:
+    """Add each row's ``_range``, the sum of ``value`` ``_before`` that, and the ``grand_total``.
 
+    The ranges come from a sample, so they are written down before they are used twice.
+    """
+    numbered = ranged.withColumn("_range", F.spark_partition_id())
+    fixed, figures = materialize_with_figures(numbered, last=F.max("_range"), total=F.sum(value))
+    totals = fixed.groupBy("_range").agg(F.sum(value).alias("total"))
 
-def _range_offsets(ranged: DataFrame, value: Column) -> tuple[Column, Column]:
-    """The sum of ``value`` over the ranges before a row's own, and over all ranges."""
-    totals = ranged.groupBy("_range").agg(F.sum(value).alias("total"))
-    of_range = dict(totals.dropna().collect())
     offsets = [None]
-    for number in range(max(of_range, default=-1) + 1):
-        offsets.append((offsets[-1] or 0) + of_range[number] if number in of_range else offsets[-1])
+    if figures["last"]:
+        total_of = dict(totals.dropna().collect())
+        for number in range(figures["last"]):
+            before = offsets[-1]
+            offsets.append((before or 0) + total_of[number] if number in total_of else before)
+    sums = {"_before": F.get(F.lit(offsets), "_range"), "grand_total": F.lit(figures["total"])}
     kind = totals.schema["total"].dataType
-    own = F.least("_range", F.lit(len(offsets) - 1))
-    return F.get(F.lit(offsets), own).cast(kind), F.lit(offsets[-1]).cast(kind)
+    return fixed.withColumns({name: column.cast(kind) for name, column in sums.items()})

@@ -3,9 +3,10 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from starload.sources import files
+from starload import files
+from starload.operators.figures import observed
 
 _session_folders: dict[tuple[str, str], str] = {}
 
@@ -26,6 +27,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_figures(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, but also returns the number of ``rows`` and the named aggregates."""
+    rows, observation = observed(rows, figures)
+    return materialize(rows), observation.get
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -13,8 +13,9 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks the session spreads a shuffle over, before small ones are joined."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,7 +30,7 @@ def fits_hash_join(rows: DataFrame) -> bool:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows come from. Unlike the estimate, joins do not inflate it."""
+    """The size of the files behind the rows. Unlike the estimate, joins do not inflate it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes(leaves.apply(place)) for place in range(leaves.size()))
 

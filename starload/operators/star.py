@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import look_up
+from starload.operators.sizes import input_bytes
 from starload.schemas import Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -20,7 +21,7 @@ def lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
 def ids_to_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Replace each dimension's id by its key, null for a null or unknown id. No row is lost."""
     keyed = sales
-    for dimension, members in dimensions.items():
+    for dimension, members in _smallest_first(dimensions):
         keys = lowest_keys(members, dimension)
         keyed = look_up(keyed, keys, [dimension.id], keys_from=sales).drop(dimension.id)
     return keyed
@@ -34,7 +35,12 @@ def keys_to_ids(
 ) -> DataFrame:
     """Add each dimension's id, and if asked its attribute; null for a null or unknown key."""
     keys_from = fact if keys_from is None else keys_from
-    for dimension, members in dimensions.items():
+    for dimension, members in reversed(_smallest_first(dimensions)):
         wanted = dimension.schema.names if attributes else [dimension.key, dimension.id]
         fact = look_up(fact, members.select(*wanted), [dimension.key], keys_from=keys_from)
     return fact
+
+
+def _smallest_first(dimensions: Dimensions) -> list[tuple[Dimension, DataFrame]]:
+    """Only the large dimensions take a shuffle. It should carry the others' keys, not their ids."""
+    return sorted(dimensions.items(), key=lambda entry: input_bytes(entry[1]))

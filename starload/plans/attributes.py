@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import has_valid_date_id, keyed_in_date
 from starload.functions.sales import row_count
 from starload.schemas import INT, TEXT, schema
-from starload.sources.lake import Lake
+from starload.tables.lake import Lake
 
 NAME_HISTORY = schema(
     dealer_id=TEXT, version_no=INT, dealer_name=TEXT, valid_from=TEXT, valid_to=TEXT
@@ -46,7 +46,7 @@ def write_dealer_history(lake: Lake, sales: DataFrame) -> DataFrame:
 
 
 def date_calendar(sales: DataFrame) -> DataFrame:
-    """Per date_id, the real date that most of its rows were keyed in with; of equals the earliest."""
+    """Per date_id, the real date that most of its rows show; of equals the earliest."""
     tallies = (
         sales.where(F.isnotnull("date_id"))
         .groupBy("date_id", "sale_year", "sale_month", "sale_day")

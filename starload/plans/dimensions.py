@@ -1,4 +1,4 @@
-"""Type 1 dimensions: a member keeps its surrogate key for good, and its attribute is overwritten."""
+"""Type 1 dimensions: a member keeps its surrogate key for good; its attribute is overwritten."""
 
 from typing import Any
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.checks import require_equal
-from starload.operators.backlog import find_backlog
 from starload.operators.frames import aggregate_by_sorting, union_all
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_row_number
@@ -15,8 +14,9 @@ from starload.operators.parallel import run_for_each, run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions
 from starload.schemas import BRANCH, DEALER, DIMENSIONS, TEXT, Dimension
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.backlog import find_backlog
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 
 def refresh_dimensions(lake: Lake) -> None:
@@ -82,7 +82,7 @@ def merge_members(
     Whether this is a first load is told by whether the table exists. With ``keep_unnamed``, a
     member without an attribute does not erase the stored one.
     """
-    table = lake.dimensions[dimension]
+    table, key = lake.dimensions[dimension], dimension.key
     extra = StructType([f for f in members.schema if f.name not in dimension.schema.names])
     stored = table.read(extra=extra)
     found, last_key = run_together(
@@ -90,17 +90,15 @@ def merge_members(
         lambda: materialize(members) if table.exists and dimension.attribute else members,
         lambda: _last_key(lake, dimension),
     )
-    merged = key_new_members(found, stored, dimension, last_key)
-    if table.exists:
-        updates = found.dropna(subset=dimension.attributes) if keep_unnamed else found
-        merged = _overwritten(stored, updates, dimension).unionByName(merged)
-    draft = table.stage(merged)
+    new = key_new_members(found, stored, dimension, last_key)
+    updates = found.dropna(subset=dimension.attributes) if keep_unnamed else found
+    merged = _overwritten(stored, updates, dimension).unionByName(new) if table.exists else new
 
-    key = dimension.key
-    rows, keys, greatest = draft.rows.agg(F.count("*"), F.count_distinct(key), F.max(key)).first()
-    require_equal(f"distinct non-null {dimension.name} keys", keys, rows)
-    last_key = max(last_key, greatest) if rows else last_key
-    table.replace(draft, last_key=last_key, figures={"rows": rows}, **notes)
+    keys = stored.select(key).union(new.select(key)).dropna().distinct()
+    figures = {"inserted": F.count_if(F.col(key) > last_key)}
+    draft, key_count = run_together(lake.spark, lambda: table.stage(merged, figures), keys.count)
+    require_equal(f"distinct non-null {dimension.name} keys", key_count, draft.count)
+    table.replace(draft, last_key=last_key + draft.figures["inserted"], **notes)
 
 
 def describe_merge(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
@@ -161,7 +159,7 @@ def _overwritten(stored: DataFrame, members: DataFrame, dimension: Dimension) ->
     updates = members.select(dimension.id, F.struct(*names).alias("update"))
     values = F.coalesce("update", F.struct(*names))
     matched = look_up(stored, updates, [dimension.id])
-    return matched.select(dimension.key, dimension.id, *(values[name].alias(name) for name in names))
+    return matched.withColumns({name: values[name] for name in names}).select(*stored.columns)
 
 
 def _last_key(lake: Lake, dimension: Dimension) -> int:

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.sales import any_null, rev_per_unit, row_count, sum_or_zero, sums
-from starload.operators.backlog import find_backlog
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, pruning_filter
-from starload.operators.merge import Merge, folders_sharing, replace_matching
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, ids_to_keys
 from starload.schemas import AMOUNTS, DATE, FACT, GRAIN_IDS, GRAIN_KEYS, MEASURES, TIMESTAMP
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.backlog import find_backlog
+from starload.tables.lake import Lake
+from starload.tables.merge import Merge, folders_sharing, replace_matching
+from starload.tables.table import Table
 
 
-def fact_rows(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One fact row per sale."""
-    keyed = ids_to_keys(sales.select(*AMOUNTS, *GRAIN_IDS), dimensions)
-    return keyed.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names)
+def fact_rows(sales: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
+    """One fact row per sale, with any further ``kept`` columns."""
+    keyed = ids_to_keys(sales.select(*AMOUNTS, *GRAIN_IDS, *kept), dimensions)
+    return keyed.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names, *kept)
 
 
 def grain_totals(rows: DataFrame, **further: Column) -> DataFrame:
@@ -45,43 +45,44 @@ def create_fact(lake: Lake, silver: DataFrame) -> DataFrame:
     draft, expected = run_together(
         lake.spark, lambda: lake.fact.stage(fact_rows(silver, lake.dimension_rows())), silver.count
     )
-    require_equal("fact rows", draft.rows.count(), expected)
-    return lake.fact.replace(draft, figures={"sales": expected})
+    require_equal("fact rows", draft.count, expected)
+    return lake.fact.replace(draft)
 
 
-def merge_fact(lake: Lake, silver: DataFrame, **notes: Any) -> Merge:
+def merge_fact(lake: Lake, silver: DataFrame, all_ids_known: bool = False, **notes: Any) -> Merge:
     """Sum the sales per grain and let each total replace what is stored for its grain.
 
     Totals replace and are not added, so repeating a merge is harmless. For the same reason
     ``silver`` must hold all sales of every grain that it touches. The table is created if absent.
+    An id that its dimension lacks gives a null key, or with ``all_ids_known`` fails the merge.
     """
-    table = lake.fact
-    folders = folders_with_dates(lake, silver)
+    table, folders = lake.fact, folders_with_dates(lake, silver)
+    flagged = silver.withColumn("lacks_id", any_null(*GRAIN_IDS))
+    incoming = fact_rows(flagged, lake.dimension_rows(), "lacks_id")
     # The stored keys go through the same shuffle, which tells updates from inserts without a join.
-    stored = table.read(folders).select(*GRAIN_KEYS, F.lit(True).alias("stored"))
+    stored = table.read(folders).select(*GRAIN_KEYS)
     totals = grain_totals(
-        union_all([fact_rows(silver, lake.dimension_rows()), stored]),
-        sales=F.count_if(F.isnull("stored")),
-        was_stored=F.count("stored") > 0,
+        union_all([incoming, stored]),
+        was_stored=F.bool_or(F.isnull("lacks_id")),
+        _sales=F.count("lacks_id"),
+        _lacks_id=F.bool_and("lacks_id"),
+    ).where(F.col("_sales") > 0)
+
+    draft, expected = run_together(
+        lake.spark, lambda: table.stage(totals, _merge_figures()), silver.count
     )
-    draft, expected = run_together(lake.spark, lambda: table.stage(totals.where("sales > 0")), silver.count)
-
-    figures = draft.rows.agg(
-        sum_or_zero("sales").alias("sales"),
-        sum_or_zero("sales", any_null(*GRAIN_KEYS)).alias("sales_lacking_a_key"),
-        sum_or_zero(F.col("sales") - 1).alias("sales_repeating_a_grain"),
-        F.count_if("was_stored").alias("updated"),
-        F.count_if(~F.col("was_stored")).alias("inserted"),
-    ).first()
-    require_equal("sales summed into the fact", figures.sales, expected)
+    require_equal("sales summed into the fact", draft.figures["sales"], expected)
+    if all_ids_known:
+        require_equal("grains whose id found no key", draft.figures["unknown_grains"], 0)
+    changed = folders if draft.figures["updated"] else []
     replaced = draft.rows.where("was_stored").select(*GRAIN_KEYS)
-    changed = folders if figures.updated else []
-    return replace_matching(table, changed, replaced, draft, figures=figures.asDict(), **notes)
+    return replace_matching(table, changed, replaced, draft, **notes)
 
 
 def outcomes(merge: Merge) -> DataFrame:
     """The fact after ``merge_fact``, each row with its ``outcome``: inserted, updated or kept."""
-    return merge.labelled("outcome", F.when(F.col("was_stored"), "updated").otherwise("inserted"), "kept")
+    written = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    return merge.labelled("outcome", written, "kept")
 
 
 def refresh_fact(lake: Lake) -> Merge | None:
@@ -92,19 +93,20 @@ def refresh_fact(lake: Lake) -> Merge | None:
     backlog = find_backlog(lake.silver, lake.fact, "silver_version")
     if backlog is None:
         return None
-    behind = [each.name for each, table in lake.dimensions.items() if not backlog.is_stored_in(table)]
+    behind = [table.name for table in lake.dimensions.values() if not backlog.is_stored_in(table)]
     require_equal("dimensions that have yet to take in silver", behind, [])
     sales = lake.silver.read()
     if not backlog.is_everything:
         sales = sales.where(pruning_filter(backlog.rows, "date_id"))
-    return merge_fact(lake, sales, **backlog.notes)
+    return merge_fact(lake, sales, all_ids_known=True, **backlog.notes)
 
 
 def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Merge:
-    """Rebuild the known dates that rows have arrived for since a time, from all their source rows."""
+    """Rebuild the known dates that rows have arrived for since a time, from all their rows."""
     dimensions = lake.dimension_rows()
     late = source.where(F.col("inserted_at") >= F.lit(arrived_since).cast(TIMESTAMP))
-    dates = materialize(dimensions[DATE].join(late.select(DATE.id).distinct(), DATE.id, "left_semi"))
+    touched = late.select(DATE.id).distinct()
+    dates = materialize(dimensions[DATE].join(touched, DATE.id, "left_semi"))
     candidates = source.where(pruning_filter(dates, DATE.id)).select(*AMOUNTS, *GRAIN_IDS)
     sales = look_up(candidates, dates.select(DATE.id), [DATE.id], "left_semi")
     draft = lake.fact.stage(grain_totals(fact_rows(sales, dimensions)))
@@ -145,10 +147,21 @@ def merge_fact_strictly(lake: Lake, silver: DataFrame) -> DataFrame:
         lambda: table.stage(merged),
         lambda: merge_conflicts(lake).replace(counted.where(count > 1).select(*FACT.names)),
     )
-    table.commit(untouched + draft.folders)
+    table.exchange(touched, draft)
     return draft.rows.unionByName(table.read(untouched).withColumn("outcome", F.lit("kept")))
 
 
+def _merge_figures() -> dict[str, Column]:
+    sales, lacks_key = F.col("_sales"), any_null(*GRAIN_KEYS)
+    return {
+        "sales": sum_or_zero(sales),
+        "sales_lacking_a_key": sum_or_zero(sales, lacks_key),
+        "sales_repeating_a_grain": sum_or_zero(sales - 1),
+        "unknown_grains": F.count_if(lacks_key & ~F.col("_lacks_id")),
+        "updated": F.count_if("was_stored"),
+    }
+
+
 def _matches(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The grains on both sides, with their incoming rows' number and, if that is 1, measures."""
     measures = [F.max(name).alias(f"incoming_{name}") for name in MEASURES.names]

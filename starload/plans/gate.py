@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import any_null, row_count, sum_or_zero
-from starload.operators.backlog import find_backlog
 from starload.operators.lookup import look_up, pruning_filter
 from starload.operators.parallel import run_together
 from starload.plans.silver import as_silver
 from starload.schemas import BOOLEAN, LONG, SALE_COLUMNS, SALE_IDS, SILVER, schema
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.backlog import find_backlog
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 TOLERATED_PERCENT = 5
 
@@ -29,7 +29,7 @@ def held_batches(lake: Lake) -> Table:
 
 
 def assess_batches(bronze: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
-    """Per batch, the rows with a null id, the rows that repeat another, and whether both are few."""
+    """Per batch, the rows with a null id, those that repeat another, and whether both are few."""
     sales = bronze.groupBy("batch_id", *SALE_COLUMNS).agg(row_count("copies"))
     counts = sales.groupBy("batch_id").agg(
         F.sum("copies").alias("row_count"),
@@ -49,7 +49,10 @@ def append_passing_batches(lake: Lake, tolerated_percent: int = TOLERATED_PERCEN
     recorded = verdicts(lake)
     if backlog := find_backlog(lake.bronze, recorded, "bronze_version"):
         unseen = look_up(backlog.rows, recorded.read().select("batch_id"), BATCH.names, "left_anti")
-        recorded.append(assess_batches(unseen, tolerated_percent), **backlog.notes)
+        assessed = assess_batches(unseen, tolerated_percent)
+        # After bronze was rewritten all verdicts are stored anew, and so are carried out anew.
+        standing = recorded.read(None if backlog.is_everything else [])
+        backlog.store(recorded, standing.unionByName(assessed))
     run_together(
         lake.spark,
         lambda: _carry_out_verdicts(lake, lake.silver, published=True),

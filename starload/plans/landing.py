@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.delimited import field_text, split_fields, whole_number
-from starload.operators.backlog import find_backlog
 from starload.operators.frames import computed_once, on_all_cores
 from starload.operators.lookup import look_up
-from starload.operators.parallel import run_for_each, run_together
+from starload.operators.parallel import run_together
 from starload.schemas import (
     MAX_TEXT_LENGTH,
     PLAIN_NAMES,
@@ -21,37 +20,25 @@ from starload.schemas import (
     SALE_TEXTS,
     SOURCE,
 )
-from starload.sources.deliveries import RAW_LINES, as_files_and_lines, read_raw_lines
-from starload.sources.lake import Lake
-from starload.sources.table import Table
-
-
-def prepare_source(
-    lake: Lake,
-    folder: str,
-    pattern: str = "*",
-    receipts: DataFrame | None = None,
-    names: Mapping[str, str] = PLAIN_NAMES,
-    line_end: str = "\r\n",
-) -> DataFrame:
+from starload.sources.deliveries import Deliveries, as_files_and_lines, read_raw_lines
+from starload.tables.backlog import find_backlog
+from starload.tables.lake import Lake
+
+
+def prepare_source(lake: Lake, deliveries: Deliveries) -> DataFrame:
     """Append the good lines of the deliveries to the source table, and quarantine the others.
 
     The source table is created if absent. Returns the appended rows. A file that an earlier run
     took in is skipped; one that was delivered again, or changed, is a new file and is appended.
+    Every line is first kept as delivered, so a run that stops can be finished without the files.
     """
-    _load_landed_lines(lake, names)
-    landed = landed_lines(lake)
-    delivered = read_raw_lines(lake.spark, folder, pattern, receipts, line_end)
+    _load_landed_lines(lake, deliveries.names)
+    landed = lake.landed_lines
     known = landed.read().where(F.col("block_start") == 0).select("file_id").distinct()
-    draft = landed.stage(look_up(delivered, known, ["file_id"], "left_anti"))
-    if not (landed.exists and draft.rows.isEmpty()):
+    draft = landed.stage(read_raw_lines(lake.spark, deliveries, known if landed.exists else None))
+    if draft.count or not landed.exists:
         landed.append(draft)
-    return _load_landed_lines(lake, names)
-
-
-def landed_lines(lake: Lake) -> Table:
-    """Every line taken in so far, as delivered. It also gives the name behind a file_id."""
-    return lake.table("landing/lines", RAW_LINES)
+    return _load_landed_lines(lake, deliveries.names)
 
 
 def file_layouts(files: DataFrame, names: Mapping[str, str] = PLAIN_NAMES) -> DataFrame:
@@ -134,20 +121,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _load_landed_lines(lake: Lake, names: Mapping[str, str]) -> DataFrame:
     """Parse the landed lines that the source table has not seen. It commits last."""
-    backlog = find_backlog(landed_lines(lake), lake.source, "landing_version")
-    if backlog is None or not landed_lines(lake).exists:
+    backlog = find_backlog(lake.landed_lines, lake.source, "landing_version")
+    if backlog is None or not lake.landed_lines.exists:
         return lake.source.read([])
     files, lines = as_files_and_lines(backlog.rows)
     parsed = parse_lines(files, lines, names)
-    sales, rejects = run_together(
+    sales, rejects, delivered = run_together(
         lake.spark,
         lambda: lake.source.stage(accepted_sales(parsed)),
         lambda: lake.rejected_lines.stage(rejected_lines(parsed)),
+        lines.count,
     )
-    frames = [lines, sales.rows, rejects.rows]
-    delivered, accepted, rejected = run_for_each(lake.spark, frames, lambda rows: rows.count())
-    require_equal("accepted plus rejected lines", accepted + rejected, delivered)
+    require_equal("accepted plus rejected lines", sales.count + rejects.count, delivered)
     if not backlog.is_stored_in(lake.rejected_lines):
         lake.rejected_lines.append(rejects, **backlog.notes)
-    figures = {"accepted_lines": accepted, "rejected_lines": rejected}
-    return lake.source.append(sales, **backlog.notes, figures=figures)
+    return lake.source.append(sales, **backlog.notes, figures={"rejected_lines": rejects.count})

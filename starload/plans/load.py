@@ -5,62 +5,79 @@ as first load, as nightly load and as restart after a stop, and running it twice
 """
 
 import logging
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starload.operators.merge import Merge
+from starload.functions.dates import lowered_mark
+from starload.plans.bronze import backfill
 from starload.plans.dimensions import refresh_dimensions
 from starload.plans.extract import copy_new_rows, extract_from_table
 from starload.plans.fact import refresh_fact
+from starload.plans.gate import append_passing_batches
 from starload.plans.landing import prepare_source
 from starload.plans.mark import settle_mark
 from starload.plans.silver import refresh_silver
-from starload.schemas import PLAIN_NAMES
-from starload.sources.database import DatabaseTable
-from starload.sources.lake import Lake
+from starload.sources.database import DatabaseTable, read_above_mark
+from starload.sources.deliveries import Deliveries
+from starload.tables.lake import Lake
+from starload.tables.merge import Merge
+from starload.tables.table import Table
+
+Source = DataFrame | Table | DatabaseTable | Deliveries
 
 STAGES = ("bronze", "mark", "silver", "dimensions", "fact")
+SILVER_RECIPES = {
+    "plain": refresh_silver,
+    "cleansed": partial(refresh_silver, cleanse=True),
+    "gated": append_passing_batches,
+}
 
 log = logging.getLogger(__name__)
 
 
 def run_load(
-    lake: Lake, source: DataFrame | DatabaseTable, cleanse: bool = False, until: str = "fact"
+    lake: Lake, source: Source, recipe: str = "plain", late_days: int = 0, until: str = "fact"
 ) -> Merge | None:
     """Bring the lake up to date with the source, or stop after the stage named by ``until``.
 
+    Delivered files go through the lake's source table first. ``recipe`` says how bronze becomes
+    silver. With ``late_days``, rows that have turned up for so many days up to the mark are fetched
+    as well, and the totals of their dates are corrected.
+
     Every stage checks what it wrote (schema, record counts, null and duplicate keys) before it
     commits, and leaves the figures in its table's notes. Returns the merge into the fact, if any.
     """
-    extract = extract_from_table if isinstance(source, DatabaseTable) else copy_new_rows
     stages = {
-        "bronze": lambda: extract(lake, source),
-        "mark": lambda: settle_mark(lake),
-        "silver": lambda: refresh_silver(lake, cleanse),
-        "dimensions": lambda: refresh_dimensions(lake),
-        "fact": lambda: refresh_fact(lake),
+        "bronze": partial(_fill_bronze, source=source, late_days=late_days),
+        "mark": settle_mark,
+        "silver": SILVER_RECIPES[recipe],
+        "dimensions": refresh_dimensions,
+        "fact": refresh_fact,
     }
     lake.register()
     results = {}
     for stage in STAGES[: STAGES.index(until) + 1]:
         log.info("%s: %s", lake.root, stage)
-        results[stage] = stages[stage]()
+        results[stage] = stages[stage](lake)
     return results.get("fact")
 
 
-def load_deliveries(
-    lake: Lake,
-    folder: str,
-    pattern: str = "*",
-    receipts: DataFrame | None = None,
-    names: Mapping[str, str] = PLAIN_NAMES,
-    line_end: str = "\r\n",
-    cleanse: bool = False,
-) -> Merge | None:
-    """Take delivered files into the source table, and from there through every layer to the star.
+def _fill_bronze(lake: Lake, source: Source, late_days: int) -> None:
+    if isinstance(source, Deliveries):
+        prepare_source(lake, source)
+        source = lake.source
+    if late_days:
+        _append_late_rows(lake, source, late_days)
+    if isinstance(source, DatabaseTable):
+        extract_from_table(lake, source)
+    else:
+        copy_new_rows(lake, source)
 
-    Each step checks its record count against the step before, from the files' lines to the fact.
-    """
-    prepare_source(lake, folder, pattern, receipts, names, line_end)
-    return run_load(lake, lake.source.read(), cleanse)
+
+def _append_late_rows(lake: Lake, source: Source, days: int) -> None:
+    """Unlike a reload of these days this only adds rows, so the later stages stay incremental."""
+    floor = lowered_mark(settle_mark(lake), days)
+    if isinstance(source, DatabaseTable):
+        source = read_above_mark(lake.spark, source, floor)
+    backfill(lake, source.read() if isinstance(source, Table) else source, above=floor)

@@ -1,6 +1,6 @@
 """Handing the star to its readers: as catalog tables, as one wide table, or as its changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
@@ -9,29 +9,29 @@ from starload.operators.frames import surplus_copies, union_all
 from starload.operators.parallel import run_for_each, run_together
 from starload.operators.star import Dimensions, keys_to_ids
 from starload.schemas import ATTRIBUTES, GRAIN_IDS, MEASURES, TEXT, schema
-from starload.sources.catalog import by_path
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.catalog import by_path
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 FLAT_SALES = schema(schema(**dict.fromkeys(GRAIN_IDS + ATTRIBUTES, TEXT)), MEASURES)
 
 
-def publish_star(lake: Lake, fact: DataFrame, dimensions: Dimensions) -> list[Table]:
-    """Copy a star unchanged into the lake's gold layer, as five external tables of one folder each."""
+def publish_star(lake: Lake, fact: DataFrame, dimensions: Dimensions) -> None:
+    """Copy a star unchanged into the gold layer, as five external tables of one folder each."""
     lake.create_schemas()
     contents = {lake.dimensions[dimension]: rows for dimension, rows in dimensions.items()}
     contents[lake.fact] = fact
 
     def publish(table: Table) -> None:
         draft = table.stage(contents[table], in_one_folder=True)
-        table.replace(draft, **dict.fromkeys(table.notes))
+        table.commit(draft.folders, **dict.fromkeys(table.notes) | {"figures": draft.figures})
 
     run_for_each(lake.spark, contents, publish)
-    return list(contents)
 
 
-def describe_published(spark: SparkSession, tables: list[Table]) -> DataFrame:
-    """What SQL users find of each table, by its name and by its path."""
+def describe_published(lake: Lake) -> DataFrame:
+    """What SQL users find of each table of a published star, by its name and by its path."""
+    spark = lake.spark
 
     def describe(table: Table) -> DataFrame:
         named = spark.sql(f"SELECT * FROM {table.name}")
@@ -41,7 +41,7 @@ def describe_published(spark: SparkSession, tables: list[Table]) -> DataFrame:
             .agg(row_count("copies"))
             .agg(sum_or_zero("copies").alias("rows_by_name"), row_count("distinct_rows"))
             .select(
-                F.lit(table.name).alias("table_name"),
+                F.lit(table.name.removeprefix(lake.schema_prefix)).alias("table_name"),
                 "rows_by_name",
                 at_path.scalar().alias("rows_by_path"),
                 "distinct_rows",
@@ -49,21 +49,21 @@ def describe_published(spark: SparkSession, tables: list[Table]) -> DataFrame:
             )
         )
 
-    return union_all(run_for_each(spark, tables, describe))
+    return union_all(run_for_each(spark, [*lake.dimensions.values(), lake.fact], describe))
 
 
 def export_flat(fact: DataFrame, dimensions: Dimensions, folder: str) -> Table:
-    """Replace the export in ``folder`` by the fact with its members; tools read its ``location``."""
+    """Replace the export in ``folder`` by the fact with its members. Tools read ``location``."""
     export = Table(fact.sparkSession, folder, FLAT_SALES)
     flat = keys_to_ids(fact, dimensions, attributes=True).select(*FLAT_SALES.names)
     draft, expected = run_together(fact.sparkSession, lambda: export.stage(flat), fact.count)
-    require_equal("exported rows", draft.rows.count(), expected)
-    export.replace(draft, figures={"rows": expected})
+    require_equal("exported rows", draft.count, expected)
+    export.replace(draft)
     return export
 
 
 def changes_since(table: Table, version: int) -> DataFrame:
-    """The rows ``added`` and ``removed`` since a version, so that a copy need not be reloaded whole.
+    """The rows ``added`` and ``removed`` since a version, to bring a copy up to date with.
 
     Only the folders that differ are read, and a row that was written again unchanged is left out.
     """

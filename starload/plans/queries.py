@@ -43,7 +43,6 @@ from starload.schemas import (
     Dimension,
     schema,
 )
-from starload.sources.lake import Lake
 from starload.sources.stored import (
     DIMENSION_TABLES,
     STAR_TABLES,
@@ -54,6 +53,7 @@ from starload.sources.stored import (
 
 PREVIEW_ROWS = 10
 LATE_SINCE = "2024-07-01"
+LATE_DAYS = 30
 
 # When each replayed run takes place; None is now. For a drill, also the stage that it stops after.
 EXTRACT_TIMES = ("2023-01-01", "2024-01-01", "2024-07-01", None)
@@ -73,16 +73,14 @@ def watermark_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_status(read_table(spark, tables_dir, "source_cars"), mark).drop("rows_on_max_valid")
 
 
-def bronze_extract(spark: SparkSession, tables_dir: str, open_bound: bool = False) -> DataFrame:
+def bronze_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the source rows above the mark; show the batch and the mark stored afterwards."""
-    lake = trial_lake(spark, tables_dir, "water_mark")
-    copied = extract.extract(lake, read_table(spark, tables_dir, "source_cars"), open_bound)
-    return copied.batch.select(*SALE_COLUMNS, F.lit(mark_of(lake.mark.read())).alias("new_mark"))
+    return _extracted_batch(spark, tables_dir, open_bound=False)
 
 
 def bronze_extract_open_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract with a window that is open at both ends, which loses the newest date."""
-    return bronze_extract(spark, tables_dir, open_bound=True)
+    return _extracted_batch(spark, tables_dir, open_bound=True)
 
 
 def extract_per_system(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,12 +179,14 @@ def dimensions_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_change_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort silver's id and attribute pairs into new, changed and same, without merging."""
-    return dimensions.preview_changes(_silver(spark, tables_dir), read_dimensions(spark, tables_dir))
+    stored = read_dimensions(spark, tables_dir)
+    return dimensions.preview_changes(_silver(spark, tables_dir), stored)
 
 
 def surrogate_keys_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the gap-free keys that the source's new members would get."""
-    source, stored = read_table(spark, tables_dir, "source_cars"), read_dimensions(spark, tables_dir)
+    source = read_table(spark, tables_dir, "source_cars")
+    stored = read_dimensions(spark, tables_dir)
 
     def new_keys(dimension: Dimension) -> DataFrame:
         members = source.select(dimension.id).dropna().distinct()
@@ -248,10 +248,9 @@ def fact_restate_late_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_catalog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register a copy of the star in the gold schema; show what SQL finds by name and by path."""
-    lake = Lake(spark, scratch_path(spark, "lake"))
-    stored = read_table(spark, tables_dir, "gold_fact")
-    tables = publish.publish_star(lake, stored, read_dimensions(spark, tables_dir))
-    return publish.describe_published(spark, tables)
+    lake, stored = trial_lake(spark, tables_dir), read_table(spark, tables_dir, "gold_fact")
+    publish.publish_star(lake, stored, read_dimensions(spark, tables_dir))
+    return publish.describe_published(lake)
 
 
 def star_flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,10 +269,12 @@ def lake_first_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the source into the stored lake; show the fact by ids, with each row's outcome."""
-    lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars", *STAR_TABLES)
-    merge = run_load(lake, read_table(spark, tables_dir, "source_cars"))
-    star = keys_to_ids(fact.outcomes(merge), lake.dimension_rows())
-    return star.select(*GRAIN_IDS, *MEASURES.names, "outcome")
+    return _stored_lake_load(spark, tables_dir, late_days=0)
+
+
+def lake_run_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored lake with the late rows of the last 30 days too; show the fact likewise."""
+    return _stored_lake_load(spark, tables_dir, LATE_DAYS)
 
 
 def lake_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,6 +307,19 @@ def _as_of(source: DataFrame, time: str | None) -> DataFrame:
     return source.where(F.col("inserted_at") < F.lit(time).cast(TIMESTAMP)) if time else source
 
 
+def _extracted_batch(spark: SparkSession, tables_dir: str, open_bound: bool) -> DataFrame:
+    lake = trial_lake(spark, tables_dir, "water_mark")
+    copied = extract.extract(lake, read_table(spark, tables_dir, "source_cars"), open_bound)
+    return copied.batch.select(*SALE_COLUMNS, F.lit(mark_of(lake.mark.read())).alias("new_mark"))
+
+
+def _stored_lake_load(spark: SparkSession, tables_dir: str, late_days: int) -> DataFrame:
+    lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars", *STAR_TABLES)
+    merge = run_load(lake, read_table(spark, tables_dir, "source_cars"), late_days=late_days)
+    star = keys_to_ids(fact.outcomes(merge), lake.dimension_rows())
+    return star.select(*GRAIN_IDS, *MEASURES.names, "outcome")
+
+
 def _dimension_load(spark: SparkSession, tables_dir: str, dimension: Dimension) -> DataFrame:
     lake = trial_lake(spark, tables_dir, DIMENSION_TABLES[dimension])
     before = lake.dimensions[dimension].read()

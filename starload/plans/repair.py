@@ -9,7 +9,7 @@ from starload.operators.parallel import run_for_each
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, lowest_keys
 from starload.schemas import BOOLEAN, MEASURES, Dimension, schema
-from starload.sources.lake import Lake
+from starload.tables.lake import Lake
 
 
 def repair_star(lake: Lake) -> DataFrame:
@@ -19,7 +19,7 @@ def repair_star(lake: Lake) -> DataFrame:
     with both the old and the repaired dimensions, so readers never see a broken star, and a restart
     only has the remaining dimensions to do.
     """
-    versions = {dimension.name: table.version.number for dimension, table in lake.dimensions.items()}
+    versions = {each.name: table.version.number for each, table in lake.dimensions.items()}
     begun = lake.fact.notes.get("repair", {})
     is_resumed = begun.get("fact") == lake.fact.version.number and any(
         begun[name] == number for name, number in versions.items()
@@ -52,8 +52,8 @@ def repointed_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         lowest = lowest_keys(members, dimension).withColumnRenamed(dimension.key, dimension.name)
         return materialize(look_up(members, lowest, [dimension.id], "inner").drop(dimension.id))
 
-    rows = fact
-    for dimension, table in zip(dimensions, run_for_each(fact.sparkSession, dimensions, successors)):
+    rows, tables = fact, run_for_each(fact.sparkSession, dimensions, successors)
+    for dimension, table in zip(dimensions, tables, strict=True):
         rows = look_up(rows, table, [dimension.key], keys_from=fact)
     return rows.select(
         *MEASURES.names,

@@ -1,17 +1,17 @@
 """Silver: the sales with their model category and revenue per unit."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.sales import any_null, model_category, rev_per_unit, row_count
 from starload.functions.text import unpadded
-from starload.operators.backlog import Backlog, find_backlog
 from starload.operators.frames import aggregate_by_sorting
 from starload.operators.parallel import run_together
 from starload.schemas import ARRIVAL, SALE_COLUMNS, SALE_IDS, SALE_TEXTS, SILVER, TEXT, schema
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.backlog import Backlog, find_backlog
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 
 def as_silver(sales: DataFrame, *kept: str) -> DataFrame:
@@ -21,7 +21,7 @@ def as_silver(sales: DataFrame, *kept: str) -> DataFrame:
 
 
 def standardized(sales: DataFrame) -> DataFrame:
-    """Silver rows with text trimmed and blanks made null; ``missing_id`` names the first null id."""
+    """Silver rows with text trimmed and blanks made null. ``missing_id`` is the first null id."""
     trimmed = {name: unpadded(name) for name in SALE_TEXTS}
     missing_id = F.coalesce(*(F.when(F.isnull(name), name) for name in SALE_IDS))
     return as_silver(sales.withColumns(trimmed)).withColumn("missing_id", missing_id)
@@ -56,13 +56,12 @@ def refresh_silver(lake: Lake, cleanse: bool = False, rebuild: bool = False) ->
     rows = _complete(standardized(backlog.rows)) if cleanse else as_silver(backlog.rows)
     draft, bronze_rows, set_aside = run_together(
         lake.spark,
-        lambda: lake.silver.stage(rows),
+        lambda: lake.silver.stage(rows, {"null_id_rows": F.count_if(any_null(*SALE_IDS))}),
         backlog.rows.count,
         lambda: _quarantine_incomplete(lake, backlog) if cleanse else 0,
     )
-    figures = draft.rows.agg(row_count("rows"), _null_id_rows()).first().asDict()
-    require_equal("silver plus quarantined rows", figures["rows"] + set_aside, bronze_rows)
-    backlog.store(lake.silver, draft, recipe=recipe, figures=figures | {"set_aside": set_aside})
+    require_equal("silver plus quarantined rows", draft.count + set_aside, bronze_rows)
+    backlog.store(lake.silver, draft, recipe=recipe, figures={"set_aside": set_aside})
 
 
 def deduplicate_into_silver(lake: Lake, source: DataFrame) -> DataFrame:
@@ -74,10 +73,6 @@ def _complete(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("missing_id")).drop("missing_id")
 
 
-def _null_id_rows() -> Column:
-    return F.count_if(any_null(*SALE_IDS)).alias("null_id_rows")
-
-
 def _quarantine_incomplete(lake: Lake, backlog: Backlog) -> int:
     """Bring the quarantine up to date, and count the rows of silver's backlog that belong in it."""
 
@@ -87,7 +82,9 @@ def _quarantine_incomplete(lake: Lake, backlog: Backlog) -> int:
     table = incomplete_sales(lake)
     in_step = table.notes.get("bronze_version") == lake.silver.notes.get("bronze_version")
     if backlog.is_everything or in_step:
-        return backlog.store(table, incomplete(backlog.rows)).count()
+        draft = table.stage(incomplete(backlog.rows))
+        backlog.store(table, draft)
+        return draft.count
     # A run stopped after the quarantine's commit and before silver's.
     if own := find_backlog(lake.bronze, table, "bronze_version"):
         own.store(table, incomplete(own.rows))

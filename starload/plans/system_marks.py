@@ -10,8 +10,8 @@ from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, null_safe_join
 from starload.plans.bronze import as_batch, next_batch_id
 from starload.schemas import INT, LONG, SALE, TEXT, schema
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 SYSTEM = schema(source_system=TEXT)
 RUN_LOG = schema(SYSTEM, run_no=INT, old_mark=TEXT, new_mark=TEXT, copied_rows=LONG)
@@ -39,7 +39,7 @@ def extract_per_system(lake: Lake, source: DataFrame) -> None:
 
 
 def copy_per_system(lake: Lake, source: DataFrame) -> None:
-    """The first half of a run: bronze gets its batch, and a note of the run that is to be logged."""
+    """The first half of a run: bronze gets its batch, and a note of the run to be logged."""
     marks = _current_marks(lake)
     own_mark = F.coalesce("old_mark", F.lit(START_MARK))
     senders = null_safe_join(source.select(*SYSTEM.names).distinct(), marks, SYSTEM.names, "left")

@@ -16,7 +16,7 @@ SCHEMA_REPORT = schema(
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column, the nulls and the texts of nothing but spaces, in one pass per table."""
+    """Per table and column, the nulls and the texts of nothing but spaces, in a single pass."""
 
     def counts(field: StructField) -> Column:
         is_text = field.dataType == TEXT

@@ -35,7 +35,7 @@ def record_counts(
 
 
 def date_gaps(bronze: DataFrame, source: DataFrame) -> DataFrame:
-    """The runs of valid dates that bronze lacks between its first and last, with their source rows."""
+    """The runs of valid dates that bronze lacks between its ends, with their source rows."""
     copied = bronze.select("date_id").distinct().withColumn("copied", F.lit(True))
     offered = source.groupBy("date_id").agg(row_count("rows"))
     days = (
@@ -65,9 +65,10 @@ def late_arrivals(source: DataFrame) -> DataFrame:
     A row is late if its valid date_id is not above the greatest one that arrived on earlier days.
     ``max_lookback`` is the number of days that an extract would have had to load again to get all.
     """
+    arrival = F.to_date("inserted_at").alias("arrival")
     arrivals = materialize(
         source.where(has_valid_date_id())
-        .groupBy("source_system", F.to_date("inserted_at").alias("arrival"), day_number().alias("day"))
+        .groupBy("source_system", arrival, day_number().alias("day"))
         .agg(row_count("rows"), F.sum("revenue").alias("revenue"))
     )
     # One row per calendar day.

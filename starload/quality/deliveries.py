@@ -31,9 +31,10 @@ def find_redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     digests = _content_digests(look_up(lines, suspects, ["file_id"], "left_semi"))
 
     same_content = Window.partitionBy(*outline, "digest").orderBy("fetched_at", "file_id")
+    first = F.first("file_id").over(same_content)
     return (
         counted.join(digests, "file_id", "left")
-        .select("file_id", "line_count", F.first("file_id").over(same_content).alias("first_file_id"))
+        .select("file_id", "line_count", first.alias("first_file_id"))
         .withColumn("is_repeat", F.col("file_id") != F.col("first_file_id"))
     )
 

@@ -16,7 +16,7 @@ NAME_COLUMNS = {BRANCH: "branch_name", DEALER: "dealer_name", MODEL: "product_na
 def duplicate_grains(bronze: DataFrame) -> DataFrame:
     """The grains with several rows. One distinct sale means repeats; several batches, a rerun.
 
-    Most grains have one row. Counting 8-byte hashes sorts them out before the costly distinct counts.
+    Most grains have one row. Counting 8-byte hashes sorts them out ahead of the distinct counts.
     """
     hashed = bronze.withColumn("grain_hash", F.xxhash64(*GRAIN_IDS))
     shared = hashed.groupBy("grain_hash").count().where(F.col("count") > 1).drop("count")

@@ -66,7 +66,8 @@ def reconcile(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Dat
         )
 
     totals = ["bronze_revenue", "bronze_units", "fact_revenue", "fact_units"]
-    agree = F.equal_null("bronze_revenue", "fact_revenue") & F.equal_null("bronze_units", "fact_units")
+    same_revenue = F.equal_null("bronze_revenue", "fact_revenue")
+    agree = same_revenue & F.equal_null("bronze_units", "fact_units")
     status = (
         F.when(F.isnull("fact_rows"), "missing_in_fact")
         .when(F.isnull("bronze_rows"), "missing_in_bronze")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import row_count, sum_or_zero, sums
-from starload.operators.backlog import find_backlog
 from starload.operators.lookup import look_up, pruning_filter
-from starload.operators.scratch import materialize
+from starload.operators.scratch import materialize_with_figures
 from starload.schemas import INT, LONG, TEXT, schema
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.backlog import find_backlog
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 LINE = schema(sale_year=INT, branch_id=TEXT)
 REPORT = schema(LINE, row_count=LONG, total_units=LONG)
@@ -50,9 +50,9 @@ def book_batches(lake: Lake, through_batch: int | None = None) -> Table:
     if through_batch is not None:
         arrived = arrived.where(batch_id <= through_batch)
 
-    newest = materialize(arrived.groupBy("date_id").agg(F.max(batch_id).alias("batch_id")))
-    last = newest.orderBy(batch_id.desc()).first()
-    if last is None:
+    per_date = arrived.groupBy("date_id").agg(F.max(batch_id).alias("batch_id"))
+    newest, figures = materialize_with_figures(per_date, last_batch=F.max(batch_id))
+    if not figures["rows"]:
         return ledger
     booked = (
         look_up(arrived, newest, ["date_id", "batch_id"], "left_semi", null_safe=True)
@@ -65,7 +65,7 @@ def book_batches(lake: Lake, through_batch: int | None = None) -> Table:
     )
     if ledger.exists:
         booked = booked.unionByName(_withdrawals(ledger.read(), newest.select("date_id")))
-    ledger.append(booked, last_batch=last.batch_id)
+    ledger.append(booked, last_batch=figures["last_batch"])
     return ledger
 
 

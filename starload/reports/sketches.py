@@ -14,11 +14,11 @@ from starload.functions.sales import (
     row_count,
     sums,
 )
-from starload.operators.frames import union_all
+from starload.operators.frames import in_few_tasks, union_all
 from starload.operators.parallel import run_together
 from starload.reports.trends import rollup_depth
 from starload.schemas import GRAIN_IDS, INT, LONG, schema
-from starload.sources.lake import Lake
+from starload.tables.lake import Lake
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 kB per sketch.
 REGISTER_BITS = 14
@@ -40,12 +40,12 @@ def store_monthly_summaries(lake: Lake, sales: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(~any_null(*ids), F.xxhash64(*ids)), REGISTER_BITS)
 
     sketches = [sketch(ids).alias(name) for name, ids in COUNTED.items()]
-    summaries = sales.groupBy(*MONTH.names).agg(row_count(), *sketches)
+    summaries = in_few_tasks(sales).groupBy(*MONTH.names).agg(row_count(), *sketches)
     return lake.table("gold/monthly_summaries", SUMMARIES).replace(summaries)
 
 
 def member_counts(summaries: DataFrame) -> DataFrame:
-    """Distinct branches, dealers and grains per month, per year and in all, from summaries alone."""
+    """Distinct branches, dealers and grains per month, per year and in all, from the summaries."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED]
     return (
         summaries.rollup(*MONTH.names)
@@ -58,7 +58,7 @@ def price_quantiles(sales: DataFrame) -> DataFrame:
     """The median and upper percentiles of the unit price of purchases, per model category."""
     estimates = F.percentile_approx(rev_per_unit(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        sales.where(is_purchase())
+        in_few_tasks(sales.where(is_purchase()))
         .groupBy(model_category().alias("model_category"))
         .agg(row_count(), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
@@ -72,9 +72,8 @@ def heavy_keys(rows: DataFrame, names: Sequence[str], percent: float = HEAVY_PER
     A frequent-items summary, which misses no such value, proposes 200 / percent candidates per
     column. A second pass counts just those, so the long tail of values is never shuffled.
     """
-    candidates, total = run_together(
-        rows.sparkSession, rows.freqItems(list(names), percent / 200).first, rows.count
-    )
+    frequent = in_few_tasks(rows).freqItems(list(names), percent / 200)
+    candidates, total = run_together(rows.sparkSession, frequent.first, rows.count)
     counts = union_all(
         rows.where(F.col(name).isin([value for value in values if value is not None]))
         .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("member_id"))

@@ -19,12 +19,12 @@ def yearly_branch_units(sales: DataFrame) -> DataFrame:
 
 
 def rollup_depth(*levels: str) -> Column:
-    """How many levels of a rollup a row is split by. It tells a subtotal from a null in the data."""
+    """How many levels of a rollup a row is split by. It tells a subtotal from a null value."""
     return (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
 
 
 def rolled_up_sales(sales: DataFrame) -> DataFrame:
-    """Totals and distinct dealers per year, month and category, with subtotals and a grand total."""
+    """Totals and distinct dealers per year, month and category, with subtotals and a total."""
     levels = ("sale_year", "sale_month", "model_category")
     return (
         sales.withColumn("model_category", model_category())

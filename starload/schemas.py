@@ -88,6 +88,16 @@ MAX_TEXT_LENGTH = 200
 ARRIVAL = schema(source_system=TEXT, inserted_at=TIMESTAMP)
 MEASURES = schema(revenue=LONG, units_sold=LONG, rev_per_unit=DOUBLE)
 
+# Every line of a file, the header too. Within a block of a file, positions rise in steps of one.
+RAW_LINES = schema(
+    file_id=LONG,
+    file_name=TEXT,
+    source_system=TEXT,
+    fetched_at=TIMESTAMP,
+    block_start=LONG,
+    position=LONG,
+    line_text=TEXT,
+)
 LANDING_FILES = schema(
     file_id=LONG, file_name=TEXT, source_system=TEXT, fetched_at=TIMESTAMP, header_line=TEXT
 )

@@ -1 +1 @@
-"""Where rows come from and go to: delivered files, databases, parquet tables and the catalog."""
+"""Where sales come from: delivered files, a relational table, or parquet."""

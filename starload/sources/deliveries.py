@@ -1,61 +1,66 @@
 """Delivered text files as two tables: the files with their headers, and their numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload import files
 from starload.functions.sales import row_count
 from starload.operators.frames import empty_frame
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
-from starload.schemas import LANDING_FILES, LANDING_LINES, LONG, TEXT, TIMESTAMP, schema
-from starload.sources import files
+from starload.schemas import LANDING_FILES, LANDING_LINES, LONG, PLAIN_NAMES, RAW_LINES, TIMESTAMP
+
+_MODIFIED_AT = "_metadata.file_modification_time"
+
 
-# Every line of a file, the header too. Within a block of a file, positions rise in steps of one.
-RAW_LINES = schema(
-    file_id=LONG,
-    file_name=TEXT,
-    source_system=TEXT,
-    fetched_at=TIMESTAMP,
-    block_start=LONG,
-    position=LONG,
-    line_text=TEXT,
-)
+@dataclass(frozen=True)
+class Deliveries:
+    """The deliveries in ``folder`` whose name matches ``pattern``.
+
+    A delivery is a file, or a folder of files that each have a header; ``names`` says what the
+    headers call each sale column. ``receipts`` (delivery, source_system, fetched_at) tell who sent
+    each one and when. Without them, the sender is the name of the delivery's folder, if any, and
+    the time is the file's modification time.
+    """
+
+    folder: str
+    pattern: str = "*"
+    receipts: DataFrame | None = None
+    names: Mapping[str, str] = field(default_factory=PLAIN_NAMES.copy)
+    line_end: str = "\r\n"
 
 
 def read_raw_lines(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*",
-    receipts: DataFrame | None = None,
-    line_end: str = "\r\n",
+    spark: SparkSession, deliveries: Deliveries, known: DataFrame | None = None
 ) -> DataFrame:
-    """The lines of the deliveries in ``folder`` whose name matches ``pattern``.
-
-    A delivery is a file, or a folder of files that each have a header. ``receipts`` (delivery,
-    source_system, fetched_at) says who sent each one and when. Without receipts, the sender is the
-    name of the delivery's folder, if any, and the time is the file's modification time.
+    """The lines of the delivered files, but for those with a ``known`` file_id.
 
     Large files are split into blocks, which different tasks read.
     """
-    root = files.qualified(spark, folder)
-    if pattern == "*" and files.exists(spark, root) and not files.any_match(spark, f"{root}/*"):
+    root = files.qualified(spark, deliveries.folder)
+    paths = f"{root}/{deliveries.pattern}"
+    takes_all = deliveries.pattern == "*"
+    if takes_all and files.exists(spark, root) and not files.any_match(spark, paths):
         return empty_frame(spark, RAW_LINES)
-    text = spark.read.text(f"{root}/{pattern}", lineSep=line_end, recursiveFileLookup=True)
+
+    text = spark.read.text(paths, lineSep=deliveries.line_end, recursiveFileLookup=True)
+    if known is not None:
+        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        text = text.where(_is_recent(listed, known))
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    identity = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
     lines = text.select(
-        F.xxhash64(*identity).alias("file_id"),
+        _file_id(),
         F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast(TIMESTAMP).alias("fetched_at"),
+        F.col(_MODIFIED_AT).cast(TIMESTAMP).alias("fetched_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
-    ).withColumn("delivery", F.substring_index("file_name", "/", 1))
-
-    if receipts is None:
-        sender = F.nullif("delivery", "file_name")
-        return lines.withColumn("source_system", sender).select(*RAW_LINES.names)
-    return look_up(lines.drop("fetched_at"), receipts, ["delivery"]).select(*RAW_LINES.names)
+    )
+    new = lines if known is None else look_up(lines, known, ["file_id"], "left_anti")
+    return _with_sender(new, deliveries.receipts).select(*RAW_LINES.names)
 
 
 def as_files_and_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,3 +78,22 @@ def as_files_and_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = numbered.where((F.col("block_start") == 0) & (F.col("line_no") == 1))
     described = headers.withColumnRenamed("line_text", "header_line").select(*LANDING_FILES.names)
     return materialize(described), numbered.where(F.col("line_no") > 1).select(*LANDING_LINES.names)
+
+
+def _file_id() -> Column:
+    """A file that is changed, or delivered again, gets a new id."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", _MODIFIED_AT).alias("file_id")
+
+
+def _is_recent(listed: DataFrame, known: DataFrame) -> Column:
+    """Whether a file is no older than the oldest unknown one. The scan opens only such files."""
+    modified = listed.select(_file_id(), F.unix_micros(_MODIFIED_AT).alias("micros"))
+    (oldest,) = modified.join(known, "file_id", "left_anti").agg(F.min("micros")).first()
+    return F.col(_MODIFIED_AT) >= F.timestamp_micros(F.lit(oldest).cast(LONG))
+
+
+def _with_sender(lines: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    delivered = lines.withColumn("delivery", F.substring_index("file_name", "/", 1))
+    if receipts is None:
+        return delivered.withColumn("source_system", F.nullif("delivery", "file_name"))
+    return look_up(delivered.drop("fetched_at"), receipts, ["delivery"])

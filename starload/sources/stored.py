@@ -8,14 +8,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload import schemas
+from starload import files, schemas
 from starload.operators.parallel import run_for_each
 from starload.operators.scratch import scratch_path
 from starload.schemas import DIMENSIONS, PLAIN_NAMES, Dimension
-from starload.sources import files
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.sources.deliveries import as_files_and_lines
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
+LANDING_TABLES = ("landing_files", "landing_lines")
 DIMENSION_TABLES = {dimension: f"gold_{dimension.name}" for dimension in DIMENSIONS}
 STAR_TABLES = (*DIMENSION_TABLES.values(), "gold_fact")
 LAKE_TABLES = ("source_cars", "water_mark", "bronze_cars", *STAR_TABLES)
@@ -37,6 +38,8 @@ def read_table(
     if files.exists(spark, path):
         return (spark.read if as_stored else spark.read.schema(DECLARED[name])).parquet(path)
     table = _table_in_lake(spark, tables_dir, name)
+    if name in LANDING_TABLES:
+        return as_files_and_lines(table.read())[LANDING_TABLES.index(name)]
     return spark.read.parquet(table.paths[-1]) if as_stored and table.paths else table.read()
 
 
@@ -53,9 +56,15 @@ def read_sales(spark: SparkSession, path: str, names: Mapping[str, str] = PLAIN_
     return spark.read.parquet(path).withColumnsRenamed({own: name for name, own in names.items()})
 
 
+def tables_by_name(lake: Lake) -> dict[str, Table]:
+    """The lake's main tables, under the names that they have as plain parquet."""
+    tables = (lake.source, lake.mark, lake.bronze, *lake.dimensions.values(), lake.fact)
+    return dict(zip(LAKE_TABLES, tables, strict=True))
+
+
 def adopt_tables(lake: Lake, tables_dir: str, *names: str) -> None:
     """Start the lake's tables from the tables of these names, whose files stay where they are."""
-    spark, tables = lake.spark, _lake_tables(lake)
+    spark, tables = lake.spark, tables_by_name(lake)
 
     def adopt(name: str) -> None:
         path = f"{tables_dir}/{name}.parquet"
@@ -79,12 +88,8 @@ def trial_lake(spark: SparkSession, tables_dir: str, *names: str) -> Lake:
 
 
 def _table_in_lake(spark: SparkSession, root: str, name: str) -> Table:
-    table = _lake_tables(Lake(spark, root)).get(name)
-    if table is None or not table.exists:
+    lake = Lake(spark, root)
+    table = lake.landed_lines if name in LANDING_TABLES else tables_by_name(lake)[name]
+    if not table.exists:
         raise FileNotFoundError(f"{root} holds no table {name}")
     return table
-
-
-def _lake_tables(lake: Lake) -> dict[str, Table]:
-    tables = (lake.source, lake.mark, lake.bronze, *lake.dimensions.values(), lake.fact)
-    return dict(zip(LAKE_TABLES, tables, strict=True))

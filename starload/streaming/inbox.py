@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starload.sources.lake import Lake
-from starload.sources.table import Table
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 PORTION_BYTES = 64 * 2**30
 

@@ -4,20 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from starload.operators.lookup import null_safe_join, pruning_filter
+from starload.operators.frames import unseen_rows
+from starload.operators.lookup import pruning_filter
 from starload.operators.parallel import run_together
 from starload.plans.bronze import as_batch, next_batch_id
 from starload.plans.landing import accepted_sales, parse_lines, rejected_lines
 from starload.plans.silver import as_silver
 from starload.schemas import ARRIVAL, LANDING_LINES, PLAIN_NAMES, SALE, SALE_COLUMNS, SOURCE
-from starload.sources.lake import Lake
 from starload.streaming.inbox import Inbox, Portion, drain
+from starload.tables.lake import Lake
 
 
 def ingest_lines(
     lake: Lake, inbox: Inbox, files: DataFrame, names: Mapping[str, str] = PLAIN_NAMES
 ) -> None:
-    """Parse arriving lines by the headers in ``files``: each goes to the source or to quarantine."""
+    """Parse arriving lines by the headers in ``files``, into the source or the quarantine."""
 
     def take(portion: Portion) -> None:
         parsed = parse_lines(files, portion.rows, names)
@@ -58,10 +59,10 @@ def ingest_distinct_sales(lake: Lake, inbox: Inbox) -> None:
     def take(portion: Portion) -> None:
         if not portion.is_new_to(lake.silver):
             return
-        sales = portion.rows.distinct()
+        seen = lake.silver.read().select(*SALE_COLUMNS)
         if lake.silver.exists:
-            seen = lake.silver.read().where(pruning_filter(portion.rows, "date_id"))
-            sales = null_safe_join(sales, seen.select(*SALE_COLUMNS), SALE_COLUMNS, "left_anti")
+            seen = seen.where(pruning_filter(portion.rows, "date_id"))
+        sales = unseen_rows(portion.rows, seen)
         lake.silver.append(as_silver(sales), recipe="streamed", **portion.notes)
 
     drain(lake, "distinct_sales", inbox.read(lake, SALE), take)

@@ -1,11 +1,11 @@
 """Daily figures on what arrives, kept current while it streams in."""
 
-from starload.operators.merge import upsert
 from starload.quality.arrivals import count_arrivals
 from starload.schemas import DAY, LONG, SOURCE, TEXT, schema
-from starload.sources.lake import Lake
-from starload.sources.table import Table
 from starload.streaming.inbox import Inbox, Portion, drain
+from starload.tables.lake import Lake
+from starload.tables.merge import upsert
+from starload.tables.table import Table
 
 DAY_AND_SYSTEM = schema(arrival_date=DAY, source_system=TEXT)
 DAILY_ARRIVALS = schema(

@@ -4,9 +4,18 @@ from starload.operators.parallel import run_for_each
 from starload.plans.dimensions import find_members, merge_members
 from starload.plans.fact import fact_rows, folders_with_dates, grain_totals
 from starload.plans.silver import as_silver
-from starload.schemas import AMOUNTS, ATTRIBUTES, DEALER, DIMENSIONS, GRAIN_IDS, SALE, SOURCE, Dimension
-from starload.sources.lake import Lake
+from starload.schemas import (
+    AMOUNTS,
+    ATTRIBUTES,
+    DEALER,
+    DIMENSIONS,
+    GRAIN_IDS,
+    SALE,
+    SOURCE,
+    Dimension,
+)
 from starload.streaming.inbox import Inbox, Portion, drain
+from starload.tables.lake import Lake
 
 
 def upsert_dealers(lake: Lake, inbox: Inbox) -> None:
@@ -48,5 +57,4 @@ def _add_to_fact(lake: Lake, portion: Portion) -> None:
     """Sum the portion with the stored totals, rewriting only the folders that hold its dates."""
     table, folders = lake.fact, folders_with_dates(lake, portion.rows)
     arrived = fact_rows(portion.rows, lake.dimension_rows())
-    draft = table.stage(grain_totals(arrived.unionByName(table.read(folders))))
-    table.commit(table.folders_besides(folders) + draft.folders, **portion.notes)
+    table.exchange(folders, grain_totals(arrived.unionByName(table.read(folders))), **portion.notes)

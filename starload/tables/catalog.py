@@ -1,6 +1,5 @@
 """Names in the Spark catalog for parquet folders, so that SQL users can reach the lake."""
 
-from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -25,7 +24,7 @@ def register_table(spark: SparkSession, name: str, columns: StructType, folder:
             )
 
 
-def register_view(spark: SparkSession, name: str, columns: StructType, paths: Sequence[str]) -> None:
+def register_view(spark: SparkSession, name: str, columns: StructType, paths: list[str]) -> None:
     """Make ``name`` a view of the rows under all ``paths``, replaced in one step."""
     names = ", ".join(columns.fieldNames())
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)

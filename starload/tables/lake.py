@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starload import schemas
+from starload import files, schemas
 from starload.schemas import DATE, DIMENSIONS, Dimension
-from starload.sources import catalog, files
-from starload.sources.table import Table
+from starload.tables import catalog
+from starload.tables.table import Table
 
 
 class Lake:
@@ -22,6 +22,7 @@ class Lake:
         self.schema_prefix = schema_prefix
         self._tables: dict[str, Table] = {}
 
+        self.landed_lines = self.table("landing/lines", schemas.RAW_LINES)
         self.source = self.table("source/sales", schemas.SOURCE)
         self.rejected_lines = self.table("quarantine/lines", schemas.REJECTED_LINES)
         self.invalid_dates = self.table("quarantine/invalid_dates", schemas.SOURCE)
@@ -51,7 +52,7 @@ class Lake:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
     def existing_tables(self) -> list[Table]:
-        """The tables of the main load that have been created, and any others that were asked for."""
+        """The main load's tables that have been created, and any others that were asked for."""
         return [table for table in self._tables.values() if table.exists]
 
     def create_schemas(self) -> None:

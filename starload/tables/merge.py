@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import look_up, pruning_filter
-from starload.sources.table import Draft, Table
+from starload.operators.sizes import input_bytes
+from starload.tables.table import Draft, Table
+
+# A table below this size is rewritten sooner than searched, which also joins its small folders.
+SMALL_TABLE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A table after a merge: the rows that the merge has ``written``, and those that it ``kept``."""
+    """A table after a merge: the rows that were ``written``, and those that were ``kept``."""
 
     written: DataFrame
     kept: DataFrame
@@ -26,7 +30,9 @@ class Merge:
 
 def folders_sharing(table: Table, rows: DataFrame, name: str) -> list[str]:
     """The table's folders that may share a value of the named column with ``rows``."""
-    return table.folders_where(pruning_filter(rows, name)) if table.version.folders else []
+    if not table.version.folders or input_bytes(table.read()) < SMALL_TABLE_BYTES:
+        return table.version.folders
+    return table.folders_where(pruning_filter(rows, name))
 
 
 def replace_matching(
@@ -41,13 +47,13 @@ def replace_matching(
     if folders:
         spared = look_up(table.read(folders), keys, keys.columns, "left_anti", null_safe=True)
         kept += table.stage(spared).folders
-    draft = draft or Draft([], table.read([]))
-    table.commit(kept + draft.folders, **notes)
+    draft = draft or Draft([], table.read([]), {"rows": 0})
+    table.commit(kept + draft.folders, figures=draft.figures, **notes)
     return Merge(draft.rows, table.read(kept))
 
 
 def upsert(table: Table, rows: DataFrame, on: Sequence[str], **notes: Any) -> Merge:
-    """Let each of the rows, which are unique in ``on``, replace the stored rows like it or be added.
+    """Let each row replace the stored rows like it in ``on``, or be added. No two may be alike.
 
     The first column of ``on`` decides which folders have to be rewritten.
     """

@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload import files
 from starload.checks import require_columns
+from starload.operators.figures import Aggregates, observed
 from starload.operators.frames import empty_frame, union_all
 from starload.operators.sizes import input_bytes
 from starload.schemas import schema
-from starload.sources import catalog, files
+from starload.tables import catalog
 
 BUCKET_BYTES = 2**30
 MAX_BUCKETS = 2048
@@ -45,6 +48,11 @@ class Draft:
 
     folders: list[str]
     rows: DataFrame
+    figures: dict[str, Any]
+
+    @property
+    def count(self) -> int:
+        return self.figures["rows"]
 
 
 class Table:
@@ -133,25 +141,42 @@ class Table:
         return [name for name in self.version.folders if name not in excluded]
 
     def check_schema(self, folders: Sequence[str] | None = None) -> None:
-        """Fail unless the stored files have the declared columns; reading would show nulls."""
-        for paths in self._scan_groups(self.version.folders if folders is None else folders):
-            require_columns(paths[0], self.spark.read.parquet(*paths).schema, self.columns)
+        """Fail unless the stored files have the declared columns; reading would show nulls.
+
+        The table's own folders were checked as they were written.
+        """
+        _, adopted = _own_and_adopted(self.version.folders if folders is None else folders)
+        for path in adopted:
+            require_columns(path, self.spark.read.parquet(path).schema, self.columns)
 
-    def stage(self, rows: DataFrame, in_one_folder: bool = False, rows_per_file: int = 0) -> Draft:
-        """Write rows to new folders without changing the table. Extra columns are stored too."""
+    def stage(
+        self,
+        rows: DataFrame,
+        figures: Aggregates | None = None,
+        in_one_folder: bool = False,
+        rows_per_file: int = 0,
+    ) -> Draft:
+        """Write rows to new folders without changing the table, and measure ``figures`` on them.
+
+        Extra columns are stored too, but for those that begin with an underscore.
+        """
         require_columns(f"a write to {self.path}", rows.schema, self.columns)
         folder = f"data-{uuid4().hex}"
         path = self._absolute(folder)
+        helpers = [name for name in rows.columns if name.startswith("_")]
+        extra = StructType([f for f in rows.schema if f.name not in self.columns.names + helpers])
+
         buckets = self._buckets_for(rows) if self.cluster_by and not in_one_folder else 1
         if buckets > 1:
-            self._clustered(rows, buckets).write.partitionBy("bucket").parquet(path)
-            names = files.list_names(self.spark, path)
-            folders = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
+            rows, observation = observed(self._in_buckets(rows, buckets), figures)
+            clustered = rows.drop(*helpers).sortWithinPartitions("bucket", self.cluster_by)
+            clustered.write.partitionBy("bucket").parquet(path)
+            folders = self._buckets_in(folder)
         else:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            rows, observation = observed(rows, figures)
+            rows.drop(*helpers).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             folders = [folder]
-        extra = StructType([f for f in rows.schema if f.name not in self.columns.names])
-        return Draft(folders, self.read(folders, extra))
+        return Draft(folders, self.read(folders, extra), observation.get)
 
     def commit(self, folders: Sequence[str], **notes: Any) -> None:
         """Make these folders the table. Fails if another writer has committed in the meantime.
@@ -167,14 +192,20 @@ class Table:
 
     def replace(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
-        draft = rows if isinstance(rows, Draft) else self.stage(rows)
-        self.commit(draft.folders, **notes)
-        return draft.rows
+        return self.exchange(self.version.folders, rows, **notes)
 
     def append(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
         """Add these rows to the table, and return them as written."""
+        return self.exchange([], rows, **notes)
+
+    def exchange(self, folders: Sequence[str], rows: DataFrame | Draft, **notes: Any) -> DataFrame:
+        """Put these rows in the place of some folders, and return them as written.
+
+        Their figures are noted with the commit, so the versions are also a log of the loads.
+        """
         draft = rows if isinstance(rows, Draft) else self.stage(rows)
-        self.commit(self.version.folders + draft.folders, **notes)
+        figures = draft.figures | notes.pop("figures", {})
+        self.commit(self.folders_besides(folders) + draft.folders, figures=figures, **notes)
         return draft.rows
 
     def adopt(self, paths: Sequence[str]) -> None:
@@ -198,17 +229,23 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced rows and failed writes, for a retention policy to remove."""
-        used = {folder.partition("/")[0] for folder in self.version.folders}
+        used = set(self.version.folders)
+        divided = {folder.partition("/")[0] for folder in used} - used
         written, _ = _own_and_adopted(files.list_names(self.spark, self.path))
-        return [self._absolute(name) for name in written if name not in used]
+        parts = (self._buckets_in(name) if name in divided else [name] for name in written)
+        return [self._absolute(name) for name in chain.from_iterable(parts) if name not in used]
 
     def _buckets_for(self, rows: DataFrame) -> int:
         return min(input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
 
-    def _clustered(self, rows: DataFrame, buckets: int) -> DataFrame:
+    def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
         """Rebalancing splits a bucket that is too large for one task, as a hot value makes it."""
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(self.cluster_by), buckets))
-        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.cluster_by)
+        bucket = F.pmod(F.xxhash64(self.cluster_by), buckets)
+        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+
+    def _buckets_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, self._absolute(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
 
     def _scan_groups(self, folders: Sequence[str]) -> list[list[str]]:
         """Own folders share a scan. An adopted one may be partitioned, and needs its own."""

@@ -4,11 +4,9 @@ import random
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from starload.schemas import DIMENSIONS, SALE_COLUMNS, SALE_NUMBERS
 from starload.sources.stored import DECLARED
-from tests.support import arrow_table
+from tests.support import write_file
 
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_TEXTS = [
@@ -43,15 +41,15 @@ CHOICES = {
     ],
 }
 ODD_NUMBERS = [
-    *("", " ", " 12 ", "+7", "-0.9", "12.", ".5", "1e3", "1,000", "ten", "١٢", "12\n", "0" * 30 + "5"),
-    *("2147483648", "-2147483648", "9223372036854775807.9", "9223372036854775808"),
+    *("", " ", " 12 ", "+7", "-0.9", "12.", ".5", "1e3", "1,000", "ten", "١٢", "12\n"),
+    *("0" * 30 + "5", "2147483648", "-2147483648", "9223372036854775807.9", "9223372036854775808"),
 ]
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write all stored tables; those that are not given are empty."""
     for name, columns in DECLARED.items():
-        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
+        write_file(folder / f"{name}.parquet", tables.get(name, []), columns)
     return str(folder)
 
 
@@ -115,12 +113,13 @@ def _star(draw: random.Random, bronze: list[dict]) -> dict[str, list]:
 
 
 def _landing(draw: random.Random) -> dict[str, list]:
-    def record(fields: list) -> str:
-        texts = ["" if field is None else str(field) for field in fields]
-        return ",".join(
-            '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or draw.random() < 0.2 else text
-            for text in texts
-        )
+    def field(value: object) -> str:
+        text = "" if value is None else str(value)
+        is_quoted = set(text) & set(',"') or draw.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+    def record(values: list) -> str:
+        return ",".join(map(field, values))
 
     def line(header: list[str]) -> str:
         row = _sale(draw) | {"product_name": draw.choice(["Aldrix", " x" * 150, '",' * 3_000])}
@@ -138,7 +137,8 @@ def _landing(draw: random.Random) -> dict[str, list]:
         [*SALE_COLUMNS, "revenue", "date_id"],
         ["Branch_ID", " dealer_id", *SALE_COLUMNS[2:]],
     ]
-    contents = [(record(h), [line(h) for _ in range(n)]) for h, n in zip(headers, [90, 40, 40, 3, 3, 3])]
+    lengths = [90, 40, 40, 3, 3, 3]
+    contents = [(record(h), [line(h) for _ in range(n)]) for h, n in zip(headers, lengths)]
     header, lines = contents[1]
     contents += [(header, lines), (header, lines[::-1]), (header, [*lines[:-1], lines[-1] + " "])]
     contents += [(header, []), (header, []), (None, []), (None, lines[:2]), ("", [""])]

@@ -70,7 +70,8 @@ def unit_price_model(source: pd.DataFrame, result: pd.DataFrame) -> None:
 
 
 def category_units_forecast(source: pd.DataFrame, result: pd.DataFrame) -> None:
-    rows = source[source.model_id.notna() & (source.units_sold > 0) & source.sale_month.between(1, 12)]
+    rows = source[source.model_id.notna() & (source.units_sold > 0)]
+    rows = rows[rows.sale_month.between(1, 12)]
     units = rows.groupby([category(rows), "sale_month", "sale_year"]).units_sold.sum().to_dict()
     training = rows[rows.sale_year.isin(TRAINING_YEARS)]
     cells = list(zip(result.model_category, result.sale_month))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starload.session import start_session
-from starload.sources.lake import Lake
+from starload.tables.lake import Lake
 from tests.awkward import awkward_tables, write_tables
 from tests.support import NO_BROADCAST, settings
 
@@ -16,8 +16,10 @@ from tests.support import NO_BROADCAST, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = start_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it does on a cluster.
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.maxMetadataStringLength": "1000",
@@ -44,6 +46,21 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep every shuffle at its full number of tasks, however few rows there are."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Divide and search even the smallest tables, as happens to large ones."""
+    monkeypatch.setattr("starload.tables.table.BUCKET_BYTES", 1)
+    monkeypatch.setattr("starload.tables.table.MAX_BUCKETS", 4)
+    monkeypatch.setattr("starload.tables.merge.SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

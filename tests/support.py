@@ -5,15 +5,21 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.operators.star import keys_to_ids
 from starload.schemas import SOURCE
 from starload.sources.stored import DECLARED
+from starload.tables.lake import Lake
+from starload.tables.table import Table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -42,6 +48,11 @@ def sale(**changes) -> dict:
     return PLAIN_SALE | changes
 
 
+def sale_on(day: int, **changes) -> dict:
+    """A plain sale on a day number, with some values changed."""
+    return sale(date_id=f"DT{day:05d}", **changes)
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], columns: StructType) -> pa.Table:
     """Rows, given as mappings or in column order, with exactly these columns."""
     records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
@@ -54,6 +65,39 @@ def frame(spark: SparkSession, rows: Iterable, columns: StructType | str = SOURC
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
+def write_file(path: Path, rows: Iterable, columns: StructType = SOURCE) -> str:
+    """Write rows as one parquet file, in a folder that is created if absent."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, columns), path)
+    return str(path)
+
+
+def fact_by_ids(lake: Lake, *names: str) -> list:
+    """The sorted values of the stored fact, joined to its members."""
+    stored = lake.reopened()
+    return values(keys_to_ids(stored.fact.read(), stored.dimension_rows(), attributes=True), *names)
+
+
+def versions(lake: Lake) -> dict[str, int]:
+    """The stored version number of every table of the main load."""
+    return {table.path: table.version.number for table in lake.reopened().existing_tables()}
+
+
+@contextmanager
+def stopped_at_commit(table: Table, after: bool = False) -> Iterator[None]:
+    """Expect the job inside to die just before, or just after, its next commit to the table."""
+    commit = Table.commit
+
+    def stop(self: Table, *arguments, **notes) -> None:
+        if after or self.path != table.path:
+            commit(self, *arguments, **notes)
+        if self.path == table.path:
+            raise InterruptedError("stopped for the test")
+
+    with patch.object(Table, "commit", stop), pytest.raises(Exception, match="stopped for the"):
+        yield
+
+
 def values(rows: DataFrame, *names: str) -> list:
     """The sorted rows as tuples, or as plain values if there is one column."""
     collected = in_order(map(tuple, (rows.select(*names) if names else rows).collect()))

@@ -1,10 +1,14 @@
 """Every named query against the SQL that specifies it."""
 
+from collections import Counter
+
 import pytest
 
+from starload.plans.queries import silver_build, silver_preview
 from starload.registry import named_queries
 from starload.specification import specifying_sql
-from tests.support import assert_matches_sql
+from tests import baselines
+from tests.support import assert_matches_sql, run_sql, values
 
 SPECIFIED = {name: query for name, query in named_queries().items() if specifying_sql(query)}
 each_query = pytest.mark.parametrize("query", SPECIFIED.values(), ids=list(SPECIFIED))
@@ -16,5 +20,24 @@ def test_on_ordinary_tables(spark, small_dir, query):
 
 
 @each_query
-def test_on_awkward_tables_too_large_to_broadcast(spark, awkward_dir, no_broadcast, query):
+@pytest.mark.usefixtures("no_broadcast", "large_tables")
+def test_on_awkward_tables_handled_like_large_ones(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), specifying_sql(query), awkward_dir)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), specifying_sql(query), empty_dir)
+
+
+def test_preview_shows_ten_whole_rows_of_silver(spark, awkward_dir):
+    silver = run_sql(specifying_sql(silver_build), awkward_dir).to_pylist()
+    shown = Counter(values(silver_preview(spark, awkward_dir)))
+    assert shown.total() == 10
+    assert shown <= Counter(tuple(row.values()) for row in silver)
+
+
+def test_queries_without_sql_have_a_test_of_another_kind():
+    judged = {check.__name__ for check in baselines.CHECKS}
+    others = set(named_queries()) - set(SPECIFIED) - judged
+    assert others == {"silver_preview", "missing_revenue_estimates"}
