@@ -14,9 +14,9 @@ from starload.registry import named_queries
 from starload.reports.incremental import refresh_report
 from starload.schemas import CAPITALISED_NAMES, PLAIN_NAMES
 from starload.session import start_session
+from starload.sources import stored
 from starload.sources.database import DatabaseTable
 from starload.sources.deliveries import Deliveries
-from starload.sources.stored import LAKE_TABLES, adopt_tables, read_sales, tables_by_name
 from starload.streaming import ingest, monitor, star
 from starload.streaming.inbox import Inbox
 from starload.tables.lake import Lake
@@ -53,7 +53,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _adopt(lake: Lake, options: Namespace) -> None:
     """Start the lake from existing parquet tables, without copying them."""
-    adopt_tables(lake, options.tables_dir, *options.tables)
+    stored.adopt_tables(lake, options.tables_dir, *options.tables)
+
+
+def _copy(lake: Lake, options: Namespace) -> None:
+    """Start one of the lake's tables from a copy of any table that Spark can read."""
+    rows = stored.with_plain_names(lake.spark.table(options.origin), NAMES[options.names])
+    stored.copy_table(lake, options.table, rows)
 
 
 def _prepare(lake: Lake, options: Namespace) -> None:
@@ -104,9 +110,8 @@ def _query(lake: Lake, options: Namespace) -> None:
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
-    """Run SQL on silver.sales, the gold tables, source_cars, water_mark and bronze_cars."""
-    for name, table in tables_by_name(lake).items():
-        table.read().createOrReplaceTempView(name)
+    """Run SQL on the silver and gold schemas, or on views such as source_cars and water_mark."""
+    stored.create_views(lake, NAMES[options.names])
     _deliver(lake.spark.sql(options.statement), options)
 
 
@@ -120,7 +125,7 @@ def _status(lake: Lake, options: Namespace) -> None:
 def _source_rows(lake: Lake, options: Namespace) -> DataFrame:
     if options.source is None:
         return lake.source.read()
-    return read_sales(lake.spark, options.source, NAMES[options.names])
+    return stored.with_plain_names(lake.spark.read.parquet(options.source), NAMES[options.names])
 
 
 def _deliveries(options: Namespace) -> Deliveries:
@@ -157,7 +162,11 @@ def _parser() -> ArgumentParser:
 
     own = command(_adopt)
     own.add_argument("tables_dir", help="the folder that holds each table as <name>.parquet")
-    own.add_argument("--tables", nargs="+", choices=LAKE_TABLES, default=LAKE_TABLES)
+    own.add_argument("--tables", nargs="+", choices=stored.LAKE_TABLES, default=stored.LAKE_TABLES)
+
+    own = command(_copy, naming)
+    own.add_argument("table", choices=stored.LAKE_TABLES)
+    own.add_argument("origin", help="a catalog name, or a path as in parquet.`/some/folder`")
 
     command(_prepare, naming, files).add_argument("deliveries", help="the folder of the files")
 
@@ -188,6 +197,6 @@ def _parser() -> ArgumentParser:
     own = command(_query, result)
     own.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
 
-    command(_sql, result).add_argument("statement")
+    command(_sql, naming, result).add_argument("statement")
     command(_status)
     return parser

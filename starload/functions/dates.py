@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 START_MARK = "DT00000"
 DAY_NUMBERS = range(100_000)
 FIRST_YEAR, LAST_YEAR = 1900, 2100
+LISTED_DAYS = 250
 
 
 def has_valid_date_id() -> Column:
@@ -25,6 +26,18 @@ def is_above_mark(mark: Column | str) -> Column:
     return (F.col("date_id") > mark) & has_valid_date_id()
 
 
+def is_within(days: range) -> Column:
+    """Whether date_id is the valid id of one of the day numbers.
+
+    A short span is spelt out. Invalid ids put the least and greatest id of nearly every source file
+    outside any span, but a scan can still skip the files whose dictionary lacks the listed ones.
+    """
+    if len(days) <= LISTED_DAYS:
+        return F.col("date_id").isin([date_id_text(day) for day in days])
+    first, last = date_id_text(days[0]), date_id_text(days[-1])
+    return F.col("date_id").between(first, last) & has_valid_date_id()
+
+
 def day_number() -> Column:
     """The digits of a valid date_id as a number."""
     return F.substring("date_id", 3, 5).try_cast("int")
@@ -45,9 +58,9 @@ def days_above(mark: str) -> range:
     return DAY_NUMBERS[bisect_right(DAY_NUMBERS, mark, key=date_id_text) :]
 
 
-def lowered_mark(mark: str, days: int) -> str:
-    """The mark of ``days`` earlier, but not before the one that all extracts start from."""
-    return date_id_text(max(days_above(mark).start - 1 - days, 0))
+def days_through(mark: str) -> range:
+    """The day numbers whose date id sorts at or below ``mark``."""
+    return DAY_NUMBERS[: days_above(mark).start]
 
 
 def has_plausible_month() -> Column:

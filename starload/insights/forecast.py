@@ -1,78 +1,103 @@
 """Monthly units per model category for the year after two known ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.sales import model_category, sum_or_zero
+from starload.functions.sales import model_category, sum_or_zero, sums
 from starload.operators.scratch import materialize
 
-MONTHS = range(1, 13)
 # Units beyond this in one sale are a bulk order, which says little about the same month next year.
 REGULAR_ORDER_UNITS = 10
+# A month's two years agree unless one exceeds this multiple of the other by this many units.
+AGREEING_FACTOR = 1.6
+AGREEING_UNITS = 30
 # A category's own figure counts half once it rests on this much; the rest comes from the market.
 SEASON_PRIOR_UNITS = 30_000
 GROWTH_PRIOR_UNITS = 10_000
-BULK_PRIOR_ORDERS = 48
+BULK_PRIOR_ORDERS = 24
+
+CELL = ["model_category", "sale_month"]
 
 
 def forecast_units(sales: DataFrame, year: int) -> DataFrame:
     """Twelve rows per category sold in the two years before ``year``: forecast and actual units.
 
-    The forecast is level times growth times seasonal share, plus an even spread of bulk orders
-    where these are frequent. A small category's own growth and season are mostly noise, so they
-    are drawn towards those of the whole market. Rows of ``year`` give only the actual units.
+    The forecast is level times growth times seasonal share, plus an even spread of the bulk orders
+    that both years had. A small category's own growth and season are mostly noise, so they are
+    drawn towards the market's.
+
+    Where the two years disagree on a month, as after a launch or a load that was repeated, nothing
+    is learned from the difference, and the later year is repeated. Rows of ``year`` give only the
+    actual units.
     """
-    units, month = F.col("units_sold"), F.col("sale_month")
-    monthly = materialize(
-        sales.where(F.isnotnull("model_id") & (units > 0) & month.between(1, 12))
-        .where(F.col("sale_year").between(year - 2, year))
-        .groupBy(model_category().alias("model_category"), "sale_year", "sale_month")
-        .agg(
-            F.sum(units).alias("units"),
-            F.sum(F.least(units, F.lit(REGULAR_ORDER_UNITS))).alias("regular"),
-            F.count_if(units > REGULAR_ORDER_UNITS).alias("bulk_orders"),
-        )
-    )
-    actual = monthly.where(F.col("sale_year") == year).select("model_category", month, "units")
-    forecast = _extrapolate(monthly.where(F.col("sale_year") < year), last_year=year - 1)
-    return forecast.join(actual, ["model_category", "sale_month"], "left").select(
-        "model_category",
-        "sale_month",
-        F.coalesce("units", F.lit(0)).alias("actual_units"),
-        "forecast_units",
+    monthly = _monthly_units(sales, year)
+    market = monthly.groupBy("sale_month").agg(*sums("earlier", "later"))
+    calm_months = [row.sale_month for row in market.where(_years_agree()).collect()]
+    is_calm = _years_agree() & F.col("sale_month").isin(calm_months)
+
+    earlier, later = F.col("earlier"), F.col("later")
+    usable = monthly.withColumns(
+        {
+            "units": F.when(is_calm, earlier + later).otherwise(2 * F.least(earlier, later)),
+            "rise": F.when(is_calm, later - earlier).otherwise(0),
+        }
     )
+    forecast = F.when(is_calm, _regular_forecast(usable)).otherwise(later) + _bulk_forecast()
+    return usable.select(*CELL, "actual_units", forecast.alias("forecast_units"))
 
 
-def _extrapolate(history: DataFrame, last_year: int) -> DataFrame:
-    months = [sum_or_zero("regular", F.col("sale_month") == month) for month in MONTHS]
-    profile = [
-        sum_or_zero("regular").alias("both_years"),
-        sum_or_zero("regular", F.col("sale_year") == last_year).alias("last_year"),
-        F.array(*months).alias("months"),
-    ]
-    market = history.agg(*profile).first()
-    market_months = [units / max(market.both_years, 1) for units in market.months]
-    market_recency = (market.last_year + GROWTH_PRIOR_UNITS / 2) / (
-        market.both_years + GROWTH_PRIOR_UNITS
+def _monthly_units(sales: DataFrame, year: int) -> DataFrame:
+    """Per category and month, the regular and bulk units of the ``earlier`` and ``later`` year."""
+    units, sale_year = F.col("units_sold"), F.col("sale_year")
+    regular = F.least(units, F.lit(REGULAR_ORDER_UNITS))
+    figures = [sum_or_zero(units, sale_year == year).alias("actual_units")]
+    for name, then in (("earlier", sale_year == year - 2), ("later", sale_year == year - 1)):
+        figures += [
+            sum_or_zero(regular, then).alias(name),
+            sum_or_zero(units - regular, then).alias(f"{name}_bulk"),
+            F.count_if(then & (units > regular)).alias(f"{name}_orders"),
+        ]
+    sold = materialize(
+        sales.where(F.isnotnull("model_id") & (units > 0) & F.col("sale_month").between(1, 12))
+        .where(sale_year.between(year - 2, year))
+        .groupBy(model_category().alias("model_category"), "sale_month")
+        .agg(*figures)
     )
+    known = sold.where(F.col("earlier") + F.col("later") > 0).select("model_category").distinct()
+    months = known.withColumn("sale_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return months.join(sold, CELL, "left").fillna(0)
+
+
+def _years_agree() -> Column:
+    greater, lesser = F.greatest("earlier", "later"), F.least("earlier", "later")
+    return greater <= lesser * AGREEING_FACTOR + AGREEING_UNITS
+
 
-    total, month = F.col("both_years"), F.col("sale_month")
-    recent_units = F.col("last_year") + GROWTH_PRIOR_UNITS * market_recency
-    recency = recent_units / (total + GROWTH_PRIOR_UNITS)
-    # With a share r of two years' units in the later one, the same step once more gives 3r - 1.
-    yearly_units = total * F.greatest(3 * recency - 1, recency / 2)
-    prior_units = SEASON_PRIOR_UNITS * F.element_at(F.lit(market_months), month)
-    season = (F.element_at("months", month) + prior_units) / (total + SEASON_PRIOR_UNITS)
-    reliance = F.col("bulk_orders") / (F.col("bulk_orders") + BULK_PRIOR_ORDERS)
-    bulk_units = F.col("bulk_units") / (2 * len(MONTHS)) * reliance
-    forecast = yearly_units * season + bulk_units
-    return (
-        history.groupBy("model_category")
-        .agg(
-            *profile,
-            F.sum(F.col("units") - F.col("regular")).alias("bulk_units"),
-            F.sum("bulk_orders").alias("bulk_orders"),
-        )
-        .withColumn("sale_month", F.explode(F.lit(list(MONTHS))))
-        .select("model_category", month, forecast.alias("forecast_units"))
+def _regular_forecast(usable: DataFrame) -> Column:
+    market = sorted(usable.groupBy("sale_month").agg(*sums("units", "rise")).collect())
+    market_units = sum(month.units for month in market)
+    market_growth = sum(month.rise for month in market) / (market_units + GROWTH_PRIOR_UNITS)
+    market_season = F.lit([month.units / max(market_units, 1) for month in market] or [0.0])
+
+    units = _in_category("units")
+
+    def share(own: Column, of_market: Column | float, prior_units: int) -> Column:
+        return (own + prior_units * of_market) / (units + prior_units)
+
+    growth = share(_in_category("rise"), market_growth, GROWTH_PRIOR_UNITS)
+    usual_share = F.element_at(market_season, F.col("sale_month"))
+    # The two years are units / 2 less and plus half the rise, so the next is a whole rise further.
+    yearly_units = units * F.greatest(0.5 + 1.5 * growth, F.lit(0.0))
+    return yearly_units * share(F.col("units"), usual_share, SEASON_PRIOR_UNITS)
+
+
+def _bulk_forecast() -> Column:
+    units, orders = (
+        F.least(_in_category(f"earlier_{name}"), _in_category(f"later_{name}"))
+        for name in ("bulk", "orders")
     )
+    return units / 12 * orders / (orders + BULK_PRIOR_ORDERS)
+
+
+def _in_category(name: str) -> Column:
+    return F.sum(name).over(Window.partitionBy("model_category"))

@@ -63,7 +63,7 @@ def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataF
     """
     purchases = _purchases(history).withColumn("price", rev_per_unit())
     medians = lower_median(purchases, "model_id", "price", "median")
-    models = medians.select("model_id", F.log("median").alias("model_level"))
+    models = medians.withColumn("model_level", F.log("median"))
     categories = models.groupBy(model_category().alias("category")).agg(
         F.avg("model_level").alias("category_level")
     )
@@ -85,9 +85,10 @@ def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataF
     keys = known = wanted.withColumn("category", model_category())
     for table, key in ((models, "model_id"), (categories, "category"), (dealers, "dealer_id")):
         known = look_up(known, table, [key], keys_from=keys)
-    level = F.coalesce("model_level", "category_level", models.agg(F.avg("model_level")).scalar())
-    log_price = level + trend(year) + F.coalesce("dealer_markup", F.lit(0.0))
-    return known.select(*wanted.columns, F.exp(log_price).alias("predicted_price"))
+    unseen_level = F.coalesce("category_level", models.agg(F.avg("model_level")).scalar())
+    usual_price = F.coalesce("median", F.exp(unseen_level))
+    price = usual_price * F.exp(trend(year) + F.zeroifnull("dealer_markup"))
+    return known.select(*wanted.columns, price.alias("predicted_price"))
 
 
 def backtest_prices(sales: DataFrame, training_years: Sequence[int], year: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.frames import literal_frame
 from starload.operators.sizes import fits_broadcast, fits_hash_join, shuffle_partitions
-from starload.schemas import INT, LONG, schema
+from starload.schemas import INT, LONG, TEXT, schema
 
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces so small that this many of them make up one task's fair share.
@@ -94,9 +94,11 @@ def _salted(
         marked = side.join(pieces, F.xxhash64(*on) == F.col("_hot"), "left").fillna({"_pieces": 1})
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # A retried task must send each row where it went before, so the salt cannot be random. The
-    # number of the row's partition spreads even identical rows.
-    one_piece = F.spark_partition_id() % F.col("_pieces")
+    # A retried task must send each row where it went before. So the salt is not random, and rests
+    # on no fraction, whose last digit may vary. The partition number spreads even identical rows.
+    exact = [field.name for field in rows.schema if field.dataType in (INT, LONG, TEXT)]
+    draw = F.xxhash64(F.spark_partition_id(), *exact)
+    one_piece = F.when(F.col("_pieces") > 1, F.pmod(draw, "_pieces").cast(INT)).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     return with_salt(rows, one_piece), with_salt(table, every_piece)
 

@@ -116,7 +116,7 @@ def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Mer
 
 def merge_conflicts(lake: Lake) -> Table:
     """The quarantine for the sales that the latest strict merge set aside."""
-    return lake.table("quarantine/fact_conflicts", FACT)
+    return lake.quarantine("fact_conflicts", FACT)
 
 
 def merge_fact_strictly(lake: Lake, silver: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def verdicts(lake: Lake) -> Table:
 
 def held_batches(lake: Lake) -> Table:
     """The quarantine for the rows of batches that failed."""
-    return lake.table("quarantine/batches", schema(SILVER, BATCH))
+    return lake.quarantine("batches", schema(SILVER, BATCH))
 
 
 def assess_batches(bronze: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starload.functions.dates import lowered_mark
+from starload.functions.dates import days_through
 from starload.plans.bronze import backfill
 from starload.plans.dimensions import refresh_dimensions
 from starload.plans.extract import copy_new_rows, extract_from_table
@@ -18,7 +18,7 @@ from starload.plans.gate import append_passing_batches
 from starload.plans.landing import prepare_source
 from starload.plans.mark import settle_mark
 from starload.plans.silver import refresh_silver
-from starload.sources.database import DatabaseTable, read_above_mark
+from starload.sources.database import DatabaseTable, read_days
 from starload.sources.deliveries import Deliveries
 from starload.tables.lake import Lake
 from starload.tables.merge import Merge
@@ -75,9 +75,12 @@ def _fill_bronze(lake: Lake, source: Source, late_days: int) -> None:
         copy_new_rows(lake, source)
 
 
-def _append_late_rows(lake: Lake, source: Source, days: int) -> None:
+def _append_late_rows(lake: Lake, source: Source, late_days: int) -> None:
     """Unlike a reload of these days this only adds rows, so the later stages stay incremental."""
-    floor = lowered_mark(settle_mark(lake), days)
+    # No extract copies day 0, on which the mark starts.
+    days = days_through(settle_mark(lake))[1:][-late_days:]
+    if not days:
+        return
     if isinstance(source, DatabaseTable):
-        source = read_above_mark(lake.spark, source, floor)
-    backfill(lake, source.read() if isinstance(source, Table) else source, above=floor)
+        source = read_days(lake.spark, source, days)
+    backfill(lake, source.read() if isinstance(source, Table) else source, len(days))

@@ -37,7 +37,7 @@ def first_arrivals(source: DataFrame) -> DataFrame:
 
 def incomplete_sales(lake: Lake) -> Table:
     """The quarantine for rows that lack an id once they are cleansed."""
-    return lake.table("quarantine/missing_ids", schema(SILVER, missing_id=TEXT))
+    return lake.quarantine("missing_ids", schema(SILVER, missing_id=TEXT))
 
 
 def refresh_silver(lake: Lake, cleanse: bool = False, rebuild: bool = False) -> None:

@@ -8,7 +8,7 @@ from starload.functions.dates import START_MARK, is_above_mark
 from starload.functions.sales import row_count, sum_or_zero
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, null_safe_join
-from starload.plans.bronze import as_batch, next_batch_id
+from starload.plans.bronze import as_supplement, next_batch_id
 from starload.schemas import INT, LONG, SALE, TEXT, schema
 from starload.tables.lake import Lake
 from starload.tables.table import Table
@@ -50,7 +50,7 @@ def copy_per_system(lake: Lake, source: DataFrame) -> None:
     pending = marked.where(F.col("date_id") > own_mark)
 
     batch_id = next_batch_id(lake)
-    draft = lake.bronze.stage(as_batch(pending, batch_id, *SYSTEM.names))
+    draft = lake.bronze.stage(as_supplement(pending, batch_id, *SYSTEM.names))
     run = {"run_no": run_log(lake).notes.get("run_no", 0) + 1, "folders": draft.folders}
     lake.bronze.append(draft, last_batch=batch_id, system_run=run)
 

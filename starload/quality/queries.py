@@ -95,6 +95,11 @@ def dq_value_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.rule_violations(read_table(spark, tables_dir, "source_cars"))
 
 
+def dq_date_id_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose a valid date id for the source rows that every extract sets aside."""
+    return values.date_id_repairs(read_table(spark, tables_dir, "source_cars"))
+
+
 def dq_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the sales whose unit price is far from their model's median."""
     return values.price_outliers(read_table(spark, tables_dir, "source_cars"))

@@ -1,10 +1,11 @@
-"""Checks on the values of sales: broken rules, implausible prices, and returns without a sale."""
+"""Checks on the values of sales: broken rules and date ids, odd prices, returns without a sale."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import as_date_id, day_number, has_valid_date_id, keyed_in_date
 from starload.functions.sales import any_of, is_purchase, rev_per_unit, row_count, sum_or_zero, sums
+from starload.functions.text import unpadded
 from starload.operators.lookup import look_up
 from starload.operators.median import lower_median
 from starload.operators.scratch import materialize
@@ -37,6 +38,29 @@ def rule_violations(source: DataFrame) -> DataFrame:
     )
 
 
+def date_id_repairs(sales: DataFrame) -> DataFrame:
+    """What each null or invalid date_id was meant to be, per calendar date that its rows show.
+
+    No extract copies these rows. ``by_spelling`` is the id without its padding, case and wrong
+    width. ``by_calendar`` is the id that most valid rows of that date have; of equals the least.
+    """
+    tallies = materialize(
+        sales.groupBy("date_id", "sale_year", "sale_month", "sale_day")
+        .agg(row_count())
+        .select("date_id", keyed_in_date().alias("calendar_date"), "row_count")
+    )
+    most_used = F.min_by("date_id", F.struct(-F.col("row_count"), "date_id")).alias("by_calendar")
+    usual = tallies.where(has_valid_date_id()).groupBy("calendar_date").agg(most_used)
+    digits = F.regexp_extract(unpadded("date_id"), r"\A[Dd][Tt]0*([0-9]{1,5})\z", 1)
+    invalid = (
+        tallies.where(~has_valid_date_id())
+        .groupBy("date_id", "calendar_date")
+        .agg(*sums("row_count"))
+        .withColumn("by_spelling", F.when(digits != "", as_date_id(digits.try_cast("int"))))
+    )
+    return look_up(invalid, usual, ["calendar_date"]).select(*invalid.columns, "by_calendar")
+
+
 def price_outliers(sales: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The purchases whose unit price is more than ``factor`` off their model's exact median."""
     priced = sales.where(is_purchase() & F.isnotnull("model_id"))

@@ -1,8 +1,8 @@
 """A stored report of units per year and branch that follows bronze batch by batch.
 
-A batch replaces whatever earlier batches had for its dates. So that these need not be read again,
-a ledger books each date's contribution, and books it out again when the date is replaced. The
-report is the sum of the ledger, and adds only the entries that it has not seen.
+Unless it is a supplement, a batch replaces whatever earlier batches had for its dates. So that
+these need not be read again, a ledger books each date's contribution, and books it out again when
+the date is replaced. The report is the sum of the ledger, and adds only the entries new to it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starload.functions.sales import row_count, sum_or_zero, sums
 from starload.operators.lookup import look_up, pruning_filter
 from starload.operators.scratch import materialize_with_figures
-from starload.schemas import INT, LONG, TEXT, schema
+from starload.plans.bronze import newest_copy
+from starload.schemas import INT, LONG, SUPPLEMENT, TEXT, schema
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
 from starload.tables.table import Table
@@ -44,18 +45,20 @@ def book_batches(lake: Lake, through_batch: int | None = None) -> Table:
     """The first half of a refresh: enter the new batches in the ledger, which is returned."""
     ledger = lake.table("state/units_ledger", LEDGER)
     batch_id, applied = F.col("batch_id"), ledger.notes.get("last_batch")
-    arrived = lake.bronze.read().select("batch_id", "date_id", *LINE.names, "units_sold")
+    arrived = lake.bronze.read(extra=SUPPLEMENT)
     if applied is not None:
         arrived = arrived.where(batch_id > applied)
     if through_batch is not None:
         arrived = arrived.where(batch_id <= through_batch)
 
-    per_date = arrived.groupBy("date_id").agg(F.max(batch_id).alias("batch_id"))
-    newest, figures = materialize_with_figures(per_date, last_batch=F.max(batch_id))
+    per_date = arrived.groupBy("date_id").agg(newest_copy(), F.max(batch_id).alias("last"))
+    dates, figures = materialize_with_figures(per_date, last_batch=F.max("last"))
     if not figures["rows"]:
         return ledger
+    sales = arrived.select("batch_id", "date_id", *LINE.names, "units_sold")
     booked = (
-        look_up(arrived, newest, ["date_id", "batch_id"], "left_semi", null_safe=True)
+        look_up(sales, dates, ["date_id"], null_safe=True)
+        .where(F.isnull("newest_copy") | (batch_id >= F.col("newest_copy")))
         .groupBy(*LINE.names, "date_id")
         .agg(
             row_count(),
@@ -64,7 +67,8 @@ def book_batches(lake: Lake, through_batch: int | None = None) -> Table:
         )
     )
     if ledger.exists:
-        booked = booked.unionByName(_withdrawals(ledger.read(), newest.select("date_id")))
+        replaced = dates.where(F.isnotnull("newest_copy")).select("date_id")
+        booked = booked.unionByName(_withdrawals(ledger.read(), replaced))
     ledger.append(booked, last_batch=figures["last_batch"])
     return ledger
 

@@ -106,11 +106,13 @@ REJECTED_LINES = schema(LANDING_LINES, reason=TEXT, bad_column=TEXT)
 SOURCE = schema(SALE, ARRIVAL)
 MARK = schema(last_load=TEXT)
 BRONZE = schema(SALE, batch_id=LONG)
+# True for a bronze row that adds to the earlier batches of its date instead of copying it anew.
+SUPPLEMENT = schema(supplement=BOOLEAN)
 SILVER = schema(SALE, model_category=TEXT, rev_per_unit=DOUBLE)
 FACT = schema(MEASURES, **dict.fromkeys(GRAIN_KEYS, LONG))
 
-# What a sender's header or database table calls each sale column.
-PLAIN_NAMES = {name: name for name in SALE_COLUMNS}
+# What a sender's header, a database table or an existing warehouse calls each column of a sale.
+PLAIN_NAMES = {name: name for name in SILVER.names}
 CAPITALISED_NAMES = {
     "branch_id": "Branch_ID",
     "dealer_id": "Dealer_ID",
@@ -124,4 +126,6 @@ CAPITALISED_NAMES = {
     "branch_name": "BranchName",
     "dealer_name": "DealerName",
     "product_name": "Product_Name",
+    "model_category": "Model_category",
+    "rev_per_unit": "RevPerUnit",
 }

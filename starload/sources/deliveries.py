@@ -50,10 +50,9 @@ def read_raw_lines(
     if known is not None:
         listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         text = text.where(_is_recent(listed, known))
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = text.select(
         _file_id(),
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        F.substr(_file_path(), F.lit(len(root) + 2)).alias("file_name"),
         F.col(_MODIFIED_AT).cast(TIMESTAMP).alias("fetched_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -80,6 +79,13 @@ def as_files_and_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(described), numbered.where(F.col("line_no") > 1).select(*LANDING_LINES.names)
 
 
+def _file_path() -> Column:
+    """Spark gives the path as a URI, in which a plus sign stands for itself."""
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
+
+
 def _file_id() -> Column:
     """A file that is changed, or delivered again, gets a new id."""
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", _MODIFIED_AT).alias("file_id")

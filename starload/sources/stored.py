@@ -51,9 +51,9 @@ def read_dimensions(spark: SparkSession, tables_dir: str) -> dict[Dimension, Dat
     }
 
 
-def read_sales(spark: SparkSession, path: str, names: Mapping[str, str] = PLAIN_NAMES) -> DataFrame:
-    """Parquet sales from anywhere. ``names`` says what they call each sale column."""
-    return spark.read.parquet(path).withColumnsRenamed({own: name for name, own in names.items()})
+def with_plain_names(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Rows from elsewhere under the lake's column names. ``names`` says what they call each."""
+    return rows.withColumnsRenamed({theirs: plain for plain, theirs in names.items()})
 
 
 def tables_by_name(lake: Lake) -> dict[str, Table]:
@@ -75,6 +75,23 @@ def adopt_tables(lake: Lake, tables_dir: str, *names: str) -> None:
     run_for_each(spark, names, adopt)
 
 
+def copy_table(lake: Lake, name: str, rows: DataFrame) -> None:
+    """Start one of the lake's tables from a copy of rows that cannot be adopted where they are.
+
+    Surrogate keys are kept, so what refers to them stays valid. Narrower types are widened.
+    """
+    table = tables_by_name(lake)[name]
+    if table.exists:
+        raise FileExistsError(table.path)
+    table.replace(rows.select(*table.columns.names).to(table.columns))
+
+
+def create_views(lake: Lake, names: Mapping[str, str] = PLAIN_NAMES) -> None:
+    """Show the main tables and ``silver_cars`` to this session's SQL, with these column names."""
+    for name, table in (tables_by_name(lake) | {"silver_cars": lake.silver}).items():
+        table.read().withColumnsRenamed(dict(names)).createOrReplaceTempView(name)
+
+
 def trial_lake(spark: SparkSession, tables_dir: str, *names: str) -> Lake:
     """A lake in scratch space that starts from the named tables and is otherwise empty.
 

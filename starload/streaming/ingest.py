@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starload.operators.frames import unseen_rows
 from starload.operators.lookup import pruning_filter
 from starload.operators.parallel import run_together
-from starload.plans.bronze import as_batch, next_batch_id
+from starload.plans.bronze import as_supplement, next_batch_id
 from starload.plans.landing import accepted_sales, parse_lines, rejected_lines
 from starload.plans.silver import as_silver
 from starload.schemas import ARRIVAL, LANDING_LINES, PLAIN_NAMES, SALE, SALE_COLUMNS, SOURCE
@@ -36,7 +36,7 @@ def ingest_sales(lake: Lake, inbox: Inbox) -> None:
 
     def take(portion: Portion) -> None:
         batch_id = next_batch_id(lake)
-        batch = as_batch(portion.rows, batch_id, *ARRIVAL.names)
+        batch = as_supplement(portion.rows, batch_id, *ARRIVAL.names)
         run_together(
             lake.spark,
             lambda: portion.append_once(lake.bronze, batch, last_batch=batch_id),

@@ -1,5 +1,7 @@
 """The layout of a lake: which table lies where under one folder."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,8 +26,8 @@ class Lake:
 
         self.landed_lines = self.table("landing/lines", schemas.RAW_LINES)
         self.source = self.table("source/sales", schemas.SOURCE)
-        self.rejected_lines = self.table("quarantine/lines", schemas.REJECTED_LINES)
-        self.invalid_dates = self.table("quarantine/invalid_dates", schemas.SOURCE)
+        self.rejected_lines = self.quarantine("lines", schemas.REJECTED_LINES)
+        self.invalid_dates = self.quarantine("invalid_dates", schemas.SOURCE)
         self.mark = self.table("state/mark", schemas.MARK)
         self.bronze = self.table("bronze/sales", schemas.BRONZE)
         self.silver = self.table("silver/sales", schemas.SILVER, registered=True)
@@ -36,17 +38,17 @@ class Lake:
         self.fact = self.table("gold/factsales", schemas.FACT, registered=True, cluster_by=DATE.key)
 
     def table(
-        self,
-        folder: str,
-        columns: StructType,
-        registered: bool = False,
-        cluster_by: str | None = None,
+        self, folder: str, columns: StructType, registered: bool = False, **layout: Any
     ) -> Table:
         """The table in ``layer/name``. If registered, SQL users know it as ``layer.name``."""
         name = self.schema_prefix + folder.replace("/", ".") if registered else None
-        table = Table(self.spark, f"{self.root}/{folder}", columns, name, cluster_by)
+        table = Table(self.spark, f"{self.root}/{folder}", columns, name, **layout)
         return self._tables.setdefault(folder, table)
 
+    def quarantine(self, name: str, columns: StructType) -> Table:
+        """The table for the rows that a job sets aside."""
+        return self.table(f"quarantine/{name}", columns, sparse=True)
+
     def dimension_rows(self) -> dict[Dimension, DataFrame]:
         """The current rows of the four dimensions."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}

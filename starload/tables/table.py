@@ -55,26 +55,21 @@ class Draft:
         return self.figures["rows"]
 
 
+@dataclass(eq=False)
 class Table:
     """A table as it stood when this object first looked at it, plus this object's own commits.
 
     ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` divides a large
     write into folders by that column, so that a later merge rewrites only those that it touches.
+    A ``sparse`` table gets a few rows from each of many tasks, and gathers them into larger files.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        name: str | None = None,
-        cluster_by: str | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.name = name
-        self.cluster_by = cluster_by
+    spark: SparkSession
+    path: str
+    columns: StructType
+    name: str | None = None
+    cluster_by: str | None = None
+    sparse: bool = False
 
     @cached_property
     def version(self) -> Version:
@@ -173,7 +168,7 @@ class Table:
             clustered.write.partitionBy("bucket").parquet(path)
             folders = self._buckets_in(folder)
         else:
-            rows, observation = observed(rows, figures)
+            rows, observation = observed(rows.hint("rebalance") if self.sparse else rows, figures)
             rows.drop(*helpers).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             folders = [folder]
         return Draft(folders, self.read(folders, extra), observation.get)

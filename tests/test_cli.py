@@ -5,12 +5,12 @@ import json
 import pytest
 
 from starload.cli import main
-from starload.schemas import CAPITALISED_NAMES
-from tests.support import fact_by_ids, sale, sale_on, values, write_file
+from starload.schemas import CAPITALISED_NAMES, SALE_COLUMNS
+from tests.support import fact_by_ids, frame, sale, sale_on, values, write_file
 
 # A delivery made up for the test.
 DELIVERY = [
-    ",".join(CAPITALISED_NAMES.values()),
+    ",".join(CAPITALISED_NAMES[column] for column in SALE_COLUMNS),
     'B1,D1,Ald-M1,700,1,DT00046,28,5,2020,North Yard,"Hill, Vale Motors",Aldrix',
     "B2,D2,Ald-M2,2100,3,DT00046,30,5,2020,South Yard,Lake Motors,Aldrix",
     "X9,X3,QM13,2400,3,DT00047,31,5,2020,East Yard,Brook Dealers,Quill",
@@ -63,3 +63,18 @@ def test_a_streamed_star_can_be_restated_from_a_source(lake, run, tmp_path):
     corrected = write_file(tmp_path / "corrected.parquet", [sale(revenue=90)])
     run("restate", "2022-01-01", "--source", corrected)
     assert fact_by_ids(lake, "date_id", "revenue") == [("DT00001", 90), ("DT00002", 100)]
+
+
+def test_a_warehouse_with_other_names_keeps_its_keys_and_its_sql(spark, run, tmp_path):
+    columns = "Branch_ID string, BranchName string, dim_branch_key int"
+    frame(spark, [("B1", "Old Yard", 41)], columns).write.parquet(str(tmp_path / "old"))
+    run("copy", "gold_branch", f"parquet.`{tmp_path}/old`", "--names", "capitalised")
+    run("load", "--source", write_file(tmp_path / "new.parquet", [sale(), sale(branch_id="B2")]))
+
+    statement = (
+        "SELECT dim_branch_key, b.BranchName, Year, RevPerUnit "
+        "FROM silver_cars JOIN gold_branch b USING (Branch_ID)"
+    )
+    run("sql", statement, "--names", "capitalised", "--output", tmp_path / "result")
+    result = values(spark.read.parquet(str(tmp_path / "result")))
+    assert result == [(41, "North Yard", 2022, 100.0), (42, "North Yard", 2022, 100.0)]

@@ -86,7 +86,7 @@ def test_a_lookback_replaces_whole_dates_and_spares_older_batches(lake, days, la
 def test_a_backfill_adds_each_lost_copy_once(lake, days):
     extract(lake, days(1, 2, 3))
     source = days(1, 1, 1, 3, 3, 4)
-    assert values(backfill(lake, source, above="DT00001"), "missing_copies") == [1]
+    assert values(backfill(lake, source, last_days=2), "missing_copies") == [1]
     assert values(backfill(lake, source), "missing_copies") == [2]
     assert backfill(lake, source).isEmpty()
     assert batches(lake) == [(1, 1), (1, 3), (1, 3), (2, 1), (3, 1), (3, 2)]
@@ -104,6 +104,13 @@ def test_a_stopped_compaction_loses_nothing_and_a_second_does_nothing(spark, lak
     assert batches(lake) == [(1, 1), (2, 2), (2, 2)] and lake.bronze.version.number == 2
 
 
+def test_compaction_does_not_take_late_rows_for_a_new_copy_of_their_date(lake, days):
+    extract(lake, days(1, 1, 2))
+    backfill(lake, days(1, 1, 1, 2))
+    compact(lake)
+    assert batches(lake) == [(1, 1), (1, 1), (1, 2), (2, 1)]
+
+
 def test_a_slow_system_keeps_its_own_mark_across_a_stop(spark, lake):
     rows = [sale_on(9, source_system="fast"), sale_on(2, source_system=None)]
     with stopped_at_commit(run_log(lake)):

@@ -53,11 +53,14 @@ def test_only_real_and_plausible_dates_count_as_keyed_in(check):
 @pytest.mark.parametrize("mark", ["", "DT00000", "DT00123", "DT0012", "DT001230", "DT99999", "dt"])
 def test_days_above_a_mark_follow_text_order(mark):
     assert list(dates.days_above(mark)) == [n for n in range(100_000) if f"DT{n:05d}" > mark]
+    assert [*dates.days_through(mark), *dates.days_above(mark)] == list(range(100_000))
 
 
-def test_a_mark_is_not_lowered_below_the_start():
-    assert dates.lowered_mark("DT00100", 30) == "DT00070"
-    assert dates.lowered_mark("DT00010", 30) == dates.START_MARK
+@pytest.mark.parametrize("last", [11, 11 + dates.LISTED_DAYS])
+def test_a_span_holds_only_its_valid_ids_whether_spelt_out_or_not(check, last):
+    inside, outside = ["DT00009", f"DT{last:05d}"], ["DT00008", f"DT{last + 1:05d}", "DT000100"]
+    expected = dict.fromkeys(inside, True) | dict.fromkeys(outside, False)
+    check(dates.is_within(range(9, last + 1)), "date_id string", expected)
 
 
 def test_unpadding_touches_only_the_ends(check):

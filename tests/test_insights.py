@@ -51,6 +51,16 @@ def test_predictions_do_not_see_the_amounts_of_their_year(spark, small_dir, pred
     assert values(predict(altered).drop(actual)) == expected
 
 
+@pytest.mark.parametrize(("year", "units"), [(2022, 2), (2022, 200), (2023, 2)])
+def test_a_sale_loaded_thousands_of_times_does_not_derail_the_forecast(
+    spark, medium_dir, year, units
+):
+    copies = frame(spark, [sale(sale_year=year, units_sold=units)] * 10_000)
+    source = read_table(spark, medium_dir, "source_cars").union(copies)
+    result = forecast.forecast_units(source, 2024)
+    baselines.category_units_forecast(source.toPandas(), result.toPandas())
+
+
 def test_unseen_ids_get_a_price_only_if_there_is_any_history(spark):
     unseen = sale(sale_year=2024, model_id="New-1", dealer_id="D7")
 

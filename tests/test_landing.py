@@ -43,7 +43,7 @@ def test_each_file_is_read_by_its_own_header(lake, folder):
 
 def test_a_pattern_chooses_files_with_other_names_and_line_ends(lake, folder):
     for name, revenue in (("march.csv", 3), ("april.csv", 4)):
-        header = ",".join(CAPITALISED_NAMES.values())
+        header = ",".join(CAPITALISED_NAMES[column] for column in SALE_COLUMNS)
         deliver(folder / name, header, line(revenue=revenue, product_name="x" * 300), end="\n")
     chosen = Deliveries(str(folder), "mar*", names=CAPITALISED_NAMES, line_end="\n")
     assert values(prepare_source(lake, chosen), "revenue", "product_name") == [(3, "x" * 200)]

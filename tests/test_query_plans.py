@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from starload.functions.dates import is_above_mark
+from starload.functions.dates import is_within
 from starload.plans.fact import fact_rows
 from starload.plans.silver import standardized
 from starload.registry import named_queries
 from starload.sources.stored import read_dimensions, read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, sale, sale_on, write_file
 
 
 def shuffles(plan: str) -> list[str]:
@@ -18,9 +18,14 @@ def shuffles(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", columns) for columns in keys]
 
 
-def test_the_mark_reaches_the_scan(spark, small_dir):
-    pending = read_table(spark, small_dir, "source_cars").where(is_above_mark("DT03000"))
-    assert "GreaterThan(date_id,DT03000)" in physical_plan(pending)
+def test_a_window_of_days_skips_old_files_despite_their_invalid_dates(spark, tmp_path):
+    for first in (0, 100, 200):
+        rows = [sale_on(first + number % 100) for number in range(1_000)]
+        write_file(tmp_path / f"{first}.parquet", [sale(date_id=""), *rows, sale(date_id="dt1")])
+    window = spark.read.parquet(str(tmp_path)).where(is_within(range(250, 280)))
+    assert len(window.collect()) == 300
+    scan = window._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1_002
 
 
 def test_silver_needs_neither_a_shuffle_nor_python(spark, small_dir):

@@ -1,5 +1,7 @@
 """The stored report of units, as batches add dates and replace them."""
 
+from starload.plans.bronze import backfill
+from starload.plans.extract import extract
 from starload.reports.incremental import refresh_report, stored_report
 from starload.schemas import BRONZE
 from tests.support import frame, sale_on, stopped_at_commit, values
@@ -22,3 +24,11 @@ def test_a_replaced_date_is_booked_out_even_across_a_stop(spark, lake):
     add_batch(3, (2, "B3", 2), (3, "B3", -2))
     assert report() == report() == [("B1", 1, None), ("B3", 2, 0)]
     assert stored_report(lake.reopened()).version.number == 2
+
+
+def test_late_rows_add_to_their_date(spark, lake):
+    extract(lake, frame(spark, [sale_on(1)] * 2))
+    for copies in (3, 4):
+        backfill(lake, frame(spark, [sale_on(1)] * copies))
+        refresh_report(lake)
+        assert values(stored_report(lake).read(), "total_units") == [copies]
