@@ -32,6 +32,7 @@ EXTRACTS = {
 }
 UPKEEP = {"compact": bronze.compact, "repair": repair.repair_star, "report": refresh_report}
 STREAMS = {
+    "lines": ingest.ingest_lines,
     "sales": ingest.ingest_sales,
     "distinct-sales": ingest.ingest_distinct_sales,
     "dealers": star.upsert_dealers,
@@ -96,7 +97,10 @@ def _maintain(lake: Lake, options: Namespace) -> None:
 
 def _stream(lake: Lake, options: Namespace) -> None:
     """Take in the parquet files that have arrived in a folder since the last run."""
-    STREAMS[options.kind](lake, Inbox(options.inbox))
+    if (options.kind == "lines") != bool(options.files):
+        raise SystemExit("the stream of lines needs --files, and no other stream takes it")
+    files = [lake.spark.read.parquet(options.files)] if options.files else []
+    STREAMS[options.kind](lake, Inbox(options.inbox), *files)
 
 
 def _export(lake: Lake, options: Namespace) -> None:
@@ -104,6 +108,13 @@ def _export(lake: Lake, options: Namespace) -> None:
     print(publish.export_flat(lake.fact.read(), lake.dimension_rows(), options.folder).location)
 
 
+def _mirror(lake: Lake, options: Namespace) -> None:
+    """Merge a table's changes into a Delta or Iceberg copy, and print the version reached."""
+    table = stored.tables_by_name(lake)[options.table]
+    publish.mirror_changes(table, options.since_version, options.target)
+    print(table.version.number)
+
+
 def _query(lake: Lake, options: Namespace) -> None:
     """Run a named query on a lake, or on a folder of parquet tables."""
     _deliver(named_queries()[options.name](lake.spark, lake.root), options)
@@ -191,9 +202,15 @@ def _parser() -> ArgumentParser:
     own = command(_stream)
     own.add_argument("kind", choices=STREAMS)
     own.add_argument("inbox", help="the folder that files arrive in")
+    own.add_argument("--files", help="parquet that holds the header and sender of each file_id")
 
     command(_export).add_argument("folder", help="the folder to keep the exports in")
 
+    own = command(_mirror)
+    own.add_argument("table", choices=stored.STAR_TABLES)
+    own.add_argument("target", help="the catalog name of the copy")
+    own.add_argument("--since-version", type=int, default=0, help="what the last run printed")
+
     own = command(_query, result)
     own.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
 

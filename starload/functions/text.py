@@ -5,18 +5,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starload.functions.sales import any_of
-
 PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
 
 def unpadded(name: str) -> Column:
     """The column's text without white space at its ends; null if nothing else is left."""
-    text = F.col(name)
+    text, padding = F.col(name), F.lit(PADDING)
     # Trimming by a set of characters is slow, and few texts need it.
-    is_padded = any_of(text.startswith(space) | text.endswith(space) for space in PADDING)
-    trimmed = F.nullif(F.btrim(text, F.lit(PADDING)), F.lit(""))
-    return F.when(is_padded, trimmed).when(text != "", text)
+    is_untidy = padding.contains(text.substr(1, 1)) | padding.contains(text.substr(-1, 1))
+    return F.when(is_untidy, F.nullif(F.btrim(text, padding), F.lit(""))).otherwise(text)
 
 
 def lower_ascii(text: Column) -> Column:

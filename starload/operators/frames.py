@@ -32,13 +32,14 @@ def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that are used several times.
+    """Add or replace costly columns that are used several times.
 
     The optimizer copies a plain column's expression into every filter that mentions it. It cannot
     do that with the output of a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 def aggregate_by_sorting(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from starload.checks import require_equal
 from starload.functions.sales import row_count, sum_or_zero
 from starload.operators.frames import surplus_copies, union_all
+from starload.operators.lookup import look_up, pruning_filter
 from starload.operators.parallel import run_for_each, run_together
+from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, keys_to_ids
 from starload.schemas import ATTRIBUTES, GRAIN_IDS, MEASURES, TEXT, schema
 from starload.tables.catalog import by_path
@@ -72,3 +74,33 @@ def changes_since(table: Table, version: int) -> DataFrame:
     net = surplus_copies(table.read(table.folders_besides(before)), table.read(gone), "copies")
     change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
     return net.select(*table.columns.names, change, F.abs("copies").alias("copies"))
+
+
+def mirror_changes(table: Table, version: int, target: str) -> None:
+    """Apply the changes since a version to a copy in a catalog that has MERGE, in one statement.
+
+    Every changed row is deleted from ``target`` and inserted as often as the table holds it now.
+    Unlike an update, that also suits repeated rows, and applying it twice equals applying it once.
+    """
+    names = table.columns.names
+    theirs = F.struct(*(F.col(f"{target}.{name}") for name in names))
+    (
+        merge_steps(table, version)
+        .select(F.struct(*names).alias("_row"), "_delete")
+        .mergeInto(target, F.col("_delete") & (F.col("_row") == theirs))
+        .whenMatched()
+        .delete()
+        .whenNotMatched(~F.col("_delete"))
+        .insert({name: F.col(f"_row.{name}") for name in names})
+        .merge()
+    )
+
+
+def merge_steps(table: Table, version: int) -> DataFrame:
+    """Each row that changed since a version, to ``_delete``, and each present copy, to insert."""
+    names = table.columns.names
+    changed = materialize(changes_since(table, version).select(*names))
+    candidates = table.read().where(pruning_filter(changed, table.cluster_by or names[0]))
+    present = look_up(candidates, changed, names, "left_semi", null_safe=True)
+    deletions = changed.withColumn("_delete", F.lit(True))
+    return deletions.unionByName(present.withColumn("_delete", F.lit(False)))

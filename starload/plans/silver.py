@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.checks import require_equal
 from starload.functions.sales import any_null, model_category, rev_per_unit, row_count
 from starload.functions.text import unpadded
-from starload.operators.frames import aggregate_by_sorting
+from starload.operators.frames import aggregate_by_sorting, computed_once
 from starload.operators.parallel import run_together
 from starload.schemas import ARRIVAL, SALE_COLUMNS, SALE_IDS, SALE_TEXTS, SILVER, TEXT, schema
 from starload.tables.backlog import Backlog, find_backlog
@@ -22,9 +22,9 @@ def as_silver(sales: DataFrame, *kept: str) -> DataFrame:
 
 def standardized(sales: DataFrame) -> DataFrame:
     """Silver rows with text trimmed and blanks made null. ``missing_id`` is the first null id."""
-    trimmed = {name: unpadded(name) for name in SALE_TEXTS}
+    trimmed = computed_once(sales, {name: unpadded(name) for name in SALE_TEXTS})
     missing_id = F.coalesce(*(F.when(F.isnull(name), name) for name in SALE_IDS))
-    return as_silver(sales.withColumns(trimmed)).withColumn("missing_id", missing_id)
+    return as_silver(trimmed).withColumn("missing_id", missing_id)
 
 
 def first_arrivals(source: DataFrame) -> DataFrame:

@@ -1,10 +1,5 @@
 WITH keyed AS (
-    SELECT revenue, units_sold,
-        (SELECT min(dim_model_key) FROM gold_model g WHERE g.model_id = s.model_id) AS dim_model_key,
-        (SELECT min(dim_branch_key) FROM gold_branch g WHERE g.branch_id = s.branch_id) AS dim_branch_key,
-        (SELECT min(dim_dealer_key) FROM gold_dealer g WHERE g.dealer_id = s.dealer_id) AS dim_dealer_key,
-        (SELECT min(dim_date_key) FROM gold_date g WHERE g.date_id = s.date_id) AS dim_date_key
-    FROM bronze_cars s
+-- include plans/sql/keyed_sales.sql
 ), written AS (
     SELECT sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,
         sum(revenue)::BIGINT / nullif(sum(units_sold)::BIGINT, 0) AS rev_per_unit,

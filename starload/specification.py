@@ -1,15 +1,24 @@
 """Plain SQL that states what a named query returns, for readers and for tests.
 
 Each statement lies in ``sql/<query name>.sql`` beside its query. It is written for DuckDB, over
-views named after the stored tables, and shares no logic with the Spark code.
+views named after the stored tables, and shares no logic with the Spark code. A line
+``-- include <path>`` stands for a part that several statements share, by its path in this package.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
+_INCLUDE = re.compile(r"^-- include (\S+)\n", re.MULTILINE)
+
 
 def specifying_sql(query: Callable) -> str | None:
     """The statement of a named query; None where its result is not fixed or SQL cannot state it."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda line: _expanded(Path(__file__).parent / line[1]), text)

@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.parallel import run_together
 from starload.tables.table import Draft, Table
 
 _NOTHING_SEEN = dict.fromkeys(["source_version", "source_rows", "source_until"])
@@ -62,8 +61,8 @@ def find_arrivals(source: DataFrame | Table, table: Table) -> Backlog | None:
 
     seen_rows, seen_until = table.notes.get("source_rows"), table.notes.get("source_until", -1)
     recent = source.where(written_at > F.timestamp_micros(F.lit(seen_until)))
-    extent = recent.agg(F.count("*"), F.max(F.unix_micros(written_at)))
-    total, (added, until) = run_together(source.sparkSession, source.count, extent.first)
+    added, until = recent.agg(F.count("*"), F.max(F.unix_micros(written_at))).first()
+    total = added if seen_rows is None else source.count()
     adds_up = seen_rows == total - added
     if adds_up and not added:
         return None

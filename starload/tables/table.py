@@ -6,6 +6,7 @@ make up the table. No data file is ever changed or removed.
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -32,6 +33,8 @@ MAX_BUCKETS = 2048
 _OWN_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
 _NO_COLUMNS = StructType()
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -183,6 +186,7 @@ class Table:
         text = json.dumps(asdict(version), indent=1)
         files.create_text(self.spark, self._version_file(version.number), text)
         self.version = version
+        log.info("%s: version %d, %s", self.path, version.number, notes)
         self.register()
 
     def replace(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:

@@ -10,7 +10,7 @@ from starload.plans.dimensions import find_members, merge_members
 from starload.plans.repair import repair_star
 from starload.plans.silver import as_silver
 from starload.schemas import BRANCH, DATE, DEALER, FACT, MODEL
-from tests.support import fact_by_ids, frame, sale, sale_on, stopped_at_commit, values
+from tests.support import fact_by_ids, frame, in_order, sale, sale_on, stopped_at_commit, values
 
 MEMBERS = {
     MODEL: [(1, "Ald-M1", "Ald")],
@@ -129,6 +129,24 @@ def test_the_change_feed_holds_just_the_difference(spark, star):
     assert changes == [(7, "removed", 2), (9, "added", 1)]
 
 
+def test_merge_steps_turn_an_old_copy_into_the_present_table(spark, star):
+    old = star.fact.replace(frame(spark, [fact_row(7)] * 3 + [fact_row(8), fact_row(9)], FACT))
+    star.fact.replace(frame(spark, [fact_row(7)] * 2 + [fact_row(8), fact_row(1, None)], FACT))
+    steps = publish.merge_steps(star.fact, 1)
+    deleted, inserted = (values(steps.where(f"_delete = {b}"), *FACT.names) for b in (True, False))
+    copy = values(old)
+    for _ in range(2):
+        copy = [row for row in copy if row not in deleted] + inserted
+        assert in_order(copy) == values(star.fact.read())
+    assert len(deleted) == 3
+
+
+def test_the_mirroring_statement_resolves_but_needs_a_catalog_with_merge(spark, star):
+    star.fact.replace(frame(spark, [fact_row(7)], FACT))
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        publish.mirror_changes(star.fact, 0, "gold.factsales")
+
+
 def test_publishing_and_exporting_twice_equals_once(spark, star, tmp_path):
     stored, members = frame(spark, [fact_row(1), fact_row(1)], FACT), star.dimension_rows()
     for _ in range(2):
