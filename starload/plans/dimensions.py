@@ -13,10 +13,9 @@ from starload.operators.ordering import with_row_number
 from starload.operators.parallel import run_for_each, run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions
-from starload.schemas import BRANCH, DEALER, DIMENSIONS, TEXT, Dimension
+from starload.schemas import DIMENSIONS, TEXT, Dimension
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
-from starload.tables.table import Table
 
 
 def refresh_dimensions(lake: Lake) -> None:
@@ -28,31 +27,23 @@ def refresh_dimension(lake: Lake, dimension: Dimension) -> None:
     """Merge the silver rows that the dimension has not seen, creating its table if absent."""
     table = lake.dimensions[dimension]
     if backlog := find_backlog(lake.silver, table, "silver_version"):
-        earlier = None if backlog.is_everything else table
-        members = find_members(backlog.rows, dimension, earlier=earlier)
-        merge_members(lake, dimension, members, **backlog.notes)
+        members = find_members(backlog.rows, dimension)
+        merge_members(lake, dimension, members, not backlog.is_everything, **backlog.notes)
 
 
-def find_members(
-    sales: DataFrame, dimension: Dimension, newest_by: str = "date_id", earlier: Table | None = None
-) -> DataFrame:
+def find_members(sales: DataFrame, dimension: Dimension, newest_by: str = "date_id") -> DataFrame:
     """One row per non-null id of silver rows, with the attribute that it should have.
 
-    Names change, so the non-null name with the greatest ``newest_by`` wins, and of those the
-    greatest. The winning pair is stored with the member. Given the ``earlier`` table, it competes
-    again, so that feeding sales in portions, in any order, ends the same as feeding them at once.
+    Where names change, the non-null name with the greatest ``newest_by`` wins, and of those the
+    greatest. The winning pair is stored with the member, to compete with those of later portions.
     """
     sales = sales.where(F.isnotnull(dimension.id))
-    if dimension not in (BRANCH, DEALER):
+    if not dimension.is_renamed:
         return sales.select(dimension.id, *dimension.attributes).distinct()
 
     name, newest = dimension.attribute, f"newest_by_{newest_by}"
     claim = F.when(F.isnotnull(name), F.struct(newest_by, name))
-    claims = sales.select(dimension.id, claim.alias(newest))
-    if earlier is not None:
-        standing = earlier.read(extra=claims.select(newest).schema).where(F.isnotnull(newest))
-        claims = claims.unionByName(standing.select(dimension.id, newest))
-    winners = aggregate_by_sorting(claims, [dimension.id], F.max(newest).alias(newest))
+    winners = aggregate_by_sorting(sales, [dimension.id], F.max(claim).alias(newest))
     return winners.select(dimension.id, f"{newest}.{name}", newest)
 
 
@@ -75,24 +66,26 @@ def key_new_members(
 
 
 def merge_members(
-    lake: Lake, dimension: Dimension, members: DataFrame, keep_unnamed: bool = False, **notes: Any
+    lake: Lake, dimension: Dimension, members: DataFrame, is_portion: bool = False, **notes: Any
 ) -> None:
     """Overwrite the stored rows of these members, add the new ones, and leave all others alone.
 
-    Whether this is a first load is told by whether the table exists. With ``keep_unnamed``, a
-    member without an attribute does not erase the stored one.
+    Whether this is a first load is told by whether the table exists. If the members come from only
+    a portion of the sales, a stored name gives way only to a newer one. Portions in any order
+    therefore end the same as all sales at once.
     """
     table, key = lake.dimensions[dimension], dimension.key
     extra = StructType([f for f in members.schema if f.name not in dimension.schema.names])
     stored = table.read(extra=extra)
+    overwrites = table.exists and dimension.attribute is not None
     found, last_key = run_together(
         lake.spark,
-        lambda: materialize(members) if table.exists and dimension.attribute else members,
+        lambda: materialize(members) if overwrites else members,
         lambda: _last_key(lake, dimension),
     )
     new = key_new_members(found, stored, dimension, last_key)
-    updates = found.dropna(subset=dimension.attributes) if keep_unnamed else found
-    merged = _overwritten(stored, updates, dimension).unionByName(new) if table.exists else new
+    known = _overwritten(stored, found, dimension, is_portion) if overwrites else stored
+    merged = known.unionByName(new)
 
     keys = stored.select(key).union(new.select(key)).dropna().distinct()
     figures = {"inserted": F.count_if(F.col(key) > last_key)}
@@ -152,12 +145,14 @@ def in_common_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _overwritten(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    names = [name for name in members.columns if name != dimension.id]
-    if not names:
-        return stored
+def _overwritten(
+    stored: DataFrame, members: DataFrame, dimension: Dimension, is_portion: bool
+) -> DataFrame:
+    # The winning pair comes first, so that of two such structs the greater has the newer name.
+    names = [*members.drop(*dimension.schema.names).columns, dimension.attribute]
     updates = members.select(dimension.id, F.struct(*names).alias("update"))
-    values = F.coalesce("update", F.struct(*names))
+    choose = F.greatest if is_portion and dimension.is_renamed else F.coalesce
+    values = choose("update", F.struct(*names))
     matched = look_up(stored, updates, [dimension.id])
     return matched.withColumns({name: values[name] for name in names}).select(*stored.columns)
 

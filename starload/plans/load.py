@@ -46,7 +46,8 @@ def run_load(
     as well, and the totals of their dates are corrected.
 
     Every stage checks what it wrote (schema, record counts, null and duplicate keys) before it
-    commits, and leaves the figures in its table's notes. Returns the merge into the fact, if any.
+    commits, and leaves the figures in its table's notes. Together these account for every row,
+    from the files' lines to the fact. Returns the merge into the fact, if any.
     """
     stages = {
         "bronze": partial(_fill_bronze, source=source, late_days=late_days),

@@ -32,10 +32,14 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Dimension:
-    """One dimension of the star: a surrogate key, a natural id and at most one attribute."""
+    """One dimension of the star: a surrogate key, a natural id and at most one attribute.
+
+    The attribute follows from the id, unless a member ``is_renamed`` from time to time.
+    """
 
     name: str
     attribute: str | None
+    is_renamed: bool = False
 
     @property
     def key(self) -> str:
@@ -55,8 +59,8 @@ class Dimension:
 
 
 MODEL = Dimension("model", "model_category")
-BRANCH = Dimension("branch", "branch_name")
-DEALER = Dimension("dealer", "dealer_name")
+BRANCH = Dimension("branch", "branch_name", is_renamed=True)
+DEALER = Dimension("dealer", "dealer_name", is_renamed=True)
 DATE = Dimension("date", None)
 DIMENSIONS = (MODEL, BRANCH, DEALER, DATE)
 

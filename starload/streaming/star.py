@@ -1,5 +1,7 @@
 """Streams that keep the star current as sales arrive, in any order."""
 
+from functools import partial
+
 from starload.operators.parallel import run_for_each
 from starload.plans.dimensions import find_members, merge_members
 from starload.plans.fact import fact_rows, folders_with_dates, grain_totals
@@ -23,15 +25,8 @@ def upsert_dealers(lake: Lake, inbox: Inbox) -> None:
 
     A dealer that arrives without any name keeps the stored one.
     """
-    table = lake.dimensions[DEALER]
-
-    def take(portion: Portion) -> None:
-        if portion.is_new_to(table):
-            members = find_members(portion.rows, DEALER, newest_by="inserted_at", earlier=table)
-            merge_members(lake, DEALER, members, keep_unnamed=True, **portion.notes)
-
     names = inbox.read(lake, SOURCE).select(DEALER.id, DEALER.attribute, "inserted_at")
-    drain(lake, "dealers", names, take)
+    drain(lake, "dealers", names, partial(_merge_dimension, lake, DEALER, newest_by="inserted_at"))
 
 
 def upsert_star(lake: Lake, inbox: Inbox) -> None:
@@ -46,11 +41,12 @@ def upsert_star(lake: Lake, inbox: Inbox) -> None:
     drain(lake, "star", sales, take)
 
 
-def _merge_dimension(lake: Lake, dimension: Dimension, portion: Portion) -> None:
-    table = lake.dimensions[dimension]
-    if portion.is_new_to(table):
-        members = find_members(portion.rows, dimension, earlier=table)
-        merge_members(lake, dimension, members, **portion.notes)
+def _merge_dimension(
+    lake: Lake, dimension: Dimension, portion: Portion, newest_by: str = "date_id"
+) -> None:
+    if portion.is_new_to(lake.dimensions[dimension]):
+        members = find_members(portion.rows, dimension, newest_by)
+        merge_members(lake, dimension, members, is_portion=True, **portion.notes)
 
 
 def _add_to_fact(lake: Lake, portion: Portion) -> None:

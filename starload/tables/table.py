@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from itertools import chain
+from itertools import chain, filterfalse, groupby
 from typing import Any
 from uuid import uuid4
 
@@ -30,7 +30,8 @@ from starload.tables import catalog
 BUCKET_BYTES = 2**30
 MAX_BUCKETS = 2048
 
-_OWN_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
+# What this or another lake has written is flat and checked. Any other folder is foreign.
+_LAKE_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
 _NO_COLUMNS = StructType()
 
 log = logging.getLogger(__name__)
@@ -125,12 +126,13 @@ class Table:
 
     def folders_where(self, condition: Column) -> list[str]:
         """The folders that hold a row meeting the condition."""
-        own, adopted = _own_and_adopted(self.version.folders)
-        found = [name for name in adopted if not self.read([name]).where(condition).isEmpty()]
-        if own:
-            paths = self.read(own).where(condition).select("_metadata.file_path").distinct()
-            names = paths.select(F.regexp_extract("file_path", f"({_OWN_FOLDER})/[^/]+$", 1))
-            found += [name for (name,) in names.distinct().collect()]
+        flat, foreign = _flat_and_foreign(self.version.folders)
+        found = [path for path in foreign if not self.read([path]).where(condition).isEmpty()]
+        if flat:
+            paths = self.read(flat).where(condition).select("_metadata.file_path").distinct()
+            names = paths.select(F.regexp_extract("file_path", f"({_LAKE_FOLDER})/[^/]+$", 1))
+            holding = {name for (name,) in names.distinct().collect()}
+            found += [folder for folder in flat if _name_in_lake(folder) in holding]
         return found
 
     def folders_besides(self, folders: Sequence[str]) -> list[str]:
@@ -139,12 +141,9 @@ class Table:
         return [name for name in self.version.folders if name not in excluded]
 
     def check_schema(self, folders: Sequence[str] | None = None) -> None:
-        """Fail unless the stored files have the declared columns; reading would show nulls.
-
-        The table's own folders were checked as they were written.
-        """
-        _, adopted = _own_and_adopted(self.version.folders if folders is None else folders)
-        for path in adopted:
+        """Fail unless the stored files have the declared columns; reading would show nulls."""
+        _, foreign = _flat_and_foreign(self.version.folders if folders is None else folders)
+        for path in foreign:
             require_columns(path, self.spark.read.parquet(path).schema, self.columns)
 
     def stage(
@@ -208,7 +207,7 @@ class Table:
         return draft.rows
 
     def adopt(self, paths: Sequence[str]) -> None:
-        """Start the table from existing parquet data, which stays where and as it is."""
+        """Start the table from existing parquet data, which must stay where and as it is."""
         if self.exists:
             raise FileExistsError(self.path)
         folders = [files.qualified(self.spark, path) for path in paths]
@@ -222,15 +221,14 @@ class Table:
         if len(self.version.folders) == 1:
             catalog.register_table(self.spark, self.name, self.columns, self.location)
         else:
-            own, adopted = _own_and_adopted(self.version.folders)
-            wildcard = [f"{self.path}/{{{','.join(own)}}}"] if own else []
-            catalog.register_view(self.spark, self.name, self.columns, adopted + wildcard)
+            flat, foreign = _flat_and_foreign(self.paths)
+            catalog.register_view(self.spark, self.name, self.columns, foreign + _wildcards(flat))
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced rows and failed writes, for a retention policy to remove."""
         used = set(self.version.folders)
         divided = {folder.partition("/")[0] for folder in used} - used
-        written, _ = _own_and_adopted(files.list_names(self.spark, self.path))
+        written, _ = _flat_and_foreign(files.list_names(self.spark, self.path))
         parts = (self._buckets_in(name) if name in divided else [name] for name in written)
         return [self._absolute(name) for name in chain.from_iterable(parts) if name not in used]
 
@@ -247,18 +245,28 @@ class Table:
         return [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
 
     def _scan_groups(self, folders: Sequence[str]) -> list[list[str]]:
-        """Own folders share a scan. An adopted one may be partitioned, and needs its own."""
-        own, adopted = _own_and_adopted(folders)
-        groups = [[path] for path in adopted] + [[self._absolute(name) for name in own]]
+        """Flat folders share a scan. A foreign one may be partitioned, and needs its own."""
+        flat, foreign = _flat_and_foreign(folders)
+        groups = [[path] for path in foreign] + [[self._absolute(name) for name in flat]]
         return [paths for paths in groups if paths]
 
     def _absolute(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if re.fullmatch(_OWN_FOLDER, folder) else folder
+        return f"{self.path}/{folder}" if re.fullmatch(_LAKE_FOLDER, folder) else folder
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
-def _own_and_adopted(folders: Sequence[str]) -> tuple[list[str], list[str]]:
-    own = [name for name in folders if re.fullmatch(_OWN_FOLDER, name)]
-    return own, [name for name in folders if not re.fullmatch(_OWN_FOLDER, name)]
+def _name_in_lake(folder: str) -> str | None:
+    match = re.search(f"{_LAKE_FOLDER}$", folder)
+    return match and match[0]
+
+
+def _flat_and_foreign(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    return list(filter(_name_in_lake, folders)), list(filterfalse(_name_in_lake, folders))
+
+
+def _wildcards(flat_paths: Sequence[str]) -> list[str]:
+    """One pattern for the folders of each table, so that a view of thousands is still one scan."""
+    tables = groupby(sorted(flat_paths), lambda path: path.removesuffix(_name_in_lake(path)))
+    return [table + "{" + ",".join(map(_name_in_lake, paths)) + "}" for table, paths in tables]

@@ -73,6 +73,7 @@ def test_a_nightly_load_with_late_rows_touches_only_their_dates(spark, lake, lar
     assert totals == {f"DT{day:05d}": 2 if day == 16 else 1 for day in range(1, 22)}
     assert silver < set(lake.silver.paths) and len(fact - set(lake.fact.paths)) == 1
     assert values(lake.invalid_dates.read(), "date_id") == [None, ""]
+    assert lake.invalid_dates.notes["figures"] == {"arrived": 4, "rows": 1, "not_above_mark": 2}
     assert run_load(lake, lake.source, late_days=5) is None
 
 

@@ -35,8 +35,7 @@ def star(spark, lake):
 @pytest.fixture
 def merge_dealers(spark, lake):
     def merge(*sales: dict) -> list:
-        table = lake.dimensions[DEALER]
-        merge_members(lake, DEALER, find_members(frame(spark, sales), DEALER, earlier=table))
+        merge_members(lake, DEALER, find_members(frame(spark, sales), DEALER), is_portion=True)
         return values(spark.table("gold.dim_dealer"))
 
     return merge

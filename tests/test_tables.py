@@ -10,7 +10,7 @@ from starload.schemas import INT, TEXT, schema
 from starload.tables.backlog import find_arrivals, find_backlog
 from starload.tables.merge import upsert
 from starload.tables.table import Table
-from tests.support import frame, stopped_at_commit, values, write_file
+from tests.support import frame, physical_plan, stopped_at_commit, values, write_file
 
 PAIRS = schema(key=INT, text=TEXT)
 
@@ -108,6 +108,17 @@ def test_adopted_files_stay_as_they_are(spark, table, pairs, tmp_path):
     assert not any("partitioned" in path for path in table.unused_paths())
 
 
+def test_the_folders_of_another_lake_are_adopted_as_one_scan(lake, table, pairs, large_tables):
+    original = lake.table("gold/original", PAIRS, cluster_by="key")
+    rows = values(original.replace(pairs(*((key, "old") for key in range(40)))))
+    table.adopt(original.paths)
+    upsert(table, pairs((0, "new")), ["key"])
+    assert len(set(table.paths) & set(original.paths)) == 3
+    assert physical_plan(table.read()).count("FileScan") == 1
+    assert values(lake.spark.table("gold.pairs")) == [(0, "new"), *rows[1:]]
+    assert stored(original) == rows
+
+
 def test_a_backlog_is_the_new_rows_until_old_ones_change(lake, table, pairs):
     copy = lake.table("state/copy", PAIRS)
     for write, row, expected in [
