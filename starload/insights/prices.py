@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import has_plausible_month
 from starload.functions.sales import is_purchase, model_category, rev_per_unit, row_count, sums
-from starload.operators.lookup import look_up
+from starload.operators.lookup import look_up, look_up_each
 from starload.operators.median import lower_median
 from starload.operators.scratch import materialize
 from starload.schemas import GRAIN_IDS, LONG
@@ -82,9 +82,8 @@ def predict_prices(history: DataFrame, wanted: DataFrame, year: Column) -> DataF
         (own_markups / (F.sum("rows") + DEALER_PRIOR_SALES)).alias("dealer_markup")
     )
 
-    keys = known = wanted.withColumn("category", model_category())
-    for table, key in ((models, "model_id"), (categories, "category"), (dealers, "dealer_id")):
-        known = look_up(known, table, [key], keys_from=keys)
+    lookups = [(models, ["model_id"]), (categories, ["category"]), (dealers, ["dealer_id"])]
+    known = look_up_each(wanted.withColumn("category", model_category()), lookups)
     unseen_level = F.coalesce("category_level", models.agg(F.avg("model_level")).scalar())
     usual_price = F.coalesce("median", F.exp(unseen_level))
     price = usual_price * F.exp(trend(year) + F.zeroifnull("dealer_markup"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.lookup import look_up
+from starload.operators.lookup import look_up_each
 from starload.operators.scratch import materialize, materialize_with_figures
 
 
@@ -47,9 +47,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, leaders: DataFrame, *names: str) -> DataFrame:
     """Replace the nodes in the named columns by their leaders, where they have one."""
-    renamed = rows
-    for name in names:
-        table = leaders.select(F.col("node").alias(name), F.col("leader").alias("_leader"))
-        found = look_up(renamed, table, [name], keys_from=rows)
-        renamed = found.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
-    return renamed
+    found = look_up_each(rows, [(leaders.toDF(name, f"new_{name}"), [name]) for name in names])
+    renamed = found.withColumns({name: F.coalesce(f"new_{name}", name) for name in names})
+    return renamed.select(*rows.columns)

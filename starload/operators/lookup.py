@@ -1,12 +1,19 @@
 """Joins from many rows to a table with one row per key, whatever its size and their skew."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import literal_frame
-from starload.operators.sizes import fits_broadcast, fits_hash_join, shuffle_partitions
+from starload.operators.parallel import run_for_each
+from starload.operators.sizes import (
+    comes_straight_from_files,
+    fits_broadcast,
+    fits_hash_join,
+    shuffle_partitions,
+)
 from starload.schemas import INT, LONG, TEXT, schema
 
 HOT_KEY_SAMPLE = 0.01
@@ -45,15 +52,33 @@ def look_up(
     Finding these keys reads the key columns once. If ``rows`` is costly to compute, ``keys_from``
     can name a cheaper frame with the same keys.
     """
-    if fits_broadcast(table):
-        return _join(rows, table, on, how, null_safe)
-    is_hashable = fits_hash_join(table)
-    if hot := hot_keys(rows if keys_from is None else keys_from, on):
-        rows, table = _salted(rows, table, on, hot)
-        on = [*on, "_salt"]
-    # Where each task can hash its part of the table, the many rows need not be sorted.
-    table = table.hint("shuffle_hash") if is_hashable else table
-    return _join(rows, table, on, how, null_safe).drop("_salt")
+    return look_up_each(rows, [(table, on)], how, null_safe, keys_from)
+
+
+def look_up_each(
+    rows: DataFrame,
+    lookups: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    null_safe: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``look_up`` in several tables in turn, each on its own columns of ``rows``."""
+    large = [tuple(on) for table, on in lookups if not fits_broadcast(table)]
+    find = partial(hot_keys, rows if keys_from is None else keys_from)
+    hot = dict(zip(large, run_for_each(rows.sparkSession, large, find), strict=True))
+    if any(hot.values()):
+        rows = rows.withColumn("_draw", _repeatable_draw(rows))
+
+    for table, on in lookups:
+        # Where each task can hash its part of a large table, the many rows need not be sorted.
+        is_hashed = tuple(on) in hot and fits_hash_join(table)
+        if pieces := hot.get(tuple(on)):
+            rows, table = _salted(rows, table, on, pieces)
+            on = [*on, "_salt"]
+        table = table.hint("shuffle_hash") if is_hashed else table
+        join = null_safe_join if null_safe else _plain_join
+        rows = join(rows, table, on, how).drop("_salt")
+    return rows.drop("_draw")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
@@ -85,25 +110,31 @@ def pruning_filter(rows: DataFrame, name: str) -> Column:
     return condition
 
 
+def _repeatable_draw(rows: DataFrame) -> Column:
+    """A number that tells rows apart, and that a retried task gives them again.
+
+    Straight from files, a row's position is such a number. After a shuffle the order may vary, and
+    so may the last digit of a fraction; what remains is the partition and the other values.
+    """
+    if comes_straight_from_files(rows):
+        return F.monotonically_increasing_id()
+    exact = [field.name for field in rows.schema if field.dataType in (INT, LONG, TEXT)]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[tuple[int, int]]
 ) -> tuple[DataFrame, DataFrame]:
-    pieces = F.broadcast(literal_frame(rows.sparkSession, hot, schema(_hot=LONG, _pieces=INT)))
+    pieces = F.broadcast(literal_frame(rows.sparkSession, hot, schema(_hot=LONG, _pieces=LONG)))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(pieces, F.xxhash64(*on) == F.col("_hot"), "left").fillna({"_pieces": 1})
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # A retried task must send each row where it went before. So the salt is not random, and rests
-    # on no fraction, whose last digit may vary. The partition number spreads even identical rows.
-    exact = [field.name for field in rows.schema if field.dataType in (INT, LONG, TEXT)]
-    draw = F.xxhash64(F.spark_partition_id(), *exact)
-    one_piece = F.when(F.col("_pieces") > 1, F.pmod(draw, "_pieces").cast(INT)).otherwise(0)
+    one_piece = F.pmod(F.xxhash64("_draw"), "_pieces")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     return with_salt(rows, one_piece), with_salt(table, every_piece)
 
 
-def _join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    return null_safe_join(left, right, on, how) if null_safe else left.join(right, list(on), how)
+def _plain_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, list(on), how)

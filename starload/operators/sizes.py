@@ -1,4 +1,4 @@
-"""What Spark knows about the size of a DataFrame without running it."""
+"""What Spark knows about the size and origin of a DataFrame without running it."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,17 @@ def fits_hash_join(rows: DataFrame) -> bool:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind the rows. Unlike the estimate, joins do not inflate it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(leaves.apply(place)) for place in range(leaves.size()))
+    return sum(map(_bytes, _items(rows._jdf.queryExecution().analyzed().collectLeaves())))
+
+
+def comes_straight_from_files(rows: DataFrame) -> bool:
+    """Whether nothing but filters, projections and unions lies between the rows and their files."""
+
+    def is_direct(plan: JavaObject) -> bool:
+        is_row_by_row = plan.nodeName() in ("LogicalRelation", "Filter", "Project", "Union")
+        return is_row_by_row and all(map(is_direct, _items(plan.children())))
+
+    return is_direct(rows._jdf.queryExecution().optimizedPlan())
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -41,3 +50,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(place) for place in range(sequence.size())]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.lookup import look_up
+from starload.operators.lookup import look_up_each
 from starload.operators.sizes import input_bytes
 from starload.schemas import Dimension
 
@@ -20,25 +20,17 @@ def lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def ids_to_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Replace each dimension's id by its key, null for a null or unknown id. No row is lost."""
-    keyed = sales
-    for dimension, members in _smallest_first(dimensions):
-        keys = lowest_keys(members, dimension)
-        keyed = look_up(keyed, keys, [dimension.id], keys_from=sales).drop(dimension.id)
-    return keyed
-
-
-def keys_to_ids(
-    fact: DataFrame,
-    dimensions: Dimensions,
-    attributes: bool = False,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
+    lookups = [(lowest_keys(rows, each), [each.id]) for each, rows in _smallest_first(dimensions)]
+    return look_up_each(sales, lookups).drop(*(dimension.id for dimension in dimensions))
+
+
+def keys_to_ids(fact: DataFrame, dimensions: Dimensions, attributes: bool = False) -> DataFrame:
     """Add each dimension's id, and if asked its attribute; null for a null or unknown key."""
-    keys_from = fact if keys_from is None else keys_from
-    for dimension, members in reversed(_smallest_first(dimensions)):
-        wanted = dimension.schema.names if attributes else [dimension.key, dimension.id]
-        fact = look_up(fact, members.select(*wanted), [dimension.key], keys_from=keys_from)
-    return fact
+    lookups = [
+        (members.select(each.schema.names if attributes else [each.key, each.id]), [each.key])
+        for each, members in reversed(_smallest_first(dimensions))
+    ]
+    return look_up_each(fact, lookups)
 
 
 def _smallest_first(dimensions: Dimensions) -> list[tuple[Dimension, DataFrame]]:

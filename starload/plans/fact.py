@@ -107,9 +107,8 @@ def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Mer
     late = source.where(F.col("inserted_at") >= F.lit(arrived_since).cast(TIMESTAMP))
     touched = late.select(DATE.id).distinct()
     dates = materialize(dimensions[DATE].join(touched, DATE.id, "left_semi"))
-    candidates = source.where(pruning_filter(dates, DATE.id)).select(*AMOUNTS, *GRAIN_IDS)
-    sales = look_up(candidates, dates.select(DATE.id), [DATE.id], "left_semi")
-    draft = lake.fact.stage(grain_totals(fact_rows(sales, dimensions)))
+    rows = fact_rows(source.where(pruning_filter(dates, DATE.id)), dimensions | {DATE: dates})
+    draft = lake.fact.stage(grain_totals(rows.where(F.isnotnull(DATE.key))))
     folders = folders_sharing(lake.fact, dates, DATE.key)
     return replace_matching(lake.fact, folders, dates.select(DATE.key), draft)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.sales import any_of
-from starload.operators.lookup import look_up
+from starload.operators.lookup import look_up, look_up_each
 from starload.operators.parallel import run_for_each
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, lowest_keys
@@ -52,10 +52,9 @@ def repointed_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         lowest = lowest_keys(members, dimension).withColumnRenamed(dimension.key, dimension.name)
         return materialize(look_up(members, lowest, [dimension.id], "inner").drop(dimension.id))
 
-    rows, tables = fact, run_for_each(fact.sparkSession, dimensions, successors)
-    for dimension, table in zip(dimensions, tables, strict=True):
-        rows = look_up(rows, table, [dimension.key], keys_from=fact)
-    return rows.select(
+    tables = run_for_each(fact.sparkSession, dimensions, successors)
+    lookups = [(table, [each.key]) for each, table in zip(dimensions, tables, strict=True)]
+    return look_up_each(fact, lookups).select(
         *MEASURES.names,
         *(F.col(dimension.name).alias(dimension.key) for dimension in dimensions),
         any_of(~F.equal_null(each.key, each.name) for each in dimensions).alias("repointed"),

@@ -55,7 +55,7 @@ def reconcile(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Dat
     copied = look_up(bronze.select(*GRAIN_IDS, *AMOUNTS), dates, [DATE.id], "left_semi")
     dated = look_up(fact.select(*GRAIN_KEYS, *AMOUNTS), dates, [DATE.key], "inner")
     others = {dimension: dimensions[dimension] for dimension in (MODEL, BRANCH, DEALER)}
-    loaded = keys_to_ids(dated, others, keys_from=fact)
+    loaded = keys_to_ids(dated, others)
 
     def side(rows: DataFrame, layer: str) -> DataFrame:
         return rows.select(

@@ -14,6 +14,7 @@ from starload.operators.components import connected_components
 from starload.operators.ordering import with_descending_rank, with_row_number, with_running_total
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize, materialize_with_figures, scratch_path
+from starload.operators.sizes import comes_straight_from_files
 from tests.support import frame, in_order, physical_plan, values
 
 
@@ -46,6 +47,22 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(skewed, labels, no_broadcast
     assert max(values(found.groupBy("task").count(), "count")) < 60_000 / 4
 
 
+def test_copies_in_one_file_stay_spread_over_several_lookups(
+    skewed, labels, no_broadcast, many_partitions
+):
+    rows = materialize(skewed.withColumn("other", F.col("key")).coalesce(1))
+    lookups = [(labels, ["key"]), (labels.toDF("other", "other_label"), ["other"])]
+    found = lookup.look_up_each(rows, lookups).withColumn("task", F.spark_partition_id())
+    loads = values(found.where("label <=> other_label").groupBy("task").count(), "count")
+    assert sum(loads) == 60_000 and max(loads) < 60_000 / 4
+
+
+def test_a_position_is_trusted_only_ahead_of_any_shuffle(labels):
+    assert comes_straight_from_files(labels.union(labels).where("key > 0").select("label"))
+    for shuffled in (labels.distinct(), labels.repartition(2), labels.join(labels, "key")):
+        assert not comes_straight_from_files(shuffled.select("key"))
+
+
 def test_lookup_in_a_small_table_does_not_move_the_rows(skewed, labels):
     plan = physical_plan(lookup.look_up(skewed, labels, ["key"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
