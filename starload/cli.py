@@ -70,7 +70,9 @@ def _prepare(lake: Lake, options: Namespace) -> None:
 
 def _load(lake: Lake, options: Namespace) -> None:
     """Run the whole load: extract, silver, the four dimensions and the fact."""
-    if options.deliveries:
+    if options.no_extract:
+        source = None
+    elif options.deliveries:
         source = _deliveries(options)
     elif options.database:
         connection = json.loads(options.database.read_text(encoding="utf-8"))
@@ -186,6 +188,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--source", help=source_help)
     origin.add_argument("--deliveries", help="a folder of files to prepare first")
     origin.add_argument("--database", type=Path, help="JSON file: url, table, properties, readers")
+    origin.add_argument("--no-extract", action="store_true", help="start from bronze as it is")
     own.add_argument("--silver", choices=load.SILVER_RECIPES, default="plain", help="its recipe")
     own.add_argument("--late-days", type=int, default=0, help="how far to look back for late rows")
 

@@ -31,19 +31,25 @@ SILVER_RECIPES = {
     "plain": refresh_silver,
     "cleansed": partial(refresh_silver, cleanse=True),
     "gated": append_passing_batches,
+    "streamed": lambda lake: None,
 }
 
 log = logging.getLogger(__name__)
 
 
 def run_load(
-    lake: Lake, source: Source, recipe: str = "plain", late_days: int = 0, until: str = "fact"
+    lake: Lake,
+    source: Source | None,
+    recipe: str = "plain",
+    late_days: int = 0,
+    until: str = "fact",
 ) -> Merge | None:
     """Bring the lake up to date with the source, or stop after the stage named by ``until``.
 
-    Delivered files go through the lake's source table first. ``recipe`` says how bronze becomes
-    silver. With ``late_days``, rows that have turned up for so many days up to the mark are fetched
-    as well, and the totals of their dates are corrected.
+    Delivered files go through the lake's source table first. Without a source, the load starts
+    from what other jobs have put into bronze. ``recipe`` says how bronze becomes silver, or that a
+    stream sees to it. With ``late_days``, rows that have turned up for so many days up to the mark
+    are fetched as well, and the totals of their dates are corrected.
 
     Every stage checks what it wrote (schema, record counts, null and duplicate keys) before it
     commits, and leaves the figures in its table's notes. Together these account for every row,
@@ -57,8 +63,8 @@ def run_load(
         "fact": refresh_fact,
     }
     lake.register()
-    results = {}
-    for stage in STAGES[: STAGES.index(until) + 1]:
+    results, first = {}, "silver" if source is None else "bronze"
+    for stage in STAGES[STAGES.index(first) : STAGES.index(until) + 1]:
         log.info("%s: %s", lake.root, stage)
         results[stage] = stages[stage](lake)
     return results.get("fact")

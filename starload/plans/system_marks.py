@@ -1,14 +1,15 @@
 """Extracts with one mark per sending system, so that a fast sender cannot hide a slow one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.checks import require_columns
-from starload.functions.dates import START_MARK, is_above_mark
+from starload.functions.dates import is_above_mark
 from starload.functions.sales import row_count, sum_or_zero
 from starload.operators.frames import union_all
 from starload.operators.lookup import look_up, null_safe_join
 from starload.plans.bronze import as_supplement, next_batch_id
+from starload.plans.mark import stored_mark
 from starload.schemas import INT, LONG, SALE, TEXT, schema
 from starload.tables.lake import Lake
 from starload.tables.table import Table
@@ -24,7 +25,7 @@ def run_log(lake: Lake) -> Table:
 
 def enrol_systems(lake: Lake, senders: DataFrame) -> None:
     """Make systems known before they send, so that the log shows the runs they were silent in."""
-    start = F.lit(START_MARK)
+    start = _first_mark(lake)
     entry = {"run_no": F.lit(0), "old_mark": start, "new_mark": start}
     systems = senders.select("source_system").distinct()
     run_log(lake).append(systems.withColumns(entry | {"copied_rows": F.lit(0).cast(LONG)}))
@@ -41,7 +42,7 @@ def extract_per_system(lake: Lake, source: DataFrame) -> None:
 def copy_per_system(lake: Lake, source: DataFrame) -> None:
     """The first half of a run: bronze gets its batch, and a note of the run to be logged."""
     marks = _current_marks(lake)
-    own_mark = F.coalesce("old_mark", F.lit(START_MARK))
+    own_mark = F.coalesce("old_mark", _first_mark(lake))
     senders = null_safe_join(source.select(*SYSTEM.names).distinct(), marks, SYSTEM.names, "left")
     # No row at or below the lowest mark is needed, and that is a filter the scan can skip files by.
     (lowest,) = senders.agg(F.min(own_mark)).first()
@@ -52,7 +53,12 @@ def copy_per_system(lake: Lake, source: DataFrame) -> None:
     batch_id = next_batch_id(lake)
     draft = lake.bronze.stage(as_supplement(pending, batch_id, *SYSTEM.names))
     run = {"run_no": run_log(lake).notes.get("run_no", 0) + 1, "folders": draft.folders}
-    lake.bronze.append(draft, last_batch=batch_id, system_run=run)
+    lake.bronze.append(draft, last_batch=batch_id, system_run=run, fed_by="a mark per system")
+
+
+def _first_mark(lake: Lake) -> Column:
+    """Where every system starts: at the lake's single mark, if it has gone by one so far."""
+    return F.lit(lake.bronze.notes.get("mark") or stored_mark(lake))
 
 
 def _current_marks(lake: Lake) -> DataFrame:
@@ -66,7 +72,7 @@ def _log_last_run(lake: Lake) -> None:
         return
     batch = lake.bronze.read(run["folders"], SYSTEM)
     per_date = batch.groupBy("source_system", "date_id").agg(row_count("rows"))
-    old_mark = F.coalesce(F.max("old_mark"), F.lit(START_MARK))
+    old_mark = F.coalesce(F.max("old_mark"), _first_mark(lake))
     entries = (
         union_all([_current_marks(lake), per_date])
         .groupBy("source_system")

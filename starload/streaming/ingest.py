@@ -37,12 +37,11 @@ def ingest_sales(lake: Lake, inbox: Inbox) -> None:
     def take(portion: Portion) -> None:
         batch_id = next_batch_id(lake)
         batch = as_supplement(portion.rows, batch_id, *ARRIVAL.names)
+        silver = as_silver(portion.rows, *ARRIVAL.names)
         run_together(
             lake.spark,
-            lambda: portion.append_once(lake.bronze, batch, last_batch=batch_id),
-            lambda: portion.append_once(
-                lake.silver, as_silver(portion.rows, *ARRIVAL.names), recipe="streamed"
-            ),
+            lambda: portion.append_once(lake.bronze, batch, last_batch=batch_id, fed_by="a stream"),
+            lambda: portion.append_once(lake.silver, silver, recipe="streamed"),
         )
 
     drain(lake, "sales", inbox.read(lake, SOURCE), take)

@@ -29,7 +29,8 @@ class Lake:
         self.rejected_lines = self.quarantine("lines", schemas.REJECTED_LINES)
         self.invalid_dates = self.quarantine("invalid_dates", schemas.SOURCE)
         self.mark = self.table("state/mark", schemas.MARK)
-        self.bronze = self.table("bronze/sales", schemas.BRONZE)
+        origin = schemas.schema(schemas.SUPPLEMENT, schemas.ARRIVAL)
+        self.bronze = self.table("bronze/sales", schemas.BRONZE, optional=origin)
         self.silver = self.table("silver/sales", schemas.SILVER, registered=True)
         self.dimensions = {
             dimension: self.table(f"gold/dim_{dimension.name}", dimension.schema, registered=True)

@@ -45,7 +45,8 @@ def replace_matching(
     """
     kept = table.folders_besides(folders)
     if folders:
-        spared = look_up(table.read(folders), keys, keys.columns, "left_anti", null_safe=True)
+        stored = table.read(folders, table.optional)
+        spared = look_up(stored, keys, keys.columns, "left_anti", null_safe=True)
         kept += table.stage(spared).folders
     draft = draft or Draft([], table.read([]), {"rows": 0})
     table.commit(kept + draft.folders, figures=draft.figures, **notes)

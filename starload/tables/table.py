@@ -66,6 +66,7 @@ class Table:
     ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` divides a large
     write into folders by that column, so that a later merge rewrites only those that it touches.
     A ``sparse`` table gets a few rows from each of many tasks, and gathers them into larger files.
+    ``optional`` columns are stored with some rows only, and stay with them when they are rewritten.
     """
 
     spark: SparkSession
@@ -74,6 +75,7 @@ class Table:
     name: str | None = None
     cluster_by: str | None = None
     sparse: bool = False
+    optional: StructType = field(default_factory=StructType)
 
     @cached_property
     def version(self) -> Version:

@@ -109,6 +109,9 @@ def test_compaction_does_not_take_late_rows_for_a_new_copy_of_their_date(lake, d
     backfill(lake, days(1, 1, 1, 2))
     compact(lake)
     assert batches(lake) == [(1, 1), (1, 1), (1, 2), (2, 1)]
+    extract_with_lookback(lake, days(1, 1, 1, 2), dates=1)
+    compact(lake)
+    assert batches(lake) == [(1, 1), (1, 1), (1, 2), (2, 3)]
 
 
 def test_a_slow_system_keeps_its_own_mark_across_a_stop(spark, lake):

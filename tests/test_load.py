@@ -4,7 +4,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starload.checks import CheckFailed
 from starload.plans.load import run_load
+from starload.plans.system_marks import extract_per_system
 from starload.schemas import ATTRIBUTES, DEALER, GRAIN_IDS, MEASURES
 from starload.sources.stored import read_table
 from starload.tables.lake import Lake
@@ -83,6 +85,16 @@ def test_the_recipe_decides_what_reaches_the_star(spark, lake, recipe, dealers):
     assert fact_by_ids(lake, "dealer_id") == dealers
 
 
+def test_a_lake_can_change_to_a_mark_per_system_but_not_back(spark, lake):
+    source = frame(spark, [sale_on(1), sale_on(5), sale_on(3, source_system="slow")])
+    run_load(lake, source.where("date_id = 'DT00001'"), until="mark")
+    extract_per_system(lake, source)
+    with pytest.raises(CheckFailed, match="a mark per system"):
+        run_load(lake, source)
+    run_load(lake, source=None)
+    assert fact_by_ids(lake, "date_id", "revenue") == values(source, "date_id", "revenue")
+
+
 def test_tasks_that_are_lost_midway_change_neither_rows_nor_figures(spark, lake):
     def die_on_first_attempt(batches):
         yield from batches

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pytest
 
+from starload.plans.load import run_load
 from starload.schemas import DEALER, LANDING_FILES, LANDING_LINES, SALE_COLUMNS, SOURCE
 from starload.streaming import ingest, monitor, star
 from starload.streaming.inbox import Inbox
@@ -49,11 +50,13 @@ def test_every_sale_reaches_bronze_and_silver_once(lake, run_with_stop):
     assert values(lake.silver.read(), "date_id") == dates
 
 
-def test_a_backlog_of_files_is_taken_in_portions(lake, inbox):
+def test_a_backlog_of_files_is_taken_in_portions_that_a_load_carries_on(lake, inbox):
     for revenue in range(3):
         arrive(inbox, [sale(revenue=revenue)])
     ingest.ingest_sales(lake, Inbox(inbox.folder, portion_bytes=1))
     assert values(lake.bronze.read(), "batch_id") == [1, 2, 3]
+    run_load(lake, source=None, recipe="streamed")
+    assert fact_by_ids(lake, "revenue", "units_sold") == [(3, 3)]
 
 
 def test_a_repeat_is_recognised_years_later(lake, run_with_stop):
