@@ -189,7 +189,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--deliveries", help="a folder of files to prepare first")
     origin.add_argument("--database", type=Path, help="JSON file: url, table, properties, readers")
     origin.add_argument("--no-extract", action="store_true", help="start from bronze as it is")
-    own.add_argument("--silver", choices=load.SILVER_RECIPES, default="plain", help="its recipe")
+    own.add_argument("--silver", choices=load.SILVER_RECIPES, help="its recipe, which is kept")
     own.add_argument("--late-days", type=int, default=0, help="how far to look back for late rows")
 
     own = command(_extract, naming)

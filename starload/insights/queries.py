@@ -1,6 +1,6 @@
 """Each insight as a named query on a folder of tables or a lake.
 
-The predictive ones learn from two years and are shown for the third, so that they can be judged.
+The predictive ones learn from two years and are shown for the third, beside what really happened.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -95,17 +95,17 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     return [tuple(row) for row in hot.collect()]
 
 
-def pruning_filter(rows: DataFrame, name: str) -> Column:
+def pruning_filter(rows: DataFrame, name: str, listed: int = LISTED_VALUES) -> Column:
     """A filter that parquet scans can skip files by, true for at least the column's values.
 
-    The least values are listed. If there are more, everything above them passes too.
+    The least values are ``listed``. If there are more, everything above them passes too.
     """
-    least = rows.select(name).distinct().orderBy(F.asc_nulls_first(name)).take(LISTED_VALUES)
+    least = rows.select(name).distinct().orderBy(F.asc_nulls_first(name)).take(listed)
     values = [value for (value,) in least if value is not None]
     condition = F.col(name).isin(values)
     if len(values) < len(least):
         condition |= F.isnull(name)
-    if len(least) == LISTED_VALUES:
+    if len(least) == listed:
         condition |= F.col(name) > values[-1]
     return condition
 

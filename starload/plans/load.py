@@ -5,10 +5,12 @@ as first load, as nightly load and as restart after a stop, and running it twice
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starload.checks import require_equal
 from starload.functions.dates import days_through
 from starload.plans.bronze import backfill
 from starload.plans.dimensions import refresh_dimensions
@@ -31,7 +33,6 @@ SILVER_RECIPES = {
     "plain": refresh_silver,
     "cleansed": partial(refresh_silver, cleanse=True),
     "gated": append_passing_batches,
-    "streamed": lambda lake: None,
 }
 
 log = logging.getLogger(__name__)
@@ -40,16 +41,16 @@ log = logging.getLogger(__name__)
 def run_load(
     lake: Lake,
     source: Source | None,
-    recipe: str = "plain",
+    recipe: str | None = None,
     late_days: int = 0,
     until: str = "fact",
 ) -> Merge | None:
     """Bring the lake up to date with the source, or stop after the stage named by ``until``.
 
     Delivered files go through the lake's source table first. Without a source, the load starts
-    from what other jobs have put into bronze. ``recipe`` says how bronze becomes silver, or that a
-    stream sees to it. With ``late_days``, rows that have turned up for so many days up to the mark
-    are fetched as well, and the totals of their dates are corrected.
+    from what other jobs have put into bronze. ``recipe`` says how bronze becomes silver, and is
+    remembered. With ``late_days``, rows that have turned up for so many days up to the mark are
+    fetched as well, and the totals of their dates are corrected.
 
     Every stage checks what it wrote (schema, record counts, null and duplicate keys) before it
     commits, and leaves the figures in its table's notes. Together these account for every row,
@@ -58,7 +59,7 @@ def run_load(
     stages = {
         "bronze": partial(_fill_bronze, source=source, late_days=late_days),
         "mark": settle_mark,
-        "silver": SILVER_RECIPES[recipe],
+        "silver": _silver_stage(lake, recipe),
         "dimensions": refresh_dimensions,
         "fact": refresh_fact,
     }
@@ -70,6 +71,20 @@ def run_load(
     return results.get("fact")
 
 
+def _silver_stage(lake: Lake, recipe: str | None) -> Callable[[Lake], None]:
+    """A silver that another job makes, such as a stream, is left to that job.
+
+    Once the fact rests on silver, the recipe must stay. Under another one, sales could move to new
+    grains while the totals of their old ones remained.
+    """
+    used = lake.silver.notes.get("recipe", recipe or "plain")
+    if recipe is None:
+        return SILVER_RECIPES.get(used, lambda lake: None)
+    if "silver_version" in lake.fact.notes:
+        require_equal("the recipe of the silver behind the fact", used, recipe)
+    return SILVER_RECIPES[recipe]
+
+
 def _fill_bronze(lake: Lake, source: Source, late_days: int) -> None:
     if isinstance(source, Deliveries):
         prepare_source(lake, source)

@@ -1,4 +1,4 @@
--- Defines judged: each delivered line with its typed sale, or the reason to reject it.
+-- Defines parsed: each delivered line with its typed sale, or the reason to reject it.
 WITH headers AS (
     SELECT *,
         CASE WHEN regexp_full_match(',' || header_line, '(,("([^"]|"")*"|[^",]*))+') THEN [
@@ -46,7 +46,7 @@ WITH headers AS (
         left(raw_dealer_name, 200) AS dealer_name,
         left(raw_product_name, 200) AS product_name
     FROM picked
-), judged AS (
+), parsed AS (
     SELECT *,
         CASE
             WHEN raw_revenue IS NOT NULL AND revenue IS NULL THEN 'revenue'

@@ -13,6 +13,8 @@ from starload.tables.table import Draft, Table
 
 # A table below this size is rewritten sooner than searched, which also joins its small folders.
 SMALL_TABLE_BYTES = 4 * 2**20
+# A folder found in error is rewritten for nothing, so the search lists a decade's dates exactly.
+SEARCHED_VALUES = 4_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ def folders_sharing(table: Table, rows: DataFrame, name: str) -> list[str]:
     """The table's folders that may share a value of the named column with ``rows``."""
     if not table.version.folders or input_bytes(table.read()) < SMALL_TABLE_BYTES:
         return table.version.folders
-    return table.folders_where(pruning_filter(rows, name))
+    return table.folders_where(pruning_filter(rows, name, SEARCHED_VALUES))
 
 
 def replace_matching(

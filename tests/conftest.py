@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from starload.session import start_session
 from starload.tables.lake import Lake
 from tests.awkward import awkward_tables, write_tables
-from tests.support import NO_BROADCAST, settings
+from tests.support import NO_BROADCAST, dividing_all_tables, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,11 +54,9 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Divide and search even the smallest tables, as happens to large ones."""
-    monkeypatch.setattr("starload.tables.table.BUCKET_BYTES", 1)
-    monkeypatch.setattr("starload.tables.table.MAX_BUCKETS", 4)
-    monkeypatch.setattr("starload.tables.merge.SMALL_TABLE_BYTES", 0)
+def large_tables() -> Iterator[None]:
+    with dividing_all_tables():
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload.operators.sizes import cores
 from starload.operators.star import keys_to_ids
+from starload.registry import Query
 from starload.schemas import SOURCE
 from starload.sources.stored import DECLARED
+from starload.specification import specifying_sql
 from starload.tables.lake import Lake
 from starload.tables.table import Table
 
@@ -135,6 +139,38 @@ def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
         assert all(map(_agree, row, wanted_row)), f"{row} != {wanted_row}"
 
 
+def compare_with_sql(
+    spark: SparkSession, queries: Mapping[str, Query], tables_dir: str, as_if_large: bool = False
+) -> dict[str, Future]:
+    """Each query's finished comparison with its SQL. They run side by side, to save time."""
+
+    def compare(query: Query) -> None:
+        assert_matches_sql(query(spark, tables_dir), specifying_sql(query), tables_dir)
+
+    with ExitStack() as stack:
+        if as_if_large:
+            stack.enter_context(settings(spark, NO_BROADCAST))
+            stack.enter_context(dividing_all_tables())
+        pool = stack.enter_context(ThreadPoolExecutor(cores(spark)))
+        # This one reads the gold tables by name, which any other trial lake would take over.
+        alone = queries.keys() & {"gold_catalog_publish"}
+        started = {}
+        for names in (alone, queries.keys() - alone):
+            started |= {name: pool.submit(compare, queries[name]) for name in sorted(names)}
+            wait(started.values())
+    return started
+
+
+@contextmanager
+def dividing_all_tables() -> Iterator[None]:
+    """Divide and search even the smallest tables, as happens to large ones."""
+    with (
+        patch.multiple("starload.tables.table", BUCKET_BYTES=1, MAX_BUCKETS=4),
+        patch("starload.tables.merge.SMALL_TABLE_BYTES", 0),
+    ):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start with."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -15,19 +15,19 @@ from tests.support import frame, sale, values
 each_check = pytest.mark.parametrize("check", baselines.CHECKS, ids=lambda check: check.__name__)
 
 
-def judge(spark, tables_dir: str, check) -> None:
+def assess(spark, tables_dir: str, check) -> None:
     result = named_queries()[check.__name__](spark, tables_dir)
     check(pd.read_parquet(Path(tables_dir, "source_cars.parquet")), result.toPandas())
 
 
 @each_check
 def test_on_ordinary_tables(spark, medium_dir, check):
-    judge(spark, medium_dir, check)
+    assess(spark, medium_dir, check)
 
 
 @each_check
 def test_on_awkward_tables_too_large_to_broadcast(spark, awkward_dir, no_broadcast, check):
-    judge(spark, awkward_dir, check)
+    assess(spark, awkward_dir, check)
 
 
 @each_check

@@ -85,6 +85,15 @@ def test_the_recipe_decides_what_reaches_the_star(spark, lake, recipe, dealers):
     assert fact_by_ids(lake, "dealer_id") == dealers
 
 
+def test_the_recipe_is_remembered_and_cannot_change_under_a_fact(spark, lake):
+    run_load(lake, frame(spark, [sale_on(1, dealer_id="D1 ")]), "cleansed")
+    later = frame(spark, [sale_on(2, dealer_id=" D1")])
+    with pytest.raises(CheckFailed, match="recipe"):
+        run_load(lake, later, "plain")
+    run_load(lake, later)
+    assert fact_by_ids(lake, "dealer_id") == ["D1", "D1"]
+
+
 def test_a_lake_can_change_to_a_mark_per_system_but_not_back(spark, lake):
     source = frame(spark, [sale_on(1), sale_on(5), sale_on(3, source_system="slow")])
     run_load(lake, source.where("date_id = 'DT00001'"), until="mark")

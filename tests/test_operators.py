@@ -69,9 +69,8 @@ def test_lookup_in_a_small_table_does_not_move_the_rows(skewed, labels):
 
 
 @pytest.mark.parametrize("wanted", [[], [None], [5, 1], [None, 0, 2, 4, 6, 8]])
-def test_pruning_filter_lets_all_wanted_values_pass(spark, monkeypatch, wanted):
-    monkeypatch.setattr(lookup, "LISTED_VALUES", 3)
-    condition = lookup.pruning_filter(frame(spark, zip(wanted), "n int"), "n")
+def test_pruning_filter_lets_all_wanted_values_pass(spark, wanted):
+    condition = lookup.pruning_filter(frame(spark, zip(wanted), "n int"), "n", listed=3)
     passed = values(frame(spark, zip([None, *range(10)]), "n int").where(condition))
     assert set(wanted) <= set(passed) and len(passed) < 11
 

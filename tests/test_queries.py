@@ -8,26 +8,20 @@ from starload.plans.queries import silver_build, silver_preview
 from starload.registry import named_queries
 from starload.specification import specifying_sql
 from tests import baselines
-from tests.support import assert_matches_sql, run_sql, values
+from tests.support import compare_with_sql, run_sql, values
 
 SPECIFIED = {name: query for name, query in named_queries().items() if specifying_sql(query)}
-each_query = pytest.mark.parametrize("query", SPECIFIED.values(), ids=list(SPECIFIED))
 
 
-@each_query
-def test_on_ordinary_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), specifying_sql(query), small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
+    return compare_with_sql(spark, SPECIFIED, folder, as_if_large=request.param == "awkward_dir")
 
 
-@each_query
-@pytest.mark.usefixtures("no_broadcast", "large_tables")
-def test_on_awkward_tables_handled_like_large_ones(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), specifying_sql(query), awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), specifying_sql(query), empty_dir)
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_result_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_preview_shows_ten_whole_rows_of_silver(spark, awkward_dir):
@@ -38,6 +32,6 @@ def test_preview_shows_ten_whole_rows_of_silver(spark, awkward_dir):
 
 
 def test_queries_without_sql_have_a_test_of_another_kind():
-    judged = {check.__name__ for check in baselines.CHECKS}
-    others = set(named_queries()) - set(SPECIFIED) - judged
+    assessed = {check.__name__ for check in baselines.CHECKS}
+    others = set(named_queries()) - set(SPECIFIED) - assessed
     assert others == {"silver_preview", "missing_revenue_estimates"}
