@@ -1 +1,9 @@
 """Incremental lakehouse loads and star-schema analytics for vehicle sales, on Spark."""
+
+from starload.checks import CheckFailed
+from starload.plans.load import run_load
+from starload.sources.database import DatabaseTable
+from starload.sources.deliveries import Deliveries
+from starload.tables.lake import Lake
+
+__all__ = ["CheckFailed", "DatabaseTable", "Deliveries", "Lake", "run_load"]

@@ -1,11 +1,12 @@
 """The command line, as a scheduler would call it."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from starload.cli import main
-from starload.schemas import CAPITALISED_NAMES, SALE_COLUMNS
+from starload.schemas import CAPITALISED_NAMES, LANDING_FILES, LANDING_LINES, SALE_COLUMNS
 from tests.support import fact_by_ids, frame, sale, sale_on, values, write_file
 
 # A delivery made up for the test.
@@ -65,6 +66,17 @@ def test_a_streamed_star_can_be_restated_from_a_source(lake, run, tmp_path):
     assert fact_by_ids(lake, "date_id", "revenue") == [("DT00001", 90), ("DT00002", 100)]
 
 
+def test_the_stream_of_lines_needs_the_headers(lake, run, tmp_path):
+    header = ",".join(SALE_COLUMNS)
+    known = [(1, "may.csv", "web", datetime(2020, 6, 1), header)]
+    files = write_file(tmp_path / "files.parquet", known, LANDING_FILES)
+    write_file(tmp_path / "inbox" / "a.parquet", [(1, 2, DELIVERY[1])], LANDING_LINES)
+    with pytest.raises(SystemExit, match="needs --files"):
+        run("stream", "lines", tmp_path / "inbox")
+    run("stream", "lines", tmp_path / "inbox", "--files", files)
+    assert values(lake.source.read(), "revenue") == [700]
+
+
 def test_a_warehouse_with_other_names_keeps_its_keys_and_its_sql(spark, run, tmp_path):
     columns = "Branch_ID string, BranchName string, dim_branch_key int"
     frame(spark, [("B1", "Old Yard", 41)], columns).write.parquet(str(tmp_path / "old"))

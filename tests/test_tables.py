@@ -1,6 +1,7 @@
 """Tables: all-or-nothing writes, merges by key, backlogs, and names in the catalog."""
 
 import os
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,19 @@ def test_the_catalog_name_follows_every_commit(spark, table, pairs, tmp_path):
     assert values(spark.table("gold.pairs")) == [(4, "new")]
 
 
+@pytest.mark.parametrize(("old_folders", "new_folders"), [(1, 1), (1, 2), (2, 1), (2, 2)])
+def test_a_name_can_be_taken_over_from_a_lake_that_is_gone(
+    spark, table, pairs, old_folders, new_folders
+):
+    def fill(target: Table, folders: int) -> None:
+        target.commit([target.stage(pairs((key, "a"))).folders[0] for key in range(folders)])
+
+    with TemporaryDirectory() as folder:
+        fill(Table(spark, folder, PAIRS, table.name), old_folders)
+    fill(table, new_folders)
+    assert spark.table(table.name).count() == new_folders
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, pairs):
     pairs((1, "precious")).write.saveAsTable("gold.managed")
     with pytest.raises(ValueError, match="would delete its data"):
