@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where the loss of an executor cannot touch them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starload import files
 from starload.operators.figures import observed
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _session_folders: dict[tuple[str, str], str] = {}
 
 
@@ -33,6 +37,20 @@ def materialize_with_figures(rows: DataFrame, **figures: Column) -> tuple[DataFr
     return materialize(rows), observation.get
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs local disk for its largest step, not for all together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
