@@ -20,7 +20,6 @@ from starload.operators.sizes import cores
 from starload.operators.star import keys_to_ids
 from starload.registry import Query
 from starload.schemas import SOURCE
-from starload.sources.stored import DECLARED
 from starload.specification import specifying_sql
 from starload.tables.lake import Lake
 from starload.tables.table import Table
@@ -121,10 +120,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, over the stored tables in a folder."""
     with duckdb.connect() as database:
-        for name in DECLARED:
-            path = Path(tables_dir, f"{name}.parquet")
+        for path in Path(tables_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else str(path)
-            database.read_parquet(files).create_view(name)
+            database.read_parquet(files).create_view(path.stem)
         return pa.table(database.sql(sql).arrow())
 
 
