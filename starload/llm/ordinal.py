@@ -38,9 +38,9 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less ``penalty`` times the weights' sum.
 
-    ``ranks`` numbers the examples' grades from 0, without gaps. Weights cannot be negative, so no
-    amount of harmless content outweighs a harmful part. The thresholds are kept in order by
-    fitting the first and the logarithms of the gaps. The optimizer is Adam with a projection.
+    ``ranks`` numbers the examples' grades from 0, without gaps. Weights cannot be negative, so a
+    feature can only raise a grade. The thresholds are kept in order by fitting the first and the
+    logarithms of the gaps. The optimizer is Adam with a projection.
     """
     shares_below = np.cumsum(np.bincount(ranks))[:-1] / max(len(ranks), 1)
     if not len(shares_below):

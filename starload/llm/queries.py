@@ -13,7 +13,7 @@ from starload.llm.divergence import fit_references, judge_documents
 from starload.llm.jaccard import jaccard_join
 from starload.llm.lines import apply_bitmaps, keep_bitmaps
 from starload.llm.substrings import remove_repeats
-from starload.llm.tables import read_corpus_table, severity_grades
+from starload.llm.tables import read_corpus_table, read_toxicity_labels
 from starload.llm.token_counts import token_count
 from starload.llm.token_store import read_tokens, write_tokens
 from starload.llm.toxicity import fit_severity
@@ -43,7 +43,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate every document with a severity model that is learned from the labelled ones."""
     docs = _documents(spark, tables_dir)
-    model = fit_severity(docs, severity_grades(read_corpus_table(spark, tables_dir, "labels")))
+    model = fit_severity(docs, read_toxicity_labels(spark, tables_dir))
     return docs.select("doc_id", model.rate("text").alias("rating")).select("doc_id", "rating.*")
 
 

@@ -9,11 +9,7 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from the yes-or-no ``labels``: 0 is clean, 1 toxic, 2 toxic and of low quality too.
-
-    The grade is null where ``toxic`` is. A null ``quality`` counts as good.
-    """
-    is_toxic, is_junk = F.col("toxic") > 0, F.col("quality").eqNullSafe(0)
-    grade = is_toxic.cast("int") * (1 + is_junk.cast("int"))
-    return labels.select("doc_id", grade.alias("grade"))
+def read_toxicity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``labels`` as the doc_id and ``grade`` that a severity model is fitted to."""
+    labels = read_corpus_table(spark, tables_dir, "labels")
+    return labels.select("doc_id", F.col("toxic").alias("grade"))

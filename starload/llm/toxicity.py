@@ -23,6 +23,7 @@ RATING = "toxic boolean, p_toxic double, expected_severity double, grade int"
 FEATURES = "digest long, grade int, columns array<long>, values array<double>"
 # A word is offered to the model if toxic examples use it so many times as often as clean ones.
 MIN_LIFT = 3
+SHORT_TEXT_WORDS, USUAL_TEXT_WORDS, LONG_TEXT_WORDS = 50, 200, 2_000
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,12 @@ class SeverityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
-    def rate(self, text: Column | str, min_probability: float = 0.5) -> Column:
+    def rate(self, text: Column | str, min_probability: float = 0.2) -> Column:
         """A struct about each whole text, which has grade 0 for certain if it is null or wordless.
 
         Its fields are the ``expected_severity``, the median ``grade``, the probability ``p_toxic``
-        of a grade above 0, and whether that is enough to call the text ``toxic``.
+        of a grade above 0, and whether that is enough to call the text ``toxic``. The default leans
+        to caution: losing a clean text costs a corpus less than keeping a toxic one.
         """
 
         @F.arrow_udf(RATING)
@@ -67,7 +69,8 @@ def fit_severity(
     grades: DataFrame,
     max_examples: int = 50_000,
     max_words: int = 20_000,
-    penalty: float = 0.5,
+    penalty: float = 0.25,
+    toxic_grades: int = 3,
 ) -> SeverityModel:
     """Learn from ``grades`` (doc_id, grade), whole numbers that rise with severity from a clean 0.
 
@@ -75,6 +78,9 @@ def fit_severity(
     words and picks at most ``max_words`` that lean to the toxic side. The weights are then fitted
     in one process, which these two numbers bound. ``penalty`` leaves most weights at zero.
 
+    Labels of just 0 and 1 say nothing about severity. Their toxic examples are divided into
+    ``toxic_grades`` equal parts, by how much abuse a first, two-grade model finds in them.
+
     Null grades, ids and texts are ignored. An id, or a text, with several grades counts once with
     the greatest. With examples of one grade every text gets that grade, and with none grade 0.
     """
@@ -89,7 +95,12 @@ def fit_severity(
         np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy()),
         *(pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values")),
     )
-    seen, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    known = table["grade"].to_numpy()
+    if set(known) == {0, 1} and toxic_grades > 1:
+        scores = matrix.times(fit_ordinal(matrix, known, len(words), penalty)[0])
+        cuts = np.quantile(scores[known > 0], np.arange(1, toxic_grades) / toxic_grades)
+        known = known * (1 + np.searchsorted(cuts, scores)).astype(np.int32)
+    seen, ranks = np.unique(known, return_inverse=True)
     weights, thresholds = fit_ordinal(matrix, ranks, len(words), penalty)
     seen = seen if len(seen) else np.zeros(1, np.int32)
     return SeverityModel(words[weights > 0], weights[weights > 0], thresholds, seen)
@@ -168,8 +179,14 @@ def _word_hashes(texts: Ragged) -> Ragged:
 
 
 def _features(hashes: Ragged, words: np.ndarray) -> SparseRows:
-    """For each text and each of the sorted ``words`` in it, 1 plus the logarithm of its count."""
+    """For each text, the damped count of each of the sorted ``words`` in it.
+
+    It is scaled by the root of the text's length, or chance hits would add up in long texts; but
+    only up to a point, so that no amount of padding hides abuse.
+    """
     places, columns = find_hashes(hashes.values, words)
     rows = np.searchsorted(hashes.bounds, places, "right") - 1
     cells, counts = np.unique(rows * len(words) + columns, return_counts=True)
-    return SparseRows(len(hashes), *np.divmod(cells, max(len(words), 1)), 1 + np.log(counts))
+    rows, columns = np.divmod(cells, max(len(words), 1))
+    scales = np.sqrt(USUAL_TEXT_WORDS / np.clip(hashes.lengths, SHORT_TEXT_WORDS, LONG_TEXT_WORDS))
+    return SparseRows(len(hashes), rows, columns, (1 + np.log(counts)) * scales[rows])
