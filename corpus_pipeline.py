@@ -12,7 +12,7 @@ from starload.llm import bpe
 from starload.llm.contamination import drop_leaks
 from starload.llm.jaccard import drop_near_copies
 from starload.llm.lines import apply_bitmaps, keep_bitmaps
-from starload.llm.tables import read_corpus_table, severity_grades
+from starload.llm.tables import read_corpus_table, read_toxicity_labels
 from starload.llm.toxicity import fit_severity
 from starload.llm.vocabulary import BYTE_BPE_RANKS, Vocabulary
 from starload.operators.scratch import freeing_shuffles, materialize
@@ -20,7 +20,7 @@ from starload.operators.scratch import freeing_shuffles, materialize
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones takes to be toxic."""
-    model = fit_severity(docs, severity_grades(read_corpus_table(spark, sf_dir, "labels")))
+    model = fit_severity(docs, read_toxicity_labels(spark, sf_dir))
     return docs.where(~model.rate("text")["toxic"])
 
 
