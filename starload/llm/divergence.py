@@ -53,7 +53,7 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.15
+    max_character_distance: float = 0.18
     max_word_distance: float = 0.3
 
 
