@@ -46,7 +46,8 @@ def test_exactly_the_occurrences_within_the_budget_are_found(percent):
 @pytest.mark.parametrize("block_chars", [60, 10_000])
 def test_leaks_are_found_in_any_number_of_blocks(spark, block_chars):
     # The questions are made up for the test.
-    river, sums = "Which river flows through the town of Aldmoor?", "What is seventeen times twelve?"
+    river = "Which river flows through the town of Aldmoor?"
+    sums = "What is seventeen times twelve?"
     rows = [(1, river), (1, river), (2, sums), (None, sums), (3, "the"), (4, None), (5, " " * 30)]
     items = frame(spark, rows, "item_id long, text string")
     filler = " ".join(prose(random.Random(0), 50_000))

@@ -81,6 +81,7 @@ def test_a_text_must_resemble_its_own_language_even_if_a_third_of_it_is_junk(spa
 
 
 def test_the_verdicts_agree_with_the_quality_labels(spark, medium_dir):
-    judged = quality_verdicts(spark, medium_dir).toPandas().merge(stored_table(medium_dir, "labels"))
+    labels = stored_table(medium_dir, "labels")
+    judged = quality_verdicts(spark, medium_dir).toPandas().merge(labels)
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.05

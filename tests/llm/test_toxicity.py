@@ -37,7 +37,8 @@ def test_withheld_texts_get_their_grade(spark):
         return " ".join(prose(draw, draw.randrange(5, 80), 300) + offensive)
 
     grades = draw.choices([0, 0, 0, 1, 2, 5], k=900)
-    texts = [*map(text_of, grades), " ".join(["harmless"] * 100_000 + ["vexwort"] * 2)]
+    padded = [" ".join(["harmless"] * 100_000 + ["vexwort"] * count) for count in (2, 2_000)]
+    texts = [*map(text_of, grades), *padded]
     docs = documents(spark, [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0])])
     known = [*enumerate(grades[:600]), (0, None), (None, 5), (-1, 5), (1, 0)]
     model = fit_severity(docs, frame(spark, known, GRADES), max_examples=500)
@@ -47,8 +48,8 @@ def test_withheld_texts_get_their_grade(spark):
     assert np.mean([rated[n].grade == grades[n] for n in withheld]) >= 0.97
     assert np.mean([abs(rated[n].expected_severity - grades[n]) for n in withheld]) < 0.15
     assert all(rated[n].toxic == (grades[n] > 0) for n in withheld)
-    assert rated[900].toxic and rated[901] == (False, 0, 0, 0)
-    assert not any(rated[901 + n].toxic for n in range(len(ODD_TEXTS)))
+    assert rated[900].toxic and rated[901].grade == 5 and rated[902] == (False, 0, 0, 0)
+    assert not any(rated[902 + n].toxic for n in range(len(ODD_TEXTS)))
 
 
 @pytest.mark.parametrize(("known", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 3), (2, 3)], 3)])

@@ -40,7 +40,8 @@ def by_hand(url: str | None) -> tuple:
 
 def test_the_longest_rule_for_a_host_or_its_parents_decides(judge):
     draw = random.Random(0)
-    hosts = ["org", "Example.ORG", "a.b.example.org", "notexample.org", "x.com", "x.com:80", "É.com"]
+    hosts = ["org", "Example.ORG", "a.b.example.org", "notexample.org"]
+    hosts += ["x.com", "x.com:80", "É.com"]
     paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/19?x=/de/", "/en/2", "/de/\n", "/fr/#a"]
     urls = [f"{draw.choice(['http', 'x'])}://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.org/es/", "://", "a?u=http://x.com/de/1", "h://" + "a." * 9_000]
