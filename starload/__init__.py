@@ -3,7 +3,7 @@
 from starload.checks import CheckFailed
 from starload.plans.load import run_load
 from starload.sources.database import DatabaseTable
-from starload.sources.deliveries import Deliveries
+from starload.sources.deliveries import Deliveries, Dialect
 from starload.tables.lake import Lake
 
-__all__ = ["CheckFailed", "DatabaseTable", "Deliveries", "Lake", "run_load"]
+__all__ = ["CheckFailed", "DatabaseTable", "Deliveries", "Dialect", "Lake", "run_load"]

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from starload.plans import bronze, extract, fact, landing, load, publish, repair, system_marks
 from starload.registry import named_queries
 from starload.reports.incremental import refresh_report
-from starload.schemas import CAPITALISED_NAMES, PLAIN_NAMES
+from starload.schemas import CAPITALISED_NAMES, PLAIN_NAMES, SALE_COLUMNS
 from starload.session import start_session
 from starload.sources import stored
 from starload.sources.database import DatabaseTable
-from starload.sources.deliveries import Deliveries
+from starload.sources.deliveries import Deliveries, Dialect
 from starload.streaming import ingest, monitor, star
 from starload.streaming.inbox import Inbox
 from starload.tables.lake import Lake
@@ -53,8 +53,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _adopt(lake: Lake, options: Namespace) -> None:
-    """Start the lake from existing parquet tables, without copying them."""
+    """Start the lake from existing parquet tables. Only the star is copied into it."""
     stored.adopt_tables(lake, options.tables_dir, *options.tables)
+    for table in lake.existing_tables():
+        if table.name and table.progress.adopted:
+            table.commit([])
 
 
 def _copy(lake: Lake, options: Namespace) -> None:
@@ -107,14 +110,7 @@ def _stream(lake: Lake, options: Namespace) -> None:
 
 def _export(lake: Lake, options: Namespace) -> None:
     """Export the star as one wide table, and print where it is."""
-    print(publish.export_flat(lake.fact.read(), lake.dimension_rows(), options.folder).location)
-
-
-def _mirror(lake: Lake, options: Namespace) -> None:
-    """Merge a table's changes into a Delta or Iceberg copy, and print the version reached."""
-    table = stored.tables_by_name(lake)[options.table]
-    publish.mirror_changes(table, options.since_version, options.target)
-    print(table.version.number)
+    print(publish.export_flat(lake.fact.read(), lake.dimension_rows(), options.folder).path)
 
 
 def _query(lake: Lake, options: Namespace) -> None:
@@ -129,10 +125,10 @@ def _sql(lake: Lake, options: Namespace) -> None:
 
 
 def _status(lake: Lake, options: Namespace) -> None:
-    """Print each table's version, its latest figures, and the folders that it no longer uses."""
+    """Print each table's commits, its latest figures, and where its replaced files lie."""
     for table in lake.existing_tables():
-        state = {"table": table.path, "version": table.version.number, **table.notes}
-        print(json.dumps(state | {"unused": table.unused_paths()}))
+        state = {"table": table.path, "commits": table.commits, **table.notes}
+        print(json.dumps(state | {"unused": table.unused_paths}))
 
 
 def _source_rows(lake: Lake, options: Namespace) -> DataFrame:
@@ -142,8 +138,10 @@ def _source_rows(lake: Lake, options: Namespace) -> DataFrame:
 
 
 def _deliveries(options: Namespace) -> Deliveries:
-    names, line_end = NAMES[options.names], LINE_ENDS[options.line_end]
-    return Deliveries(options.deliveries, options.pattern, names=names, line_end=line_end)
+    names, optional = NAMES[options.names], tuple(options.optional)
+    dialect = Dialect(names, options.loose_names, optional, options.number_commas)
+    line_end = LINE_ENDS[options.line_end]
+    return Deliveries(options.deliveries, options.pattern, dialect=dialect, line_end=line_end)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -169,6 +167,9 @@ def _parser() -> ArgumentParser:
     naming.add_argument("--names", choices=NAMES, default="plain", help="how columns are spelt")
     files.add_argument("--pattern", default="*", help="the name or pattern of the files to load")
     files.add_argument("--line-end", choices=LINE_ENDS, default="crlf")
+    files.add_argument("--loose-names", action="store_true", help="ignore case and underscores")
+    files.add_argument("--number-commas", action="store_true", help="allow commas in numbers")
+    files.add_argument("--optional", nargs="+", choices=SALE_COLUMNS, default=(), metavar="column")
     result.add_argument("--output", help="a new folder to write the result to as parquet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     source_help = "parquet sales to read instead of the lake's source table"
@@ -207,12 +208,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("inbox", help="the folder that files arrive in")
     own.add_argument("--files", help="parquet that holds the header and sender of each file_id")
 
-    command(_export).add_argument("folder", help="the folder to keep the exports in")
-
-    own = command(_mirror)
-    own.add_argument("table", choices=stored.STAR_TABLES)
-    own.add_argument("target", help="the catalog name of the copy")
-    own.add_argument("--since-version", type=int, default=0, help="what the last run printed")
+    command(_export).add_argument("folder", help="the folder to write the export to")
 
     own = command(_query, result)
     own.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

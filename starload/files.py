@@ -1,5 +1,7 @@
 """The few file operations that tables need, on whichever file system Spark is set up for."""
 
+import json
+from collections.abc import Mapping
 from contextlib import closing
 from uuid import uuid4
 
@@ -32,6 +34,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_parquet(spark: SparkSession, folder: str) -> list[str]:
+    """The parquet files in a folder and in its partitions, by their path within it."""
+    found = []
+    for name in list_names(spark, folder):
+        if "=" in name:
+            found += [f"{name}/{inner}" for inner in list_parquet(spark, f"{folder}/{name}")]
+        elif name.endswith(".parquet"):
+            found.append(name)
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
@@ -57,6 +70,29 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise FileExistsError(destination)
 
 
+def move_all(spark: SparkSession, moves: Mapping[str, str], agenda: str, spare: str) -> None:
+    """Move files in turn. They are first listed in ``agenda``, so a stop loses none of the moves.
+
+    ``spare`` is a path that nothing else begins with; the agenda ends up beside it.
+    """
+    create_text(spark, agenda, json.dumps({**moves, agenda: f"{spare}.moves"}))
+    finish_moves(spark, agenda)
+
+
+def finish_moves(spark: SparkSession, agenda: str) -> None:
+    """Make those moves of an ``agenda`` that are still due, if there is one."""
+    if not exists(spark, agenda):
+        return
+    system, _ = _locate(spark, agenda)
+    as_path = _path_class(spark)
+    for path, destination in json.loads(read_text(spark, agenda)).items():
+        target = as_path(destination)
+        if not system.exists(target):
+            system.mkdirs(target.getParent())
+            if not system.rename(as_path(path), target):
+                raise OSError(f"cannot move {path} to {destination}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name, which goes again when the application ends."""
     system, location = _locate(spark, f"{parent}/starload-{uuid4().hex}")
@@ -65,6 +101,10 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,6 +9,9 @@ START_MARK = "DT00000"
 DAY_NUMBERS = range(100_000)
 FIRST_YEAR, LAST_YEAR = 1900, 2100
 LISTED_DAYS = 250
+# The large tables have one partition for so many days.
+PERIOD_DAYS = 128
+KEY_PERIODS = 1024
 
 
 def has_valid_date_id() -> Column:
@@ -43,6 +46,20 @@ def day_number() -> Column:
     return F.substring("date_id", 3, 5).try_cast("int")
 
 
+def date_id_period() -> Column:
+    """The number of the period that date_id lies in; -1 if it has no digits to tell."""
+    return F.coalesce(F.floor(day_number() / PERIOD_DAYS).cast("int"), F.lit(-1))
+
+
+def date_key_period() -> Column:
+    """The number of the period that dim_date_key lies in; -1 for null.
+
+    Dates get their keys in the order of time. Sparse keys of other origin wrap around.
+    """
+    period = F.pmod(F.floor(F.col("dim_date_key") / PERIOD_DAYS), KEY_PERIODS)
+    return F.coalesce(period.cast("int"), F.lit(-1))
+
+
 def as_date_id(number: Column) -> Column:
     """The date id of a day number."""
     return F.format_string("DT%05d", number)

@@ -32,6 +32,7 @@ def field_text(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def whole_number(field: Column, kind: DataType) -> Column:
+def whole_number(field: Column, kind: DataType, with_commas: bool = False) -> Column:
     """A plain decimal number without its fraction; null if it is none or does not fit ``kind``."""
-    return F.regexp_extract(field, _NUMBER, 1).try_cast(kind)
+    digits = F.replace(field, F.lit(",")) if with_commas else field
+    return F.regexp_extract(digits, _NUMBER, 1).try_cast(kind)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.frames import literal_frame
+from starload.operators.frames import literal_frame, union_all
 from starload.operators.parallel import run_for_each
 from starload.operators.sizes import (
     comes_straight_from_files,
@@ -73,7 +73,7 @@ def look_up_each(
         # Where each task can hash its part of a large table, the many rows need not be sorted.
         is_hashed = tuple(on) in hot and fits_hash_join(table)
         if pieces := hot.get(tuple(on)):
-            rows, table = _salted(rows, table, on, pieces)
+            rows, table = (side.drop("_pieces") for side in _salted(rows, table, on, pieces))
             on = [*on, "_salt"]
         table = table.hint("shuffle_hash") if is_hashed else table
         join = null_safe_join if null_safe else _plain_join
@@ -81,6 +81,29 @@ def look_up_each(
     return rows.drop("_draw")
 
 
+def match_once(incoming: DataFrame, stored: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """The rows of both sides after a single shuffle, with what a merge does to each as ``name``.
+
+    Incoming rows, one per key, are ``inserted`` or ``updated``. Stored rows, of which a key may
+    have any number, are ``kept`` or ``replaced``. Null matches null, and hot keys are salted.
+    """
+    key = F.xxhash64(*on, *map(F.isnull, on))
+    new = incoming.withColumns({"_key": key, "_is_new": F.lit(True)})
+    old = stored.withColumns({"_key": key, "_is_new": F.lit(False)})
+    drawn = old.withColumn("_draw", _repeatable_draw(stored))
+    both = union_all(_salted(drawn, new, ["_key"], hot_keys(old, ["_key"])))
+
+    is_new, alike = F.col("_is_new"), Window.partitionBy("_key", "_salt", *on)
+    was_stored = ~F.min(is_new).over(alike) | (F.col("_pieces") > 1)
+    outcome = (
+        F.when(is_new, F.when(was_stored, "updated").otherwise("inserted"))
+        .when(F.max(is_new).over(alike), "replaced")
+        .otherwise("kept")
+    )
+    matched = both.withColumn(name, outcome).where(~is_new | (F.col("_salt") == 0))
+    return matched.select(*incoming.columns, name)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each key that would overload a task, and the pieces to cut its rows into.
 
@@ -129,7 +152,7 @@ def _salted(
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(pieces, F.xxhash64(*on) == F.col("_hot"), "left").fillna({"_pieces": 1})
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*side.columns, "_pieces", salt.alias("_salt"))
 
     one_piece = F.pmod(F.xxhash64("_draw"), "_pieces")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))

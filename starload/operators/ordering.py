@@ -16,11 +16,19 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33
+ONE_RANGE_ROWS = 100_000
 
 
-def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows from 1 in an order that tells all apart, however they are partitioned."""
+def with_row_number(
+    rows: DataFrame, order: Order, name: str, count: int | None = None
+) -> DataFrame:
+    """Number the rows from 1 in an order that tells all apart, however they are partitioned.
+
+    If their ``count`` is known and fits one range, no ranges have to be drawn and written down.
+    """
     place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1) + 1
+    if count is not None and count <= ONE_RANGE_ROWS:
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, place)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = _with_range_offsets(in_order.withColumn("_place", place), F.lit(1))
     return ranged.select(*rows.columns, (F.zeroifnull("_before") + F.col("_place")).alias(name))

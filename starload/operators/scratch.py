@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,22 @@ from starload.operators.figures import observed
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _session_folders: dict[tuple[str, str], str] = {}
+_CREATING = Lock()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's checkpoint folder that lasts as long as the application."""
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's part of the cluster's checkpoint folder, which goes when it ends."""
     parent = _checkpoint_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _session_folders:
-        _session_folders[owner] = files.create_temporary_folder(spark, parent)
-    return f"{_session_folders[owner]}/{purpose}-{uuid4().hex}"
+    with _CREATING:
+        if owner not in _session_folders:
+            _session_folders[owner] = files.create_temporary_folder(spark, parent)
+    return _session_folders[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the ``scratch_folder``."""
+    return f"{scratch_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

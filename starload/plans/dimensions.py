@@ -4,18 +4,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starload.checks import require_equal
 from starload.operators.frames import aggregate_by_sorting, union_all
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_row_number
 from starload.operators.parallel import run_for_each, run_together
-from starload.operators.scratch import materialize
+from starload.operators.scratch import materialize_with_figures
 from starload.operators.star import Dimensions
 from starload.schemas import DIMENSIONS, TEXT, Dimension
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
+from starload.tables.merge import replace_matching
 
 
 def refresh_dimensions(lake: Lake) -> None:
@@ -50,7 +50,8 @@ def find_members(sales: DataFrame, dimension: Dimension, newest_by: str = "date_
 def greatest_key(dimension: Dimension, *holders: DataFrame) -> int:
     """The greatest of the dimension's keys in any of the tables; 0 if they hold none."""
     keys = union_all(rows.select(dimension.key) for rows in holders)
-    return keys.agg(F.coalesce(F.max(dimension.key), F.lit(0))).first()[0]
+    greatest = keys.dropna().orderBy(F.desc(dimension.key)).first()
+    return 0 if greatest is None else greatest[0]
 
 
 def key_new_members(
@@ -60,9 +61,7 @@ def key_new_members(
 
     There are no gaps, and every run and every cluster gives the same keys.
     """
-    new = members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
-    numbered = with_row_number(new, [dimension.id], dimension.key)
-    return numbered.select((F.col(dimension.key) + last_key).alias(dimension.key), *members.columns)
+    return _keyed(_not_stored(members, stored, dimension), dimension, last_key)
 
 
 def merge_members(
@@ -72,26 +71,31 @@ def merge_members(
 
     Whether this is a first load is told by whether the table exists. If the members come from only
     a portion of the sales, a stored name gives way only to a newer one. Portions in any order
-    therefore end the same as all sales at once.
+    therefore end the same as all sales at once. Stored rows are rewritten only if one has changed.
     """
     table, key = lake.dimensions[dimension], dimension.key
-    extra = StructType([f for f in members.schema if f.name not in dimension.schema.names])
-    stored = table.read(extra=extra)
-    overwrites = table.exists and dimension.attribute is not None
-    found, last_key = run_together(
-        lake.spark,
-        lambda: materialize(members) if overwrites else members,
-        lambda: _last_key(lake, dimension),
+
+    def find_changes() -> tuple[DataFrame, dict]:
+        named = _newest_names(lake, dimension, members, is_portion)
+        changes = _changes(named, table.read(), dimension, is_portion and dimension.is_renamed)
+        return materialize_with_figures(changes, updated=F.count(key))
+
+    (changes, counts), last_key = run_together(
+        lake.spark, find_changes, lambda: _last_key(lake, dimension)
     )
-    new = key_new_members(found, stored, dimension, last_key)
-    known = _overwritten(stored, found, dimension, is_portion) if overwrites else stored
-    merged = known.unionByName(new)
+    figures = {"updated": counts["updated"], "inserted": counts["rows"] - counts["updated"]}
+    notes |= {"last_key": last_key + figures["inserted"], "figures": figures}
+    if table.exists and not counts["rows"]:
+        table.commit([], **notes)
+        return
 
-    keys = stored.select(key).union(new.select(key)).dropna().distinct()
-    figures = {"inserted": F.count_if(F.col(key) > last_key)}
-    draft, key_count = run_together(lake.spark, lambda: table.stage(merged, figures), keys.count)
-    require_equal(f"distinct non-null {dimension.name} keys", key_count, draft.count)
-    table.replace(draft, last_key=last_key + draft.figures["inserted"], **notes)
+    updated = changes.where(F.isnotnull(key))
+    new = _keyed(changes.where(F.isnull(key)).drop(key), dimension, last_key, figures["inserted"])
+    has_new_key = F.col(key).between(last_key + 1, notes["last_key"])
+    draft = table.stage(updated.unionByName(new), {"new_keys": F.count_if(has_new_key)})
+    require_equal(f"new {dimension.name} keys", draft.figures["new_keys"], figures["inserted"])
+    parts = table.parts() if figures["updated"] else []
+    replace_matching(table, parts, updated.select(key), draft, **notes)
 
 
 def describe_merge(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
@@ -145,25 +149,65 @@ def in_common_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _overwritten(
-    stored: DataFrame, members: DataFrame, dimension: Dimension, is_portion: bool
+def _newest_names(
+    lake: Lake, dimension: Dimension, members: DataFrame, is_portion: bool
+) -> DataFrame:
+    """The members with the names that also beat those of earlier portions.
+
+    The winning pairs are kept in a table of their own. Entering a portion twice does not change it.
+    """
+    if not dimension.is_renamed:
+        return members
+    (newest,) = members.drop(*dimension.schema.names).columns
+    claims = members.select(dimension.id, newest, F.lit(True).alias("is_present"))
+    table = lake.table(f"state/{dimension.name}_{newest}", claims.schema.toNullable())
+    if is_portion and table.exists:
+        earlier = table.read().withColumn("is_present", F.lit(False))
+        greatest = [F.max(name).alias(name) for name in (newest, "is_present")]
+        claims = aggregate_by_sorting(claims.union(earlier), [dimension.id], *greatest)
+    winners = table.replace(claims).where("is_present")
+    return winners.select(dimension.id, f"{newest}.{dimension.attribute}")
+
+
+def _changes(
+    members: DataFrame, stored: DataFrame, dimension: Dimension, null_keeps_stored: bool
+) -> DataFrame:
+    """The new members, with a null key, and the stored rows that change, as they should be."""
+    new = _not_stored(members, stored, dimension)
+    if dimension.attribute is None:
+        return union_all([stored.limit(0), new])
+    before = stored.withColumnRenamed(dimension.attribute, "before")
+    offered = members.dropna() if null_keeps_stored else members
+    compared = look_up(before, offered, [dimension.id], "inner")
+    changed = compared.where(~F.equal_null(dimension.attribute, "before")).drop("before")
+    return union_all([changed, new])
+
+
+def _not_stored(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    return members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
+
+
+def _keyed(
+    new: DataFrame, dimension: Dimension, last_key: int, count: int | None = None
 ) -> DataFrame:
-    # The winning pair comes first, so that of two such structs the greater has the newer name.
-    names = [*members.drop(*dimension.schema.names).columns, dimension.attribute]
-    updates = members.select(dimension.id, F.struct(*names).alias("update"))
-    choose = F.greatest if is_portion and dimension.is_renamed else F.coalesce
-    values = choose("update", F.struct(*names))
-    matched = look_up(stored, updates, [dimension.id])
-    return matched.withColumns({name: values[name] for name in names}).select(*stored.columns)
+    numbered = with_row_number(new, [dimension.id], dimension.key, count)
+    return numbered.select((F.col(dimension.key) + last_key).alias(dimension.key), *new.columns)
 
 
 def _last_key(lake: Lake, dimension: Dimension) -> int:
-    """The greatest key ever used. It is remembered, so only adopted tables are scanned for it.
+    """The greatest key ever used. It is remembered, so only adopted tables are scanned and checked.
 
     An adopted fact may hold keys that the dimension has lost. A new member must not get their rows.
     """
     table = lake.dimensions[dimension]
     last_key = table.notes.get("last_key")
     if last_key is None and (table.exists or lake.fact.exists):
-        last_key = greatest_key(dimension, table.read(), lake.fact.read())
+        stored = table.read()
+        keys = stored.groupBy(dimension.key).count()
+        faulty, last_key = run_together(
+            lake.spark,
+            lambda: keys.where(F.isnull(dimension.key) | (F.col("count") > 1)).take(1),
+            lambda: greatest_key(dimension, stored, lake.fact.read()),
+        )
+        require_equal(f"null or repeated {dimension.name} keys", faulty, [])
     return last_key or 0

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from starload.checks import require_equal
 from starload.functions.sales import any_null, rev_per_unit, row_count, sum_or_zero, sums
-from starload.operators.frames import union_all
-from starload.operators.lookup import look_up, pruning_filter
+from starload.operators.frames import surplus_copies, union_all
+from starload.operators.lookup import look_up, match_once, pruning_filter
+from starload.operators.matching import matching
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, ids_to_keys
 from starload.schemas import AMOUNTS, DATE, FACT, GRAIN_IDS, GRAIN_KEYS, MEASURES, TIMESTAMP
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
-from starload.tables.merge import Merge, folders_sharing, replace_matching
-from starload.tables.table import Table
+from starload.tables.merge import replace_matching
+from starload.tables.table import Commit, Table
 
 
 def fact_rows(sales: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
@@ -32,12 +33,6 @@ def grain_totals(rows: DataFrame, **further: Column) -> DataFrame:
     return totals.withColumn("rev_per_unit", rev_per_unit()).select(*FACT.names, *further)
 
 
-def folders_with_dates(lake: Lake, sales: DataFrame) -> list[str]:
-    """The folders of the fact that may hold a date of these sales."""
-    dates = ids_to_keys(sales.select(DATE.id), {DATE: lake.dimensions[DATE].read()})
-    return folders_sharing(lake.fact, dates, DATE.key)
-
-
 def create_fact(lake: Lake, silver: DataFrame) -> DataFrame:
     """Create the fact with one row per sale, nothing summed, and return it as written."""
     if lake.fact.exists:
@@ -49,43 +44,46 @@ def create_fact(lake: Lake, silver: DataFrame) -> DataFrame:
     return lake.fact.replace(draft)
 
 
-def merge_fact(lake: Lake, silver: DataFrame, all_ids_known: bool = False, **notes: Any) -> Merge:
+def merge_fact(lake: Lake, silver: DataFrame, all_ids_known: bool = False, **notes: Any) -> Commit:
     """Sum the sales per grain and let each total replace what is stored for its grain.
 
     Totals replace and are not added, so repeating a merge is harmless. For the same reason
     ``silver`` must hold all sales of every grain that it touches. The table is created if absent.
     An id that its dimension lacks gives a null key, or with ``all_ids_known`` fails the merge.
+
+    Only the files that hold a date of these sales are read, matched and rewritten.
     """
-    table, folders = lake.fact, folders_with_dates(lake, silver)
+    table, dimensions = lake.fact, lake.dimension_rows()
     flagged = silver.withColumn("lacks_id", any_null(*GRAIN_IDS))
-    incoming = fact_rows(flagged, lake.dimension_rows(), "lacks_id")
-    # The stored keys go through the same shuffle, which tells updates from inserts without a join.
-    stored = table.read(folders).select(*GRAIN_KEYS)
-    totals = grain_totals(
-        union_all([incoming, stored]),
-        was_stored=F.bool_or(F.isnull("lacks_id")),
-        _sales=F.count("lacks_id"),
-        _lacks_id=F.bool_and("lacks_id"),
-    ).where(F.col("_sales") > 0)
+    incoming = fact_rows(flagged, dimensions, "lacks_id")
+    totals = grain_totals(incoming, _sales=F.count("*"), _lacks_id=F.bool_and("lacks_id"))
+    dates = ids_to_keys(silver.select(DATE.id), {DATE: dimensions[DATE]})
+    if parts := table.parts_sharing(dates, DATE.key):
+        merged = match_once(totals, table.read(parts), GRAIN_KEYS, "_outcome")
+        outcome = F.col("_outcome")
+    else:
+        merged, outcome = totals, "inserted"
 
     draft, expected = run_together(
-        lake.spark, lambda: table.stage(totals, _merge_figures()), silver.count
+        lake.spark, lambda: table.stage(merged, _merge_figures(outcome), outcome), silver.count
     )
     require_equal("sales summed into the fact", draft.figures["sales"], expected)
     if all_ids_known:
         require_equal("grains whose id found no key", draft.figures["unknown_grains"], 0)
-    changed = folders if draft.figures["updated"] else []
-    replaced = draft.rows.where("was_stored").select(*GRAIN_KEYS)
-    return replace_matching(table, changed, replaced, draft, **notes)
+    return table.commit([draft], parts, **notes)
 
 
-def outcomes(merge: Merge) -> DataFrame:
-    """The fact after ``merge_fact``, each row with its ``outcome``: inserted, updated or kept."""
-    written = F.when(F.col("was_stored"), "updated").otherwise("inserted")
-    return merge.labelled("outcome", written, "kept")
+def change_feed(merge: Commit) -> DataFrame:
+    """The rows that ``merge_fact`` has ``added`` and ``removed``, to bring a copy up to date with.
 
+    A total that equals the row that it replaced is left out.
+    """
+    net = surplus_copies(merge.written, merge.replaced, "copies")
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
+    return net.select(*FACT.names, change, F.abs("copies").alias("copies"))
 
-def refresh_fact(lake: Lake) -> Merge | None:
+
+def refresh_fact(lake: Lake) -> Commit | None:
     """Merge the dates that have new silver rows, from all silver rows of those dates.
 
     Returns None if the fact has seen all of silver.
@@ -95,13 +93,17 @@ def refresh_fact(lake: Lake) -> Merge | None:
         return None
     behind = [table.name for table in lake.dimensions.values() if not backlog.is_stored_in(table)]
     require_equal("dimensions that have yet to take in silver", behind, [])
-    sales = lake.silver.read()
-    if not backlog.is_everything:
-        sales = sales.where(pruning_filter(backlog.rows, "date_id"))
+    sales = backlog.rows if backlog.is_everything else sales_on_dates_of(lake, backlog.rows)
     return merge_fact(lake, sales, all_ids_known=True, **backlog.notes)
 
 
-def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Merge:
+def sales_on_dates_of(lake: Lake, sales: DataFrame) -> DataFrame:
+    """All silver rows that have exactly one of these sales' dates, from just their partitions."""
+    dates = materialize(sales.select(DATE.id).distinct())
+    return matching(lake.silver.read(where=lake.silver.near(dates, DATE.id)), dates)
+
+
+def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Commit:
     """Rebuild the known dates that rows have arrived for since a time, from all their rows."""
     dimensions = lake.dimension_rows()
     late = source.where(F.col("inserted_at") >= F.lit(arrived_since).cast(TIMESTAMP))
@@ -109,8 +111,8 @@ def restate_late_dates(lake: Lake, source: DataFrame, arrived_since: str) -> Mer
     dates = materialize(dimensions[DATE].join(touched, DATE.id, "left_semi"))
     rows = fact_rows(source.where(pruning_filter(dates, DATE.id)), dimensions | {DATE: dates})
     draft = lake.fact.stage(grain_totals(rows.where(F.isnotnull(DATE.key))))
-    folders = folders_sharing(lake.fact, dates, DATE.key)
-    return replace_matching(lake.fact, folders, dates.select(DATE.key), draft)
+    parts = lake.fact.parts_sharing(dates, DATE.key)
+    return replace_matching(lake.fact, parts, dates.select(DATE.key), draft)
 
 
 def merge_conflicts(lake: Lake) -> Table:
@@ -127,8 +129,8 @@ def merge_fact_strictly(lake: Lake, silver: DataFrame) -> DataFrame:
     """
     table = lake.fact
     incoming = materialize(fact_rows(silver, lake.dimension_rows()))
-    touched = folders_sharing(table, incoming, DATE.key)
-    stored, untouched = table.read(touched), table.folders_besides(touched)
+    touched = table.parts_sharing(incoming, DATE.key)
+    stored = table.read(touched)
     matches = materialize(_matches(incoming, stored))
 
     count = F.col("matches")
@@ -137,27 +139,27 @@ def merge_fact_strictly(lake: Lake, silver: DataFrame) -> DataFrame:
         name: F.when(count == 1, F.col(f"incoming_{name}")).otherwise(F.col(name))
         for name in MEASURES.names
     }
-    revised = look_up(stored, matches, GRAIN_KEYS).withColumns(taken | {"outcome": outcome})
+    revised = look_up(stored, matches, GRAIN_KEYS).withColumns(taken | {"_outcome": outcome})
     counted = look_up(incoming, matches.select(*GRAIN_KEYS, "matches"), GRAIN_KEYS)
-    inserted = counted.where(count.isNull()).withColumn("outcome", F.lit("inserted"))
-    merged = union_all(rows.select(*FACT.names, "outcome") for rows in (revised, inserted))
+    inserted = counted.where(count.isNull()).withColumn("_outcome", F.lit("inserted"))
+    merged = union_all(rows.select(*FACT.names, "_outcome") for rows in (revised, inserted))
     draft, _ = run_together(
         lake.spark,
-        lambda: table.stage(merged),
+        lambda: table.stage(merged, kind=F.col("_outcome")),
         lambda: merge_conflicts(lake).replace(counted.where(count > 1).select(*FACT.names)),
     )
-    table.exchange(touched, draft)
-    return draft.rows.unionByName(table.read(untouched).withColumn("outcome", F.lit("kept")))
+    table.commit([draft], touched)
+    return table.read_with_kinds("outcome")
 
 
-def _merge_figures() -> dict[str, Column]:
+def _merge_figures(outcome: Column | str) -> dict[str, Column]:
     sales, lacks_key = F.col("_sales"), any_null(*GRAIN_KEYS)
     return {
         "sales": sum_or_zero(sales),
         "sales_lacking_a_key": sum_or_zero(sales, lacks_key),
         "sales_repeating_a_grain": sum_or_zero(sales - 1),
         "unknown_grains": F.count_if(lacks_key & ~F.col("_lacks_id")),
-        "updated": F.count_if("was_stored"),
+        "updated": F.count_if(F.lit(outcome) == "updated"),
     }
 
 

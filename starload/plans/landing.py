@@ -1,62 +1,81 @@
 """Source preparation: delivered comma-separated files become typed rows of the source table."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.checks import require_equal
+from starload.checks import CheckFailed, require_equal
 from starload.functions.delimited import field_text, split_fields, whole_number
-from starload.operators.frames import computed_once, on_all_cores
-from starload.operators.lookup import look_up
+from starload.functions.text import lower_ascii
+from starload.operators.frames import computed_once, on_all_cores, union_all
+from starload.operators.lookup import look_up, pruning_filter
 from starload.operators.parallel import run_together
+from starload.operators.scratch import materialize, materialize_with_figures
 from starload.schemas import (
+    LANDING_LINES,
     MAX_TEXT_LENGTH,
-    PLAIN_NAMES,
     REJECTED_LINES,
     SALE,
     SALE_COLUMNS,
     SALE_NUMBERS,
     SALE_TEXTS,
     SOURCE,
+    TRIED_WITH,
+)
+from starload.sources.deliveries import (
+    Deliveries,
+    Dialect,
+    as_files_and_lines,
+    list_deliveries,
+    read_raw_lines,
 )
-from starload.sources.deliveries import Deliveries, as_files_and_lines, read_raw_lines
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
+from starload.tables.merge import replace_matching
+from starload.tables.table import Table
+
+LINE_BREAK = r"[\r\n]"
+NAMED_FILES = 10
 
 
 def prepare_source(lake: Lake, deliveries: Deliveries) -> DataFrame:
     """Append the good lines of the deliveries to the source table, and quarantine the others.
 
-    The source table is created if absent. Returns the appended rows. A file that an earlier run
-    took in is skipped; one that was delivered again, or changed, is a new file and is appended.
-    Every line is first kept as delivered, so a run that stops can be finished without the files.
+    The source table is created if absent. Returns the appended rows. A file that was delivered
+    again, or changed, is a new file and is appended. Of a file that an earlier run took in, only
+    the lines that were rejected under another dialect are tried again, and those that now load
+    leave the quarantine. So no line is loaded twice, and repeating a run appends nothing.
+
+    A file with other line ends than expected fails the run before anything is recorded. Every line
+    is first kept as delivered, so a run that stops later can be finished without the files.
     """
-    _load_landed_lines(lake, deliveries.names)
-    landed = lake.landed_lines
-    known = landed.read().where(F.col("block_start") == 0).select("file_id").distinct()
-    draft = landed.stage(read_raw_lines(lake.spark, deliveries, known if landed.exists else None))
-    if draft.count or not landed.exists:
-        landed.append(draft)
-    return _load_landed_lines(lake, deliveries.names)
+    _distribute_parsed_lines(lake)
+    _land(lake, deliveries)
+    _parse(lake, deliveries)
+    return _distribute_parsed_lines(lake)
 
 
-def file_layouts(files: DataFrame, names: Mapping[str, str] = PLAIN_NAMES) -> DataFrame:
+def file_layouts(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Add what each file's header says about it.
 
-    A file is ``loadable`` if its header has each sale column exactly once, spelt as in ``names``.
-    ``positions`` then tells which of its ``field_count`` fields holds each of them.
+    A file is ``loadable`` if its header has each sale column exactly once, or at most once if it is
+    optional. ``positions`` then tells which of its ``field_count`` fields holds each of them.
     """
-    fields = F.col("_header")
-    wanted = F.lit([names[column] for column in SALE_COLUMNS])
+
+    def spelt(names: Column) -> Column:
+        if not dialect.loose_names:
+            return names
+        return F.transform(names, lambda name: lower_ascii(F.replace(name, F.lit("_"))))
 
     def mentions(name: Column) -> Column:
         return F.size(fields) - F.size(F.array_remove(fields, name))
 
-    missing = F.array_except(wanted, fields)
+    fields = F.col("_header")
+    wanted = spelt(F.lit([dialect.names[column] for column in SALE_COLUMNS]))
+    needed = [dialect.names[column] for column in SALE_COLUMNS if column not in dialect.optional]
+    missing = F.array_except(spelt(F.lit(needed)), fields)
     repeated = F.filter(wanted, lambda name: mentions(name) > 1)
     others = F.filter(fields, lambda name: ~F.array_contains(wanted, name))
-    header = F.coalesce(split_fields(F.col("header_line")), F.array())
+    header = F.coalesce(spelt(split_fields(F.col("header_line"))), F.array())
     return files.withColumn("_header", header).select(
         *files.columns,
         F.array_join(F.sort_array(missing), ",").alias("missing_columns"),
@@ -70,16 +89,14 @@ def file_layouts(files: DataFrame, names: Mapping[str, str] = PLAIN_NAMES) -> Da
     )
 
 
-def parse_lines(
-    files: DataFrame, lines: DataFrame, names: Mapping[str, str] = PLAIN_NAMES
-) -> DataFrame:
+def parse_lines(files: DataFrame, lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Each line with its typed sale, or with the ``reason`` why it cannot be loaded.
 
     The reason is the first that applies of ``header`` (unknown file or unusable header),
     ``quoting``, ``field_count`` and ``number``, for which ``bad_column`` names the first culprit.
     Empty fields become null, long text is cut, and numbers lose their fraction.
     """
-    layouts = file_layouts(files, names).where("loadable")
+    layouts = file_layouts(files, dialect).where("loadable")
     layouts = layouts.select("file_id", "source_system", "fetched_at", "field_count", "positions")
     placed = look_up(on_all_cores(lines), layouts, ["file_id"], keys_from=lines)
     split = computed_once(placed, {"fields": split_fields(F.col("line_text"))})
@@ -96,7 +113,10 @@ def parse_lines(
     picked = computed_once(split, fields | {"misshapen": misshapen})
 
     raw = {name: F.col(f"raw_{name}") for name in SALE_COLUMNS}
-    numbers = {name: whole_number(raw[name], SALE[name].dataType) for name in SALE_NUMBERS}
+    numbers = {
+        name: whole_number(raw[name], SALE[name].dataType, dialect.number_commas)
+        for name in SALE_NUMBERS
+    }
     texts = {name: F.substring(field_text(raw[name]), 1, MAX_TEXT_LENGTH) for name in SALE_TEXTS}
     unconverted = [F.when((raw[name] != "") & F.isnull(name), name) for name in SALE_NUMBERS]
     bad_column = F.when(F.isnull("misshapen"), F.coalesce(*unconverted))
@@ -114,25 +134,89 @@ def accepted_sales(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).select(*SOURCE.names, "file_id", "line_no")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be loaded, unchanged and with the reason."""
-    return parsed.where(F.isnotnull("reason")).select(*REJECTED_LINES.names)
+def rejected_lines(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The parsed lines that cannot be loaded, unchanged, with the reason and ``kept`` columns."""
+    return parsed.where(F.isnotnull("reason")).select(*REJECTED_LINES.names, *kept)
 
 
-def _load_landed_lines(lake: Lake, names: Mapping[str, str]) -> DataFrame:
-    """Parse the landed lines that the source table has not seen. It commits last."""
-    backlog = find_backlog(lake.landed_lines, lake.source, "landing_version")
-    if backlog is None or not lake.landed_lines.exists:
-        return lake.source.read([])
-    files, lines = as_files_and_lines(backlog.rows)
-    parsed = parse_lines(files, lines, names)
-    sales, rejects, delivered = run_together(
+def _land(lake: Lake, deliveries: Deliveries) -> None:
+    """Keep the lines of the new files as they are, unless a header shows other line ends."""
+    landed, is_first_block = lake.landed_lines, F.col("block_start") == 0
+    known = landed.read().where(is_first_block).select("file_id").distinct()
+    lines = read_raw_lines(lake.spark, deliveries, known if landed.exists else None)
+    draft = landed.stage(lines, {"with_breaks": F.count_if(F.col("line_text").rlike(LINE_BREAK))})
+    if draft.figures["with_breaks"]:
+        files, _ = as_files_and_lines(draft.rows.where(is_first_block))
+        is_broken = F.regexp_replace("header_line", '"[^"]*+"', "").rlike(LINE_BREAK)
+        if broken := files.where(is_broken).select("file_name").take(NAMED_FILES):
+            names = ", ".join(name for (name,) in broken)
+            raise CheckFailed(f"the line ends of {names} are not {deliveries.line_end!r}")
+    if draft.count or not landed.exists:
+        landed.append(draft)
+
+
+def _parse(lake: Lake, deliveries: Deliveries) -> None:
+    """Parse the newly landed lines and those to try again, once for source and quarantine."""
+    table, dialect = lake.parsed_lines, deliveries.dialect
+    portions = {}
+    if backlog := find_backlog(lake.landed_lines, table, "landing_version"):
+        portions[False] = as_files_and_lines(backlog.rows)
+    dialects = {*table.notes.get("dialects", []), dialect.digest}
+    if len(dialects) > 1 and (again := _lines_to_retry(lake, deliveries)):
+        portions[True] = again
+    if not portions:
+        return
+
+    parsed = union_all(
+        parse_lines(files, lines, dialect).withColumn("is_retry", F.lit(is_retry))
+        for is_retry, (files, lines) in portions.items()
+    )
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    parsed = parsed.withColumns({"line_text": rejected_text, "tried_with": F.lit(dialect.digest)})
+    figures = {"rejected": F.count("reason"), "retried": F.count_if("is_retry")}
+    draft, delivered = run_together(
         lake.spark,
-        lambda: lake.source.stage(accepted_sales(parsed)),
-        lambda: lake.rejected_lines.stage(rejected_lines(parsed)),
-        lines.count,
+        lambda: table.stage(parsed, figures),
+        union_all(lines for _, lines in portions.values()).count,
     )
-    require_equal("accepted plus rejected lines", sales.count + rejects.count, delivered)
-    if not backlog.is_stored_in(lake.rejected_lines):
-        lake.rejected_lines.append(rejects, **backlog.notes)
-    return lake.source.append(sales, **backlog.notes, figures={"rejected_lines": rejects.count})
+    require_equal("accepted plus rejected lines", draft.count, delivered)
+    table.replace(draft, landing_version=lake.landed_lines.commits, dialects=sorted(dialects))
+
+
+def _lines_to_retry(lake: Lake, deliveries: Deliveries) -> tuple[DataFrame, DataFrame] | None:
+    """The files and lines of these deliveries that were rejected under another dialect."""
+    is_due = F.col("tried_with") != deliveries.dialect.digest
+    rejected = lake.rejected_lines.read(extra=TRIED_WITH, where=is_due).select(*LANDING_LINES.names)
+    named = materialize(list_deliveries(lake.spark, deliveries))
+    lines, figures = materialize_with_figures(look_up(rejected, named, ["file_id"], "left_semi"))
+    if not figures["rows"]:
+        return None
+    has_header = (F.col("block_start") == 0) & pruning_filter(lines, "file_id")
+    return as_files_and_lines(lake.landed_lines.read(where=has_header))[0], lines
+
+
+def _distribute_parsed_lines(lake: Lake) -> DataFrame:
+    """Let source and quarantine catch up with the parsed lines; return what the source gained."""
+    source, quarantine, parsed = lake.source, lake.rejected_lines, lake.parsed_lines
+    notes, figures = {"parsed_version": parsed.commits}, parsed.notes.get("figures")
+
+    def is_behind(table: Table) -> bool:
+        return table.notes.get("parsed_version", 0) != parsed.commits
+
+    def load() -> DataFrame:
+        if not is_behind(source):
+            return source.read([])
+        draft = source.stage(accepted_sales(parsed.read()))
+        require_equal("loaded lines", draft.count, figures["rows"] - figures["rejected"])
+        return source.append(draft, **notes, figures={"rejected_lines": figures["rejected"]})
+
+    def set_aside() -> None:
+        if not is_behind(quarantine):
+            return
+        draft = quarantine.stage(rejected_lines(parsed.read(), "tried_with"))
+        require_equal("quarantined lines", draft.count, figures["rejected"])
+        retried = parsed.read().where("is_retry").select("file_id", "line_no")
+        parts = quarantine.parts_sharing(retried, "file_id") if figures["retried"] else []
+        replace_matching(quarantine, parts, retried, draft, **notes)
+
+    return run_together(lake.spark, load, set_aside)[0]

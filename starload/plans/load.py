@@ -23,8 +23,7 @@ from starload.plans.silver import refresh_silver
 from starload.sources.database import DatabaseTable, read_days
 from starload.sources.deliveries import Deliveries
 from starload.tables.lake import Lake
-from starload.tables.merge import Merge
-from starload.tables.table import Table
+from starload.tables.table import Commit, Table
 
 Source = DataFrame | Table | DatabaseTable | Deliveries
 
@@ -44,7 +43,7 @@ def run_load(
     recipe: str | None = None,
     late_days: int = 0,
     until: str = "fact",
-) -> Merge | None:
+) -> Commit | None:
     """Bring the lake up to date with the source, or stop after the stage named by ``until``.
 
     Delivered files go through the lake's source table first. Without a source, the load starts

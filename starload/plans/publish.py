@@ -1,32 +1,37 @@
-"""Handing the star to its readers: as catalog tables, as one wide table, or as its changes."""
+"""Handing the star to its readers: as catalog tables, or as one wide table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload import files
 from starload.checks import require_equal
 from starload.functions.sales import row_count, sum_or_zero
-from starload.operators.frames import surplus_copies, union_all
-from starload.operators.lookup import look_up, pruning_filter
+from starload.operators.frames import union_all
 from starload.operators.parallel import run_for_each, run_together
-from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, keys_to_ids
-from starload.schemas import ATTRIBUTES, GRAIN_IDS, MEASURES, TEXT, schema
+from starload.schemas import ATTRIBUTES, GRAIN_IDS, LONG, MEASURES, TEXT, schema
 from starload.tables.catalog import by_path
 from starload.tables.lake import Lake
 from starload.tables.table import Table
 
 FLAT_SALES = schema(schema(**dict.fromkeys(GRAIN_IDS + ATTRIBUTES, TEXT)), MEASURES)
+READINGS = schema(
+    table_name=TEXT,
+    rows_by_name=LONG,
+    rows_by_path=LONG,
+    revenue_by_name=LONG,
+    revenue_by_path=LONG,
+)
 
 
 def publish_star(lake: Lake, fact: DataFrame, dimensions: Dimensions) -> None:
-    """Copy a star unchanged into the gold layer, as five external tables of one folder each."""
+    """Copy a star unchanged into the gold layer, as five external tables."""
     lake.create_schemas()
     contents = {lake.dimensions[dimension]: rows for dimension, rows in dimensions.items()}
     contents[lake.fact] = fact
 
     def publish(table: Table) -> None:
-        draft = table.stage(contents[table], in_one_folder=True)
-        table.commit(draft.folders, **dict.fromkeys(table.notes) | {"figures": draft.figures})
+        table.replace(contents[table], **dict.fromkeys(table.notes))
 
     run_for_each(lake.spark, contents, publish)
 
@@ -37,7 +42,7 @@ def describe_published(lake: Lake) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         named = spark.sql(f"SELECT * FROM {table.name}")
-        at_path = spark.sql(f"SELECT count(*) FROM {by_path(table.location)}")
+        at_path = spark.sql(f"SELECT count(*) FROM {by_path(table.path)}")
         return (
             named.groupBy(*named.columns)
             .agg(row_count("copies"))
@@ -54,53 +59,26 @@ def describe_published(lake: Lake) -> DataFrame:
     return union_all(run_for_each(spark, [*lake.dimensions.values(), lake.fact], describe))
 
 
+def take_readings(lake: Lake) -> list[tuple]:
+    """The ``READINGS`` that SQL gives right now for silver and the star, by name and by path."""
+
+    def read(table: Table) -> tuple:
+        revenue = "sum(revenue)" if "revenue" in table.columns.names else "NULL"
+        named, at_path = (
+            lake.spark.sql(f"SELECT count(*), {revenue} FROM {origin}").first()
+            for origin in (table.name, by_path(table.path))
+        )
+        name = table.name.removeprefix(lake.schema_prefix)
+        return name, named[0], at_path[0], named[1], at_path[1]
+
+    return run_for_each(lake.spark, [lake.silver, *lake.dimensions.values(), lake.fact], read)
+
+
 def export_flat(fact: DataFrame, dimensions: Dimensions, folder: str) -> Table:
-    """Replace the export in ``folder`` by the fact with its members. Tools read ``location``."""
-    export = Table(fact.sparkSession, folder, FLAT_SALES)
+    """Replace the export in ``folder`` by the fact with its members."""
+    export = Table(fact.sparkSession, files.qualified(fact.sparkSession, folder), FLAT_SALES)
     flat = keys_to_ids(fact, dimensions, attributes=True).select(*FLAT_SALES.names)
     draft, expected = run_together(fact.sparkSession, lambda: export.stage(flat), fact.count)
     require_equal("exported rows", draft.count, expected)
     export.replace(draft)
     return export
-
-
-def changes_since(table: Table, version: int) -> DataFrame:
-    """The rows ``added`` and ``removed`` since a version, to bring a copy up to date with.
-
-    Only the folders that differ are read, and a row that was written again unchanged is left out.
-    """
-    before = table.version_at(version).folders
-    gone = sorted(set(before) - set(table.version.folders))
-    net = surplus_copies(table.read(table.folders_besides(before)), table.read(gone), "copies")
-    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
-    return net.select(*table.columns.names, change, F.abs("copies").alias("copies"))
-
-
-def mirror_changes(table: Table, version: int, target: str) -> None:
-    """Apply the changes since a version to a copy in a catalog that has MERGE, in one statement.
-
-    Every changed row is deleted from ``target`` and inserted as often as the table holds it now.
-    Unlike an update, that also suits repeated rows, and applying it twice equals applying it once.
-    """
-    names = table.columns.names
-    theirs = F.struct(*(F.col(f"{target}.{name}") for name in names))
-    (
-        merge_steps(table, version)
-        .select(F.struct(*names).alias("_row"), "_delete")
-        .mergeInto(target, F.col("_delete") & (F.col("_row") == theirs))
-        .whenMatched()
-        .delete()
-        .whenNotMatched(~F.col("_delete"))
-        .insert({name: F.col(f"_row.{name}") for name in names})
-        .merge()
-    )
-
-
-def merge_steps(table: Table, version: int) -> DataFrame:
-    """Each row that changed since a version, to ``_delete``, and each present copy, to insert."""
-    names = table.columns.names
-    changed = materialize(changes_since(table, version).select(*names))
-    candidates = table.read().where(pruning_filter(changed, table.cluster_by or names[0]))
-    present = look_up(candidates, changed, names, "left_semi", null_safe=True)
-    deletions = changed.withColumn("_delete", F.lit(True))
-    return deletions.unionByName(present.withColumn("_delete", F.lit(False)))

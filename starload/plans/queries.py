@@ -57,6 +57,7 @@ LATE_DAYS = 30
 
 # When each replayed run takes place; None is now. For a drill, also the stage that it stops after.
 EXTRACT_TIMES = ("2023-01-01", "2024-01-01", "2024-07-01", None)
+LOAD_TIMES = ("2024-07-01", "2024-12-01", None)
 RESTART_DRILL = (("2023-01-01", "bronze"), ("2024-01-01", "mark"), (None, "dimensions"))
 
 
@@ -97,7 +98,8 @@ def extract_with_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract new dates and reload recent ones; show all of bronze and what was reloaded."""
     lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars")
     source = read_table(spark, tables_dir, "source_cars")
-    return extract.extract_with_lookback(lake, source).labelled("reloaded").drop("batch_id")
+    extract.extract_with_lookback(lake, source)
+    return lake.bronze.read_with_flag("reloaded").drop("batch_id")
 
 
 def bronze_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,15 +224,14 @@ def fact_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge silver's totals into the fact; show it with each row's outcome."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
-    return fact.outcomes(fact.merge_fact(lake, _silver(spark, tables_dir)))
+    fact.merge_fact(lake, _silver(spark, tables_dir))
+    return lake.fact.read_with_kinds("outcome")
 
 
 def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge silver's totals into the fact; show just the rows that this added and removed."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
-    before = lake.fact.version.number
-    fact.merge_fact(lake, _silver(spark, tables_dir))
-    return publish.changes_since(lake.fact, before)
+    return fact.change_feed(fact.merge_fact(lake, _silver(spark, tables_dir)))
 
 
 def fact_merge_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +244,8 @@ def fact_restate_late_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the fact's dates that late rows touch; show it and what was restated."""
     lake = trial_lake(spark, tables_dir, *STAR_TABLES)
     source = read_table(spark, tables_dir, "source_cars")
-    return fact.restate_late_dates(lake, source, LATE_SINCE).labelled("restated")
+    fact.restate_late_dates(lake, source, LATE_SINCE)
+    return lake.fact.read_with_flag("restated")
 
 
 def gold_catalog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +300,16 @@ def lake_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lake_tables_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay three loads; show what SQL finds after each, by every table's name and by its path."""
+    source = read_table(spark, tables_dir, "source_cars")
+    lake, readings = trial_lake(spark, tables_dir), []
+    for run_no, time in enumerate(LOAD_TIMES, start=1):
+        run_load(lake, _as_of(source, time))
+        readings += [(run_no, *reading) for reading in publish.take_readings(lake)]
+    return literal_frame(spark, readings, schema(schema(run_no=INT), publish.READINGS))
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.as_silver(read_table(spark, tables_dir, "bronze_cars"))
 
@@ -315,8 +327,8 @@ def _extracted_batch(spark: SparkSession, tables_dir: str, open_bound: bool) ->
 
 def _stored_lake_load(spark: SparkSession, tables_dir: str, late_days: int) -> DataFrame:
     lake = trial_lake(spark, tables_dir, "water_mark", "bronze_cars", *STAR_TABLES)
-    merge = run_load(lake, read_table(spark, tables_dir, "source_cars"), late_days=late_days)
-    star = keys_to_ids(fact.outcomes(merge), lake.dimension_rows())
+    run_load(lake, read_table(spark, tables_dir, "source_cars"), late_days=late_days)
+    star = keys_to_ids(lake.fact.read_with_kinds("outcome"), lake.dimension_rows())
     return star.select(*GRAIN_IDS, *MEASURES.names, "outcome")
 
 

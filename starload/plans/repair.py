@@ -8,8 +8,9 @@ from starload.operators.lookup import look_up, look_up_each
 from starload.operators.parallel import run_for_each
 from starload.operators.scratch import materialize
 from starload.operators.star import Dimensions, lowest_keys
-from starload.schemas import BOOLEAN, MEASURES, Dimension, schema
+from starload.schemas import MEASURES, Dimension
 from starload.tables.lake import Lake
+from starload.tables.table import KEPT, NEW
 
 
 def repair_star(lake: Lake) -> DataFrame:
@@ -19,14 +20,16 @@ def repair_star(lake: Lake) -> DataFrame:
     with both the old and the repaired dimensions, so readers never see a broken star, and a restart
     only has the remaining dimensions to do.
     """
-    versions = {each.name: table.version.number for each, table in lake.dimensions.items()}
+    versions = {each.name: table.commits for each, table in lake.dimensions.items()}
     begun = lake.fact.notes.get("repair", {})
-    is_resumed = begun.get("fact") == lake.fact.version.number and any(
+    is_resumed = begun.get("fact") == lake.fact.commits and any(
         begun[name] == number for name, number in versions.items()
     )
     if not is_resumed:
         repaired = repointed_fact(lake.fact.read(), lake.dimension_rows())
-        lake.fact.replace(repaired, repair=versions | {"fact": lake.fact.version.number + 1})
+        kind = F.when(F.col("_repointed"), NEW).otherwise(KEPT)
+        draft = lake.fact.stage(repaired.withColumnRenamed("repointed", "_repointed"), kind=kind)
+        lake.fact.replace(draft, repair=versions | {"fact": lake.fact.commits + 1})
 
     def collapse(dimension: Dimension) -> None:
         table = lake.dimensions[dimension]
@@ -34,7 +37,7 @@ def repair_star(lake: Lake) -> DataFrame:
         table.replace(surviving_members(table.read(), dimension), silver_version=None)
 
     run_for_each(lake.spark, lake.dimensions, collapse)
-    return lake.fact.read(extra=schema(repointed=BOOLEAN))
+    return lake.fact.read_with_flag("repointed")
 
 
 def surviving_members(members: DataFrame, dimension: Dimension) -> DataFrame:

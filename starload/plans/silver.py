@@ -52,10 +52,10 @@ def refresh_silver(lake: Lake, cleanse: bool = False, rebuild: bool = False) ->
     backlog = find_backlog(lake.bronze, lake.silver, "bronze_version", rebuild)
     if backlog is None:
         return
-    lake.bronze.check_schema()
     rows = _complete(standardized(backlog.rows)) if cleanse else as_silver(backlog.rows)
-    draft, bronze_rows, set_aside = run_together(
+    _, draft, bronze_rows, set_aside = run_together(
         lake.spark,
+        lake.bronze.check_schema,
         lambda: lake.silver.stage(rows, {"null_id_rows": F.count_if(any_null(*SALE_IDS))}),
         backlog.rows.count,
         lambda: _quarantine_incomplete(lake, backlog) if cleanse else 0,

@@ -52,7 +52,8 @@ def copy_per_system(lake: Lake, source: DataFrame) -> None:
 
     batch_id = next_batch_id(lake)
     draft = lake.bronze.stage(as_supplement(pending, batch_id, *SYSTEM.names))
-    run = {"run_no": run_log(lake).notes.get("run_no", 0) + 1, "folders": draft.folders}
+    run_no = run_log(lake).notes.get("run_no", 0) + 1
+    run = {"run_no": run_no, "batch_id": batch_id, "after_commit": lake.bronze.commits}
     lake.bronze.append(draft, last_batch=batch_id, system_run=run, fed_by="a mark per system")
 
 
@@ -70,7 +71,9 @@ def _log_last_run(lake: Lake) -> None:
     run = lake.bronze.notes.get("system_run")
     if run is None or run["run_no"] == run_log(lake).notes.get("run_no"):
         return
-    batch = lake.bronze.read(run["folders"], SYSTEM)
+    recent = lake.bronze.appended_since(run["after_commit"], SYSTEM)
+    recent = lake.bronze.read(extra=SYSTEM) if recent is None else recent
+    batch = recent.where(F.col("batch_id") == run["batch_id"])
     per_date = batch.groupBy("source_system", "date_id").agg(row_count("rows"))
     old_mark = F.coalesce(F.max("old_mark"), _first_mark(lake))
     entries = (

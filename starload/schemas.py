@@ -108,6 +108,10 @@ LANDING_FILES = schema(
 LANDING_LINES = schema(file_id=LONG, line_no=LONG, line_text=TEXT)
 REJECTED_LINES = schema(LANDING_LINES, reason=TEXT, bad_column=TEXT)
 SOURCE = schema(SALE, ARRIVAL)
+# A digest of the settings under which a line was last parsed.
+TRIED_WITH = schema(tried_with=TEXT)
+PARSED_LINES = schema(REJECTED_LINES, SOURCE, TRIED_WITH, is_retry=BOOLEAN)
+CUSTOMER_SALES = schema(SALE[:6], customer_id=LONG)
 MARK = schema(last_load=TEXT)
 BRONZE = schema(SALE, batch_id=LONG)
 # True for a bronze row that adds to the earlier batches of its date instead of copying it anew.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,25 +12,53 @@ from starload.functions.sales import row_count
 from starload.operators.frames import empty_frame
 from starload.operators.lookup import look_up
 from starload.operators.scratch import materialize
-from starload.schemas import LANDING_FILES, LANDING_LINES, LONG, PLAIN_NAMES, RAW_LINES, TIMESTAMP
+from starload.schemas import (
+    LANDING_FILES,
+    LANDING_LINES,
+    LONG,
+    PLAIN_NAMES,
+    RAW_LINES,
+    TIMESTAMP,
+    schema,
+)
 
 _MODIFIED_AT = "_metadata.file_modification_time"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender writes its files. ``names`` says what the headers call each sale column.
+
+    With ``loose_names``, they may differ from these in ASCII case and underscores. The ``optional``
+    sale columns may be absent, and are null then. With ``number_commas``, numbers may hold commas.
+    """
+
+    names: Mapping[str, str] = field(default_factory=PLAIN_NAMES.copy)
+    loose_names: bool = False
+    optional: tuple[str, ...] = ()
+    number_commas: bool = False
+
+    @property
+    def digest(self) -> str:
+        """A short text that is the same for equal dialects."""
+        names, optional = sorted(self.names.items()), sorted(self.optional)
+        settings = repr((names, self.loose_names, optional, self.number_commas))
+        return sha256(settings.encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """The deliveries in ``folder`` whose name matches ``pattern``.
 
-    A delivery is a file, or a folder of files that each have a header; ``names`` says what the
-    headers call each sale column. ``receipts`` (delivery, source_system, fetched_at) tell who sent
-    each one and when. Without them, the sender is the name of the delivery's folder, if any, and
-    the time is the file's modification time.
+    A delivery is a file, or a folder of files that each have a header. ``receipts`` (delivery,
+    source_system, fetched_at) tell who sent each one and when. Without them, the sender is the name
+    of the delivery's folder, if any, and the time is the file's modification time.
     """
 
     folder: str
     pattern: str = "*"
     receipts: DataFrame | None = None
-    names: Mapping[str, str] = field(default_factory=PLAIN_NAMES.copy)
+    dialect: Dialect = Dialect()
     line_end: str = "\r\n"
 
 
@@ -41,15 +70,13 @@ def read_raw_lines(
     Large files are split into blocks, which different tasks read.
     """
     root = files.qualified(spark, deliveries.folder)
-    paths = f"{root}/{deliveries.pattern}"
-    takes_all = deliveries.pattern == "*"
-    if takes_all and files.exists(spark, root) and not files.any_match(spark, paths):
+    if _is_empty_folder(spark, deliveries):
         return empty_frame(spark, RAW_LINES)
 
+    paths = f"{root}/{deliveries.pattern}"
     text = spark.read.text(paths, lineSep=deliveries.line_end, recursiveFileLookup=True)
     if known is not None:
-        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        text = text.where(_is_recent(listed, known))
+        text = text.where(_is_recent(list_deliveries(spark, deliveries), known))
     lines = text.select(
         _file_id(),
         F.substr(_file_path(), F.lit(len(root) + 2)).alias("file_name"),
@@ -62,6 +89,15 @@ def read_raw_lines(
     return _with_sender(new, deliveries.receipts).select(*RAW_LINES.names)
 
 
+def list_deliveries(spark: SparkSession, deliveries: Deliveries) -> DataFrame:
+    """Each delivered file's file_id and when it was modified, in ``micros``. None is opened."""
+    if _is_empty_folder(spark, deliveries):
+        return empty_frame(spark, schema(file_id=LONG, micros=LONG))
+    paths = f"{files.qualified(spark, deliveries.folder)}/{deliveries.pattern}"
+    listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listed.select(_file_id(), F.unix_micros(_MODIFIED_AT).alias("micros"))
+
+
 def as_files_and_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number stored raw lines within their file, and set the headers apart.
 
@@ -79,6 +115,12 @@ def as_files_and_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(described), numbered.where(F.col("line_no") > 1).select(*LANDING_LINES.names)
 
 
+def _is_empty_folder(spark: SparkSession, deliveries: Deliveries) -> bool:
+    """That nothing was delivered is no error, unless certain files were asked for."""
+    takes_all = deliveries.pattern == "*" and files.exists(spark, deliveries.folder)
+    return takes_all and not files.any_match(spark, f"{deliveries.folder}/*")
+
+
 def _file_path() -> Column:
     """Spark gives the path as a URI, in which a plus sign stands for itself."""
     uri = F.col("_metadata.file_path")
@@ -93,8 +135,7 @@ def _file_id() -> Column:
 
 def _is_recent(listed: DataFrame, known: DataFrame) -> Column:
     """Whether a file is no older than the oldest unknown one. The scan opens only such files."""
-    modified = listed.select(_file_id(), F.unix_micros(_MODIFIED_AT).alias("micros"))
-    (oldest,) = modified.join(known, "file_id", "left_anti").agg(F.min("micros")).first()
+    (oldest,) = listed.join(known, "file_id", "left_anti").agg(F.min("micros")).first()
     return F.col(_MODIFIED_AT) >= F.timestamp_micros(F.lit(oldest).cast(LONG))
 
 

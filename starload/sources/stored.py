@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import files, schemas
 from starload.operators.parallel import run_for_each
-from starload.operators.scratch import scratch_path
+from starload.operators.scratch import scratch_folder, scratch_path
 from starload.schemas import DIMENSIONS, PLAIN_NAMES, Dimension
 from starload.sources.deliveries import as_files_and_lines
-from starload.tables.lake import Lake
+from starload.tables.catalog import locations_in
+from starload.tables.lake import LAYERS, Lake
 from starload.tables.table import Table
 
 LANDING_TABLES = ("landing_files", "landing_lines")
@@ -27,6 +28,7 @@ DECLARED = {
     "water_mark": schemas.MARK,
     "bronze_cars": schemas.BRONZE,
     "gold_fact": schemas.FACT,
+    "customer_sales": schemas.CUSTOMER_SALES,
 } | {name: dimension.schema for dimension, name in DIMENSION_TABLES.items()}
 
 
@@ -95,18 +97,24 @@ def create_views(lake: Lake, names: Mapping[str, str] = PLAIN_NAMES) -> None:
 def trial_lake(spark: SparkSession, tables_dir: str, *names: str) -> Lake:
     """A lake in scratch space that starts from the named tables and is otherwise empty.
 
-    In a catalog that outlives the session its schemas are ``trial_silver`` and ``trial_gold``, so
-    that it does not take over the names of the real lake.
+    It never takes over the catalog names of a real lake. If the session knows one, or the catalog
+    outlives the session, its schemas are ``trial_silver`` and ``trial_gold``.
     """
-    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    lake = Lake(spark, scratch_path(spark, "lake"), "" if is_private else "trial_")
+    lake = Lake(spark, scratch_path(spark, "lake"), "" if _names_are_free(spark) else "trial_")
     adopt_tables(lake, tables_dir, *names)
     return lake
 
 
+def _names_are_free(spark: SparkSession) -> bool:
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return False
+    scratch = scratch_folder(spark).rpartition("/")[2]
+    return all(f"/{scratch}/" in path for layer in LAYERS for path in locations_in(spark, layer))
+
+
 def _table_in_lake(spark: SparkSession, root: str, name: str) -> Table:
     lake = Lake(spark, root)
-    table = lake.landed_lines if name in LANDING_TABLES else tables_by_name(lake)[name]
-    if not table.exists:
+    table = lake.landed_lines if name in LANDING_TABLES else tables_by_name(lake).get(name)
+    if table is None or not table.exists:
         raise FileNotFoundError(f"{root} holds no table {name}")
     return table

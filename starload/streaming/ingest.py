@@ -1,27 +1,25 @@
 """Streams that only add rows. They track files and not dates, so late rows are never lost."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from starload.operators.frames import unseen_rows
-from starload.operators.lookup import pruning_filter
+from starload.operators.matching import sift
 from starload.operators.parallel import run_together
+from starload.operators.scratch import materialize
 from starload.plans.bronze import as_supplement, next_batch_id
 from starload.plans.landing import accepted_sales, parse_lines, rejected_lines
 from starload.plans.silver import as_silver
-from starload.schemas import ARRIVAL, LANDING_LINES, PLAIN_NAMES, SALE, SALE_COLUMNS, SOURCE
+from starload.schemas import ARRIVAL, LANDING_LINES, SALE, SALE_COLUMNS, SOURCE
+from starload.sources.deliveries import Dialect
 from starload.streaming.inbox import Inbox, Portion, drain
 from starload.tables.lake import Lake
 
 
-def ingest_lines(
-    lake: Lake, inbox: Inbox, files: DataFrame, names: Mapping[str, str] = PLAIN_NAMES
-) -> None:
+def ingest_lines(lake: Lake, inbox: Inbox, files: DataFrame, dialect: Dialect = Dialect()) -> None:
     """Parse arriving lines by the headers in ``files``, into the source or the quarantine."""
 
     def take(portion: Portion) -> None:
-        parsed = parse_lines(files, portion.rows, names)
+        parsed = materialize(parse_lines(files, portion.rows, dialect))
         run_together(
             lake.spark,
             lambda: portion.append_once(lake.source, accepted_sales(parsed)),
@@ -51,16 +49,17 @@ def ingest_distinct_sales(lake: Lake, inbox: Inbox) -> None:
     """Append each arriving sale to silver the first time that it is seen.
 
     Repeats can be years apart, so nothing may be forgotten, and a state store would grow into a
-    second copy of silver. Silver itself is the memory instead. A repeat has the same date_id, so
-    only the portion's dates are read from it.
+    second copy of silver. Silver itself is the memory instead. It is read for the portion's dates
+    and sifted by the portion's hashes, so that only likely repeats are shuffled and compared.
     """
 
     def take(portion: Portion) -> None:
         if not portion.is_new_to(lake.silver):
             return
-        seen = lake.silver.read().select(*SALE_COLUMNS)
+        seen = portion.rows.limit(0)
         if lake.silver.exists:
-            seen = seen.where(pruning_filter(portion.rows, "date_id"))
+            nearby = lake.silver.read(where=lake.silver.near(portion.rows, "date_id"))
+            seen, _ = sift(nearby.select(*SALE_COLUMNS), portion.rows)
         sales = unseen_rows(portion.rows, seen)
         lake.silver.append(as_silver(sales), recipe="streamed", **portion.notes)
 

@@ -2,22 +2,27 @@
 
 from functools import partial
 
+from starload.operators.matching import matching
 from starload.operators.parallel import run_for_each
+from starload.operators.scratch import materialize
 from starload.plans.dimensions import find_members, merge_members
-from starload.plans.fact import fact_rows, folders_with_dates, grain_totals
+from starload.plans.fact import fact_rows, grain_totals
 from starload.plans.silver import as_silver
 from starload.schemas import (
     AMOUNTS,
     ATTRIBUTES,
+    DATE,
     DEALER,
     DIMENSIONS,
     GRAIN_IDS,
+    GRAIN_KEYS,
     SALE,
     SOURCE,
     Dimension,
 )
 from starload.streaming.inbox import Inbox, Portion, drain
 from starload.tables.lake import Lake
+from starload.tables.merge import replace_matching
 
 
 def upsert_dealers(lake: Lake, inbox: Inbox) -> None:
@@ -50,7 +55,10 @@ def _merge_dimension(
 
 
 def _add_to_fact(lake: Lake, portion: Portion) -> None:
-    """Sum the portion with the stored totals, rewriting only the folders that hold its dates."""
-    table, folders = lake.fact, folders_with_dates(lake, portion.rows)
-    arrived = fact_rows(portion.rows, lake.dimension_rows())
-    table.exchange(folders, grain_totals(arrived.unionByName(table.read(folders))), **portion.notes)
+    """Add the portion's totals to those of their grains. No other stored row is shuffled."""
+    table = lake.fact
+    arrived = materialize(grain_totals(fact_rows(portion.rows, lake.dimension_rows())))
+    grains, parts = arrived.select(*GRAIN_KEYS), table.parts_sharing(arrived, DATE.key)
+    if parts:
+        arrived = grain_totals(arrived.unionByName(matching(table.read(parts), grains)))
+    replace_matching(table, parts, grains, table.stage(arrived), **portion.notes)

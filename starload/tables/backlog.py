@@ -35,13 +35,13 @@ class Backlog:
 
 
 def find_backlog(upstream: Table, table: Table, note: str, afresh: bool = False) -> Backlog | None:
-    """The backlog since the upstream version in the table's ``note``; None if it is up to date."""
+    """The backlog since the upstream commit in the table's ``note``; None if it is up to date."""
     seen = None if afresh else table.notes.get(note)
-    if seen == upstream.version.number:
+    if seen == upstream.commits:
         return None
     added = None if seen is None else upstream.appended_since(seen)
     rows = upstream.read() if added is None else added
-    return Backlog(rows, added is None, {note: upstream.version.number})
+    return Backlog(rows, added is None, {note: upstream.commits})
 
 
 def find_arrivals(source: DataFrame | Table, table: Table) -> Backlog | None:

@@ -1,5 +1,6 @@
 """Names in the Spark catalog for parquet folders, so that SQL users can reach the lake."""
 
+import re
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -14,25 +15,28 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, columns: StructType, folder: str) -> None:
-    """Make ``name`` an external table at ``folder``. An existing one moves there in one step."""
+    """Make ``name`` an external table of all files under ``folder``, as they are now.
+
+    It has just these columns, and a new partition needs no entry in the catalog.
+    """
     with _REGISTERING:
-        if _keep_only(spark, name, "EXTERNAL"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-        else:
+        if not spark.catalog.tableExists(name):
             spark.sql(
-                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet LOCATION {_quoted(folder)}"
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
             )
+        elif spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        else:
+            raise ValueError(f"{name} is not an external table; replacing it would delete its data")
 
 
-def register_view(spark: SparkSession, name: str, columns: StructType, paths: list[str]) -> None:
-    """Make ``name`` a view of the rows under all ``paths``, replaced in one step."""
-    names = ", ".join(columns.fieldNames())
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
-    selects = [f"SELECT {names} FROM {by_path(path)}" for path in paths]
-    query = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
-    with _REGISTERING:
-        _keep_only(spark, name, "VIEW")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def locations_in(spark: SparkSession, schema: str) -> list[str]:
+    """Where the tables of a catalog schema lie; nowhere if there is no such schema."""
+    if not spark.catalog.databaseExists(schema):
+        return []
+    tables = spark.sql(f"SHOW TABLE EXTENDED IN {schema} LIKE '*'").collect()
+    return re.findall(r"^Location: (.*)", "\n".join(row.information for row in tables), re.M)
 
 
 def by_path(path: str) -> str:
@@ -40,18 +44,5 @@ def by_path(path: str) -> str:
     return f"parquet.`{path.replace('`', '``')}`"
 
 
-def _keep_only(spark: SparkSession, name: str, kind: str) -> bool:
-    """Whether ``name`` exists as ``kind``. As another kind it is dropped, if that drops no data."""
-    if not spark.catalog.tableExists(name):
-        return False
-    found = spark.catalog.getTable(name).tableType
-    if found == kind:
-        return True
-    if found not in ("VIEW", "EXTERNAL"):
-        raise ValueError(f"{name} is a {found.lower()} table; replacing it would delete its data")
-    spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
-    return False
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starload import files, schemas
+from starload.functions.dates import date_id_period, date_key_period
 from starload.schemas import DATE, DIMENSIONS, Dimension
 from starload.tables import catalog
-from starload.tables.table import Table
+from starload.tables.table import Periods, Table
+
+LAYERS = ("silver", "gold")
+BY_DATE_ID, BY_DATE_KEY = Periods(DATE.id, date_id_period), Periods(DATE.key, date_key_period)
 
 
 class Lake:
@@ -25,18 +29,23 @@ class Lake:
         self._tables: dict[str, Table] = {}
 
         self.landed_lines = self.table("landing/lines", schemas.RAW_LINES)
+        self.parsed_lines = self.table("landing/parsed", schemas.PARSED_LINES)
         self.source = self.table("source/sales", schemas.SOURCE)
-        self.rejected_lines = self.quarantine("lines", schemas.REJECTED_LINES)
+        self.rejected_lines = self.quarantine(
+            "lines", schemas.REJECTED_LINES, optional=schemas.TRIED_WITH
+        )
         self.invalid_dates = self.quarantine("invalid_dates", schemas.SOURCE)
         self.mark = self.table("state/mark", schemas.MARK)
-        origin = schemas.schema(schemas.SUPPLEMENT, schemas.ARRIVAL)
-        self.bronze = self.table("bronze/sales", schemas.BRONZE, optional=origin)
-        self.silver = self.table("silver/sales", schemas.SILVER, registered=True)
+        extra = schemas.schema(schemas.SUPPLEMENT, schemas.ARRIVAL)
+        self.bronze = self.table("bronze/sales", schemas.BRONZE, periods=BY_DATE_ID, optional=extra)
+        self.silver = self.table(
+            "silver/sales", schemas.SILVER, registered=True, periods=BY_DATE_ID
+        )
         self.dimensions = {
             dimension: self.table(f"gold/dim_{dimension.name}", dimension.schema, registered=True)
             for dimension in DIMENSIONS
         }
-        self.fact = self.table("gold/factsales", schemas.FACT, registered=True, cluster_by=DATE.key)
+        self.fact = self.table("gold/factsales", schemas.FACT, registered=True, periods=BY_DATE_KEY)
 
     def table(
         self, folder: str, columns: StructType, registered: bool = False, **layout: Any
@@ -46,9 +55,9 @@ class Lake:
         table = Table(self.spark, f"{self.root}/{folder}", columns, name, **layout)
         return self._tables.setdefault(folder, table)
 
-    def quarantine(self, name: str, columns: StructType) -> Table:
+    def quarantine(self, name: str, columns: StructType, **layout: Any) -> Table:
         """The table for the rows that a job sets aside."""
-        return self.table(f"quarantine/{name}", columns, sparse=True)
+        return self.table(f"quarantine/{name}", columns, sparse=True, **layout)
 
     def dimension_rows(self) -> dict[Dimension, DataFrame]:
         """The current rows of the four dimensions."""
@@ -60,7 +69,7 @@ class Lake:
 
     def create_schemas(self) -> None:
         """Create the silver and gold catalog schemas unless they exist."""
-        for layer in ("silver", "gold"):
+        for layer in LAYERS:
             catalog.create_schema(self.spark, self.schema_prefix + layer, f"{self.root}/{layer}")
 
     def register(self) -> None:

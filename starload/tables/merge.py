@@ -1,65 +1,33 @@
 """Row-level changes to a parquet table: replace the rows with certain keys, and keep the rest."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starload.operators.lookup import look_up, pruning_filter
-from starload.operators.sizes import input_bytes
-from starload.tables.table import Draft, Table
-
-# A table below this size is rewritten sooner than searched, which also joins its small folders.
-SMALL_TABLE_BYTES = 4 * 2**20
-# A folder found in error is rewritten for nothing, so the search lists a decade's dates exactly.
-SEARCHED_VALUES = 4_000
-
-
-@dataclass(frozen=True)
-class Merge:
-    """A table after a merge: the rows that were ``written``, and those that were ``kept``."""
-
-    written: DataFrame
-    kept: DataFrame
-
-    def labelled(self, name: str, written: Any = True, kept: Any = False) -> DataFrame:
-        """All rows of the table, with a column that tells the two kinds apart."""
-        new = self.written.select(*self.kept.columns, F.lit(written).alias(name))
-        return new.unionByName(self.kept.withColumn(name, F.lit(kept)))
-
-
-def folders_sharing(table: Table, rows: DataFrame, name: str) -> list[str]:
-    """The table's folders that may share a value of the named column with ``rows``."""
-    if not table.version.folders or input_bytes(table.read()) < SMALL_TABLE_BYTES:
-        return table.version.folders
-    return table.folders_where(pruning_filter(rows, name, SEARCHED_VALUES))
+from starload.operators.matching import not_matching
+from starload.tables.table import KEPT, Commit, Draft, Table
 
 
 def replace_matching(
-    table: Table, folders: Sequence[str], keys: DataFrame, draft: Draft | None, **notes: Any
-) -> Merge:
+    table: Table, parts: Sequence[str], keys: DataFrame, draft: Draft | None, **notes: Any
+) -> Commit:
     """In one commit, take out the rows that match a row of ``keys`` and add those of ``draft``.
 
     ``keys`` holds distinct values of some of the table's columns; null matches null. All matching
-    rows must lie in ``folders``, which are rewritten; the other folders are not even read.
+    rows must lie in ``parts``, which are rewritten; the other parts are not even read.
     """
-    kept = table.folders_besides(folders)
-    if folders:
-        stored = table.read(folders, table.optional)
-        spared = look_up(stored, keys, keys.columns, "left_anti", null_safe=True)
-        kept += table.stage(spared).folders
-    draft = draft or Draft([], table.read([]), {"rows": 0})
-    table.commit(kept + draft.folders, figures=draft.figures, **notes)
-    return Merge(draft.rows, table.read(kept))
+    drafts = [draft] if draft else []
+    if parts:
+        drafts.append(table.stage(not_matching(table.read(parts, table.optional), keys), kind=KEPT))
+    return table.commit(drafts, parts, **notes)
 
 
-def upsert(table: Table, rows: DataFrame, on: Sequence[str], **notes: Any) -> Merge:
+def upsert(table: Table, rows: DataFrame, on: Sequence[str], **notes: Any) -> Commit:
     """Let each row replace the stored rows like it in ``on``, or be added. No two may be alike.
 
-    The first column of ``on`` decides which folders have to be rewritten.
+    The first column of ``on`` decides which parts have to be rewritten.
     """
     draft = table.stage(rows)
-    folders = folders_sharing(table, draft.rows, on[0])
-    return replace_matching(table, folders, draft.rows.select(*on), draft, **notes)
+    keys = draft.rows.select(*on)
+    return replace_matching(table, table.parts_sharing(keys, on[0]), keys, draft, **notes)

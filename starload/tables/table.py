@@ -1,17 +1,16 @@
-"""Parquet tables that a failed job cannot damage.
+"""Plain parquet tables at paths that never change, which a failed job cannot damage.
 
-Spark's overwrite empties a folder before it writes, and its append shows half a batch. Here each
-write goes to a folder of its own, and then one small numbered file names the folders that now
-make up the table. No data file is ever changed or removed.
+A table's folder holds its current files and nothing else. Spark's overwrite would empty that folder
+before it writes, and its append would show half a batch. So rows are first written to a work folder
+beside it and checked there, and only then are the files moved in, together with a small record of
+how far the jobs have come. The files that they replace are moved out, and never deleted.
 """
 
 import json
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from itertools import chain, filterfalse, groupby
 from typing import Any
 from uuid import uuid4
 
@@ -23,252 +22,321 @@ from starload import files
 from starload.checks import require_columns
 from starload.operators.figures import Aggregates, observed
 from starload.operators.frames import empty_frame, union_all
-from starload.operators.sizes import input_bytes
-from starload.schemas import schema
+from starload.operators.lookup import pruning_filter
+from starload.operators.parallel import run_together
+from starload.schemas import INT, schema
 from starload.tables import catalog
 
-BUCKET_BYTES = 2**30
-MAX_BUCKETS = 2048
+PERIOD = "period"
+# A file is named after the commit that brought it and after the kind of its rows, such as these.
+NEW, KEPT, REPLACED = "new", "kept", "replaced"
+# A file found in error is rewritten for nothing, so the search lists a decade's dates exactly.
+SEARCHED_VALUES = 4_000
 
-# What this or another lake has written is flat and checked. Any other folder is foreign.
-_LAKE_FOLDER = r"data-[0-9a-f]{32}(?:/bucket=[0-9]+)?"
 _NO_COLUMNS = StructType()
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Version:
-    """A state of a table. ``notes`` tell how far its jobs have come, and change with the rows."""
+class Periods:
+    """How a table is partitioned: by the ``number`` of the period that a date ``column`` is in."""
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
+    column: str
+    number: Callable[[], Column]
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What is stored beside a table. ``notes`` tell how far its jobs have come.
+
+    ``last_rewrite`` is the latest commit that took rows out. ``adopted`` names parquet data that
+    belongs to the table but still lies elsewhere.
+    """
+
+    commits: int = 0
+    last_rewrite: int = 0
+    adopted: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written and can be checked, but that readers of the table do not see yet."""
+    """Rows that are written but not yet in the table. They can be read until they are committed."""
 
-    folders: list[str]
-    rows: DataFrame
+    spark: SparkSession
+    folder: str
+    columns: StructType
     figures: dict[str, Any]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(self.folder, recursiveFileLookup=True)
+
     @property
     def count(self) -> int:
         return self.figures["rows"]
 
 
+@dataclass(frozen=True)
+class Commit:
+    """The rows that a commit has ``written`` anew, and those that a merge marked ``replaced``."""
+
+    spark: SparkSession
+    columns: StructType
+    kinds_by_path: dict[str, str]
+
+    @property
+    def written(self) -> DataFrame:
+        return self._read(lambda kind: kind not in (KEPT, REPLACED))
+
+    @property
+    def replaced(self) -> DataFrame:
+        return self._read(lambda kind: kind == REPLACED)
+
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        paths = [path for path, kind in self.kinds_by_path.items() if is_wanted(kind)]
+        if not paths:
+            return empty_frame(self.spark, self.columns)
+        return self.spark.read.schema(self.columns).parquet(*paths)
+
+
 @dataclass(eq=False)
 class Table:
-    """A table as it stood when this object first looked at it, plus this object's own commits.
+    """A folder of parquet files with one writer at a time.
 
-    ``name`` keeps a catalog entry pointing at the current rows. ``cluster_by`` divides a large
-    write into folders by that column, so that a later merge rewrites only those that it touches.
-    A ``sparse`` table gets a few rows from each of many tasks, and gathers them into larger files.
-    ``optional`` columns are stored with some rows only, and stay with them when they are rewritten.
+    With a ``name`` it is an external table of the catalog. A ``sparse`` table gets a few rows from
+    each of many tasks, and gathers them into larger files. ``optional`` columns are stored with
+    some rows only, and stay with them when they are rewritten. The *parts* of a table are its files
+    and its adopted paths. As with any parquet table, read it again after parts were replaced.
     """
 
     spark: SparkSession
     path: str
     columns: StructType
     name: str | None = None
-    cluster_by: str | None = None
+    periods: Periods | None = None
     sparse: bool = False
     optional: StructType = field(default_factory=StructType)
 
     @cached_property
-    def version(self) -> Version:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.version_at(max(numbers, default=0))
+    def progress(self) -> Progress:
+        return self._stored_progress()
+
+    @property
+    def commits(self) -> int:
+        return self.progress.commits
 
     @property
     def exists(self) -> bool:
-        return self.version.number > 0
+        return self.commits > 0
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self.version.notes
+        return self.progress.notes
 
     @property
     def paths(self) -> list[str]:
-        """Where the current rows are, as plain parquet that any tool can read."""
-        return [self._absolute(folder) for folder in self.version.folders]
+        """The folders that hold the rows: the table's own, and any adopted ones."""
+        return self.progress.adopted + [self.path] * self._has_files()
 
     @property
-    def location(self) -> str:
-        """The path of a table that is one folder."""
-        (path,) = self.paths
-        return path
+    def unused_paths(self) -> list[str]:
+        """Where replaced files and failed writes lie, for a retention policy to clear."""
+        return [self._in_work("replaced"), self._in_work("staged")]
 
-    def version_at(self, number: int) -> Version:
-        """An earlier state; number 0 is the empty table before the first commit."""
-        if number == 0:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+    def parts(self) -> list[str]:
+        """All parts."""
+        return self.progress.adopted + files.list_parquet(self.spark, self.path)
 
     def read(
-        self, folders: Sequence[str] | None = None, extra: StructType = _NO_COLUMNS
+        self,
+        parts: Sequence[str] | None = None,
+        extra: StructType = _NO_COLUMNS,
+        where: Column | None = None,
     ) -> DataFrame:
-        """The current rows, or those of some folders. An absent table has no rows.
+        """The current rows, or those of some parts. An absent table has no rows.
 
         ``extra`` asks for columns stored beyond the declared ones; they are null where absent.
+        ``where`` may test the ``PERIOD``, and then only those partitions are read.
         """
-        columns = schema(self.columns, extra)
-        groups = self._scan_groups(self.version.folders if folders is None else folders)
-        scans = [self.spark.read.schema(columns).parquet(*paths) for paths in groups]
-        return union_all(scans) if scans else empty_frame(self.spark, columns)
-
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after a version; None if rows of that version were replaced since."""
-        before = self.version_at(number).folders
-        is_intact = set(before) <= set(self.version.folders)
-        return self.read(self.folders_besides(before)) if is_intact else None
-
-    def folders_where(self, condition: Column) -> list[str]:
-        """The folders that hold a row meeting the condition."""
-        flat, foreign = _flat_and_foreign(self.version.folders)
-        found = [path for path in foreign if not self.read([path]).where(condition).isEmpty()]
-        if flat:
-            paths = self.read(flat).where(condition).select("_metadata.file_path").distinct()
-            names = paths.select(F.regexp_extract("file_path", f"({_LAKE_FOLDER})/[^/]+$", 1))
-            holding = {name for (name,) in names.distinct().collect()}
-            found += [folder for folder in flat if _name_in_lake(folder) in holding]
-        return found
-
-    def folders_besides(self, folders: Sequence[str]) -> list[str]:
-        """The current folders other than these."""
-        excluded = set(folders)
-        return [name for name in self.version.folders if name not in excluded]
-
-    def check_schema(self, folders: Sequence[str] | None = None) -> None:
-        """Fail unless the stored files have the declared columns; reading would show nulls."""
-        _, foreign = _flat_and_foreign(self.version.folders if folders is None else folders)
-        for path in foreign:
-            require_columns(path, self.spark.read.parquet(path).schema, self.columns)
+        rows = self._scan(parts, extra)
+        return (rows if where is None else rows.where(where)).drop(PERIOD, "_file")
+
+    def read_with_kinds(self, name: str) -> DataFrame:
+        """All rows, with their kind in the latest commit: ``KEPT`` unless it wrote them anew."""
+        is_latest = F.col("_file").startswith(_prefix(self.commits))
+        kind = F.when(is_latest, F.split_part("_file", F.lit("-"), F.lit(2))).otherwise(KEPT)
+        return self._scan(None, _NO_COLUMNS).select(*self.columns.names, kind.alias(name))
+
+    def read_with_flag(self, name: str) -> DataFrame:
+        """All rows, and whether the latest commit wrote them anew."""
+        return self.read_with_kinds(name).withColumn(name, F.col(name) != KEPT)
+
+    def appended_since(self, commit: int, extra: StructType = _NO_COLUMNS) -> DataFrame | None:
+        """The rows added after a commit; None if rows were also taken out since."""
+        if commit < self.progress.last_rewrite:
+            return None
+        is_new = (F.col("_file") >= _prefix(commit + 1)) & ~F.col("_file").contains(f"-{KEPT}-")
+        return self.read(extra=extra, where=is_new if commit else None)
+
+    def near(self, rows: DataFrame, name: str) -> Column:
+        """A condition for ``read`` that passes at least what shares a value with ``rows``."""
+        if self.periods is None or self.periods.column != name:
+            return pruning_filter(rows, name, SEARCHED_VALUES)
+        values, periods = run_together(
+            self.spark,
+            lambda: pruning_filter(rows, name, SEARCHED_VALUES),
+            rows.select(self.periods.number()).distinct().collect,
+        )
+        return values & F.col(PERIOD).isin([number for (number,) in periods])
+
+    def parts_sharing(self, rows: DataFrame, name: str) -> list[str]:
+        """The parts that may share a value of the named column with ``rows``."""
+        if not self._has_files():
+            return self.progress.adopted
+        found = self._scan(None, _NO_COLUMNS).where(self.near(rows, name))
+        period = [F.concat(F.lit(f"{PERIOD}="), PERIOD)] if self.periods else []
+        part = F.when(F.col("_file") != "", F.concat_ws("/", *period, "_file"))
+        parts = {name for (name,) in found.select(part).distinct().collect()}
+        return sorted(parts - {None}) + self.progress.adopted * (None in parts)
 
     def stage(
         self,
         rows: DataFrame,
         figures: Aggregates | None = None,
-        in_one_folder: bool = False,
+        kind: Column | str = NEW,
         rows_per_file: int = 0,
     ) -> Draft:
-        """Write rows to new folders without changing the table, and measure ``figures`` on them.
+        """Write rows without changing the table, and measure ``figures`` on them.
 
-        Extra columns are stored too, but for those that begin with an underscore.
+        Extra columns are stored too, but for those that begin with an underscore. The ``kind`` of
+        the rows, or of each row, is a single word. It is kept in the file names only.
         """
         require_columns(f"a write to {self.path}", rows.schema, self.columns)
-        folder = f"data-{uuid4().hex}"
-        path = self._absolute(folder)
-        helpers = [name for name in rows.columns if name.startswith("_")]
-        extra = StructType([f for f in rows.schema if f.name not in self.columns.names + helpers])
-
-        buckets = self._buckets_for(rows) if self.cluster_by and not in_one_folder else 1
-        if buckets > 1:
-            rows, observation = observed(self._in_buckets(rows, buckets), figures)
-            clustered = rows.drop(*helpers).sortWithinPartitions("bucket", self.cluster_by)
-            clustered.write.partitionBy("bucket").parquet(path)
-            folders = self._buckets_in(folder)
-        else:
-            rows, observation = observed(rows.hint("rebalance") if self.sparse else rows, figures)
-            rows.drop(*helpers).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-            folders = [folder]
-        return Draft(folders, self.read(folders, extra), observation.get)
-
-    def commit(self, folders: Sequence[str], **notes: Any) -> None:
-        """Make these folders the table. Fails if another writer has committed in the meantime.
-
-        Earlier notes stay unless they are given a new value, or None to forget them.
+        folder = self._in_work(f"staged/{uuid4().hex}")
+        extra = [f for f in rows.schema if f.name not in self.columns.names and f.name[0] != "_"]
+        columns = schema(self.columns, StructType(extra))
+        rows, observation = observed(rows.hint("rebalance") if self.sparse else rows, figures)
+
+        by_kind = {} if isinstance(kind, str) else {"kind": kind}
+        by_period = {PERIOD: self.periods.number()} if self.periods else {}
+        rows = rows.withColumns(by_kind | by_period).select(*columns.names, *by_kind, *by_period)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(
+            folder if by_kind else f"{folder}/kind={kind}", partitionBy=[*by_kind, *by_period]
+        )
+        draft = Draft(self.spark, folder, columns, observation.get)
+        if not draft.count and (by_kind or by_period):
+            # Spark has written no file, but one is needed to read an empty table by its path.
+            placeholder = f"{folder}/kind={KEPT}" + f"/{PERIOD}=0" * bool(by_period)
+            empty_frame(self.spark, columns).write.parquet(placeholder)
+        return draft
+
+    def commit(self, drafts: Sequence[Draft], leaving: Sequence[str] = (), **notes: Any) -> Commit:
+        """Put the drafts in the place of the ``leaving`` parts, and note the first one's figures.
+
+        Earlier notes stay unless they are given a new value, or None to forget them. A table with a
+        name also takes in its adopted rows, since SQL users see only its own folder.
         """
-        notes = {name: value for name, value in (self.notes | notes).items() if value is not None}
-        version = Version(self.version.number + 1, list(folders), notes)
-        text = json.dumps(asdict(version), indent=1)
-        files.create_text(self.spark, self._version_file(version.number), text)
-        self.version = version
-        log.info("%s: version %d, %s", self.path, version.number, notes)
+        before, number = self.progress, self.commits + 1
+        adopted = [path for path in before.adopted if path not in leaving]
+        if drafts:
+            notes["figures"] = drafts[0].figures | (notes.get("figures") or {})
+        if self.name and adopted:
+            drafts, adopted = [*drafts, self.stage(self.read(adopted), kind=KEPT)], []
+
+        retired, kinds_by_path = self._in_work(f"replaced/{number}"), {}
+        own = set(leaving) - set(before.adopted)
+        moves = {f"{self.path}/{part}": f"{retired}/{part}" for part in own}
+        for draft in drafts:
+            for staged in files.list_parquet(self.spark, draft.folder):
+                kind, *period, file = staged.removeprefix("kind=").split("/")
+                home = retired if kind == REPLACED else self.path
+                path = "/".join([home, *period, f"{_prefix(number)}{kind}-{file}"])
+                moves[f"{draft.folder}/{staged}"], kinds_by_path[path] = path, kind
+
+        notes = {name: value for name, value in (before.notes | notes).items() if value is not None}
+        last_rewrite = number if leaving else before.last_rewrite
+        self._record(Progress(number, last_rewrite, adopted, notes), moves)
         self.register()
+        return Commit(self.spark, drafts[0].columns if drafts else self.columns, kinds_by_path)
 
     def replace(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
-        return self.exchange(self.version.folders, rows, **notes)
+        return self.commit([self._as_draft(rows)], self.parts(), **notes).written
 
     def append(self, rows: DataFrame | Draft, **notes: Any) -> DataFrame:
         """Add these rows to the table, and return them as written."""
-        return self.exchange([], rows, **notes)
-
-    def exchange(self, folders: Sequence[str], rows: DataFrame | Draft, **notes: Any) -> DataFrame:
-        """Put these rows in the place of some folders, and return them as written.
-
-        Their figures are noted with the commit, so the versions are also a log of the loads.
-        """
-        draft = rows if isinstance(rows, Draft) else self.stage(rows)
-        figures = draft.figures | notes.pop("figures", {})
-        self.commit(self.folders_besides(folders) + draft.folders, figures=figures, **notes)
-        return draft.rows
+        return self.commit([self._as_draft(rows)], **notes).written
 
     def adopt(self, paths: Sequence[str]) -> None:
-        """Start the table from existing parquet data, which must stay where and as it is."""
+        """Start the table from existing parquet data, which is never changed or moved."""
         if self.exists:
             raise FileExistsError(self.path)
-        folders = [files.qualified(self.spark, path) for path in paths]
-        self.check_schema(folders)
-        self.commit(folders)
-
-    def register(self) -> None:
-        """Point the catalog name at the current rows: a table for one folder, else a view."""
-        if not (self.name and self.exists):
-            return
-        if len(self.version.folders) == 1:
-            catalog.register_table(self.spark, self.name, self.columns, self.location)
-        else:
-            flat, foreign = _flat_and_foreign(self.paths)
-            catalog.register_view(self.spark, self.name, self.columns, foreign + _wildcards(flat))
+        paths = [files.qualified(self.spark, path) for path in paths]
+        self.check_schema(paths)
+        self._record(Progress(commits=1, adopted=paths), {})
 
-    def unused_paths(self) -> list[str]:
-        """Folders of replaced rows and failed writes, for a retention policy to remove."""
-        used = set(self.version.folders)
-        divided = {folder.partition("/")[0] for folder in used} - used
-        written, _ = _flat_and_foreign(files.list_names(self.spark, self.path))
-        parts = (self._buckets_in(name) if name in divided else [name] for name in written)
-        return [self._absolute(name) for name in chain.from_iterable(parts) if name not in used]
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        return min(input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
-
-    def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Rebalancing splits a bucket that is too large for one task, as a hot value makes it."""
-        bucket = F.pmod(F.xxhash64(self.cluster_by), buckets)
-        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-
-    def _buckets_in(self, folder: str) -> list[str]:
-        names = files.list_names(self.spark, self._absolute(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
-
-    def _scan_groups(self, folders: Sequence[str]) -> list[list[str]]:
-        """Flat folders share a scan. A foreign one may be partitioned, and needs its own."""
-        flat, foreign = _flat_and_foreign(folders)
-        groups = [[path] for path in foreign] + [[self._absolute(name) for name in flat]]
-        return [paths for paths in groups if paths]
-
-    def _absolute(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if re.fullmatch(_LAKE_FOLDER, folder) else folder
+    def check_schema(self, paths: Sequence[str] = ()) -> None:
+        """Fail unless the adopted files have the declared columns; reading would show nulls."""
+        for path in paths or self.progress.adopted:
+            require_columns(path, self.spark.read.parquet(path).schema, self.columns)
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+    def register(self) -> None:
+        """Bring the catalog entry, if the table has a name, up to date with the folder."""
+        if self.name and self._has_files():
+            catalog.register_table(self.spark, self.name, self.columns, self.path)
 
+    def _as_draft(self, rows: DataFrame | Draft) -> Draft:
+        return rows if isinstance(rows, Draft) else self.stage(rows)
 
-def _name_in_lake(folder: str) -> str | None:
-    match = re.search(f"{_LAKE_FOLDER}$", folder)
-    return match and match[0]
+    def _has_files(self) -> bool:
+        return self.exists and files.exists(self.spark, self.path)
 
+    def _scan(self, parts: Sequence[str] | None, extra: StructType) -> DataFrame:
+        """The rows with their ``PERIOD`` and the name of their ``_file``, empty if adopted."""
+        columns = schema(self.columns, extra)
+        adopted = [path for path in self.progress.adopted if parts is None or path in parts]
+        if parts is None:
+            own = [self.path] * self._has_files()
+        else:
+            own = [f"{self.path}/{part}" for part in parts if part not in adopted]
+
+        def from_elsewhere(rows: DataFrame) -> DataFrame:
+            period = [self.periods.number().alias(PERIOD)] if self.periods else []
+            return rows.select(*columns.names, *period, F.lit("").alias("_file"))
+
+        scans = [from_elsewhere(self.spark.read.schema(columns).parquet(path)) for path in adopted]
+        if own:
+            stored = schema(columns, **{PERIOD: INT}) if self.periods else columns
+            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*own)
+            scans.append(rows.withColumn("_file", F.col("_metadata.file_name")))
+        return union_all(scans) if scans else from_elsewhere(empty_frame(self.spark, columns))
+
+    def _stored_progress(self) -> Progress:
+        files.finish_moves(self.spark, self._in_work("moves.json"))
+        record = self._in_work("progress.json")
+        if not files.exists(self.spark, record):
+            return Progress()
+        return Progress(**json.loads(files.read_text(self.spark, record)))
+
+    def _record(self, progress: Progress, moves: dict[str, str]) -> None:
+        if self._stored_progress().commits != self.commits:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        if not self.exists and files.list_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds files of other origin")
+        record, staged = self._in_work("progress.json"), self._in_work(f"staged/{uuid4().hex}")
+        files.create_text(self.spark, staged, json.dumps(asdict(progress), indent=1))
+        if self.exists:
+            moves = moves | {record: f"{staged}.before"}
+        files.move_all(self.spark, moves | {staged: record}, self._in_work("moves.json"), staged)
+        self.progress = progress
+        log.info("%s: commit %d, %s", self.path, progress.commits, progress.notes)
 
-def _flat_and_foreign(folders: Sequence[str]) -> tuple[list[str], list[str]]:
-    return list(filter(_name_in_lake, folders)), list(filterfalse(_name_in_lake, folders))
+    def _in_work(self, name: str) -> str:
+        parent, _, folder = self.path.rstrip("/").rpartition("/")
+        return f"{parent}/_{folder}/{name}"
 
 
-def _wildcards(flat_paths: Sequence[str]) -> list[str]:
-    """One pattern for the folders of each table, so that a view of thousands is still one scan."""
-    tables = groupby(sorted(flat_paths), lambda path: path.removesuffix(_name_in_lake(path)))
-    return [table + "{" + ",".join(map(_name_in_lake, paths)) + "}" for table, paths in tables]
+def _prefix(commit: int) -> str:
+    return f"{commit:010d}-"

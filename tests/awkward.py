@@ -40,6 +40,7 @@ CHOICES = {
         datetime(2025, 2, 2),
     ],
 }
+CUSTOMERS = [None, -1, 2**40, 2**40, 2**40, *range(9)]
 ODD_NUMBERS = [
     *("", " ", " 12 ", "+7", "-0.9", "12.", ".5", "1e3", "1,000", "ten", "١٢", "12\n"),
     *("0" * 30 + "5", "2147483648", "-2147483648", "9223372036854775807.9", "9223372036854775808"),
@@ -66,6 +67,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "bronze_cars": bronze,
         **_star(draw, bronze),
         **_landing(draw),
+        "customer_sales": [row | {"customer_id": draw.choice(CUSTOMERS)} for row in source],
     }
 
 
@@ -144,6 +146,9 @@ def _landing(draw: random.Random) -> dict[str, list]:
     contents += [(header, []), (header, []), (None, []), (None, lines[:2]), ("", [""])]
     contents += [(header + '"', lines[:2])]
 
+    for header in (["BRANCHID", *SALE_COLUMNS[1:6], *SALE_COLUMNS[8:]], ["SaleDay", *SALE_COLUMNS]):
+        contents.append((record(header), [line(header) for _ in range(20)]))
+
     files, numbered = [], [(99, 2, lines[0])]
     for file_id, (header, lines) in enumerate(contents, start=-1):
         sender, fetched = (draw.choice(CHOICES[name]) for name in ("source_system", "inserted_at"))

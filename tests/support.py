@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starload import files
 from starload.operators.sizes import cores
 from starload.operators.star import keys_to_ids
 from starload.registry import Query
 from starload.schemas import SOURCE
 from starload.specification import specifying_sql
 from starload.tables.lake import Lake
-from starload.tables.table import Table
+from starload.tables.table import Commit, Table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,8 +84,8 @@ def fact_by_ids(lake: Lake, *names: str) -> list:
 
 
 def versions(lake: Lake) -> dict[str, int]:
-    """The stored version number of every table of the main load."""
-    return {table.path: table.version.number for table in lake.reopened().existing_tables()}
+    """The number of commits to every table of the main load."""
+    return {table.path: table.commits for table in lake.reopened().existing_tables()}
 
 
 @contextmanager
@@ -91,11 +93,12 @@ def stopped_at_commit(table: Table, after: bool = False) -> Iterator[None]:
     """Expect the job inside to die just before, or just after, its next commit to the table."""
     commit = Table.commit
 
-    def stop(self: Table, *arguments, **notes) -> None:
-        if after or self.path != table.path:
+    def stop(self: Table, *arguments, **notes) -> Commit:
+        if self.path != table.path:
+            return commit(self, *arguments, **notes)
+        if after:
             commit(self, *arguments, **notes)
-        if self.path == table.path:
-            raise InterruptedError("stopped for the test")
+        raise InterruptedError("stopped for the test")
 
     with patch.object(Table, "commit", stop), pytest.raises(Exception, match="stopped for the"):
         yield
@@ -148,25 +151,36 @@ def compare_with_sql(
     with ExitStack() as stack:
         if as_if_large:
             stack.enter_context(settings(spark, NO_BROADCAST))
-            stack.enter_context(dividing_all_tables())
+            stack.enter_context(patch("starload.operators.ordering.ONE_RANGE_ROWS", 0))
         pool = stack.enter_context(ThreadPoolExecutor(cores(spark)))
-        # This one reads the gold tables by name, which any other trial lake would take over.
-        alone = queries.keys() & {"gold_catalog_publish"}
+        # These read their trial lake by name, and all trials of a session share those names.
+        alone = queries.keys() & {"gold_catalog_publish", "lake_tables_by_path"}
         started = {}
-        for names in (alone, queries.keys() - alone):
+        for names in (*zip(alone), queries.keys() - alone):
             started |= {name: pool.submit(compare, queries[name]) for name in sorted(names)}
             wait(started.values())
     return started
 
 
+def files_of(table: Table) -> set[str]:
+    """The files in a table's folder."""
+    return set(files.list_parquet(table.spark, table.path))
+
+
 @contextmanager
-def dividing_all_tables() -> Iterator[None]:
-    """Divide and search even the smallest tables, as happens to large ones."""
-    with (
-        patch.multiple("starload.tables.table", BUCKET_BYTES=1, MAX_BUCKETS=4),
-        patch("starload.tables.merge.SMALL_TABLE_BYTES", 0),
-    ):
-        yield
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Fills a list with the number of rows that each stage of the jobs inside has shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "measured for a test")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -7,7 +7,7 @@ from starload.plans.bronze import backfill, compact
 from starload.plans.extract import extract, extract_with_lookback
 from starload.plans.system_marks import extract_per_system, run_log
 from starload.schemas import BRONZE, SALE
-from tests.support import frame, sale, sale_on, stopped_at_commit, values, versions
+from tests.support import files_of, frame, sale, sale_on, stopped_at_commit, values, versions
 
 
 def batches(lake) -> list[tuple[int, int]]:
@@ -71,16 +71,16 @@ def test_a_stop_on_either_side_of_the_batch_doubles_nothing(lake, days):
     assert batches(lake) == [(1, 1), (2, 2), (3, 3)] and stored_marks(lake) == ["DT00003"]
 
 
-def test_a_lookback_replaces_whole_dates_and_spares_older_batches(lake, days, large_tables):
+def test_a_lookback_replaces_whole_dates_and_spares_older_batches(lake, days):
     extract(lake, days(1))
-    first_batch = lake.bronze.location
+    first_batch = files_of(lake.bronze)
     extract(lake, days(1, 5, 8, 9))
     with_late_rows = days(1, 1, 5, 5, 8, 8, 9, 12)
     with stopped_at_commit(lake.bronze):
         extract_with_lookback(lake, with_late_rows, dates=2)
     extract_with_lookback(lake, with_late_rows, dates=2)
     assert batches(lake) == [(1, 1), (5, 2), (8, 3), (8, 3), (9, 3), (12, 3)]
-    assert first_batch in lake.bronze.paths and stored_marks(lake) == ["DT00012"]
+    assert first_batch < files_of(lake.bronze) and stored_marks(lake) == ["DT00012"]
 
 
 def test_a_backfill_adds_each_lost_copy_once(lake, days):
@@ -101,7 +101,7 @@ def test_a_stopped_compaction_loses_nothing_and_a_second_does_nothing(spark, lak
     assert batches(lake) == rows
     for _ in range(2):
         compact(lake)
-    assert batches(lake) == [(1, 1), (2, 2), (2, 2)] and lake.bronze.version.number == 2
+    assert batches(lake) == [(1, 1), (2, 2), (2, 2)] and lake.bronze.commits == 2
 
 
 def test_compaction_does_not_take_late_rows_for_a_new_copy_of_their_date(lake, days):

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from starload.checks import CheckFailed
 from starload.plans.landing import prepare_source
 from starload.quality.queries import landing_redeliveries
 from starload.schemas import CAPITALISED_NAMES, SALE_COLUMNS, SOURCE
-from starload.sources.deliveries import Deliveries, read_raw_lines
+from starload.sources.deliveries import Deliveries, Dialect, read_raw_lines
 from tests.support import sale, settings, stopped_at_commit, values, versions
 
 HEADER = ",".join(SALE_COLUMNS)
@@ -45,7 +46,7 @@ def test_a_pattern_chooses_files_with_other_names_and_line_ends(lake, folder):
     for name, revenue in (("march.csv", 3), ("april.csv", 4)):
         header = ",".join(CAPITALISED_NAMES[column] for column in SALE_COLUMNS)
         deliver(folder / name, header, line(revenue=revenue, product_name="x" * 300), end="\n")
-    chosen = Deliveries(str(folder), "mar*", names=CAPITALISED_NAMES, line_end="\n")
+    chosen = Deliveries(str(folder), "mar*", dialect=Dialect(CAPITALISED_NAMES), line_end="\n")
     assert values(prepare_source(lake, chosen), "revenue", "product_name") == [(3, "x" * 200)]
 
 
@@ -76,10 +77,12 @@ def test_rejects_keep_their_line_numbers_in_a_file_of_many_blocks(spark, lake, f
 def test_a_file_is_loaded_once_despite_stops_and_reruns(spark, lake, folder):
     deliveries = Deliveries(str(folder))
     deliver(folder / "a.csv", HEADER, line(revenue=1), "cut")
-    for table in (lake.landed_lines, lake.rejected_lines, lake.source):
+    for table in (lake.landed_lines, lake.parsed_lines, lake.rejected_lines):
         with stopped_at_commit(table):
             prepare_source(lake.reopened(), deliveries)
     deliver(folder / "b.csv", HEADER, line(revenue=2))
+    with stopped_at_commit(lake.source):
+        prepare_source(lake.reopened(), deliveries)
     lake = lake.reopened()
     prepare_source(lake, deliveries)
     assert values(lake.source.read(), "revenue") == [1, 2]
@@ -91,6 +94,35 @@ def test_a_file_is_loaded_once_despite_stops_and_reruns(spark, lake, folder):
     assert read_raw_lines(spark, deliveries, known).rdd.getNumPartitions() == 0
 
 
+@pytest.mark.parametrize(("actual", "expected"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_other_line_ends_fail_loudly_and_can_be_tried_again(lake, folder, actual, expected):
+    deliver(folder / "a.csv", HEADER, line(revenue=1), line(revenue=2), end=actual)
+    with pytest.raises(CheckFailed, match="line ends of a.csv"):
+        prepare_source(lake, Deliveries(str(folder), line_end=expected))
+    for _ in range(2):
+        prepare_source(lake, Deliveries(str(folder), line_end=actual))
+        assert values(lake.source.read(), "revenue") == [1, 2]
+
+
+@pytest.mark.parametrize("stopping_table", ["source", "rejected_lines"])
+def test_a_corrected_dialect_loads_each_rejected_line_once(lake, folder, stopping_table):
+    undated = [name for name in SALE_COLUMNS if name != "sale_day"]
+    deliver(folder / "a1.csv", HEADER, line(revenue=1), line(revenue='"2,000"'), "cut")
+    deliver(folder / "a2.csv", ",".join(undated).upper(), line(undated, revenue=3), "cut too")
+    deliver(folder / "b.csv", HEADER.upper(), line(revenue=4))
+    assert values(prepare_source(lake, Deliveries(str(folder))), "revenue") == [1]
+
+    dialect = Dialect(loose_names=True, optional=("sale_day",), number_commas=True)
+    corrected = Deliveries(str(folder), "a*", dialect=dialect)
+    with stopped_at_commit(getattr(lake, stopping_table)):
+        prepare_source(lake, corrected)
+    for _ in range(2):
+        assert prepare_source(lake := lake.reopened(), corrected).isEmpty()
+        assert values(lake.source.read(), "revenue", "sale_day") == [(1, 1), (3, None), (2_000, 1)]
+        reasons = values(lake.rejected_lines.read(), "reason")
+        assert reasons == ["field_count", "field_count", "header"]
+
+
 def test_a_repeated_delivery_is_appended_and_can_be_found(spark, lake, folder):
     for name in ("a.csv", "a again.csv"):
         deliver(folder / name, HEADER, line(revenue=1), line(revenue=2))

@@ -1,18 +1,25 @@
 """The whole load over several nights, with stops, lost tasks and late rows."""
 
+import re
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starload.checks import CheckFailed
+from starload.plans.bronze import as_supplement
+from starload.plans.fact import restate_late_dates, sales_on_dates_of
 from starload.plans.load import run_load
+from starload.plans.queries import fact_first_load
 from starload.plans.system_marks import extract_per_system
 from starload.schemas import ATTRIBUTES, DEALER, GRAIN_IDS, MEASURES
 from starload.sources.stored import read_table
 from starload.tables.lake import Lake
 from tests.support import (
     fact_by_ids,
+    files_of,
     frame,
+    physical_plan,
     sale,
     sale_on,
     stopped_at_commit,
@@ -63,22 +70,42 @@ def test_a_stop_before_any_commit_is_made_good_by_the_next_run(spark, lake):
     assert given == set(values(spark.table("gold.dim_dealer")))
 
 
-def test_a_nightly_load_with_late_rows_touches_only_their_dates(spark, lake, large_tables):
-    lake.source.append(frame(spark, [*map(sale_on, range(1, 21)), sale(date_id=None)]))
+def test_a_nightly_load_with_late_rows_touches_only_their_dates(spark, lake):
+    lake.source.append(frame(spark, [*map(sale_on, range(1, 321)), sale(date_id=None)]))
     run_load(lake, lake.source)
-    silver, fact = set(lake.silver.paths), set(lake.fact.paths)
-    lake.source.append(frame(spark, [*map(sale_on, (15, 16, 21)), sale(date_id="")]))
+    silver, fact = files_of(lake.silver), files_of(lake.fact)
+    lake.source.append(frame(spark, [*map(sale_on, (315, 316, 321)), sale(date_id="")]))
     merge = run_load(lake, lake.source, late_days=5)
 
     assert values(merge.written, "revenue") == [100, 200]
     totals = dict(fact_by_ids(lake, "date_id", "units_sold"))
-    assert totals == {f"DT{day:05d}": 2 if day == 16 else 1 for day in range(1, 22)}
-    assert silver < set(lake.silver.paths) and len(fact - set(lake.fact.paths)) == 1
+    assert totals == {f"DT{day:05d}": 2 if day == 316 else 1 for day in range(1, 322)}
+    assert silver < files_of(lake.silver) and len(fact) > len(fact - files_of(lake.fact)) == 1
+    plan = physical_plan(sales_on_dates_of(lake, frame(spark, [sale_on(316)])))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(period#\d+ = 2\)", plan)
     assert values(lake.invalid_dates.read(), "date_id") == [None, ""]
     assert lake.invalid_dates.notes["figures"] == {"arrived": 4, "rows": 1, "not_above_mark": 2}
     assert run_load(lake, lake.source, late_days=5) is None
 
 
+def test_a_load_spares_a_restated_date_however_many_others_it_merges(spark, lake, monkeypatch):
+    monkeypatch.setattr("starload.tables.table.SEARCHED_VALUES", 250)
+    run_load(lake, frame(spark, [sale_on(700)]))
+    restate_late_dates(lake, frame(spark, [sale_on(700, revenue=1_000)]), "2022-01-01")
+    for batch_id, dates in enumerate((249, 250, 600), start=2):
+        late = frame(spark, map(sale_on, range(700 - dates, 700)))
+        lake.bronze.append(as_supplement(late, batch_id))
+        assert run_load(lake, source=None).written.count() == dates
+        assert fact_by_ids(lake, "date_id", "revenue")[-1] == ("DT00700", 1_000)
+
+
+def test_a_trial_leaves_the_names_of_a_real_lake_alone(spark, lake):
+    run_load(lake, frame(spark, [sale(), sale()]))
+    assert fact_first_load(spark, lake.root).count() == 2
+    assert values(spark.table("gold.factsales"), "revenue") == [200]
+    assert values(spark.table("trial_gold.factsales"), "revenue") == [100, 100]
+
+
 @pytest.mark.parametrize(("recipe", "dealers"), [("cleansed", ["D1"]), ("gated", [])])
 def test_the_recipe_decides_what_reaches_the_star(spark, lake, recipe, dealers):
     run_load(lake, frame(spark, [sale(), sale(dealer_id="D1 "), sale(dealer_id=None)]), recipe)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import frames, lookup, median
 from starload.operators.components import connected_components
+from starload.operators.matching import matching, not_matching
 from starload.operators.ordering import with_descending_rank, with_row_number, with_running_total
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize, materialize_with_figures, scratch_path
@@ -68,6 +69,15 @@ def test_lookup_in_a_small_table_does_not_move_the_rows(skewed, labels):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("sieve_words", [1, 2**21])
+def test_matching_is_exact_however_full_the_sieve(skewed, labels, no_broadcast, sieve_words):
+    keys, all_keys = labels.select("key"), values(skewed)
+    wanted = set(values(keys))
+    with patch("starload.operators.matching.SIEVE_WORDS", sieve_words):
+        assert values(matching(skewed, keys)) == [key for key in all_keys if key in wanted]
+        assert values(not_matching(skewed, keys)) == [key for key in all_keys if key not in wanted]
+
+
 @pytest.mark.parametrize("wanted", [[], [None], [5, 1], [None, 0, 2, 4, 6, 8]])
 def test_pruning_filter_lets_all_wanted_values_pass(spark, wanted):
     condition = lookup.pruning_filter(frame(spark, zip(wanted), "n int"), "n", listed=3)

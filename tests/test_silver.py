@@ -6,13 +6,13 @@ from starload.plans import gate
 from starload.plans.bronze import compact
 from starload.plans.silver import incomplete_sales, refresh_silver
 from starload.schemas import BRONZE
-from tests.support import frame, sale, sale_on, stopped_at_commit, values
+from tests.support import files_of, frame, sale, sale_on, stopped_at_commit, values
 
 
 @pytest.fixture
 def add_batch(spark, lake):
     def add(*rows: dict) -> None:
-        batch_id = lake.bronze.version.number + 1
+        batch_id = lake.bronze.commits + 1
         lake.bronze.append(frame(spark, [row | {"batch_id": batch_id} for row in rows], BRONZE))
 
     return add
@@ -21,10 +21,10 @@ def add_batch(spark, lake):
 def test_silver_only_adds_new_batches_until_bronze_is_rewritten(lake, add_batch):
     add_batch(sale_on(1, revenue=1), sale_on(2, revenue=2))
     refresh_silver(lake)
-    first = lake.silver.location
+    first = files_of(lake.silver)
     add_batch(sale_on(2, revenue=3))
     refresh_silver(lake)
-    assert values(lake.silver.read(), "revenue") == [1, 2, 3] and first in lake.silver.paths
+    assert values(lake.silver.read(), "revenue") == [1, 2, 3] and first < files_of(lake.silver)
 
     compact(lake)
     refresh_silver(lake)

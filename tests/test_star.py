@@ -1,6 +1,8 @@
 """Merges into the dimensions and the fact, their repair, and what readers get of them."""
 
+from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -10,7 +12,16 @@ from starload.plans.dimensions import find_members, merge_members
 from starload.plans.repair import repair_star
 from starload.plans.silver import as_silver
 from starload.schemas import BRANCH, DATE, DEALER, FACT, MODEL
-from tests.support import fact_by_ids, frame, in_order, sale, sale_on, stopped_at_commit, values
+from tests.support import (
+    fact_by_ids,
+    files_of,
+    frame,
+    sale,
+    sale_on,
+    shuffled_rows,
+    stopped_at_commit,
+    values,
+)
 
 MEMBERS = {
     MODEL: [(1, "Ald-M1", "Ald")],
@@ -55,6 +66,18 @@ def test_the_name_of_the_newest_sale_wins_whenever_it_arrives(merge_dealers):
     assert merge_dealers(*stragglers) == [(1, "D1", "New")]
 
 
+def test_stored_members_are_rewritten_only_when_one_changes(lake, merge_dealers):
+    table = lake.dimensions[DEALER]
+    merge_dealers(sale_on(1))
+    first = files_of(table)
+    merge_dealers(sale_on(2))
+    assert files_of(table) == first
+    merge_dealers(sale_on(3, dealer_id="D2"))
+    assert files_of(table) > first
+    assert merge_dealers(sale_on(4, dealer_name="Vale"))[0] == (1, "D1", "Vale")
+    assert lake.spark.read.parquet(table.path, mergeSchema=True).schema == DEALER.schema
+
+
 def test_a_new_member_does_not_inherit_orphaned_fact_rows(spark, star, merge_dealers):
     star.fact.replace(frame(spark, [fact_row(1, dealer_key=10)], FACT))
     assert merge_dealers(sale(dealer_id="D2"))[-1] == (11, "D2", "Hill Motors")
@@ -64,7 +87,7 @@ def test_a_dimension_with_a_doubled_key_is_not_committed(spark, lake, merge_deal
     lake.dimensions[DEALER].replace(frame(spark, [(1, "D1", "a"), (1, "D2", "b")], DEALER.schema))
     with pytest.raises(CheckFailed, match="dealer keys"):
         merge_dealers(sale())
-    assert lake.reopened().dimensions[DEALER].version.number == 1
+    assert lake.reopened().dimensions[DEALER].commits == 1
 
 
 def test_totals_replace_their_grain_and_a_rerun_changes_nothing(spark, star):
@@ -102,7 +125,7 @@ def test_a_strict_merge_sets_ambiguous_sales_aside(spark, star):
     assert values(fact.merge_conflicts(star).read(), "revenue") == [10, 11]
 
 
-def test_restating_twice_leaves_other_dates_alone(spark, star, large_tables):
+def test_restating_twice_leaves_other_dates_alone(spark, star):
     star.fact.replace(frame(spark, [fact_row(1), fact_row(2, 9, date_key=2)], FACT))
     late = sale_on(2, revenue=5, inserted_at=datetime(2024, 8, 1))
     for _ in range(2):
@@ -121,36 +144,45 @@ def test_a_stopped_repair_is_finished_and_a_second_changes_nothing(spark, star):
     assert values(repair_star(star.reopened()), "repointed") == [False] * 4
 
 
-def test_the_change_feed_holds_just_the_difference(spark, star):
-    star.fact.replace(frame(spark, [fact_row(7), fact_row(7), fact_row(8, date_key=2)], FACT))
-    fact.merge_fact(star, frame(spark, [sale(revenue=9), sale_on(2, revenue=8)]))
-    changes = values(publish.changes_since(star.fact, 1), "revenue", "change", "copies")
-    assert changes == [(7, "removed", 2), (9, "added", 1)]
+def test_the_old_fact_plus_the_change_feed_is_the_new_fact(spark, star):
+    old = [fact_row(7), fact_row(7), fact_row(8, date_key=2), fact_row(3, None), fact_row(4, 9)]
+    star.fact.replace(frame(spark, old, FACT))
+    sales = [sale(revenue=9), sale_on(2, revenue=8), sale_on(2, revenue=5, dealer_id=None)]
+    feed = fact.change_feed(fact.merge_fact(star, frame(spark, sales)))
+    changes = values(feed, "revenue", "change", "copies")
+    assert changes == [(5, "added", 1), (7, "removed", 2), (9, "added", 1)]
 
+    copy = Counter(old)
+    for *row, change, copies in values(feed):
+        copy[tuple(row)] += copies if change == "added" else -copies
+    assert copy == Counter(values(star.fact.read()))
 
-def test_merge_steps_turn_an_old_copy_into_the_present_table(spark, star):
-    old = star.fact.replace(frame(spark, [fact_row(7)] * 3 + [fact_row(8), fact_row(9)], FACT))
-    star.fact.replace(frame(spark, [fact_row(7)] * 2 + [fact_row(8), fact_row(1, None)], FACT))
-    steps = publish.merge_steps(star.fact, 1)
-    deleted, inserted = (values(steps.where(f"_delete = {b}"), *FACT.names) for b in (True, False))
-    copy = values(old)
-    for _ in range(2):
-        copy = [row for row in copy if row not in deleted] + inserted
-        assert in_order(copy) == values(star.fact.read())
-    assert len(deleted) == 3
+
+def test_a_merge_shuffles_each_stored_row_once(spark, star, no_broadcast):
+    stored = [fact_row(1, dealer_key) for dealer_key in [1] * 2_000 + list(range(10, 4_010))]
+    star.fact.replace(frame(spark, stored, FACT))
+    with shuffled_rows(spark) as shuffled:
+        merge = fact.merge_fact(star, frame(spark, [sale()]))
+    assert len(stored) <= sum(shuffled) < 1.1 * len(stored)
+    assert merge.replaced.count() == 2_000
+    outcomes = Counter(values(star.fact.read_with_kinds("outcome"), "outcome"))
+    assert outcomes == {"kept": 4_000, "updated": 1}
 
 
-def test_the_mirroring_statement_resolves_but_needs_a_catalog_with_merge(spark, star):
-    star.fact.replace(frame(spark, [fact_row(7)], FACT))
-    with pytest.raises(Exception, match="does not support MERGE INTO"):
-        publish.mirror_changes(star.fact, 0, "gold.factsales")
+def test_no_job_leaves_a_working_column_in_the_fact(spark, star):
+    sales = frame(spark, [sale()])
+    merges = (fact.merge_fact, fact.merge_fact, fact.merge_fact_strictly)
+    for job in [*(partial(merge, silver=sales) for merge in merges), repair_star]:
+        job(star)
+        stored = spark.read.parquet(star.fact.path, mergeSchema=True, recursiveFileLookup=True)
+        assert stored.schema == FACT
 
 
 def test_publishing_and_exporting_twice_equals_once(spark, star, tmp_path):
-    stored, members = frame(spark, [fact_row(1), fact_row(1)], FACT), star.dimension_rows()
+    stored = frame(spark, [fact_row(1), fact_row(1)], FACT)
     for _ in range(2):
-        publish.publish_star(star, stored, members)
-        export = publish.export_flat(stored, members, str(tmp_path / "export"))
+        publish.publish_star(star, stored, star.dimension_rows())
+        export = publish.export_flat(stored, star.dimension_rows(), str(tmp_path / "export"))
     assert spark.catalog.getTable("gold.factsales").tableType == "EXTERNAL"
     assert values(spark.table("gold.factsales")) == values(stored)
-    assert values(spark.read.parquet(export.location), "dealer_name") == ["Hill", "Hill"]
+    assert values(spark.read.parquet(export.path), "dealer_name") == ["Hill", "Hill"]

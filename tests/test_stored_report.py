@@ -23,7 +23,7 @@ def test_a_replaced_date_is_booked_out_even_across_a_stop(spark, lake):
         report()
     add_batch(3, (2, "B3", 2), (3, "B3", -2))
     assert report() == report() == [("B1", 1, None), ("B3", 2, 0)]
-    assert stored_report(lake.reopened()).version.number == 2
+    assert stored_report(lake.reopened()).commits == 2
 
 
 def test_late_rows_add_to_their_date(spark, lake):

@@ -2,16 +2,30 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import count, product
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 
+from starload.plans.fact import create_fact
 from starload.plans.load import run_load
-from starload.schemas import DEALER, LANDING_FILES, LANDING_LINES, SALE_COLUMNS, SOURCE
+from starload.plans.silver import as_silver
+from starload.schemas import DEALER, LANDING_FILES, LANDING_LINES, SALE, SALE_COLUMNS, SOURCE
 from starload.streaming import ingest, monitor, star
-from starload.streaming.inbox import Inbox
-from tests.support import fact_by_ids, frame, sale, stopped_at_commit, values, versions, write_file
+from starload.streaming.inbox import Inbox, Portion
+from tests.support import (
+    fact_by_ids,
+    frame,
+    sale,
+    sale_on,
+    shuffled_rows,
+    stopped_at_commit,
+    values,
+    versions,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -92,7 +106,7 @@ def test_dealers_keep_their_keys_and_the_latest_name(spark, lake, run_with_stop)
     assert values(lake.dimensions[DEALER].read()) == expected
 
 
-def test_a_portion_is_added_to_the_totals_once(lake, run_with_stop, large_tables):
+def test_a_portion_is_added_to_the_totals_once(lake, run_with_stop):
     first = [sale(revenue=10), sale(revenue=None, dealer_id=None), sale(date_id="odd")]
     second = [sale(revenue=30), sale(revenue=None, dealer_id=None), sale(dealer_id="D2")]
     lake = run_with_stop(star.upsert_star, lake.fact, first, second)
@@ -104,6 +118,40 @@ def test_a_portion_is_added_to_the_totals_once(lake, run_with_stop, large_tables
     ]
 
 
+def test_a_portion_sums_only_its_own_grains_of_an_unsummed_fact(spark, lake, inbox):
+    sales = frame(spark, [sale_on(1)] * 3 + [sale_on(2), sale_on(2, dealer_id="D2")] * 2)
+    run_load(lake, sales, until="dimensions")
+    create_fact(lake, sales.coalesce(1))
+    arrive(inbox, [sale_on(2)])
+    star.upsert_star(lake, inbox)
+    assert values(lake.fact.read(), "revenue") == [100] * 5 + [300]
+
+
+@pytest.mark.parametrize("job", [star.upsert_star, ingest.ingest_distinct_sales])
+def test_a_portion_shuffles_no_more_against_ten_times_the_history(
+    spark, lake, tmp_path, no_broadcast, job
+):
+    numbers = count()
+
+    def take(grains: list[tuple]) -> int:
+        sales = [sale_on(day, dealer_id=f"D{d}", branch_id=f"B{b}") for day, d, b in grains]
+        rows = as_silver(frame(spark, sales, SALE).coalesce(1))
+
+        def hand_over(lake, name, stream, take_portion):
+            take_portion(Portion(name, next(numbers), rows.select(*stream.columns)))
+
+        with patch(f"{job.__module__}.drain", hand_over), shuffled_rows(spark) as shuffled:
+            job(lake, Inbox(str(tmp_path)))
+        return sum(shuffled)
+
+    history = list(product(range(50), range(30), range(30)))
+    on_every_date = list(product(range(50), range(2), range(1)))
+    take([grain for grain in history if sum(grain) % 10 == 0] + on_every_date)
+    against_a_tenth = take(on_every_date)
+    take(history)
+    assert 0 < take(on_every_date) < 1.2 * against_a_tenth
+
+
 def test_the_monitor_counts_rows_however_late(lake, run_with_stop):
     first = [sale(), sale(inserted_at=datetime(2024, 5, 1), date_id="x")]
     second = [sale(model_id=None, date_id="DT00007")]

@@ -1,24 +1,29 @@
 """Tables: all-or-nothing writes, merges by key, backlogs, and names in the catalog."""
 
+import json
 import os
+from itertools import islice
 from tempfile import TemporaryDirectory
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from starload import files
 from starload.checks import CheckFailed
 from starload.schemas import INT, TEXT, schema
 from starload.tables.backlog import find_arrivals, find_backlog
 from starload.tables.merge import upsert
-from starload.tables.table import Table
-from tests.support import frame, physical_plan, stopped_at_commit, values, write_file
+from starload.tables.table import Periods, Table
+from tests.support import files_of, frame, stopped_at_commit, values, write_file
 
 PAIRS = schema(key=INT, text=TEXT)
+BY_TENS = Periods("key", lambda: F.zeroifnull(F.floor(F.col("key") / 10)).cast(INT))
 
 
 @pytest.fixture
 def table(lake):
-    return lake.table("gold/pairs", PAIRS, registered=True, cluster_by="key")
+    return lake.table("gold/pairs", PAIRS, registered=True, periods=BY_TENS)
 
 
 @pytest.fixture
@@ -27,7 +32,11 @@ def pairs(spark):
 
 
 def stored(table: Table) -> list:
-    return values(Table(table.spark, table.path, table.columns).read())
+    return values(Table(table.spark, table.path, table.columns, periods=table.periods).read())
+
+
+def by_path(table: Table) -> list:
+    return values(table.spark.read.parquet(table.path), *table.columns.names)
 
 
 def test_an_absent_table_is_empty_and_typed(table):
@@ -47,7 +56,29 @@ def test_a_failed_write_leaves_the_table_readable(spark, table, pairs):
         table.replace(table.read().withColumn("text", F.raise_error("disk full").cast(TEXT)))
     with stopped_at_commit(table):
         upsert(table, pairs((1, "b"), (2, "c")), ["key"])
-    assert stored(table) == values(spark.table("gold.pairs")) == [(1, "a")]
+    assert stored(table) == by_path(table) == values(spark.table("gold.pairs")) == [(1, "a")]
+
+
+@pytest.mark.parametrize("moves_made", range(6))
+def test_a_commit_that_stops_among_its_moves_is_finished_by_the_next_job(table, pairs, moves_made):
+    def stop(spark, agenda: str) -> None:
+        if files.exists(spark, agenda):
+            for move in islice(json.loads(files.read_text(spark, agenda)).items(), moves_made):
+                files.move(spark, *move)
+            raise InterruptedError
+
+    table.replace(pairs((1, "a")))
+    with patch.object(files, "finish_moves", stop), pytest.raises(InterruptedError):
+        table.replace(pairs((1, "b"), (11, "c")), reached=2)
+    assert stored(table) == by_path(table) == [(1, "b"), (11, "c")]
+    assert Table(table.spark, table.path, PAIRS).notes["reached"] == 2
+
+
+def test_a_folder_with_files_of_other_origin_is_not_taken_over(spark, pairs, tmp_path):
+    theirs = write_file(tmp_path / "theirs" / "a.parquet", [(1, "precious")], PAIRS)
+    with pytest.raises(FileExistsError, match="other origin"):
+        Table(spark, str(tmp_path / "theirs"), PAIRS).replace(pairs((2, "b")))
+    assert values(spark.read.parquet(theirs)) == [(1, "precious")]
 
 
 def test_rows_of_another_schema_are_refused(spark, table, tmp_path):
@@ -67,25 +98,28 @@ def test_the_second_of_two_writers_fails(spark, table, pairs):
     assert stored(table) == [(1, "a")]
 
 
-def test_the_catalog_name_follows_every_commit(spark, table, pairs, tmp_path):
+def test_name_and_path_show_the_same_external_table_after_every_commit(
+    spark, table, pairs, tmp_path
+):
     table.adopt([write_file(tmp_path / "old.parquet", [(0, "old")], PAIRS)])
-    for write in (table.append, table.append, table.replace, table.replace):
-        assert values(spark.table("gold.pairs")) == stored(table)
-        write(pairs((table.version.number, "new")))
-    assert values(spark.table("gold.pairs")) == [(4, "new")]
-
+    for write, keys, count in [
+        (table.append, [1], 2),
+        (table.append, [1, 25], 4),
+        (table.replace, [], 0),
+        (table.replace, [None, 13], 2),
+    ]:
+        write(pairs(*((key, "new") for key in keys)))
+        assert values(spark.table("gold.pairs")) == stored(table) == by_path(table)
+        assert len(stored(table)) == count
+        assert spark.read.parquet(table.path).columns == ["key", "text", "period"]
+        assert spark.catalog.getTable("gold.pairs").tableType == "EXTERNAL"
 
-@pytest.mark.parametrize(("old_folders", "new_folders"), [(1, 1), (1, 2), (2, 1), (2, 2)])
-def test_a_name_can_be_taken_over_from_a_lake_that_is_gone(
-    spark, table, pairs, old_folders, new_folders
-):
-    def fill(target: Table, folders: int) -> None:
-        target.commit([target.stage(pairs((key, "a"))).folders[0] for key in range(folders)])
 
+def test_a_name_can_be_taken_over_from_a_lake_that_is_gone(spark, table, pairs):
     with TemporaryDirectory() as folder:
-        fill(Table(spark, folder, PAIRS, table.name), old_folders)
-    fill(table, new_folders)
-    assert spark.table(table.name).count() == new_folders
+        Table(spark, f"{folder}/pairs", PAIRS, table.name).append(pairs((1, "a")))
+    table.append(pairs((2, "b")))
+    assert values(spark.table(table.name)) == [(2, "b")]
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake, pairs):
@@ -102,12 +136,12 @@ def test_an_upsert_replaces_adds_and_matches_null_keys(table, pairs):
         assert stored(table) == [(None, "N"), (1, "a"), (2, "B"), (3, "C")]
 
 
-def test_an_upsert_rewrites_only_the_folder_with_its_key(spark, table, pairs, large_tables):
-    table.replace(pairs(*((key, "old") for key in range(40))))
-    before = set(table.paths)
+def test_an_upsert_rewrites_only_the_file_with_its_key(spark, table, pairs):
+    table.replace(pairs(*((key, "old") for key in range(40))).coalesce(1))
+    before = files_of(table)
     upsert(table, pairs((7, "new")), ["key"])
-    assert len(before) == 4 and len(before - set(table.paths)) == 1
-    assert set(table.unused_paths()) == before - set(table.paths)
+    (rewritten,) = before - files_of(table)
+    assert len(before) == 4 and files.exists(spark, f"{table.unused_paths[0]}/2/{rewritten}")
     expected = [(key, "new" if key == 7 else "old") for key in range(40)]
     assert stored(table) == values(spark.table("gold.pairs")) == expected
 
@@ -119,16 +153,13 @@ def test_adopted_files_stay_as_they_are(spark, table, pairs, tmp_path):
     upsert(table, pairs((2, "B")), ["key"])
     assert stored(table) == [(1, "a"), (2, "B")]
     assert values(spark.read.parquet(folder), "text") == ["a", "b"]
-    assert not any("partitioned" in path for path in table.unused_paths())
 
 
-def test_the_folders_of_another_lake_are_adopted_as_one_scan(lake, table, pairs, large_tables):
-    original = lake.table("gold/original", PAIRS, cluster_by="key")
+def test_a_table_of_another_lake_can_be_adopted(lake, table, pairs):
+    original = lake.table("gold/original", PAIRS, periods=BY_TENS)
     rows = values(original.replace(pairs(*((key, "old") for key in range(40)))))
     table.adopt(original.paths)
     upsert(table, pairs((0, "new")), ["key"])
-    assert len(set(table.paths) & set(original.paths)) == 3
-    assert physical_plan(table.read()).count("FileScan") == 1
     assert values(lake.spark.table("gold.pairs")) == [(0, "new"), *rows[1:]]
     assert stored(original) == rows
 
