@@ -77,24 +77,37 @@ def sales_as_named(
 ) -> DataFrame:
     """Each dealer's totals under the name that it had on the day of sale, by its name ``history``.
 
-    Sales before the first known name have a null version; those without a dealer or a valid date
-    are left out. Days and name changes share one timeline per dealer, so there is no range join,
-    and the calendar bounds the window.
+    Every fact row counts. ``name_source`` says where its name is from: ``on_the_day``; the dealer's
+    ``earliest``, for a sale before the history or without a valid date; or the ``stored`` one, if
+    the dealer has no history. Sales without a dealer form a null group. Days and name changes share
+    one timeline per dealer, so there is no range join, and the calendar bounds the window.
     """
     named = keys_to_ids(fact.select(DEALER.key, DATE.key, *AMOUNTS), {DATE: dates, DEALER: dealers})
-    daily = (
-        named.where(has_valid_date_id() & F.isnotnull(DEALER.id))
-        .groupBy(DEALER.id, DATE.id)
-        .agg(row_count("fact_rows"), *sums(*AMOUNTS))
-    )
+    day = F.when(has_valid_date_id(), F.col(DATE.id)).alias(DATE.id)
+    daily = named.groupBy(DEALER.id, day).agg(row_count("fact_rows"), *sums(*AMOUNTS))
     version = F.struct("version_no", "dealer_name").alias("version")
     changes = history.select(DEALER.id, F.col("valid_from").alias(DATE.id), version)
-    through_the_day = Window.partitionBy(DEALER.id).orderBy(DATE.id)
+    first_name = F.min_by("dealer_name", DEALER.key).alias("name")
+    stored = dealers.dropna().groupBy(DEALER.id).agg(first_name)
+
+    of_dealer = Window.partitionBy(DEALER.id)
+    choices = {
+        "on_the_day": F.max("version").over(of_dealer.orderBy(DATE.id)),
+        "earliest": F.min("version").over(of_dealer),
+        "stored": F.max("name").over(of_dealer),
+    }
+    known = F.coalesce("on_the_day", "earliest")
+    source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in choices))
     return (
-        union_all([daily, changes])
-        .withColumn("version", F.max("version").over(through_the_day))
+        union_all([daily, changes, stored])
+        .withColumns(choices)
         .where(F.isnotnull("fact_rows"))
-        .groupBy(DEALER.id, "version.version_no", "version.dealer_name")
+        .groupBy(
+            DEALER.id,
+            known["version_no"].alias("version_no"),
+            F.coalesce(known["dealer_name"], "stored").alias("dealer_name"),
+            source.alias("name_source"),
+        )
         .agg(*sums("fact_rows", *AMOUNTS))
     )
 

@@ -78,6 +78,11 @@ def customer_purchasing_trends(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.purchasing_trends(read_table(spark, tables_dir, "source_cars"))
 
 
+def customer_category_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how often repeat buyers stay with a model category, and where the others go."""
+    return trends.category_loyalty(read_table(spark, tables_dir, "customer_sales"))
+
+
 def branch_trailing_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track each branch's daily revenue and its total over 28 days."""
     return trends.trailing_revenue(read_table(spark, tables_dir, "source_cars"))

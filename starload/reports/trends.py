@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_number, has_plausible_month, has_valid_date_id
 from starload.functions.sales import is_purchase, model_category, row_count, sum_or_zero, sums
+from starload.functions.text import lower_ascii, unpadded
+from starload.insights.identity import identity_groups
+from starload.operators.scratch import materialize_with_figures
 
 TRAILING_DAYS = 28
 
@@ -26,14 +29,16 @@ def rollup_depth(*levels: str) -> Column:
 def rolled_up_sales(sales: DataFrame) -> DataFrame:
     """Totals and distinct dealers per year, month and category, with subtotals and a total."""
     levels = ("sale_year", "sale_month", "model_category")
+    # A rollup copies each row once per level, so it is given sums and not sales.
     return (
         sales.withColumn("model_category", model_category())
+        .groupBy(*levels, "dealer_id")
+        .agg(row_count(), *sums("revenue", "units_sold"))
         .rollup(*levels)
         .agg(
             rollup_depth(*levels),
-            row_count(),
             F.count_distinct("dealer_id").alias("dealers"),
-            *sums("revenue", "units_sold"),
+            *sums("row_count", "revenue", "units_sold"),
         )
         .select("depth", *levels, "row_count", "dealers", "revenue", "units_sold")
     )
@@ -85,19 +90,69 @@ def purchasing_trends(source: DataFrame) -> DataFrame:
     return monthly.withColumns(ratios).drop("multiple")
 
 
+def category_loyalty(sales: DataFrame) -> DataFrame:
+    """How often a customer's next day of buying leads from one model category to each other.
+
+    A customer's category on a day is the one with the most units, and of those the least. The
+    window sees one row per customer and valid date, so the calendar bounds even the largest fleet.
+    """
+    bought = sales.where(has_valid_date_id() & (F.col("units_sold") > 0))
+    favourite = F.min(F.struct(-F.col("units_sold"), "category"))["category"]
+    in_turn = Window.partitionBy("customer_id").orderBy("date_id")
+    from_here = F.sum("repurchases").over(Window.partitionBy("from_category"))
+    return (
+        bought.dropna(subset=["customer_id", "model_id"])
+        .groupBy("customer_id", "date_id", model_category().alias("category"))
+        .agg(*sums("units_sold"))
+        .groupBy("customer_id", "date_id")
+        .agg(favourite.alias("from_category"))
+        .withColumn("to_category", F.lead("from_category").over(in_turn))
+        .where(F.isnotnull("to_category"))
+        .groupBy("from_category", "to_category", "customer_id")
+        .agg(row_count("repurchases"))
+        .groupBy("from_category", "to_category")
+        .agg(*sums("repurchases"), row_count("customers"))
+        .withColumn("share", F.col("repurchases") / from_here)
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Of the dealers whose first purchase fell in a quarter, those that sell in each later one."""
+    """Of the dealers whose first purchase fell in a quarter, those that sell in each later one.
+
+    A dealer counts once however its id is padded or cased, and across the new ids that its names
+    link it to. Blank ids are left out. Each cohort has a row for every quarter up to the last one.
+    """
+    tidy = sales.withColumn("dealer_id", lower_ascii(unpadded("dealer_id")))
     quarter = F.trunc(F.make_date("sale_year", "sale_month", F.lit(1)), "quarter")
-    since = (F.months_between("quarter", "first_quarter") / 3).cast("int")
-    at_start = F.max("active_dealers").over(Window.partitionBy("first_quarter"))
-    return (
-        sales.where(is_purchase() & has_plausible_month() & F.isnotnull("dealer_id"))
+    active, figures = materialize_with_figures(
+        tidy.where(is_purchase() & has_plausible_month())
         .groupBy("dealer_id", quarter.alias("quarter"))
         .agg(*sums("revenue"))
-        .withColumn("first_quarter", F.min("quarter").over(Window.partitionBy("dealer_id")))
-        .groupBy("first_quarter", since.alias("quarters_since"))
-        .agg(row_count("active_dealers"), *sums("revenue"))
-        .withColumn("retention", F.col("active_dealers") / at_start)
+        .join(identity_groups(tidy), "dealer_id")
+        .groupBy("group_id", "quarter")
+        .agg(*sums("revenue"))
+        .withColumn("first_quarter", F.min("quarter").over(Window.partitionBy("group_id")))
+        .groupBy("first_quarter", "quarter")
+        .agg(row_count("active_dealers"), *sums("revenue")),
+        last=F.max("quarter"),
+    )
+
+    last, step = F.lit(figures["last"]).cast("date"), F.make_ym_interval(months=F.lit(3))
+    calendar = active.where(F.col("quarter") == F.col("first_quarter")).select(
+        "first_quarter",
+        F.explode(F.sequence("first_quarter", last, step)).alias("quarter"),
+        F.col("active_dealers").alias("at_start"),
+    )
+    return (
+        calendar.join(active, ["first_quarter", "quarter"], "left")
+        .fillna(0)
+        .select(
+            "first_quarter",
+            (F.months_between("quarter", "first_quarter") / 3).cast("int").alias("quarters_since"),
+            "active_dealers",
+            "revenue",
+            (F.col("active_dealers") / F.col("at_start")).alias("retention"),
+        )
     )
 
 
