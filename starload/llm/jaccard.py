@@ -22,7 +22,7 @@ from starload.operators.scratch import freeing_shuffles, materialize, materializ
 # Shingles in more sets than the first number are indexed in pairs, than the second in triples.
 CLASS_LIMITS = (16, 1024)
 # A large bucket is compared in tiles of this many sets a side, which spread over the tasks.
-TILE_SIDE = 256
+TILE_SIDE = 1024
 PROBE_GROWTH = 64
 MEMBER = ("doc_id", "size", "reach", "parities")
 
@@ -47,15 +47,16 @@ class JaccardJoin:
         """
         sizes = materialize(self.members.groupBy("bucket").agg(F.count("*").alias("n_members")))
         members = look_up(self.members, sizes, ["bucket"]).withColumn("component", F.col("doc_id"))
-        return self._verified(_meetings(members, members, F.col("n_members")))
+        return self._verified(_meetings(members, F.col("n_members"), members, F.col("n_members")))
 
     def components(self) -> DataFrame:
         """Each document's doc_id, n_shingles and component_id, the least id that links lead to.
 
         The components are those of all ``pairs``, but sets that are known to be connected are not
         compared. First each bucket's members meet its most typical one, which joins a group of near
-        copies in linear time. Then only the outsiders of the bucket's largest component meet its
-        members: a few at first and more in each pass, until none is left or all had their turn.
+        copies in linear time. Then only the outsiders of the bucket's largest component go on. They
+        meet a few members at first and more in each pass, until they are linked or have met all.
+        So a set with very many partners finds one early, and its other links are never listed.
         """
         with freeing_shuffles(self.sets.sparkSession):
             links = materialize(self._verified(self._meetings_with_hubs()).select("a", "b"))
@@ -63,15 +64,15 @@ class JaccardJoin:
             members, probes = self.members, PROBE_GROWTH
             while True:
                 members, most = materialize_with_figures(
-                    _divided_buckets(members, labels), outsiders=F.max("n_outsiders")
+                    _divided_buckets(members, labels, self.min_percent), members=F.max("n_members")
                 )
                 found = materialize(self._verified(_meetings_of_outsiders(members, probes)))
                 if not found.isEmpty():
                     links = links.union(found.select("a", "b"))
                     labels = connected_components(links)
-                if (most["outsiders"] or 0) <= probes:
+                if (most["members"] or 0) <= probes:
                     return self._with_least_ids(labels)
-                members = members.where(F.col("n_outsiders") > probes).select("bucket", *MEMBER)
+                members = members.where(F.col("n_members") > probes).select("bucket", *MEMBER)
                 probes *= PROBE_GROWTH
 
     def _meetings_with_hubs(self) -> DataFrame:
@@ -161,35 +162,41 @@ def _distinct_buckets(index: DataFrame) -> DataFrame:
     return in_buckets.groupBy("bucket", "doc_id").agg(F.max("reach").alias("reach"))
 
 
-def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of the buckets that still span components, with their own and the ``largest``."""
+def _divided_buckets(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """The members of the buckets that still span components, with their own and the ``largest``.
+
+    A member whose reach does not even suffice for the bucket's smallest set has no partner there.
+    """
     labelled = members.join(labels.toDF("doc_id", "component"), "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
     buckets = (
         labelled.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("bucket")
         .agg(
+            F.min("size").alias("least_size"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.sum("count").alias("n_members"),
             (F.sum("count") - F.max("count")).alias("n_outsiders"),
         )
         .where(F.col("n_outsiders") > 0)
     )
-    return look_up(labelled, materialize(buckets), ["bucket"], "inner")
+    has_hope = _is_similar(F.col("reach"), F.col("size") + F.col("least_size"), percent)
+    return look_up(labelled, materialize(buckets), ["bucket"], "inner").where(has_hope)
 
 
 def _meetings_of_outsiders(members: DataFrame, probes: int) -> DataFrame:
-    """Meetings of all outsiders of a bucket, or of about ``probes`` if it has more."""
-    # A set draws the same lot in all its buckets, so few sets probe, and their meetings coincide.
+    """Each outsider's meetings with all of its bucket, or with about ``probes`` if it has more."""
+    # A set draws the same lot in all its buckets, so that an outsider's meetings there coincide.
     lot = F.pmod(F.xxhash64(F.lit(probes), "doc_id"), 2**40) / 2**40
-    has_turn = (F.col("component") != F.col("largest")) & (lot * F.col("n_outsiders") <= probes)
-    return _meetings(members.where(has_turn), members, F.least("n_outsiders", F.lit(probes)))
+    drawn = members.where(lot * F.col("n_members") <= probes)
+    outsiders = members.where(F.col("component") != F.col("largest"))
+    return _meetings(outsiders, F.col("n_outsiders"), drawn, F.least("n_members", F.lit(probes)))
 
 
-def _meetings(probing: DataFrame, members: DataFrame, n_probing: Column) -> DataFrame:
-    """Each probing member as ``one`` with each ``other`` of its bucket in another component."""
-    tiles = {"row": F.ceil(n_probing / TILE_SIDE), "column": F.ceil(F.col("n_members") / TILE_SIDE)}
+def _meetings(ones: DataFrame, n_ones: Column, others: DataFrame, n_others: Column) -> DataFrame:
+    """Each ``one`` with each ``other`` of its bucket that is in another component."""
+    tiles = {"row": F.ceil(n_ones / TILE_SIDE), "column": F.ceil(n_others / TILE_SIDE)}
 
     def tiled(side: DataFrame, name: str, own: str, across: str) -> DataFrame:
         return side.select(
@@ -199,7 +206,7 @@ def _meetings(probing: DataFrame, members: DataFrame, n_probing: Column) -> Data
             F.struct(*MEMBER, "component").alias(name),
         )
 
-    ones, others = tiled(probing, "one", "row", "column"), tiled(members, "other", "column", "row")
+    ones, others = tiled(ones, "one", "row", "column"), tiled(others, "other", "column", "row")
     met = ones.join(others, ["bucket", "row", "column"])
     return met.where(F.col("one.component") != F.col("other.component"))
 

@@ -67,7 +67,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 8)
         .select("doc_id", "first", F.col("first").alias("last"))
     )
 
-    # A window that occurs once has one holder, so this way round no hot passage is ever joined.
+    # A window that occurs once has one holder, so by listing those, no hot passage is joined.
     unique = _by_document(settled.select(*unmatched.columns).union(unmatched))
     return docs.join(unique, "doc_id", "left").mapInArrow(partial(_cut, size=min_words), RESULT)
 
