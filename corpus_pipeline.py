@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Null texts pass as empty ones do. From
 line dedup on there is one row per doc_id, as ``starload.llm.documents.one_row_per_id`` settles it.
+
+    spark-submit corpus_pipeline.py /data/crawl /data/token-ids
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from starload.llm.tables import read_corpus_table, read_toxicity_labels
 from starload.llm.toxicity import fit_severity
 from starload.llm.vocabulary import BYTE_BPE_RANKS, Vocabulary
 from starload.operators.scratch import freeing_shuffles, materialize
+from starload.session import start_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark as parquet")
+    parser.add_argument("output", help="a new folder to write the token ids to")
+    options = parser.parse_args()
+    run(start_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
