@@ -15,7 +15,7 @@ from starload.reports.incremental import refresh_report
 from starload.schemas import CAPITALISED_NAMES, PLAIN_NAMES, SALE_COLUMNS
 from starload.session import start_session
 from starload.sources import stored
-from starload.sources.database import DatabaseTable
+from starload.sources.database import DatabaseTable, append_sales
 from starload.sources.deliveries import Deliveries, Dialect
 from starload.streaming import ingest, monitor, star
 from starload.streaming.inbox import Inbox
@@ -68,7 +68,9 @@ def _copy(lake: Lake, options: Namespace) -> None:
 
 def _prepare(lake: Lake, options: Namespace) -> None:
     """Load delivered comma-separated files into the lake's source table."""
-    landing.prepare_source(lake, _deliveries(options))
+    appended = landing.prepare_source(lake, _deliveries(options))
+    if options.database:
+        append_sales(appended, _database(options))
 
 
 def _load(lake: Lake, options: Namespace) -> None:
@@ -78,8 +80,7 @@ def _load(lake: Lake, options: Namespace) -> None:
     elif options.deliveries:
         source = _deliveries(options)
     elif options.database:
-        connection = json.loads(options.database.read_text(encoding="utf-8"))
-        source = DatabaseTable(**connection, names=NAMES[options.names])
+        source = _database(options)
     else:
         source = _source_rows(lake, options) if options.source else lake.source
     load.run_load(lake, source, options.silver, options.late_days)
@@ -137,6 +138,11 @@ def _source_rows(lake: Lake, options: Namespace) -> DataFrame:
     return stored.with_plain_names(lake.spark.read.parquet(options.source), NAMES[options.names])
 
 
+def _database(options: Namespace) -> DatabaseTable:
+    connection = json.loads(options.database.read_text(encoding="utf-8"))
+    return DatabaseTable(**connection, names=NAMES[options.names])
+
+
 def _deliveries(options: Namespace) -> Deliveries:
     names, optional = NAMES[options.names], tuple(options.optional)
     dialect = Dialect(names, options.loose_names, optional, options.number_commas)
@@ -182,7 +188,9 @@ def _parser() -> ArgumentParser:
     own.add_argument("table", choices=stored.LAKE_TABLES)
     own.add_argument("origin", help="a catalog name, or a path as in parquet.`/some/folder`")
 
-    command(_prepare, naming, files).add_argument("deliveries", help="the folder of the files")
+    own = command(_prepare, naming, files)
+    own.add_argument("deliveries", help="the folder of the files")
+    own.add_argument("--database", type=Path, help="JSON file of a table to append the rows to too")
 
     own = command(_load, naming, files)
     origin = own.add_mutually_exclusive_group()
