@@ -5,17 +5,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.checks import require_equal
+from starload.checks import CheckFailed, require_equal
 from starload.operators.frames import aggregate_by_sorting, union_all
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_row_number
 from starload.operators.parallel import run_for_each, run_together
 from starload.operators.scratch import materialize_with_figures
+from starload.operators.sizes import fits_broadcast
 from starload.operators.star import Dimensions
 from starload.schemas import DIMENSIONS, TEXT, Dimension
 from starload.tables.backlog import find_backlog
 from starload.tables.lake import Lake
-from starload.tables.merge import replace_matching
 
 
 def refresh_dimensions(lake: Lake) -> None:
@@ -89,13 +89,15 @@ def merge_members(
         table.commit([], **notes)
         return
 
-    updated = changes.where(F.isnotnull(key))
-    new = _keyed(changes.where(F.isnull(key)).drop(key), dimension, last_key, figures["inserted"])
+    rows = _keyed(changes.where(F.isnull(key)).drop(key), dimension, last_key, figures["inserted"])
+    rewritten = table.parts() if figures["updated"] else table.progress.adopted
+    if rewritten:
+        updated = changes.where(F.isnotnull(key))
+        rows = union_all([table.read(rewritten).join(updated, key, "left_anti"), updated, rows])
     has_new_key = F.col(key).between(last_key + 1, notes["last_key"])
-    draft = table.stage(updated.unionByName(new), {"new_keys": F.count_if(has_new_key)})
+    draft = table.stage(rows, {"new_keys": F.count_if(has_new_key)})
     require_equal(f"new {dimension.name} keys", draft.figures["new_keys"], figures["inserted"])
-    parts = table.parts() if figures["updated"] else []
-    replace_matching(table, parts, updated.select(key), draft, **notes)
+    table.commit([draft], rewritten, **notes)
 
 
 def describe_merge(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
@@ -184,7 +186,9 @@ def _changes(
 
 
 def _not_stored(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    return members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
+    """If the stored ids must be shuffled, repeats go first: they would all meet in one task."""
+    ids = stored.select(dimension.id)
+    return members.join(ids if fits_broadcast(ids) else ids.distinct(), dimension.id, "left_anti")
 
 
 def _keyed(
@@ -199,15 +203,12 @@ def _last_key(lake: Lake, dimension: Dimension) -> int:
 
     An adopted fact may hold keys that the dimension has lost. A new member must not get their rows.
     """
-    table = lake.dimensions[dimension]
-    last_key = table.notes.get("last_key")
-    if last_key is None and (table.exists or lake.fact.exists):
-        stored = table.read()
-        keys = stored.groupBy(dimension.key).count()
-        faulty, last_key = run_together(
-            lake.spark,
-            lambda: keys.where(F.isnull(dimension.key) | (F.col("count") > 1)).take(1),
-            lambda: greatest_key(dimension, stored, lake.fact.read()),
-        )
-        require_equal(f"null or repeated {dimension.name} keys", faulty, [])
-    return last_key or 0
+    table, key = lake.dimensions[dimension], dimension.key
+    if "last_key" in table.notes or not (table.exists or lake.fact.exists):
+        return table.notes.get("last_key", 0)
+    own = table.read().groupBy(key).agg((F.count(key) != 1).alias("is_faulty"))
+    in_fact = lake.fact.read().select(key, F.lit(False)).dropna()
+    first = own.union(in_fact).orderBy(F.desc("is_faulty"), F.desc(key)).first()
+    if first and first.is_faulty:
+        raise CheckFailed(f"the {dimension.name} keys must be distinct and not null: {first[key]}")
+    return first[key] if first else 0
