@@ -59,17 +59,16 @@ class JaccardJoin:
         So a set with very many partners finds one early, and its other links are never listed.
         """
         with freeing_shuffles(self.sets.sparkSession):
-            links = materialize(self._verified(self._meetings_with_hubs()).select("a", "b"))
-            labels = connected_components(links)
+            links = self._verified(self._meetings_with_hubs())
+            labels = connected_components(links.select("a", "b"))
             members, probes = self.members, PROBE_GROWTH
             while True:
                 members, most = materialize_with_figures(
                     _divided_buckets(members, labels, self.min_percent), members=F.max("n_members")
                 )
-                found = materialize(self._verified(_meetings_of_outsiders(members, probes)))
-                if not found.isEmpty():
-                    links = links.union(found.select("a", "b"))
-                    labels = connected_components(links)
+                links = materialize(self._verified(_meetings_of_outsiders(members, probes)))
+                if not links.isEmpty():
+                    labels = _relabelled(labels, links)
                 if (most["members"] or 0) <= probes:
                     return self._with_least_ids(labels)
                 members = members.where(F.col("n_members") > probes).select("bucket", *MEMBER)
@@ -162,6 +161,14 @@ def _distinct_buckets(index: DataFrame) -> DataFrame:
     return in_buckets.groupBy("bucket", "doc_id").agg(F.max("reach").alias("reach"))
 
 
+def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links. Each earlier component takes part as a single node."""
+    ends = look_up_each(links, [(labels.toDF(end, f"{end}_label"), [end]) for end in "ab"])
+    merges = connected_components(ends.select(*(F.coalesce(f"{end}_label", end) for end in "ab")))
+    merged = look_up(labels, merges.toDF("component", "merged"), ["component"])
+    return materialize(merges.union(merged.select("node", F.nvl("merged", "component"))).distinct())
+
+
 def _divided_buckets(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The members of the buckets that still span components, with their own and the ``largest``.
 
@@ -219,9 +226,10 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
         F.bit_count(one["parities"][word].bitwiseXOR(other["parities"][word]))
         for word in range(PARITY_WORDS)
     )
-    most_overlap = F.least(one["reach"], other["reach"], F.shiftright(sizes - differences, 1))
     return (
-        meetings.where((ids[0] != ids[1]) & _is_similar(most_overlap, sizes, percent))
+        meetings.where(ids[0] != ids[1])
+        .where(_is_similar(F.least(one["reach"], other["reach"]), sizes, percent))
+        .where(_is_similar(F.shiftright(sizes - differences, 1), sizes, percent))
         .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
         .distinct()
     )
