@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.schemas import LONG
+
 # The characters that separate words.
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -15,7 +17,10 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     Rows without an id cannot be referred to and are left out. Of rows that share an id, the one
     with the greatest text stands. If no id repeats, only the id column is read and no text moves.
     """
-    docs = docs.where(F.isnotnull("doc_id")).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.where(F.isnotnull("doc_id"))
+    # Even a cast that changes nothing would keep two joins from sharing one shuffle of the texts.
+    if docs.schema["doc_id"].dataType != LONG:
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast(LONG))
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return docs
     row = F.struct("*")
