@@ -69,9 +69,11 @@ def _private_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
         return pa.table({"doc_id": doc_ids, "private": totals.astype(np.int64)})
 
     return (
-        docs.mapInArrow(by_shingle, "bucket long, residues binary, holders binary")
+        docs.mapInArrow(by_shingle, "bucket int, residues binary, holders binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(count_private, "bucket long, holders binary, counts binary")
+        .applyInArrow(count_private, "bucket int, holders binary, counts binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, "doc_id long, private long")
     )
@@ -96,7 +98,7 @@ def _packed(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Recor
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
     shares = {name: Ragged(values[order], bounds).to_binary() for name, values in columns.items()}
-    return pa.record_batch({"bucket": targets[order[bounds[:-1]]].astype(np.int64), **shares})
+    return pa.record_batch({"bucket": targets[order[bounds[:-1]]].astype(np.int32), **shares})
 
 
 def _unpacked(shares: pa.ChunkedArray, dtype: type) -> np.ndarray:
