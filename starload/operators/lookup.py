@@ -90,8 +90,11 @@ def match_once(incoming: DataFrame, stored: DataFrame, on: Sequence[str], name:
     key = F.xxhash64(*on, *map(F.isnull, on))
     new = incoming.withColumns({"_key": key, "_is_new": F.lit(True)})
     old = stored.withColumns({"_key": key, "_is_new": F.lit(False)})
-    drawn = old.withColumn("_draw", _repeatable_draw(stored))
-    both = union_all(_salted(drawn, new, ["_key"], hot_keys(old, ["_key"])))
+    if hot := not fits_broadcast(stored) and hot_keys(old, ["_key"]):
+        drawn = old.withColumn("_draw", _repeatable_draw(stored))
+        both = union_all(_salted(drawn, new, ["_key"], hot))
+    else:
+        both = union_all([old, new]).withColumns({"_pieces": F.lit(1), "_salt": F.lit(0)})
 
     is_new, alike = F.col("_is_new"), Window.partitionBy("_key", "_salt", *on)
     was_stored = ~F.min(is_new).over(alike) | (F.col("_pieces") > 1)

@@ -326,10 +326,13 @@ class Table:
         if not self.exists and files.list_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds files of other origin")
         record, staged = self._in_work("progress.json"), self._in_work(f"staged/{uuid4().hex}")
-        files.create_text(self.spark, staged, json.dumps(asdict(progress), indent=1))
+        text = json.dumps(asdict(progress), indent=1)
         if self.exists:
             moves = moves | {record: f"{staged}.before"}
-        files.move_all(self.spark, moves | {staged: record}, self._in_work("moves.json"), staged)
+        files.create_text(self.spark, staged if moves else record, text)
+        if moves:
+            agenda = self._in_work("moves.json")
+            files.move_all(self.spark, moves | {staged: record}, agenda, staged)
         self.progress = progress
         log.info("%s: commit %d, %s", self.path, progress.commits, progress.notes)
 
