@@ -1,10 +1,11 @@
 """Severity of abusive language, by ordinal regression on the words of a text.
 
 The model is learned from graded examples, in whatever languages they have; there is no word list.
+Its features, the *terms*, are words and their stems, so it also knows forms that it never saw.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,21 +17,23 @@ from pyspark.sql import functions as F
 from starload.llm.documents import one_row_per_id
 from starload.llm.ordinal import SparseRows, fit_ordinal, probabilities_above
 from starload.llm.ragged import Batches, Ragged, row_blocks, run_bounds, struct_array, text_blocks
-from starload.llm.words import find_hashes, is_alphanumeric, split_words
+from starload.llm.words import Words, find_hashes, is_alphanumeric, split_words
 from starload.operators.scratch import materialize, materialize_with_figures
 
 RATING = "toxic boolean, p_toxic double, expected_severity double, grade int"
 FEATURES = "digest long, grade int, columns array<long>, values array<double>"
-# A word is offered to the model if toxic examples use it so many times as often as clean ones.
+# A term is offered to the model if toxic examples use it so many times as often as clean ones.
 MIN_LIFT = 3
+# The stem of a longer word is its first so many bytes.
+STEM_BYTES = 6
 SHORT_TEXT_WORDS, USUAL_TEXT_WORDS, LONG_TEXT_WORDS = 50, 200, 2_000
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Weights of words, by ascending hash, and the thresholds between the ascending ``grades``."""
+    """Weights of terms, by ascending hash, and the thresholds between the ascending ``grades``."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
@@ -51,8 +54,8 @@ class SeverityModel:
         return rate_texts(text)
 
     def _rating(self, texts: Ragged, min_probability: float) -> pa.StructArray:
-        hashes = _word_hashes(texts)
-        scores, has_words = _features(hashes, self.words).times(self.weights), hashes.lengths > 0
+        words = _words(texts)
+        scores, has_words = _features(words, self.terms).times(self.weights), words.counts > 0
         above = probabilities_above(scores, self.thresholds)
         of_grade = (above[:, :-1] - above[:, 1:]) * has_words[:, None]
         p_toxic = of_grade[:, self.grades > 0].sum(1)
@@ -68,14 +71,14 @@ def fit_severity(
     docs: DataFrame,
     grades: DataFrame,
     max_examples: int = 50_000,
-    max_words: int = 20_000,
+    max_terms: int = 20_000,
     penalty: float = 0.25,
     toxic_grades: int = 3,
 ) -> SeverityModel:
     """Learn from ``grades`` (doc_id, grade), whole numbers that rise with severity from a clean 0.
 
     At most ``max_examples`` graded documents are drawn by a hash of their id. Spark counts their
-    words and picks at most ``max_words`` that lean to the toxic side. The weights are then fitted
+    terms and picks at most ``max_terms`` that lean to the toxic side. The weights are then fitted
     in one process, which these two numbers bound. ``penalty`` leaves most weights at zero.
 
     Labels of just 0 and 1 say nothing about severity. Their toxic examples are divided into
@@ -87,9 +90,9 @@ def fit_severity(
     examples, counts = materialize_with_figures(
         _examples(docs, grades, max_examples), toxic=F.count_if(F.col("grade") > 0)
     )
-    words = _telling_words(examples, counts["toxic"], counts["rows"] - counts["toxic"], max_words)
+    terms = _telling_terms(examples, counts["toxic"], counts["rows"] - counts["toxic"], max_terms)
     # A fixed order of the examples makes the sums, and so the model, the same on every cluster.
-    table = examples.mapInArrow(partial(_describe, words), FEATURES).toArrow().sort_by("digest")
+    table = examples.mapInArrow(partial(_describe, terms), FEATURES).toArrow().sort_by("digest")
     matrix = SparseRows(
         len(table),
         np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy()),
@@ -97,13 +100,13 @@ def fit_severity(
     )
     known = table["grade"].to_numpy()
     if set(known) == {0, 1} and toxic_grades > 1:
-        scores = matrix.times(fit_ordinal(matrix, known, len(words), penalty)[0])
+        scores = matrix.times(fit_ordinal(matrix, known, len(terms), penalty)[0])
         cuts = np.quantile(scores[known > 0], np.arange(1, toxic_grades) / toxic_grades)
         known = known * (1 + np.searchsorted(cuts, scores)).astype(np.int32)
     seen, ranks = np.unique(known, return_inverse=True)
-    weights, thresholds = fit_ordinal(matrix, ranks, len(words), penalty)
+    weights, thresholds = fit_ordinal(matrix, ranks, len(terms), penalty)
     seen = seen if len(seen) else np.zeros(1, np.int32)
-    return SeverityModel(words[weights > 0], weights[weights > 0], thresholds, seen)
+    return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, seen)
 
 
 def _examples(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFrame:
@@ -126,35 +129,35 @@ def _examples(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _telling_words(examples: DataFrame, toxic: int, clean: int, max_words: int) -> np.ndarray:
-    """The sorted hashes of the words that speak most strongly for a grade above 0."""
-    uses = examples.mapInArrow(_count_uses, "word long, in_toxic long, in_clean long")
-    totals = uses.groupBy("word").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
+def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> np.ndarray:
+    """The sorted hashes of the terms that speak most strongly for a grade above 0."""
+    uses = examples.mapInArrow(_count_uses, "term long, in_toxic long, in_clean long")
+    totals = uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
     lift = (F.col("in_toxic") / (toxic + 1)) / ((F.col("in_clean") + 0.5) / (clean + 1))
-    best = totals.where(lift >= MIN_LIFT).orderBy(F.desc(F.col("in_toxic") * F.log(lift)), "word")
-    chosen = [row.word for row in best.take(max_words)]
+    best = totals.where(lift >= MIN_LIFT).orderBy(F.desc(F.col("in_toxic") * F.log(lift)), "term")
+    chosen = [row.term for row in best.take(max_terms)]
     return np.sort(np.array(chosen, np.int64).view(np.uint64))
 
 
 def _count_uses(batches: Batches) -> Batches:
-    """For each block of examples, how many toxic and how many clean ones use each word."""
+    """For each block of examples, how many toxic and how many clean ones use each term."""
     for rows, texts in row_blocks(batches):
-        used = _word_hashes(texts).distinct_within_rows()
+        used = _terms(_words(texts)).distinct_within_rows()
         is_toxic = np.repeat(rows["grade"].to_numpy() > 0, used.lengths)
         order = np.argsort(used.values)
         runs = Ragged(is_toxic[order], run_bounds(used.values[order]))
         yield pa.record_batch(
             {
-                "word": used.values[order[runs.bounds[:-1]]].view(np.int64),
+                "term": used.values[order[runs.bounds[:-1]]].view(np.int64),
                 "in_toxic": runs.sums(),
                 "in_clean": runs.lengths - runs.sums(),
             }
         )
 
 
-def _describe(words: np.ndarray, batches: Batches) -> Batches:
+def _describe(terms: np.ndarray, batches: Batches) -> Batches:
     for rows, texts in row_blocks(batches):
-        found = _features(_word_hashes(texts), words)
+        found = _features(_words(texts), terms)
         bounds = np.searchsorted(found.rows, np.arange(found.height + 1))
         yield pa.record_batch(
             {
@@ -166,27 +169,35 @@ def _describe(words: np.ndarray, batches: Batches) -> Batches:
         )
 
 
-def _word_hashes(texts: Ragged) -> Ragged:
-    """The hashes of each text's runs of letters and digits, in lower case."""
+def _words(texts: Ragged) -> Words:
+    """Each text's runs of letters and digits, in lower case."""
     lowered = Ragged.of_texts(pc.utf8_lower(texts.to_texts()))
     data = lowered.values
     in_word = is_alphanumeric(data) | (data >= 0x80)
     # In UTF-8, Latin-1 signs begin with C2, punctuation and symbols with E2, and emoji with F0.
     for first_byte, length in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
         in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
-    words = split_words(lowered, in_word)
-    return Ragged(words.hashes(), words.bounds)
+    return split_words(lowered, in_word)
 
 
-def _features(hashes: Ragged, words: np.ndarray) -> SparseRows:
-    """For each text, the damped count of each of the sorted ``words`` in it.
+def _terms(words: Words) -> Ragged:
+    """For each text, the hashes of its words and stems. A stem is never mistaken for a word."""
+    longer = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
+    starts, bounds = words.starts[longer], np.searchsorted(longer, words.bounds)
+    stems = replace(words, starts=starts, ends=starts + STEM_BYTES, bounds=bounds)
+    return Ragged(np.insert(words.hashes(), longer, ~stems.hashes()), words.bounds + stems.bounds)
+
+
+def _features(words: Words, terms: np.ndarray) -> SparseRows:
+    """For each text, the damped count of each of the sorted ``terms`` in it.
 
     It is scaled by the root of the text's length, or chance hits would add up in long texts; but
     only up to a point, so that no amount of padding hides abuse.
     """
-    places, columns = find_hashes(hashes.values, words)
-    rows = np.searchsorted(hashes.bounds, places, "right") - 1
-    cells, counts = np.unique(rows * len(words) + columns, return_counts=True)
-    rows, columns = np.divmod(cells, max(len(words), 1))
-    scales = np.sqrt(USUAL_TEXT_WORDS / np.clip(hashes.lengths, SHORT_TEXT_WORDS, LONG_TEXT_WORDS))
-    return SparseRows(len(hashes), rows, columns, (1 + np.log(counts)) * scales[rows])
+    used = _terms(words)
+    places, columns = find_hashes(used.values, terms)
+    rows = np.searchsorted(used.bounds, places, "right") - 1
+    cells, counts = np.unique(rows * len(terms) + columns, return_counts=True)
+    rows, columns = np.divmod(cells, max(len(terms), 1))
+    scales = np.sqrt(USUAL_TEXT_WORDS / np.clip(words.counts, SHORT_TEXT_WORDS, LONG_TEXT_WORDS))
+    return SparseRows(len(used), rows, columns, (1 + np.log(counts)) * scales[rows])

@@ -52,6 +52,21 @@ def test_withheld_texts_get_their_grade(spark):
     assert not any(rated[902 + n].toxic for n in range(len(ODD_TEXTS)))
 
 
+def test_an_unseen_form_of_an_offensive_word_is_known_by_its_stem(spark):
+    draw = random.Random(0)
+
+    def text_with(*words: str) -> str:
+        return " ".join([*prose(draw, 60, 300), *words])
+
+    texts = [text_with(f"snarfle{n}") if n < 30 else text_with() for n in range(200)]
+    grades = frame(spark, [(n, int(n < 30)) for n in range(200)], GRADES)
+    model = fit_severity(documents(spark, enumerate(texts)), grades)
+
+    unseen = [text_with("Snarflings"), text_with("snarling"), None, "snarflers", text_with()]
+    rated = documents(spark, enumerate(unseen)).select("doc_id", model.rate("text")["toxic"])
+    assert values(rated) == list(enumerate([True, False, False, True, False]))
+
+
 @pytest.mark.parametrize(("known", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 3), (2, 3)], 3)])
 def test_fewer_than_two_grades_give_a_constant_model(spark, known, grade):
     docs = documents(spark, {1: "one text", 2: "another"})
@@ -66,4 +81,4 @@ def test_withheld_labels_of_the_sample_corpus_are_predicted(spark, large_dir):
     withheld = docs.join(grades.where("doc_id % 4 = 0"), "doc_id")
     rated = withheld.select("grade", model.rate("text")["toxic"].alias("flagged")).toPandas()
     flagged = rated.groupby(rated.grade > 0).flagged.mean()
-    assert flagged[True] >= 0.85 and flagged[False] <= 0.01
+    assert flagged[True] >= 0.92 and flagged[False] <= 0.01
