@@ -1,12 +1,14 @@
 """Tokenizer libraries applied to blocks of texts, without special tokens, truncation or padding."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from starload.llm.byte_table import to_bytes
 from starload.llm.documents import WHITE_SPACE
@@ -21,10 +23,16 @@ LIBRARY_TEXT_BYTES = 2**11
 REMEMBERED_BYTES = 16 * 2**20
 
 CLOSING_MARKS = ",.;:!?"
+# Where a long stretch without spaces is cut: between a letter or digit (ASCII, kana or a common
+# ideograph) and a sign, as in Chinese and Japanese prose, minified code and base64.
+WORD_END = re.compile(r'(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])(?=["%&()+/={}、。，！？])')
 # White space beyond ASCII, each as the number that its two or three bytes of UTF-8 spell.
 WIDE_SPACES = [
     int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
+# How SentencePiece spells a space, and a text that shows what a tokenizer makes of spaces.
+PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+PROBE = "A text of 12 34 words, in New York. 5; a: b! C? d"
 
 
 class Encoder:
@@ -44,6 +52,27 @@ class Encoder:
         return self.encode(texts).lengths
 
 
+class WordEncoder(Encoder):
+    """For tokenizers that encode a word alike at the start of a text and after a space.
+
+    Long texts are cut at lone spaces between ASCII words, and these spaces are left out.
+    """
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The token ids of each text."""
+        data, in_word = texts.values, is_alphanumeric(texts.values)
+        is_gap, ends_word = np.zeros(len(data) + 1, bool), in_word | _is_closing_mark(data)
+        is_gap[1:-2] = ends_word[:-2] & (data[1:-1] == ord(" ")) & in_word[2:]
+        is_gap[texts.bounds] = is_gap[texts.bounds - 1] = False
+        gaps = np.flatnonzero(is_gap)
+        gaps = gaps[run_bounds(gaps // LIBRARY_TEXT_BYTES)[:-1]]
+
+        bounds = np.sort(np.concatenate([texts.bounds, gaps]))
+        ids = super().encode(Ragged(np.delete(data, gaps), bounds - np.searchsorted(gaps, bounds)))
+        first_pieces = np.arange(len(texts) + 1) + np.searchsorted(gaps, texts.bounds)
+        return Ragged(ids.values, ids.bounds[first_pieces])
+
+
 class ByteLevelEncoder(Encoder):
     """Cuts texts where no token can span the cut, and has each distinct piece encoded once.
 
@@ -109,12 +138,15 @@ def json_encoder(definition: bytes) -> Encoder:
     tokenizer.no_padding()
     if _is_plain_byte_level(tokenizer):
         return ByteLevelEncoder(tokenizer)
-    return Encoder(_batch_function(tokenizer))
+    kind = WordEncoder if _splits_at_spaces(tokenizer) else Encoder
+    return kind(_batch_function(tokenizer))
 
 
 def sentencepiece_encoder(definition: bytes) -> Encoder:
     """The encoder for a SentencePiece model."""
-    return Encoder(SentencePieceProcessor(model_proto=definition, num_threads=1).encode)
+    processor = SentencePieceProcessor(model_proto=definition, num_threads=1)
+    kind = WordEncoder if _merges_within_words(processor) else Encoder
+    return kind(processor.encode)
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -123,10 +155,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     That is before a run of white space, and before a mark that closes a word. There is one answer
     per byte and one for the end.
     """
-    is_space = is_white_space(data)
-    is_mark = np.zeros(len(data), bool)
-    for mark in CLOSING_MARKS.encode():
-        is_mark |= data == mark
+    is_space, is_mark = is_white_space(data), _is_closing_mark(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_mark[1:] & is_alphanumeric(data[:-1]))
 
@@ -136,16 +165,31 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _is_closing_mark(data: np.ndarray) -> np.ndarray:
+    return reduce(np.logical_or, (data == mark for mark in CLOSING_MARKS.encode()))
+
+
 def _cut(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """The pieces of all texts, and the bounds of each text among them."""
     is_cut = safe_cuts(texts.values)
     is_cut[texts.bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return Ragged(texts.values, cuts), np.searchsorted(cuts, texts.bounds)
+    pieces = _with_long_ones_cut(Ragged(texts.values, np.flatnonzero(is_cut)))
+    return pieces, np.searchsorted(pieces.bounds, texts.bounds)
+
+
+def _with_long_ones_cut(pieces: Ragged) -> Ragged:
+    cuts = []
+    for row in np.flatnonzero(pieces.lengths > LIBRARY_TEXT_BYTES):
+        start, end = pieces.bounds[row : row + 2]
+        parts = WORD_END.split(pieces.values[start:end].tobytes().decode())
+        cuts.append(start + np.cumsum([len(part.encode()) for part in parts]))
+    if not cuts:
+        return pieces
+    return Ragged(pieces.values, np.union1d(pieces.bounds, np.concatenate(cuts)))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens spell out every byte of a text, and none can span a safe cut."""
+    """Whether the tokens spell out every byte of a text, and none can span a cut."""
     split, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -158,9 +202,47 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and all(model.token_to_id(character) is not None for character in split.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and all(set(token.content).isdisjoint(WHITE_SPACE + CLOSING_MARKS) for token in added)
+        and not any(WORD_END.search(token.content) for token in added)
+    )
+
+
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether words reach the model one by one, and alike wherever they stand."""
+
+    def words(text: str) -> list[str]:
+        text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    return (
+        tokenizer.pre_tokenizer is not None
+        and _is_word_by_word(words)
+        and _is_word_by_word(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        and not any(map(_may_touch_a_gap, tokenizer.get_added_tokens_decoder().values()))
+    )
+
+
+def _may_touch_a_gap(token: AddedToken) -> bool:
+    first, last = token.content[:1], token.content[-1:]
+    return " " in token.content or first.isalnum() or last.isalnum() or last in CLOSING_MARKS
+
+
+def _merges_within_words(processor: SentencePieceProcessor) -> bool:
+    """Whether the model is a BPE, whose scores are ranks, and no piece reaches over a space.
+
+    A unigram model adds up rounded scores, so its choice depends on all the text before.
+    """
+    ids = list(range(processor.get_piece_size()))
+    return (
+        all(score.is_integer() for score in processor.get_score(ids))
+        and not any(PIECE_SPACE in one.lstrip(PIECE_SPACE) for one in processor.id_to_piece(ids))
+        and _is_word_by_word(processor.encode)
     )
 
 
+def _is_word_by_word(split: Callable[[str], list]) -> bool:
+    return split(PROBE) == [part for word in PROBE.split() for part in split(word)]
+
+
 def _token_bytes(tokenizer: Tokenizer) -> Ragged:
     """The bytes of each id. Unused ids, and one after the last, are a replacement character."""
     added = tokenizer.get_added_tokens_decoder()

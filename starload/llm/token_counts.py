@@ -17,8 +17,8 @@ def token_count(
     """How many tokens the library makes of each whole text, adding no special ones; 0 for null.
 
     Texts are encoded in batches of about ``block_bytes``, and only the lengths return to Spark.
-    For byte-level BPE they are split at boundaries that no token spans, so a long text needs no
-    more memory in the library than a short one. Other tokenizers get each text in one piece.
+    They are split at boundaries that no token spans, so a long text needs no more memory in the
+    library than a short one. Only a tokenizer without such boundaries gets each text in one piece.
     """
 
     @F.arrow_udf("long")

@@ -2,6 +2,8 @@
 
 import random
 import struct
+from collections.abc import Callable
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -22,7 +24,8 @@ TEXTS = [*ODD_TEXTS, *ODD_TEXTS, ". ".join(prose(random.Random(0), 20_000))]
 # What matters at the boundary of a token.
 FRAGMENTS = [
     *" \n\t\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000,.!?'|aZ7éà漢😀",
-    *("'s", "'ll", "the", "\n\n", "<|endoftext|>", "<|endof", "text|>"),
+    *'"%&()+/={}、。，！？ぁゖァヺ一龥',
+    *("'s", "'ll", "the", "\n\n", "<|endoftext|>", "<|endof", "text|>", "a b", "7 ", ". ", " x"),
 ]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5)
 
@@ -32,11 +35,50 @@ def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
     return [ids.tolist() for ids in vocabulary.encoder().encode(block)]
 
 
-@settings(deadline=None, max_examples=400)
-@given(TRICKY_TEXTS)
-def test_cutting_texts_changes_no_id(vocabulary, library, ranks, by_ranks, texts):
-    assert encoded(vocabulary, texts) == [library.encode(text).ids for text in texts]
-    assert encoded(ranks, texts) == [by_ranks.encode_ordinary(text) for text in texts]
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def of_words(request, spark, tokenizer_dir) -> tuple[Vocabulary, Callable[[str], list[int]]]:
+    """A vocabulary that is not byte-level, and what its library makes of a whole text."""
+    path = str(tokenizer_dir / request.param)
+    if path.endswith(".model"):
+        return Vocabulary(spark, path), SentencePieceProcessor(model_file=path).encode
+    whole = Tokenizer.from_file(path)
+    return Vocabulary(spark, path), lambda text: whole.encode(text, add_special_tokens=False).ids
+
+
+@settings(deadline=None, max_examples=800)
+@given(TRICKY_TEXTS, st.sampled_from([1, encoders.LIBRARY_TEXT_BYTES]))
+def test_cutting_texts_changes_no_id(vocabulary, library, ranks, by_ranks, texts, text_bytes):
+    with patch.object(encoders, "LIBRARY_TEXT_BYTES", text_bytes):
+        assert encoded(vocabulary, texts) == [library.encode(text).ids for text in texts]
+        assert encoded(ranks, texts) == [by_ranks.encode_ordinary(text) for text in texts]
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=TRICKY_TEXTS)
+def test_cutting_between_words_changes_no_id(of_words, texts):
+    vocabulary, encode_whole = of_words
+    with patch.object(encoders, "LIBRARY_TEXT_BYTES", 1):
+        assert encoded(vocabulary, texts) == list(map(encode_whole, texts))
+
+
+def longest_library_text(vocabulary: Vocabulary, text: str, expected: list[int]) -> int:
+    encoder = vocabulary.encoder()
+    with patch.object(encoder, "_encode_batch", wraps=encoder._encode_batch) as library:
+        assert encoded(vocabulary, [text]) == [expected]
+    return max(len(part.encode()) for call in library.call_args_list for part in call.args[0])
+
+
+@pytest.mark.parametrize("clause", ["第{}条の漢字、", "f{0}(x{0})", "QUJD{}+/"])
+def test_a_long_text_without_spaces_reaches_the_library_in_pieces(ranks, by_ranks, clause):
+    text = "".join(map(clause.format, range(5_000)))
+    longest = longest_library_text(ranks, text, by_ranks.encode_ordinary(text))
+    assert longest < 2 * encoders.LIBRARY_TEXT_BYTES
+
+
+def test_a_long_text_reaches_a_tokenizer_of_words_in_pieces(of_words):
+    vocabulary, encode_whole = of_words
+    longest = longest_library_text(vocabulary, TEXTS[-1], encode_whole(TEXTS[-1]))
+    assert longest < 2 * encoders.LIBRARY_TEXT_BYTES
 
 
 def test_a_text_may_be_longer_than_a_block_and_than_the_memory(ranks, by_ranks, monkeypatch):
