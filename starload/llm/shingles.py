@@ -5,7 +5,9 @@ private shingles. Counting them first rules those documents out before any set i
 covers every shingle of every text, but moves only four bytes of each, many to a row.
 """
 
+from collections.abc import Callable
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,13 @@ from starload.operators.sizes import shuffle_partitions
 
 # A task counts the shingles of this much text at a time.
 TEXT_BYTES_PER_BUCKET = 12 * 2**20
+# A block that is dealt to more buckets than this would leave too few shingles in each row.
+MAX_FAN_OUT = 4096
+# With more buckets than this, a task takes several, one after the other.
+MAX_TASKS = 2**17
 PARITY_WORDS = 8
+SHINGLE_PACKETS = "bucket int, shingles binary, holders binary"
+COUNT_PACKETS = "bucket int, holders binary, counts binary"
 SETS = "doc_id long, size long, shingles array<long>, parities array<long>"
 
 
@@ -30,6 +38,7 @@ def comparable_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> Da
     hashes, else none. ``parities`` has a bit per residue of the hashes, set if an odd number have
     it: two sets differ in at least as many shingles as their parities do in bits.
     """
+    docs = docs.select("doc_id", "text")
     counted = docs.join(materialize(_private_counts(docs, shingle_words)), "doc_id", "left")
     build = partial(_comparable, shingle_words=shingle_words, min_percent=min_percent)
     return counted.mapInArrow(build, SETS)
@@ -49,47 +58,83 @@ def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:
 
 
 def _private_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """How many shingles each document has to itself, at least: a collision only lowers it."""
+    """How many shingles each document has to itself, at least: a collision only lowers it.
+
+    Shingles are grouped by hash, and the private ones then by document. With very many buckets,
+    both groupings take two steps, like a salted aggregate: a relay combines what some of the tasks
+    have for a range of buckets. So rows stay full, and hot shingles are thinned out once more.
+    """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
-    by_shingle = partial(_deal_shingles, shingle_words=shingle_words, buckets=buckets)
-
-    def count_private(packets: pa.Table) -> pa.Table:
-        residues = _unpacked(packets["residues"], np.uint32)
-        order = np.argsort(residues)
-        runs = run_bounds(residues[order])
-        holders = _unpacked(packets["holders"], np.int64)[order[runs[:-1][np.diff(runs) == 1]]]
-        holders, counts = np.unique(holders, return_counts=True)
-        spread = combine(holders.view(np.uint64), np.uint64(0))
-        return pa.table(_packed(spread, buckets, holders=holders, counts=counts.astype(np.int32)))
-
-    def add_up(packets: pa.Table) -> pa.Table:
-        doc_ids, numbers = np.unique(_unpacked(packets["holders"], np.int64), return_inverse=True)
-        totals = np.bincount(numbers, _unpacked(packets["counts"], np.int32))
-        return pa.table({"doc_id": doc_ids, "private": totals.astype(np.int64)})
-
-    return (
-        docs.mapInArrow(by_shingle, "bucket int, residues binary, holders binary")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_private, "bucket int, holders binary, counts binary")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(add_up, "doc_id long, private long")
-    )
-
-
-def _deal_shingles(batches: Batches, shingle_words: int, buckets: int) -> Batches:
+    needed = max(shuffle_partitions(docs.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
+    relays = isqrt(needed) if needed > MAX_FAN_OUT else 1
+    fan_out = -(-needed // relays)
+    buckets = fan_out * relays
+
+    def by_bucket(packets: DataFrame, step: Callable, columns: str) -> DataFrame:
+        grouped = packets.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+        return grouped.applyInArrow(lambda bucket: pa.table(step(bucket)), columns)
+
+    def relayed(packets: DataFrame, relay: Callable, columns: str) -> DataFrame:
+        if relays == 1:
+            return packets
+        salted = F.col("bucket") * relays + F.spark_partition_id() % relays
+        return by_bucket(packets.withColumn("bucket", salted), partial(relay, buckets), columns)
+
+    # A relay needs the whole hash to tell its bucket. Within the bucket, the lower half will do.
+    sent_as = np.uint32 if relays == 1 else np.uint64
+    deal = partial(_deal_shingles, shingle_words, fan_out, sent_as)
+    shingles = relayed(docs.mapInArrow(deal, SHINGLE_PACKETS), _relay_shingles, SHINGLE_PACKETS)
+    counts = by_bucket(shingles, partial(_count_private, fan_out), COUNT_PACKETS)
+    counts = relayed(counts, _relay_counts, COUNT_PACKETS)
+    return by_bucket(counts, _totals, "doc_id long, private long")
+
+
+def _deal_shingles(shingle_words: int, buckets: int, sent_as: type, batches: Batches) -> Batches:
     for rows, texts in row_blocks(batches):
         sets = shingle_sets(texts, shingle_words)
         holders = np.repeat(rows["doc_id"].to_numpy(), sets.lengths)
-        # Two holders show that a shingle is shared. Sending no more keeps hot shingles small.
-        order = np.argsort(sets.values)
-        in_order = sets.values[order]
-        is_sent = np.ones(len(order), bool)
-        is_sent[order[2:][in_order[2:] == in_order[:-2]]] = False
-        sent = sets.values[is_sent]
-        yield _packed(sent, buckets, residues=sent.astype(np.uint32), holders=holders[is_sent])
+        yield _shingle_packets(sets.values, holders, buckets, sent_as)
+
+
+def _relay_shingles(buckets: int, packets: pa.Table) -> pa.RecordBatch:
+    shingles = _unpacked(packets["shingles"], np.uint64)
+    return _shingle_packets(shingles, _unpacked(packets["holders"], np.int64), buckets, np.uint32)
+
+
+def _count_private(buckets: int, packets: pa.Table) -> pa.RecordBatch:
+    shingles = _unpacked(packets["shingles"], np.uint32)
+    order = np.argsort(shingles)
+    runs = run_bounds(shingles[order])
+    holders = _unpacked(packets["holders"], np.int64)[order[runs[:-1][np.diff(runs) == 1]]]
+    return _count_packets(*np.unique(holders, return_counts=True), buckets)
+
+
+def _relay_counts(buckets: int, packets: pa.Table) -> pa.RecordBatch:
+    totals = _totals(packets)
+    return _count_packets(totals["doc_id"], totals["private"], buckets)
+
+
+def _totals(packets: pa.Table) -> dict[str, np.ndarray]:
+    doc_ids, numbers = np.unique(_unpacked(packets["holders"], np.int64), return_inverse=True)
+    totals = np.bincount(numbers, _unpacked(packets["counts"], np.int32))
+    return {"doc_id": doc_ids, "private": totals.astype(np.int64)}
+
+
+def _shingle_packets(
+    shingles: np.ndarray, holders: np.ndarray, buckets: int, sent_as: type
+) -> pa.RecordBatch:
+    """Two holders show that a shingle is shared. Sending no more keeps hot shingles small."""
+    order = np.argsort(shingles)
+    in_order = shingles[order]
+    is_sent = np.ones(len(order), bool)
+    is_sent[order[2:][in_order[2:] == in_order[:-2]]] = False
+    sent = shingles[is_sent]
+    return _packed(sent, buckets, shingles=sent.astype(sent_as), holders=holders[is_sent])
+
+
+def _count_packets(holders: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    spread = combine(holders.view(np.uint64), np.uint64(0))
+    return _packed(spread, buckets, holders=holders, counts=counts.astype(np.int32))
 
 
 def _packed(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest.mock import patch
 
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from starload.llm import jaccard
 from starload.llm.jaccard import drop_near_copies, jaccard_join
+from starload.llm.shingles import comparable_sets
 from starload.llm.signatures import group_counts, least_overlap, prefix_signatures
 from tests.llm.corpus import (
     CLASHING,
@@ -81,6 +83,21 @@ def test_links_and_components_are_those_of_all_pairs(spark, size, percent):
     ]
 
 
+@pytest.mark.parametrize(("fan_out", "tasks"), [(100, 100), (2, 3)], ids=["direct", "relayed"])
+def test_exactly_the_sets_with_enough_shared_shingles_are_comparable(spark, fan_out, tasks):
+    texts = families(random.Random(0))
+    sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    expected = [
+        doc_id
+        for doc_id, own in sorted(sets.items())
+        if own and 100 * sum(holders[shingle] > 1 for shingle in own) >= 95 * len(own)
+    ]
+    with patch.multiple("starload.llm.shingles", MAX_FAN_OUT=fan_out, MAX_TASKS=tasks):
+        found = comparable_sets(documents(spark, texts).repartition(5, "doc_id"), 3, 95)
+    assert values(found.where("size(shingles) > 0"), "doc_id") == expected
+
+
 def test_a_large_group_of_near_copies_needs_few_verifications(spark):
     draw = random.Random(0)
     original = prose(draw, 200)
