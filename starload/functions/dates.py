@@ -5,6 +5,8 @@ from bisect import bisect_right
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starload.functions.literals import is_among
+
 START_MARK = "DT00000"
 DAY_NUMBERS = range(100_000)
 FIRST_YEAR, LAST_YEAR = 1900, 2100
@@ -36,7 +38,7 @@ def is_within(days: range) -> Column:
     outside any span, but a scan can still skip the files whose dictionary lacks the listed ones.
     """
     if len(days) <= LISTED_DAYS:
-        return F.col("date_id").isin([date_id_text(day) for day in days])
+        return is_among("date_id", map(date_id_text, days))
     first, last = date_id_text(days[0]), date_id_text(days[-1])
     return F.col("date_id").between(first, last) & has_valid_date_id()
 

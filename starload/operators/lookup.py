@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.literals import is_among
 from starload.operators.frames import literal_frame, union_all
 from starload.operators.parallel import run_for_each
 from starload.operators.sizes import (
@@ -86,6 +87,9 @@ def match_once(incoming: DataFrame, stored: DataFrame, on: Sequence[str], name:
 
     Incoming rows, one per key, are ``inserted`` or ``updated``. Stored rows, of which a key may
     have any number, are ``kept`` or ``replaced``. Null matches null, and hot keys are salted.
+
+    Each task gets a range of the first column of ``on``, or a part of one value. If a table is
+    partitioned by that column, a task so writes to one or two partitions and not to all.
     """
     key = F.xxhash64(*on, *map(F.isnull, on))
     new = incoming.withColumns({"_key": key, "_is_new": F.lit(True)})
@@ -103,7 +107,8 @@ def match_once(incoming: DataFrame, stored: DataFrame, on: Sequence[str], name:
         .when(F.max(is_new).over(alike), "replaced")
         .otherwise("kept")
     )
-    matched = both.withColumn(name, outcome).where(~is_new | (F.col("_salt") == 0))
+    in_ranges = both.repartitionByRange(on[0], "_key", "_salt")
+    matched = in_ranges.withColumn(name, outcome).where(~is_new | (F.col("_salt") == 0))
     return matched.select(*incoming.columns, name)
 
 
@@ -128,7 +133,7 @@ def pruning_filter(rows: DataFrame, name: str, listed: int = LISTED_VALUES) -> C
     """
     least = rows.select(name).distinct().orderBy(F.asc_nulls_first(name)).take(listed)
     values = [value for (value,) in least if value is not None]
-    condition = F.col(name).isin(values)
+    condition = is_among(name, values)
     if len(values) < len(least):
         condition |= F.isnull(name)
     if len(least) == listed:

@@ -19,6 +19,8 @@ from starload.tables.lake import Lake
 from starload.tables.merge import replace_matching
 from starload.tables.table import Commit, Table
 
+DATE_FIRST = (DATE.key, *(key for key in GRAIN_KEYS if key != DATE.key))
+
 
 def fact_rows(sales: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
     """One fact row per sale, with any further ``kept`` columns."""
@@ -59,7 +61,7 @@ def merge_fact(lake: Lake, silver: DataFrame, all_ids_known: bool = False, **not
     totals = grain_totals(incoming, _sales=F.count("*"), _lacks_id=F.bool_and("lacks_id"))
     dates = ids_to_keys(silver.select(DATE.id), {DATE: dimensions[DATE]})
     if parts := table.parts_sharing(dates, DATE.key):
-        merged = match_once(totals, table.read(parts), GRAIN_KEYS, "_outcome")
+        merged = match_once(totals, table.read(parts), DATE_FIRST, "_outcome")
         outcome = F.col("_outcome")
     else:
         merged, outcome = totals, "inserted"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import dates
 from starload.functions.delimited import field_text, split_fields, whole_number
+from starload.functions.literals import is_among
 from starload.functions.sales import model_category, rev_per_unit
 from starload.functions.text import lower_ascii, unpadded
 from starload.schemas import INT, LONG
@@ -96,3 +97,12 @@ def test_numbers_lose_their_fraction_and_must_fit(check):
     for kind, top in ((INT, 2**31), (LONG, 2**63)):
         ends = {f"{top - 1}.9": top - 1, f"{top}": None, f"{-top}": -top, f"{-top - 1}": None}
         check(whole_number(F.col("field"), kind), "field string", expected | ends)
+
+
+def test_listed_values_match_exactly_whatever_their_characters(check):
+    listed = ["DT00001", "", " ", "it's", "back\\slash", "${spark.app.name}", "é", "😀", "a\0\n"]
+    expected = dict.fromkeys(listed, True) | {"dt00001": False, "its": False, None: None}
+    check(is_among("id", listed), "id string", expected)
+    extremes = {-(2**63): True, 2**63 - 1: True, 0: True}
+    check(is_among("key", extremes), "key long", extremes | {2**63 - 2: False})
+    check(is_among("key", []), "key long", {1: False, None: False})

@@ -7,6 +7,8 @@ from functools import partial
 import pytest
 
 from starload.checks import CheckFailed
+from starload.functions.dates import PERIOD_DAYS, date_id_text
+from starload.operators.sizes import shuffle_partitions
 from starload.plans import fact, publish
 from starload.plans.dimensions import find_members, merge_members
 from starload.plans.repair import repair_star
@@ -169,6 +171,19 @@ def test_a_merge_shuffles_each_stored_row_once(spark, star, no_broadcast):
     assert outcomes == {"kept": 4_000, "updated": 1}
 
 
+def test_a_merge_does_not_write_a_file_per_task_and_period(spark, star, many_partitions):
+    days, dealers = range(1, 6 * PERIOD_DAYS, PERIOD_DAYS), range(10, 110)
+    dates = [(day, date_id_text(day)) for day in days]
+    star.dimensions[DATE].replace(frame(spark, dates, DATE.schema))
+    stored = [fact_row(1, dealer_key, date_key=day) for day in days for dealer_key in dealers]
+    star.fact.replace(frame(spark, stored, FACT))
+
+    fact.merge_fact(star, frame(spark, [sale_on(day) for day in days]))
+    kept = [name for name in files_of(star.fact) if "-kept-" in name]
+    assert len(days) <= len(kept) < len(days) + shuffle_partitions(spark)
+    assert star.fact.read().count() == len(stored) + len(days)
+
+
 def test_no_job_leaves_a_working_column_in_the_fact(spark, star):
     sales = frame(spark, [sale()])
     merges = (fact.merge_fact, fact.merge_fact, fact.merge_fact_strictly)
