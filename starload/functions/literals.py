@@ -6,14 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_among(name: str, values: Iterable[int | str]) -> Column:
-    """``isin`` for thousands of values. They reach the JVM in one call, and not in several each."""
-    listed = ", ".join(map(_literal, values))
-    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+def is_among(name: str, values: Iterable) -> Column:
+    """``isin`` for thousands of values. Whole numbers and texts reach the JVM in a single call."""
+    values = list(values)
+    if not values or any(type(value) not in (int, str) for value in values):
+        return F.col(name).isin(values)
+    return F.expr(f"`{name}` IN ({', '.join(map(_literal, values))})")
 
 
 def _literal(value: int | str) -> str:
-    if not isinstance(value, str):
-        return f"{value:d}"
+    if isinstance(value, int):
+        return str(value)
     # Any text but the plainest is spelt as bytes, which need no escaping under any parser setting.
     return f"'{value}'" if value.isalnum() else f"CAST(X'{value.encode().hex()}' AS STRING)"

@@ -106,3 +106,9 @@ def test_listed_values_match_exactly_whatever_their_characters(check):
     extremes = {-(2**63): True, 2**63 - 1: True, 0: True}
     check(is_among("key", extremes), "key long", extremes | {2**63 - 2: False})
     check(is_among("key", []), "key long", {1: False, None: False})
+
+
+def test_listed_values_may_be_dates(spark):
+    days = spark.range(3).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    listed = date(1970, 1, 2)
+    assert [row.day for row in days.where(is_among("day", [listed])).collect()] == [listed]
