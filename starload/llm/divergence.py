@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.literals import is_among
 from starload.llm.histograms import (
     CHARACTER_CLASSES,
     character_counts,
@@ -62,17 +63,23 @@ def fit_references(
     common_words: int = 24,
     min_words: int = 50,
     min_documents: int = 10,
-    max_languages: int = 500,
+    max_languages: int = 10_000,
 ) -> dict[str, Reference]:
-    """The references of the ``max_languages`` most frequent values of ``lang``, from all ``docs``.
+    """The reference of each value of ``lang``, from all ``docs``.
 
     Common words are those that the most documents use more than once. Each share is the median over
     the documents of at least ``min_words`` words, so junk and copies cannot shift it far unless
     they are the majority. A language with fewer than ``min_documents`` of these gets no reference.
+
+    Every task holds all references. More than ``max_languages``, by default more than the world
+    has, show that ``lang`` holds something else, and raise a ValueError.
     """
-    sizes = docs.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in sizes.take(max_languages)]
-    docs = docs.select("lang", "text").where(F.col("lang").isin(languages))
+    docs = docs.select(F.col("lang").cast("string"), "text")
+    sizes = docs.groupBy("lang").count().dropna().where(F.col("count") >= min_documents)
+    languages = sorted(row.lang for row in sizes.take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"the column lang names more than {max_languages} languages")
+    docs = docs.where(is_among("lang", languages))
     vocabularies = dict.fromkeys(languages, ()) | _common_words(docs, common_words)
 
     shares = partial(_shares, vocabularies=vocabularies, min_words=max(min_words, 1))
@@ -199,7 +206,8 @@ def _compare(
     nearest, distances = np.full(len(hashes), None), np.full((2, len(hashes)), np.nan)
     is_far = np.zeros(len(hashes), bool)
     is_unknown = np.array([language not in references for language in languages])
-    for language, reference in references.items():
+    for language in sorted(references if is_unknown.any() else set(languages)):
+        reference = references[language]
         rows = np.flatnonzero(((languages == language) | is_unknown) & (hashes.lengths > 0))
         if not len(rows):
             continue

@@ -80,6 +80,19 @@ def test_a_text_must_resemble_its_own_language_even_if_a_third_of_it_is_junk(spa
     assert [row[1] for row in judged[:6]] == [case[2] for case in cases[:6]]
 
 
+def test_no_language_with_enough_documents_goes_without_a_reference(spark):
+    rows = [(number, f"w{number} w{number} other") for number in range(600)] * 2
+    docs = frame(spark, [*rows, (600, "too few"), (None, "unknown")], "lang int, text string")
+    settings = {"min_words": 1, "min_documents": 2}
+
+    references = fit_references(docs, **settings)
+    assert {name: found.common_words for name, found in references.items()} == {
+        str(number): (f"w{number}",) for number in range(600)
+    }
+    with pytest.raises(ValueError, match="more than 599 languages"):
+        fit_references(docs, max_languages=599, **settings)
+
+
 def test_the_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     labels = stored_table(medium_dir, "labels")
     judged = quality_verdicts(spark, medium_dir).toPandas().merge(labels)
