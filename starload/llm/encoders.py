@@ -24,8 +24,11 @@ REMEMBERED_BYTES = 16 * 2**20
 
 CLOSING_MARKS = ",.;:!?"
 # Where a long stretch without spaces is cut: between a letter or digit (ASCII, kana or a common
-# ideograph) and a sign, as in Chinese and Japanese prose, minified code and base64.
-WORD_END = re.compile(r'(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])(?=["%&()+/={}、。，！？])')
+# ideograph) and a sign, as in Chinese and Japanese prose, minified code and base64; and between
+# the letters and the digits of a hexadecimal number.
+WORD_END = re.compile(
+    r'(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])(?=["%&()+/={}、。，！？])|(?<=[0-9][A-Fa-f])(?=[0-9])'
+)
 # White space beyond ASCII, each as the number that its two or three bytes of UTF-8 spell.
 WIDE_SPACES = [
     int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -202,10 +205,15 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and all(model.token_to_id(character) is not None for character in split.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and all(set(token.content).isdisjoint(WHITE_SPACE + CLOSING_MARKS) for token in added)
-        and not any(WORD_END.search(token.content) for token in added)
+        and not any(map(_may_hold_a_word_end, added))
     )
 
 
+def _may_hold_a_word_end(token: AddedToken) -> bool:
+    """Whether a cut could fall after the token's first character, even if a digit precedes it."""
+    return WORD_END.search(f"0{token.content}", pos=2) is not None
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether words reach the model one by one, and alike wherever they stand."""
 

@@ -25,6 +25,7 @@ TEXTS = [*ODD_TEXTS, *ODD_TEXTS, ". ".join(prose(random.Random(0), 20_000))]
 FRAGMENTS = [
     *" \n\t\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000,.!?'|aZ7éà漢😀",
     *'"%&()+/={}、。，！？ぁゖァヺ一龥',
+    *("7f", "0A1"),
     *("'s", "'ll", "the", "\n\n", "<|endoftext|>", "<|endof", "text|>", "a b", "7 ", ". ", " x"),
 ]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5)
@@ -68,7 +69,7 @@ def longest_library_text(vocabulary: Vocabulary, text: str, expected: list[int])
     return max(len(part.encode()) for call in library.call_args_list for part in call.args[0])
 
 
-@pytest.mark.parametrize("clause", ["第{}条の漢字、", "f{0}(x{0})", "QUJD{}+/"])
+@pytest.mark.parametrize("clause", ["第{}条の漢字、", "f{0}(x{0})", "QUJD{}+/", "{:x}"])
 def test_a_long_text_without_spaces_reaches_the_library_in_pieces(ranks, by_ranks, clause):
     text = "".join(map(clause.format, range(5_000)))
     longest = longest_library_text(ranks, text, by_ranks.encode_ordinary(text))
