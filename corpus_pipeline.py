@@ -4,14 +4,16 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given. Null texts pass as empty ones do. From
 line dedup on there is one row per doc_id, as ``starload.llm.documents.one_row_per_id`` settles it.
 
-    spark-submit corpus_pipeline.py /data/crawl /data/token-ids
+    spark-submit corpus_pipeline.py /data/crawl /data/token-ids --work-dir /data/stages
 """
 
 from argparse import ArgumentParser
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload import files
 from starload.llm import bpe
 from starload.llm.contamination import drop_leaks
 from starload.llm.jaccard import drop_near_copies
@@ -19,7 +21,7 @@ from starload.llm.lines import apply_bitmaps, keep_bitmaps
 from starload.llm.tables import read_corpus_table, read_toxicity_labels
 from starload.llm.toxicity import fit_severity
 from starload.llm.vocabulary import BYTE_BPE_RANKS, Vocabulary
-from starload.operators.scratch import freeing_shuffles, materialize
+from starload.operators.scratch import freeing_shuffles, scratch_path
 from starload.session import start_session
 
 
@@ -71,22 +73,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as parquet and read back.
+
+    In a ``work_dir`` the results outlast the application, each under the name of its stage, and a
+    run that has stopped goes on after its last finished stage. Take a new one if the tables change.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    work_dir = work_dir or scratch_path(spark, "stages")
+    _claim(spark, work_dir, files.qualified(spark, sf_dir))
     with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            finished, unfinished = f"{work_dir}/{name}", f"{work_dir}/_{name}-{uuid4().hex}"
+            if not files.exists(spark, finished):
+                stage(spark, docs, sf_dir).write.parquet(unfinished)
+                files.move(spark, unfinished, finished)
+            docs = spark.read.parquet(finished)
     return docs
 
 
+def _claim(spark: SparkSession, work_dir: str, tables_dir: str) -> None:
+    """Note which tables a work folder is for, so that no run takes up the stages of others."""
+    note = f"{work_dir}/tables.txt"
+    if not files.list_names(spark, work_dir):
+        files.create_text(spark, note, tables_dir)
+    if not files.exists(spark, note) or files.read_text(spark, note) != tables_dir:
+        raise FileExistsError(f"{work_dir} holds something other than the stages of {tables_dir}")
+
+
 def main() -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("tables", help="the folder of documents, labels and benchmark as parquet")
     parser.add_argument("output", help="a new folder to write the token ids to")
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result for a restart")
     options = parser.parse_args()
-    run(start_session(), options.tables).write.parquet(options.output)
+    run(start_session(), options.tables, options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":
