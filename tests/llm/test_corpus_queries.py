@@ -77,6 +77,26 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
     assert results == [[]] * len(every_query)
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(
+    spark, small_dir, medium_dir, texts, tmp_path, monkeypatch
+):
+    def run_with(tables_dir: str, first: str, second: str):
+        stages = [
+            ("first", lambda spark, docs, folder: docs.where(first)),
+            ("second", lambda spark, docs, folder: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, tables_dir, str(tmp_path))
+
+    stop = "isnull(assert_true(doc_id < 0, 'stopped midway'))"
+    with pytest.raises(Exception, match="stopped midway"):
+        run_with(small_dir, "doc_id >= 10", stop)
+    resumed = run_with(small_dir, stop, "doc_id < 50")
+    assert values(resumed, "doc_id") == [doc_id for doc_id in texts if 10 <= doc_id < 50] != []
+    with pytest.raises(FileExistsError):
+        run_with(medium_dir, "true", "true")
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, by_ranks):
     draw = random.Random(0)
 
