@@ -2,11 +2,15 @@
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A move mostly waits for the file system, so a large commit makes many at a time.
+MOVES_PER_THREAD, MOST_THREADS = 16, 32
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same from any working directory."""
@@ -71,7 +75,7 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
 
 
 def move_all(spark: SparkSession, moves: Mapping[str, str], agenda: str, spare: str) -> None:
-    """Move files in turn. They are first listed in ``agenda``, so a stop loses none of the moves.
+    """Move files. They are first listed in ``agenda``, so a stop loses none of the moves.
 
     ``spare`` is a path that nothing else begins with; the agenda ends up beside it.
     """
@@ -80,17 +84,28 @@ def move_all(spark: SparkSession, moves: Mapping[str, str], agenda: str, spare:
 
 
 def finish_moves(spark: SparkSession, agenda: str) -> None:
-    """Make those moves of an ``agenda`` that are still due, if there is one."""
+    """Make those moves of an ``agenda`` that are still due, if there is one.
+
+    Parquet files move side by side. Only when all have arrived do the others follow, in turn.
+    """
     if not exists(spark, agenda):
         return
     system, _ = _locate(spark, agenda)
-    as_path = _path_class(spark)
-    for path, destination in json.loads(read_text(spark, agenda)).items():
-        target = as_path(destination)
-        if not system.exists(target):
-            system.mkdirs(target.getParent())
-            if not system.rename(as_path(path), target):
-                raise OSError(f"cannot move {path} to {destination}")
+    as_path, moves = _path_class(spark), json.loads(read_text(spark, agenda))
+
+    def finish(path: str) -> None:
+        target = as_path(moves[path])
+        if not system.exists(target) and not system.rename(as_path(path), target):
+            raise OSError(f"cannot move {path} to {moves[path]}")
+
+    for folder in {destination.rpartition("/")[0] for destination in moves.values()}:
+        system.mkdirs(as_path(folder))
+    data = [path for path in moves if path.endswith(".parquet")]
+    with ThreadPoolExecutor(min(len(data) // MOVES_PER_THREAD + 1, MOST_THREADS)) as pool:
+        list(pool.map(finish, data))
+    for path in moves:
+        if not path.endswith(".parquet"):
+            finish(path)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
