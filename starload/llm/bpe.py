@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starload.llm.encoders import ENCODED_BLOCK_BYTES, ByteLevelEncoder
-from starload.llm.ragged import Ragged, balanced_slices, running_sum, struct_array, text_blocks
+from starload.llm.encoders import ByteLevelEncoder
+from starload.llm.ragged import Ragged, balanced_slices, column_blocks, running_sum, struct_array
 from starload.llm.vocabulary import Vocabulary
 
 TOKENS_PER_BLOCK = 2**17
@@ -44,9 +44,8 @@ def encode(
 
     @F.arrow_udf(_struct_type(fields))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for _, texts in text_blocks(batch, ENCODED_BLOCK_BYTES):
-                yield from _described(vocabulary.encoder().encode(texts), vocabulary, fields)
+        for texts in column_blocks(batches):
+            yield from _described(vocabulary.encoder().encode(texts), vocabulary, fields)
 
     return encode_texts(text)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.edit_distance import PatternMatcher
-from starload.llm.ragged import text_blocks
+from starload.llm.ragged import column_blocks
 from starload.operators.frames import empty_frame, union_all
 from starload.operators.scratch import materialize, materialize_with_figures
 from starload.schemas import INT, LONG, schema
@@ -76,11 +76,10 @@ def _leaks_among(shared: Broadcast, edit_percent: int) -> Column:
         if "matcher" not in state:
             budgets = [len(pattern) * edit_percent // 100 for pattern in patterns]
             state["matcher"] = PatternMatcher(patterns, budgets)
-        for batch in batches:
-            for _, texts in text_blocks(batch):
-                found = state["matcher"].find(list(map(_normalized, texts.to_texts().to_pylist())))
-                named = [[(ids[number], edits) for number, edits in one.items()] for one in found]
-                yield pa.array(named, lists)
+        for texts in column_blocks(batches):
+            found = state["matcher"].find(list(map(_normalized, texts.to_texts().to_pylist())))
+            named = [[(ids[number], edits) for number, edits in one.items()] for one in found]
+            yield pa.array(named, lists)
 
     return find_items("text")
 

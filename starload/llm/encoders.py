@@ -12,11 +12,9 @@ from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from starload.llm.byte_table import to_bytes
 from starload.llm.documents import WHITE_SPACE
-from starload.llm.ragged import Ragged, balanced_slices, run_bounds, running_sum
+from starload.llm.ragged import BLOCK_BYTES, Ragged, balanced_slices, run_bounds, running_sum
 from starload.llm.words import is_alphanumeric, is_white_space
 
-# Large blocks, because the share of repeated pieces grows with their size.
-ENCODED_BLOCK_BYTES = 4 * 2**20
 # The libraries need over a hundred times their input in memory, so they get little at a time.
 LIBRARY_BATCH_BYTES = 2**14
 LIBRARY_TEXT_BYTES = 2**11
@@ -106,7 +104,7 @@ class ByteLevelEncoder(Encoder):
 
     def _slots(self, pieces: Ragged) -> Iterator[np.ndarray]:
         """For one block of pieces after another, their rows among the known pieces."""
-        for rows in balanced_slices(pieces.lengths, 2 * ENCODED_BLOCK_BYTES):
+        for rows in balanced_slices(pieces.lengths, 2 * BLOCK_BYTES):
             if len(self._known.values) > REMEMBERED_BYTES:
                 self._forget()
             block = pieces[rows].to_binary().dictionary_encode()

@@ -147,14 +147,28 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[sli
     return ((rows, whole[rows]) for rows in balanced_slices(whole.lengths, limit))
 
 
+def column_blocks(batches: Iterator[pa.Array], limit: int = BLOCK_BYTES) -> Iterator[Ragged]:
+    """All texts of a task, whole, in blocks of about ``limit`` bytes."""
+    yield from (texts for batch in batches for _, texts in text_blocks(batch, limit))
+    _release_memory()
+
+
 def row_blocks(
     batches: Batches, limit: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Rows in blocks of about ``limit`` bytes of ``text``, each with these bytes."""
     for batch in batches:
         yield from ((batch[rows], texts) for rows, texts in text_blocks(batch["text"], limit))
+    _release_memory()
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long columns as one Arrow struct per row."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _release_memory() -> None:
+    """Return what a task has freed to the system, or its worker would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, which numpy and the tokenizers use too.
+    pa.system_memory_pool().release_unused()

@@ -6,13 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starload.llm.encoders import ENCODED_BLOCK_BYTES
-from starload.llm.ragged import text_blocks
+from starload.llm.ragged import BLOCK_BYTES, column_blocks
 from starload.llm.vocabulary import Vocabulary
 
 
 def token_count(
-    text: Column | str, vocabulary: Vocabulary, block_bytes: int = ENCODED_BLOCK_BYTES
+    text: Column | str, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """How many tokens the library makes of each whole text, adding no special ones; 0 for null.
 
@@ -23,8 +22,7 @@ def token_count(
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for _, texts in text_blocks(batch, block_bytes):
-                yield pa.array(vocabulary.encoder().count(texts))
+        for texts in column_blocks(batches, block_bytes):
+            yield pa.array(vocabulary.encoder().count(texts))
 
     return count_tokens(text)

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from starload import files
 from starload.llm.dac import Segment, encode_segment
 from starload.llm.documents import one_row_per_id
-from starload.llm.encoders import ENCODED_BLOCK_BYTES
-from starload.llm.ragged import Batches, Ragged, row_blocks, run_bounds
+from starload.llm.ragged import BLOCK_BYTES, Batches, Ragged, row_blocks, run_bounds
 from starload.llm.vocabulary import Vocabulary
 from starload.operators.lookup import look_up
 from starload.operators.ordering import with_running_total
@@ -38,7 +37,7 @@ def write_tokens(
     path: str,
     vocabulary: Vocabulary,
     end_id: int,
-    segment_bytes: int = ENCODED_BLOCK_BYTES,
+    segment_bytes: int = BLOCK_BYTES,
 ) -> None:
     """Store the ids of every whole text, followed by ``end_id``, in ascending order of doc_id.
 

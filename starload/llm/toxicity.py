@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.documents import one_row_per_id
 from starload.llm.ordinal import SparseRows, fit_ordinal, probabilities_above
-from starload.llm.ragged import Batches, Ragged, row_blocks, run_bounds, struct_array, text_blocks
+from starload.llm.ragged import Batches, Ragged, column_blocks, row_blocks, run_bounds, struct_array
 from starload.llm.words import Words, find_hashes, is_alphanumeric, split_words
 from starload.operators.scratch import materialize, materialize_with_figures
 
@@ -48,8 +48,8 @@ class SeverityModel:
 
         @F.arrow_udf(RATING)
         def rate_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield from (self._rating(texts, min_probability) for _, texts in text_blocks(batch))
+            for texts in column_blocks(batches):
+                yield self._rating(texts, min_probability)
 
         return rate_texts(text)
 

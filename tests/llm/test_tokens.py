@@ -83,7 +83,7 @@ def test_a_long_text_reaches_a_tokenizer_of_words_in_pieces(of_words):
 
 
 def test_a_text_may_be_longer_than_a_block_and_than_the_memory(ranks, by_ranks, monkeypatch):
-    monkeypatch.setattr(encoders, "ENCODED_BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(encoders, "BLOCK_BYTES", 3_000)
     monkeypatch.setattr(encoders, "REMEMBERED_BYTES", 9_000)
     assert encoded(ranks, TEXTS) == [by_ranks.encode_ordinary(text or "") for text in TEXTS]
 
