@@ -73,14 +73,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as parquet and read back.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as parquet and read back."""
+    return run_in(spark, sf_dir, scratch_path(spark, "stages"))
 
-    In a ``work_dir`` the results outlast the application, each under the name of its stage, and a
-    run that has stopped goes on after its last finished stage. Take a new one if the tables change.
+
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays in ``work_dir`` under the name of its stage.
+
+    A run that has stopped goes on after its last finished stage. Changed tables need a new folder.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    work_dir = work_dir or scratch_path(spark, "stages")
     _claim(spark, work_dir, files.qualified(spark, sf_dir))
     with freeing_shuffles(spark):
         for name, stage in STAGES:
@@ -108,7 +111,7 @@ def main() -> None:
     parser.add_argument("output", help="a new folder to write the token ids to")
     parser.add_argument("--work-dir", help="a folder that keeps each stage's result for a restart")
     options = parser.parse_args()
-    run(start_session(), options.tables, options.work_dir).write.parquet(options.output)
+    run_in(start_session(), options.tables, options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":
