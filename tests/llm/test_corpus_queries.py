@@ -86,7 +86,7 @@ def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(
             ("second", lambda spark, docs, folder: docs.where(second)),
         ]
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-        return corpus_pipeline.run(spark, tables_dir, str(tmp_path))
+        return corpus_pipeline.run_in(spark, tables_dir, str(tmp_path))
 
     stop = "isnull(assert_true(doc_id < 0, 'stopped midway'))"
     with pytest.raises(Exception, match="stopped midway"):
