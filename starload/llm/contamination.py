@@ -1,6 +1,8 @@
-"""Test items of a benchmark that have leaked into documents, verbatim or slightly edited."""
+"""Test items of a benchmark that have leaked into documents: whole or in part, edited or not."""
 
-from collections.abc import Iterator
+import re
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,31 +16,45 @@ from starload.operators.frames import empty_frame, union_all
 from starload.operators.scratch import materialize, materialize_with_figures
 from starload.schemas import INT, LONG, schema
 
+# Where no space parts the words, they are taken to be two characters long in Chinese and Japanese,
+# and five in Thai, Lao, Tibetan, Burmese and Khmer.
+_SIGNS = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LETTERS = r"\u0e00-\u109f\u1780-\u17ff"
+_WORD = re.compile(f"[{_SIGNS}]{{1,2}}|[{_LETTERS}]{{1,5}}|[^ {_SIGNS}{_LETTERS}]+")
+
 
 @dataclass(frozen=True)
 class Matching:
     """When an item counts as found. Case and the kind and amount of white space never matter.
 
-    ``edit_percent`` of an item's characters may be inserted, deleted or replaced. Items of fewer
-    than ``min_chars`` characters would be found everywhere, and are not looked for. The items are
-    broadcast in blocks of about ``block_chars``, and the documents are read once per block.
+    An item is looked for as a whole, and by every passage of ``passage_words`` words in it, which
+    takes in further words until it has ``min_chars`` characters. In each, ``edit_percent`` of its
+    own characters may be inserted, deleted or replaced.
+
+    Items of fewer than ``min_chars`` characters would be found everywhere, and are not looked for.
+
+    The items are broadcast in blocks that come to about ``block_chars`` with their passages, and
+    the documents are read once per block.
     """
 
     edit_percent: int = 10
     min_chars: int = 20
     block_chars: int = 2_000_000
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 <= self.edit_percent < 100 or min(self.min_chars, self.block_chars) < 1:
+        sizes = self.min_chars, self.block_chars, self.passage_words
+        if not 0 <= self.edit_percent < 100 or min(sizes) < 1:
             raise ValueError("edit_percent must be 0 to 99, and the sizes positive")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row (doc_id, item_id, edits) for each of the ``items`` (item_id, text) in each document.
 
-    ``edits`` is the least distance between the whole item and any part of the text. Null texts, of
-    either table, match nothing. A repeated item counts once, while each row of ``docs`` is judged
-    by itself, whatever its id. The documents are never shuffled.
+    ``edits`` is the least distance between the whole item and any part of the text, or that of the
+    closest passage if only passages are found. Null texts, of either table, match nothing. A
+    repeated item counts once, while each row of ``docs`` is judged by itself, whatever its id. The
+    documents are never shuffled.
     """
     found = [docs.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(items, matching)]
     columns = schema(docs.select("doc_id").schema, item_id=LONG, edits=INT)
@@ -57,25 +73,25 @@ def _leaks_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of items, a column that lists those in the ``text``."""
     distinct = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     items, total = materialize_with_figures(distinct, chars=F.sum(F.length("text")))
-    blocks = -(-(total["chars"] or 0) // matching.block_chars)
+    # A word is part of its item, and of as many passages as these have words.
+    blocks = -(-(total["chars"] or 0) * (1 + matching.passage_words) // matching.block_chars)
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).collect()
         block = [(item_id, _normalized(text)) for item_id, text in rows]
         if block := [item for item in block if len(item[1]) >= matching.min_chars]:
             shared = items.sparkSession.sparkContext.broadcast({"items": block})
-            yield _leaks_among(shared, matching.edit_percent)
+            yield _leaks_among(shared, matching)
 
 
-def _leaks_among(shared: Broadcast, edit_percent: int) -> Column:
+def _leaks_among(shared: Broadcast, matching: Matching) -> Column:
     lists = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
     @F.arrow_udf("array<struct<item_id: long, edits: int>>")
     def find_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         state = shared.value
-        ids, patterns = zip(*state["items"])
+        ids, items = zip(*state["items"])
         if "matcher" not in state:
-            budgets = [len(pattern) * edit_percent // 100 for pattern in patterns]
-            state["matcher"] = PatternMatcher(patterns, budgets)
+            state["matcher"] = _ItemMatcher(items, matching)
         for texts in column_blocks(batches):
             found = state["matcher"].find(list(map(_normalized, texts.to_texts().to_pylist())))
             named = [[(ids[number], edits) for number, edits in one.items()] for one in found]
@@ -84,5 +100,34 @@ def _leaks_among(shared: Broadcast, edit_percent: int) -> Column:
     return find_items("text")
 
 
+class _ItemMatcher:
+    """Finds normalized ``items`` by their whole texts and by their passages."""
+
+    def __init__(self, items: Sequence[str], matching: Matching) -> None:
+        patterns, self._owners = list(items), list(range(len(items)))
+        for number, item in enumerate(items):
+            passages = sorted(set(_passages(item, matching)) - {item})
+            patterns += passages
+            self._owners += [number] * len(passages)
+        budgets = [len(pattern) * matching.edit_percent // 100 for pattern in patterns]
+        self._matcher = PatternMatcher(patterns, budgets)
+
+    def find(self, texts: Sequence[str]) -> Iterator[dict[int, int]]:
+        """For each text, the numbers of the items in it, with their edits."""
+        for found in self._matcher.find(texts):
+            closest_last = sorted(found, key=found.get, reverse=True)
+            closest = {self._owners[pattern]: found[pattern] for pattern in closest_last}
+            yield {number: found.get(number, edits) for number, edits in closest.items()}
+
+
+def _passages(item: str, matching: Matching) -> Iterator[str]:
+    words = list(_WORD.finditer(item))
+    ends = [word.end() for word in words]
+    for first, word in enumerate(words):
+        long_enough = bisect_left(ends, word.start() + matching.min_chars)
+        if (last := max(first + matching.passage_words - 1, long_enough)) < len(words):
+            yield item[word.start() : ends[last]]
+
+
 def _normalized(text: str) -> str:
     return " ".join(text.casefold().split())

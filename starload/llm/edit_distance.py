@@ -4,7 +4,8 @@ A pattern that may have k edits is split into k + 1 pieces. Any occurrence leave
 intact, so an Aho-Corasick automaton over all pieces finds every place worth a look. Most such hits
 are chance, and they are weeded out in two steps (Navarro and Baeza-Yates, IPL 1999) by Myers'
 bit-parallel distance (JACM 1999): all hits at once on a section that fits one machine word, and
-the few that remain on the whole pattern.
+the few that remain on the whole pattern. Before that, a count of shared trigrams (Jokinen and
+Ukkonen, MFCS 1991) rules out the hits that cannot pass. No step loses an occurrence.
 """
 
 from collections import defaultdict
@@ -44,9 +45,12 @@ class PatternMatcher:
         self._uses = Ragged.of_rows(list(uses.values()), np.int64)
         self._pieces, self._sections = np.array(pieces), np.array(sections)
         self._section_masks = np.zeros((len(sections), RESIDUES), np.uint64)
-        for masks, (number, start, length, _) in zip(self._section_masks, sections):
-            for character, mask in _masks(patterns[number][start : start + length]).items():
+        self._section_trigrams = np.zeros((len(sections), 256), bool)
+        for row, (number, start, length, _) in enumerate(sections):
+            section, masks = patterns[number][start : start + length], self._section_masks[row]
+            for character, mask in _masks(section).items():
                 masks[ord(character) % RESIDUES] |= np.uint64(mask)
+            self._section_trigrams[row, _trigrams(_residues(section))] = True
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
@@ -73,7 +77,8 @@ class PatternMatcher:
 
     def _likely_places(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Where the hits with a matching section end, their patterns, and where these start."""
-        residues = (np.frombuffer(text.encode("utf-32-le"), "<u4") % RESIDUES).astype(np.uint8)
+        residues = _residues(text)
+        trigrams = _trigrams(np.pad(residues, (0, 2)))
         hits = chain.from_iterable(self._automaton.iter(text))
         while len(step := np.fromiter(islice(hits, 2 * HITS_PER_STEP), np.int64)):
             lasts, hit_pieces = step.reshape(-1, 2).T
@@ -81,6 +86,10 @@ class PatternMatcher:
                 uses = self._uses.take(hit_pieces[rows])
                 ends = np.repeat(lasts[rows] + 1, uses.lengths)
                 sections, piece_ends = self._pieces[uses.values].T
+                alike = self._share_trigrams(trigrams, sections, ends - piece_ends)
+                if not alike.any():
+                    continue
+                ends, sections, piece_ends = ends[alike], sections[alike], piece_ends[alike]
                 numbers, offsets, lengths, budgets = self._sections[sections].T
 
                 first = ends - piece_ends + offsets - budgets
@@ -91,9 +100,23 @@ class PatternMatcher:
                 passes = reduce(np.minimum, myers(columns, lengths.astype(np.uint64))) <= budgets
                 yield ends[passes], numbers[passes], (ends - piece_ends)[passes]
 
+    def _share_trigrams(
+        self, trigrams: np.ndarray, sections: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether each place has its section's trigrams, but for the three that an edit breaks."""
+        _, offsets, lengths, budgets = self._sections[sections].T
+        first, widths = starts + offsets - budgets, lengths + 2 * budgets - 2
+        rows, shared = sections * self._section_trigrams.shape[1], np.zeros(len(sections), np.uint8)
+        for place in range(widths.max()):
+            found = trigrams.take(first + place, mode="clip")
+            shared += self._section_trigrams.take(rows + found) & (place < widths)
+        return shared >= lengths - 2 - 3 * budgets
+
 
 def fewest_edits(pattern: str, text: str) -> int:
     """The least Levenshtein distance between a pattern that is not empty and any part of a text."""
+    if pattern in text:
+        return 0
     masks = _masks(pattern)
     columns = (masks.get(character, 0) for character in text)
     return min(myers(columns, len(pattern)), default=len(pattern))
@@ -128,6 +151,15 @@ def _sections(length: int, budget: int) -> Iterator[list[int]]:
     return (cuts[first : last + 1] for first, last in pairwise(firsts))
 
 
+def _residues(text: str) -> np.ndarray:
+    return (np.frombuffer(text.encode("utf-32-le"), "<u4") % RESIDUES).astype(np.uint8)
+
+
+def _trigrams(residues: np.ndarray) -> np.ndarray:
+    """A one-byte hash of each three characters in a row."""
+    return residues[:-2] * 169 + residues[1:-1] * 29 + residues[2:]
+
+
 def _masks(pattern: str) -> dict[str, int]:
     masks = {}
     for place, character in enumerate(pattern):

@@ -43,6 +43,36 @@ def test_exactly_the_occurrences_within_the_budget_are_found(percent):
     assert PatternMatcher(patterns, budgets).find(texts) == expected
 
 
+def test_every_passage_is_found_within_its_own_budget_under_its_items_id(spark):
+    draw = random.Random(0)
+    words = prose(draw, 30)
+    item, passages = " ".join(words), [" ".join(words[n : n + 13]) for n in range(18)]
+    quotes = [*passages, " ".join(words[5:15]), item.replace("w", "v", 12)]
+    quotes += ["".join(edited(draw, text, n, list("xyz"))) for n, text in enumerate(passages)]
+    texts = {n: f"before {quote} after" for n, quote in enumerate(quotes)}
+
+    def within_budget(patterns: list[str], text: str) -> list[int]:
+        return [d for pattern in patterns if (d := by_table(pattern, text)) <= len(pattern) // 10]
+
+    expected = [
+        (doc_id, 7, min(found))
+        for doc_id, text in texts.items()
+        if (found := within_budget([item], text) or within_budget(passages, text))
+    ]
+    items = frame(spark, [(7, item), (8, " ".join(prose(draw, 30)))], "item_id long, text string")
+    assert values(find_leaks(documents(spark, texts), items)) == expected
+    assert len(passages) + 5 < len(expected) < len(texts) - 5
+
+
+@pytest.mark.parametrize(("first_letter", "length"), [("一", 27), ("ก", 69)])
+def test_passages_are_found_in_scripts_without_spaces(spark, first_letter, length):
+    # The item is made up for the test, of random characters.
+    item = "".join(chr(ord(first_letter) + n) for n in random.Random(0).choices(range(40), k=150))
+    texts = {n: item[n : n + length] for n in range(len(item) - length + 1)}
+    items = frame(spark, [(1, item)], "item_id long, text string")
+    assert values(drop_leaks(documents(spark, texts | {-1: item[:19]}), items), "doc_id") == [-1]
+
+
 @pytest.mark.parametrize("block_chars", [60, 10_000])
 def test_leaks_are_found_in_any_number_of_blocks(spark, block_chars):
     # The questions are made up for the test.

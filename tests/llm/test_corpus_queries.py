@@ -128,3 +128,27 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, by_ra
     ids = {n: by_ranks.encode_ordinary(texts[n] or "") for n in sorted(left)}
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert values(encoded) == [(n, len(own), own, True) for n, own in ids.items()]
+
+
+def test_a_quote_that_line_dedup_has_cut_does_not_reach_the_token_ids(spark, tmp_path):
+    draw = random.Random(0)
+
+    def line(length: int = 100) -> str:
+        return " ".join(prose(draw, length, 200))
+
+    # The insult and the benchmark item are made up for the test.
+    insult, item = "you blorp, you snarf", f"{line(13)}\n{line(25)}\n{line(6)}"
+    texts = [f"{line()} {insult}" if n < 20 else line() for n in range(60)]
+    texts += [f"{line()} {item} {line()}" for _ in range(2)]
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "labels": {"doc_id": range(60), "toxic": [int(n < 20) for n in range(60)]},
+        "benchmark": {"item_id": [1], "text": [item]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+
+    encoded = corpus_pipeline.run_in(spark, str(tmp_path), str(tmp_path / "stages"))
+    searched = spark.read.parquet(str(tmp_path / "stages" / "jaccard_join")).where("doc_id >= 60")
+    assert [item in text for _, text in values(searched, "doc_id", "text")] == [True, False]
+    assert values(encoded, "doc_id") == list(range(20, 60))
