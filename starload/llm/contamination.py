@@ -1,5 +1,6 @@
 """Test items of a benchmark that have leaked into documents: whole or in part, edited or not."""
 
+import logging
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starload.llm.edit_distance import PatternMatcher
 from starload.llm.ragged import column_blocks
@@ -22,6 +24,8 @@ _SIGNS = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _LETTERS = r"\u0e00-\u109f\u1780-\u17ff"
 _WORD = re.compile(f"[{_SIGNS}]{{1,2}}|[{_LETTERS}]{{1,5}}|[^ {_SIGNS}{_LETTERS}]+")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -31,7 +35,8 @@ class Matching:
     takes in further words until it has ``min_chars`` characters. In each, ``edit_percent`` of its
     own characters may be inserted, deleted or replaced.
 
-    Items of fewer than ``min_chars`` characters would be found everywhere, and are not looked for.
+    An item of fewer than ``min_chars`` characters must occur without edits. If it also has fewer
+    than ``min_words`` words it is *trivial*: "the" or "not sure" is found, but proves no leak.
 
     The items are broadcast in blocks that come to about ``block_chars`` with their passages, and
     the documents are read once per block.
@@ -41,35 +46,42 @@ class Matching:
     min_chars: int = 20
     block_chars: int = 2_000_000
     passage_words: int = 13
+    min_words: int = 3
 
     def __post_init__(self) -> None:
-        sizes = self.min_chars, self.block_chars, self.passage_words
+        sizes = self.min_chars, self.block_chars, self.passage_words, self.min_words
         if not 0 <= self.edit_percent < 100 or min(sizes) < 1:
             raise ValueError("edit_percent must be 0 to 99, and the sizes positive")
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """A row (doc_id, item_id, edits) for each of the ``items`` (item_id, text) in each document.
+def find_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """A row (doc_id, item_id, edits, trivial) for each of ``items`` (item_id, text) in each text.
 
     ``edits`` is the least distance between the whole item and any part of the text, or that of the
-    closest passage if only passages are found. Null texts, of either table, match nothing. A
-    repeated item counts once, while each row of ``docs`` is judged by itself, whatever its id. The
-    documents are never shuffled.
+    closest passage if only passages are found. Null and blank texts, of either table, match
+    nothing. A repeated item counts once, while each row of ``docs`` is judged by itself, whatever
+    its id. The documents are never shuffled.
     """
-    found = [docs.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(items, matching)]
-    columns = schema(docs.select("doc_id").schema, item_id=LONG, edits=INT)
+    found = [docs.select("doc_id", F.inline(hits)) for hits in _hits_by_block(items, matching)]
+    columns = schema(docs.select("doc_id").schema, item_id=LONG, edits=INT, trivial=BooleanType())
     return union_all([empty_frame(docs.sparkSession, columns), *found])
 
 
+def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows (doc_id, item_id, edits) of ``find_items`` whose item is not trivial."""
+    return find_items(docs, items, matching).where(~F.col("trivial")).drop("trivial")
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing."""
-    for number, leaks in enumerate(_leaks_by_block(items, matching)):
+    for number, hits in enumerate(_hits_by_block(items, matching)):
+        is_clean = ~F.array_contains(hits["trivial"], False)
         # Filters that follow each other would run together, and a task would hold all their blocks.
-        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
+        docs = (materialize(docs) if number else docs).where(is_clean)
     return docs
 
 
-def _leaks_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
+def _hits_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of items, a column that lists those in the ``text``."""
     distinct = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     items, total = materialize_with_figures(distinct, chars=F.sum(F.length("text")))
@@ -78,26 +90,29 @@ def _leaks_by_block(items: DataFrame, matching: Matching) -> Iterator[Column]:
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).collect()
         block = [(item_id, _normalized(text)) for item_id, text in rows]
-        if block := [item for item in block if len(item[1]) >= matching.min_chars]:
+        block = [(item_id, text, _is_trivial(text, matching)) for item_id, text in block if text]
+        if trivial := [item_id for item_id, _, is_trivial in block if is_trivial]:
+            log.warning("the items %s are too short to prove a leak", trivial)
+        if block:
             shared = items.sparkSession.sparkContext.broadcast({"items": block})
-            yield _leaks_among(shared, matching)
+            yield _hits_among(shared, matching)
 
 
-def _leaks_among(shared: Broadcast, matching: Matching) -> Column:
-    lists = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
+def _hits_among(shared: Broadcast, matching: Matching) -> Column:
+    lists = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "trivial": pa.bool_()}))
 
-    @F.arrow_udf("array<struct<item_id: long, edits: int>>")
-    def find_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<struct<item_id: long, edits: int, trivial: boolean>>")
+    def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         state = shared.value
-        ids, items = zip(*state["items"])
+        ids, items, trivial = zip(*state["items"])
         if "matcher" not in state:
             state["matcher"] = _ItemMatcher(items, matching)
         for texts in column_blocks(batches):
             found = state["matcher"].find(list(map(_normalized, texts.to_texts().to_pylist())))
-            named = [[(ids[number], edits) for number, edits in one.items()] for one in found]
+            named = [[(ids[n], edits, trivial[n]) for n, edits in one.items()] for one in found]
             yield pa.array(named, lists)
 
-    return find_items("text")
+    return find_hits("text")
 
 
 class _ItemMatcher:
@@ -109,7 +124,10 @@ class _ItemMatcher:
             passages = sorted(set(_passages(item, matching)) - {item})
             patterns += passages
             self._owners += [number] * len(passages)
-        budgets = [len(pattern) * matching.edit_percent // 100 for pattern in patterns]
+        budgets = [
+            length * matching.edit_percent // 100 if length >= matching.min_chars else 0
+            for length in map(len, patterns)
+        ]
         self._matcher = PatternMatcher(patterns, budgets)
 
     def find(self, texts: Sequence[str]) -> Iterator[dict[int, int]]:
@@ -129,5 +147,9 @@ def _passages(item: str, matching: Matching) -> Iterator[str]:
             yield item[word.start() : ends[last]]
 
 
+def _is_trivial(item: str, matching: Matching) -> bool:
+    return len(item) < matching.min_chars and len(_WORD.findall(item)) < matching.min_words
+
+
 def _normalized(text: str) -> str:
     return " ".join(text.casefold().split())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import bpe
-from starload.llm.contamination import find_leaks
+from starload.llm.contamination import find_items
 from starload.llm.divergence import fit_references, judge_documents
 from starload.llm.jaccard import jaccard_join
 from starload.llm.lines import apply_bitmaps, keep_bitmaps
@@ -96,11 +96,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell for every document which benchmark items it holds, with up to 10% of edits."""
+    """Tell for every document which benchmark items it quotes, with up to 10% of edits.
+
+    Short items of a word or two do not contaminate it, and are listed apart as ``trivial_items``.
+    """
     docs = _documents(spark, tables_dir)
-    leaks = find_leaks(docs, read_corpus_table(spark, tables_dir, "benchmark"))
-    by_document = leaks.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("ids"), F.min("edits").alias("least_edits")
+    hits = find_items(docs, read_corpus_table(spark, tables_dir, "benchmark"))
+    item_id, is_trivial = F.col("item_id"), F.col("trivial")
+    by_document = hits.groupBy("doc_id").agg(
+        F.collect_set(F.when(~is_trivial, item_id)).alias("ids"),
+        F.collect_set(F.when(is_trivial, item_id)).alias("trivial_ids"),
+        F.min(F.when(~is_trivial, F.col("edits"))).alias("least_edits"),
     )
     every_document = docs.select("doc_id").dropna().distinct()
     return every_document.join(by_document, "doc_id", "left").select(
@@ -108,7 +114,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.isnotnull("least_edits").alias("contaminated"),
         F.zeroifnull(F.array_size("ids")).alias("n_items"),
         "least_edits",
-        F.array_join(F.col("ids").cast("array<string>"), " ").alias("items"),
+        _listed("ids").alias("items"),
+        _listed("trivial_ids").alias("trivial_items"),
     )
 
 
@@ -129,5 +136,9 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_corpus_table(spark, tables_dir, "documents")
 
 
+def _listed(ids: str) -> Column:
+    return F.when(F.array_size(ids) > 0, F.array_join(F.sort_array(ids).cast("array<string>"), " "))
+
+
 def _sha256(content: Column, name: str) -> Column:
     return F.sha2(content, 256).alias(f"{name}_sha256")

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from starload.llm.contamination import Matching, drop_leaks, find_leaks
 from starload.llm.edit_distance import PatternMatcher, fewest_edits
+from starload.llm.queries import benchmark_leaks
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose
 from tests.support import frame, physical_plan, values
 
@@ -95,3 +96,24 @@ def test_leaks_are_found_in_any_number_of_blocks(spark, block_chars):
     clean = drop_leaks(docs, items, Matching(block_chars=block_chars))
     assert values(clean, "doc_id") == [2, *range(10, 10 + len(ODD_TEXTS))]
     assert clean.columns[2:] == list(CLASHING)
+
+
+def test_short_items_are_found_verbatim_and_trivial_ones_are_listed_apart(spark, tmp_path, caplog):
+    # The questions are made up for the test.
+    river, sums = "哪一条河流经过奥德穆尔这个镇？", "What is 17 x 12?"
+    items = frame(spark, [(1, river), (2, sums), (3, "the"), (4, " ")], "item_id long, text string")
+    texts = [f"请问{river}谢谢", "The quiz: WHAT is\n17 x 12?", "What is 17 x 13?", "the end", None]
+    docs = documents(spark, list(enumerate(texts)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    assert values(drop_leaks(docs, items), "doc_id") == [2, 3, 4]
+    assert "the items [3] are too short" in caplog.text
+    assert values(drop_leaks(docs, items, Matching(min_words=1)), "doc_id") == [2, 4]
+    assert values(benchmark_leaks(spark, str(tmp_path))) == [
+        (0, True, 1, 0, "1", None),
+        (1, True, 1, 0, "2", "3"),
+        (2, False, 0, None, None, None),
+        (3, False, 0, None, None, "3"),
+        (4, False, 0, None, None, None),
+    ]
