@@ -32,6 +32,8 @@ Vocabularies = Mapping[str, tuple[str, ...]]
 LONGEST_COMMON_WORD_BYTES = 32
 # A document's shares are rounded to so many steps, which bounds the work for their exact medians.
 SHARE_STEPS = 2000
+# A lack of common words counts only at so many times the distance that chance usually gives.
+BEYOND_CHANCE = 4
 VERDICTS = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, base_failed boolean, kept boolean, "
@@ -50,12 +52,17 @@ class Reference:
 
 @dataclass(frozen=True)
 class Limits:
-    """What a document must meet to be kept."""
+    """What a document must meet to be kept.
+
+    ``max_word_shortfall`` limits the lack of common words, all taken together. It is a fraction of
+    the distance that a text without any has from the reference.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.18
     max_word_distance: float = 0.3
+    max_word_shortfall: float = 2 / 3
 
 
 def fit_references(
@@ -111,7 +118,8 @@ def judge_documents(
     The figures are n_words, word_chars, n_symbols (markup characters), n_dup_lines (lines with a
     word that equal an earlier one) and n_repeat_words (words in a 3-word window that occurs twice).
     A text that is too short to judge, null included, or too repetitive is ``base_failed``. Any
-    other is ``kept`` unless a distance exceeds its limit by more than chance at its length.
+    other is ``kept`` unless a distance exceeds its limit by more than chance at its length, or it
+    has too few of the common words.
 
     A document whose language is null or has no reference is held against the nearest one, which
     ``reference_lang`` names. Without words or references the distances are null.
@@ -216,6 +224,7 @@ def _compare(
         by_word = jensen_shannon(words, np.array(reference.word_shares))
         exceeds = _exceeds(by_character, characters[rows], limits.max_character_distance)
         exceeds |= _exceeds(by_word, words, limits.max_word_distance)
+        exceeds |= _lacks_common_words(words, reference, limits.max_word_shortfall)
 
         is_nearer = ~(distances[:, rows].sum(0) <= by_character + by_word)
         rows = rows[is_nearer]
@@ -225,6 +234,19 @@ def _compare(
 
 
 def _exceeds(distances: np.ndarray, counts: np.ndarray, limit: float) -> np.ndarray:
-    """Even a sample of the reference itself is at some distance, the more so the smaller it is."""
-    by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * counts.sum(1))
-    return distances**2 - by_chance > limit**2
+    return distances**2 - _by_chance(counts) > limit**2
+
+
+def _lacks_common_words(words: np.ndarray, reference: Reference, fraction: float) -> np.ndarray:
+    """Word by word, chance hides the lack in a short text. So the common words share one bin."""
+    counts = np.stack([words[:, :-1].sum(1), words[:, -1]], 1)
+    usual = np.array([sum(reference.word_shares[:-1]), reference.word_shares[-1]])
+    has_fewer = counts[:, 0] * usual[1] < counts[:, 1] * usual[0]
+    without_any = jensen_shannon(np.array([0, 1]), usual)
+    limit = np.maximum(fraction * without_any, BEYOND_CHANCE * np.sqrt(_by_chance(counts)))
+    return has_fewer & (jensen_shannon(counts, usual) > limit)
+
+
+def _by_chance(counts: np.ndarray) -> np.ndarray:
+    """The squared distance that even a sample of the reference has, the more the smaller it is."""
+    return (counts.shape[1] - 1) / (8 * np.log(2) * counts.sum(1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.divergence import fit_references, jensen_shannon, judge_documents
 from starload.llm.queries import quality_verdicts
+from starload.llm.tables import read_corpus_table
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -80,6 +81,27 @@ def test_a_text_must_resemble_its_own_language_even_if_a_third_of_it_is_junk(spa
     assert [row[1] for row in judged[:6]] == [case[2] for case in cases[:6]]
 
 
+def test_gibberish_and_another_language_are_dropped_at_ordinary_lengths(spark, medium_dir):
+    references = fit_references(read_corpus_table(spark, medium_dir, "documents"))
+    good = stored_table(medium_dir, "documents").merge(stored_table(medium_dir, "labels"))
+    good = good[good.quality == 1].sort_values("doc_id")
+    english, german = (
+        words_of(max(good.text[good.lang == language], key=len)) for language in ("en", "de")
+    )
+    # The gibberish is made up for the test, by spoiling each English word with a letter.
+    gibberish = [f"{word[0]}q{word[1:]}" for word in english]
+    cases = [("en", english, True), ("de", german, True)]
+    cases += [("en", gibberish, False), ("en", german, False), ("fr", english, False)]
+    rows = [
+        (1000 * number + length, language, " ".join(words[:length]), kept)
+        for number, (language, words, kept) in enumerate(cases)
+        for length in (60, 100, 150, 200)
+    ]
+    docs = frame(spark, rows, "doc_id long, lang string, text string, kept boolean")
+    judged = judge_documents(docs, references)
+    assert values(judged, "doc_id", "kept") == values(docs, "doc_id", "kept")
+
+
 def test_no_language_with_enough_documents_goes_without_a_reference(spark):
     rows = [(number, f"w{number} w{number} other") for number in range(600)] * 2
     docs = frame(spark, [*rows, (600, "too few"), (None, "unknown")], "lang int, text string")
