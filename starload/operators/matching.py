@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import look_up
+from starload.operators.scratch import materialize
 from starload.operators.sizes import fits_broadcast
 
 # The sieve never has more 64-bit words than this. That stops 98% of other rows for 10 million keys.
 SIEVE_WORDS = 2**21
+# With a row for each word, the sieve would be twice as large to send.
+WORDS_PER_ROW = 32
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal one of the distinct ``keys`` in its columns; null equals null."""
-    likely = rows if fits_broadcast(keys) else sift(rows, keys)[0]
+    """The rows that equal one of the distinct ``keys`` in its columns; null equals null.
+
+    The lookup reads the sifted rows twice. They are written down, so the sieve is sent only once.
+    """
+    likely = rows if fits_broadcast(keys) else materialize(sift(rows, keys)[0])
     return look_up(likely, keys, keys.columns, "left_semi", null_safe=True)
 
 
@@ -34,9 +40,12 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     fingerprint, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
     places = (F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
-    word = F.pmod(fingerprint, SIEVE_WORDS)
-
-    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    passes = F.equal_null(F.col("_bits").bitwiseAND(mask), mask)
+    word = F.pmod(fingerprint, SIEVE_WORDS).cast("int")
+    row, slot = F.floor(word / WORDS_PER_ROW), word % WORDS_PER_ROW
+
+    marks = keys.select(row.alias("_row"), slot.alias("_slot"), mask.alias("_mask"))
+    slots = (F.when(F.col("_slot") == n, F.col("_mask")).otherwise(0) for n in range(WORDS_PER_ROW))
+    sieve = marks.groupBy("_row").agg(F.array(*map(F.bit_or, slots)).alias("_words"))
+    tested = rows.join(F.broadcast(sieve), row == F.col("_row"), "left")
+    passes = F.equal_null(F.get("_words", slot).bitwiseAND(mask), mask)
     return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)

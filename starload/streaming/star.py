@@ -60,5 +60,8 @@ def _add_to_fact(lake: Lake, portion: Portion) -> None:
     arrived = materialize(grain_totals(fact_rows(portion.rows, lake.dimension_rows())))
     grains, parts = arrived.select(*GRAIN_KEYS), table.parts_sharing(arrived, DATE.key)
     if parts:
-        arrived = grain_totals(arrived.unionByName(matching(table.read(parts), grains)))
+        stored = materialize(matching(table.read(parts), grains))
+        arrived = grain_totals(arrived.unionByName(stored))
+        # New grains have no rows to take out, so their keys need not be sent around again.
+        grains = stored.select(*GRAIN_KEYS).distinct()
     replace_matching(table, parts, grains, table.stage(arrived), **portion.notes)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -167,9 +167,18 @@ def files_of(table: Table) -> set[str]:
     return set(files.list_parquet(table.spark, table.path))
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Fills a list with the number of rows that each stage of the jobs inside has shuffled."""
+    return _stage_figures(spark, "shuffleWriteRecords")
+
+
+def collected_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Fills a list with the bytes that each stage's tasks have sent back, as for a broadcast."""
+    return _stage_figures(spark, "resultSize")
+
+
+@contextmanager
+def _stage_figures(spark: SparkSession, figure: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setJobGroup(group, "measured for a test")
     try:
@@ -180,7 +189,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
-        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        counts.append(getattr(core.statusStore().lastStageAttempt(stage), figure)())
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -16,7 +16,7 @@ from starload.operators.ordering import with_descending_rank, with_row_number, w
 from starload.operators.parallel import run_together
 from starload.operators.scratch import materialize, materialize_with_figures, scratch_path
 from starload.operators.sizes import comes_straight_from_files
-from tests.support import frame, in_order, physical_plan, values
+from tests.support import collected_bytes, frame, in_order, physical_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,19 @@ def test_matching_is_exact_however_full_the_sieve(skewed, labels, no_broadcast,
         assert values(not_matching(skewed, keys)) == [key for key in all_keys if key not in wanted]
 
 
+@pytest.mark.parametrize(
+    ("pick", "expected", "sieves"),
+    [(matching, range(500), 1), (not_matching, range(-500, 0), 2)],
+)
+def test_matching_collects_little_more_than_the_bits_of_its_sieve(
+    spark, no_broadcast, pick, expected, sieves
+):
+    rows, keys, words = spark.range(-500, 500, 1, 2), spark.range(0, 1_000_000, 1, 2), 2**18
+    with patch("starload.operators.matching.SIEVE_WORDS", words), collected_bytes(spark) as sent:
+        assert values(pick(rows, keys)) == list(expected)
+    assert 0 < sum(sent) < 1.25 * sieves * 8 * words
+
+
 @pytest.mark.parametrize("wanted", [[], [None], [5, 1], [None, 0, 2, 4, 6, 8]])
 def test_pruning_filter_lets_all_wanted_values_pass(spark, wanted):
     condition = lookup.pruning_filter(frame(spark, zip(wanted), "n int"), "n", listed=3)

@@ -127,6 +127,18 @@ def test_a_portion_sums_only_its_own_grains_of_an_unsummed_fact(spark, lake, inb
     assert values(lake.fact.read(), "revenue") == [100] * 5 + [300]
 
 
+def test_a_portion_takes_out_only_the_grains_that_were_stored(lake, inbox):
+    arrive(inbox, [sale(dealer_id=None), sale()])
+    star.upsert_star(lake, inbox)
+    arrive(inbox, [sale(dealer_id=dealer) for dealer in (None, "D2", "D3")])
+    with patch.object(star, "replace_matching", wraps=star.replace_matching) as replace:
+        star.upsert_star(lake, inbox)
+    _, _, grains, _ = replace.call_args.args
+    assert values(grains, DEALER.key) == [None]
+    expected = [(None, 200), ("D1", 100), ("D2", 100), ("D3", 100)]
+    assert fact_by_ids(lake, "dealer_id", "revenue") == expected
+
+
 @pytest.mark.parametrize("job", [star.upsert_star, ingest.ingest_distinct_sales])
 def test_a_portion_shuffles_no_more_against_ten_times_the_history(
     spark, lake, tmp_path, no_broadcast, job
